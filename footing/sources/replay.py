@@ -1,0 +1,51 @@
+"""Play a recorded feed to a streaming job in instalments, to rehearse how it behaves live."""
+
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from footing.operators.skew import lookup
+from footing.sources.feeds import FileFeed
+
+
+@dataclass(frozen=True)
+class Inbox:
+    """A folder that a job follows and to which records are delivered between its runs."""
+
+    path: str
+
+    @property
+    def feed(self) -> FileFeed:
+        return FileFeed(self.path)
+
+    def deliver(self, records: DataFrame) -> None:
+        records.write.mode("append").parquet(self.path)
+
+
+def even_deadlines(records: DataFrame, instalments: int) -> list[int]:
+    """The instants, in epoch microseconds, that cut the records' time span into equal parts."""
+    stamp = F.unix_micros("record_time")
+    first, last = records.agg(F.min(stamp), F.max(stamp)).first()
+    if first is None:
+        return []
+    return [first + (last - first) * part // instalments for part in range(1, instalments)]
+
+
+def in_arrival_order(records: DataFrame, deadlines: list[int]) -> list[DataFrame]:
+    """Split one feed into what had arrived by each deadline, and the rest.
+
+    A partition's records arrive in offset order. So once one of them is stamped after a deadline,
+    all that follow it arrived after that deadline too, however old their own stamps are.
+    """
+    if not deadlines:
+        return [records]
+    stamp, offset = F.unix_micros("record_time"), F.col("record_offset")
+    first_after = [F.min(F.when(stamp > deadline, offset)) for deadline in deadlines]
+    marks = records.groupBy("partition_no").agg(F.array(*first_after).alias("_marks"))
+    missed = F.size(F.filter("_marks", lambda mark: mark <= offset))
+    numbered = lookup(records, marks, ["partition_no"]).withColumn("_instalment", missed)
+    return [
+        numbered.where(F.col("_instalment") == number).select(*records.columns)
+        for number in range(len(deadlines) + 1)
+    ]

@@ -1,0 +1,35 @@
+"""The lanes of a streaming join, fixed for the life of its checkpoint."""
+
+from dataclasses import asdict
+
+from pyspark.sql import SparkSession
+
+from footing.operators.risk_join import JoinLanes
+from footing.operators.skew import Lanes
+from footing.sources.feeds import Feed
+from footing.sources.filesystem import Location
+from footing.streaming.runner import RunSettings
+
+
+def pinned_lanes(spark: SparkSession, scores: Feed, changes: Feed, settings: RunSettings) -> JoinLanes:
+    """The lanes kept with the checkpoint. The first start measures them on the feeds' backlog.
+
+    Rows in the join's state stay in the lane they were given, so lanes must never change later.
+    """
+    file = _lanes_file(spark, settings)
+    if not file.exists():
+        pin_lanes(spark, JoinLanes.measure(scores.batch(spark), changes.batch(spark)), settings)
+    return JoinLanes(**{side: Lanes(**lanes) for side, lanes in file.read_json().items()})
+
+
+def pin_lanes(spark: SparkSession, lanes: JoinLanes, settings: RunSettings) -> None:
+    """Choose the lanes before a job's first start, as for accounts that are not busy yet."""
+    file = _lanes_file(spark, settings)
+    if not file.exists():
+        file.create_json(asdict(lanes))
+    elif file.read_json() != asdict(lanes):
+        raise ValueError(f"{file.path} holds other lanes; changing them needs a new checkpoint")
+
+
+def _lanes_file(spark: SparkSession, settings: RunSettings) -> Location:
+    return Location(spark, f"{settings.checkpoint}/lanes.json")
