@@ -16,16 +16,16 @@ KAFKA_SCHEME = "kafka://"
 
 @dataclass(frozen=True)
 class FileFeed:
-    """Records in one Parquet file, or in a folder to which files are added."""
+    """Records in one Parquet file, or anywhere below a folder to which files are added."""
 
     path: str
     files_per_batch: int | None = None
 
     def batch(self, spark: SparkSession) -> DataFrame:
-        return spark.read.schema(schemas.RECORD).parquet(self.path)
+        return spark.read.schema(schemas.RECORD).parquet(self.path, recursiveFileLookup=True)
 
     def stream(self, spark: SparkSession) -> DataFrame:
-        reader = spark.readStream.schema(schemas.RECORD)
+        reader = spark.readStream.schema(schemas.RECORD).option("recursiveFileLookup", True)
         if self.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
         if Location(spark, self.path).is_file():

@@ -67,9 +67,10 @@ class KeyedTable:
         """What the last merge recorded along with its rows."""
         return self._state["notes"]
 
-    def has_merged(self, label: str) -> bool:
-        """Whether ``label`` names the last merge, the only one that a restarted stream repeats."""
-        return self._state["label"] == label
+    @property
+    def last_label(self) -> str | None:
+        """The label of the last merge, which is the only one that a restarted stream repeats."""
+        return self._state["label"]
 
     def read(self, among: DataFrame | None = None) -> DataFrame:
         """The current rows; with ``among``, only those that agree with it in its key columns."""
@@ -85,11 +86,16 @@ class KeyedTable:
         return self._stored(self._state["folders"]).where("NOT _deleted").select(*self._columns)
 
     def merge(self, rows: DataFrame, label: str, **notes: Any) -> None:
-        """Insert or update ``rows``, which hold each key once. Repeating a label does nothing."""
+        """Insert or update ``rows``, which hold each key once. Repeating this changes nothing."""
         self._commit(rows.withColumn("_deleted", F.lit(False)), label, notes)
 
     def exchange(self, old: DataFrame, new: DataFrame, label: str, **notes: Any) -> None:
-        """Put ``new`` in the place of the stored rows ``old``, writing only what differs."""
+        """Put ``new`` in the place of the stored rows ``old``, writing only what differs.
+
+        ``new`` is usually derived from ``old``, so an exchange that was already made is skipped.
+        """
+        if label == self.last_label:
+            return
         if self.is_new:
             self.merge(new, label, **notes)
             return
@@ -103,8 +109,6 @@ class KeyedTable:
         self._commit(changes.select("_row.*", "_deleted"), label, notes)
 
     def _commit(self, changes: DataFrame, label: str, notes: dict[str, Any]) -> None:
-        if self.has_merged(label):
-            return
         version = self._state["version"] + 1
         kept, folded, merges = list(self._state["folders"]), [], 1
         while kept and kept[-1]["merges"] <= merges:

@@ -12,7 +12,7 @@ from footing.sources import tables
 from footing.sources.feeds import Feed
 from footing.sources.keyed_table import KeyedTable
 from footing.sources.scratch import materialize
-from footing.streaming.runner import OneOffRun, RunSettings, for_each_batch, run_to_end
+from footing.streaming.runner import OneOffRun, RunSettings, for_each_batch, run_to_end, stream_of
 
 LONGEST_PAUSE = timedelta(minutes=30)
 
@@ -40,6 +40,8 @@ def start_visit_job(
     def merge(batch: DataFrame, label: str) -> None:
         if table.is_new:
             table.merge(as_visits(batch), label)
+        elif stream_of(table.last_label) != stream_of(label):
+            raise ValueError(f"{table_path} belongs to another checkpoint: scores would count twice")
         else:
             batch = materialize(batch)
             stored = materialize(table.read(among=batch.select("customer").distinct()))

@@ -1,131 +1,145 @@
-"""The time-bounded join on live arrivals, with a ledger of the records it drops as late."""
+"""The time-bounded join on live arrivals, behind a gate that drops and counts late records.
 
+A watermark judges lateness only from one batch to the next, so what it drops depends on where the
+batches happen to end, and the dropped rows are gone. The gate judges each record against all that
+arrived before it in its partition, and keeps the late ones where they can be counted and repaired.
+"""
+
+from dataclasses import dataclass, replace
 from datetime import timedelta
-from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 from footing import schemas
-from footing.operators.risk_join import MatchWindow, join_in_lanes, profile_side, score_side
+from footing.functions.times import seconds_between, utc_date
+from footing.operators.risk_join import MatchWindow
+from footing.operators.skew import lookup
+from footing.operators.timeline import Timeline, running_max
 from footing.sources import tables
 from footing.sources.feeds import Feed, FileFeed
 from footing.sources.filesystem import Location
-from footing.sources.replay import Inbox, even_deadlines, in_arrival_order
+from footing.sources.folders import replace_partitions
+from footing.sources.keyed_table import KeyedTable
 from footing.sources.sinks import Sink
-from footing.streaming.joins.bounded import TIMED_POINT_COLUMNS, WITHIN_A_MONTH, allow_lateness
-from footing.streaming.joins.lanes import pinned_lanes
-from footing.streaming.runner import OneOffRun, RunSettings, append
+from footing.streaming.joins.bounded import TIMED_POINT, WITHIN_A_MONTH, start_bounded_join
+from footing.streaming.runner import OneOffRun, RunSettings, for_each_batch, run_to_end
 
-LEDGER = (
-    "batch_no bigint, watermark timestamp, scores_arrived bigint, scores_dropped bigint, "
-    "profiles_arrived bigint, profiles_dropped bigint, matches bigint"
-)
-STRICT_LATENESS = timedelta(days=1)
+ALLOWED_LATENESS = timedelta(hours=1)
 
-_LEDGER_POLL_SECONDS = 5
+_PARTITION = ["feed", "partition_no"]
+_CLOCK = "feed string, partition_no bigint, record_offset bigint, record_time timestamp"
 
 
-def start_live_join(
-    spark: SparkSession,
-    scores: Feed,
-    changes: Feed,
-    sink: Sink,
-    settings: RunSettings,
-    window: MatchWindow = WITHIN_A_MONTH,
-    lateness: timedelta = STRICT_LATENESS,
-) -> StreamingQuery:
-    """Start the bounded join behind a gate per feed that drops late and redelivered records.
+def late_positions(arrivals: DataFrame, lateness: timedelta, floor: int | None = None) -> DataFrame:
+    """The records that are over ``lateness`` older than one before them, with ``late_seconds``.
 
-    A record is late if it is older by ``lateness`` than what both feeds had reached. The join
-    would drop it too, but counts both feeds together and a salted row once per lane.
+    ``floor``, in epoch microseconds, is a time that every partition counts as having reached.
     """
-
-    def admitted(rows: DataFrame, name: str, time: str) -> DataFrame:
-        arrivals = allow_lateness(rows.observe(name, F.count("*").alias("rows")), time, lateness)
-        return arrivals.dropDuplicates([time, *schemas.POSITION])
-
-    pairs = join_in_lanes(
-        admitted(score_side(scores.stream(spark)), "scores", "score_time"),
-        admitted(profile_side(changes.stream(spark)), "profiles", "profile_time"),
-        pinned_lanes(spark, scores, changes, settings),
-        window,
+    reached = F.greatest("newest", F.timestamp_micros(F.lit(floor).cast("bigint")))
+    return (
+        Timeline.of(arrivals, _PARTITION, ["record_offset"])
+        .accumulate(newest=running_max(F.col("record_time")))
+        .rows()
+        .withColumn("late_seconds", seconds_between("record_time", reached))
+        .where(F.col("late_seconds") > lateness.total_seconds())
+        .select(*_PARTITION, "record_offset", "late_seconds")
+        .distinct()
     )
-    matches = pairs.select(*TIMED_POINT_COLUMNS).observe("matches", F.count("*").alias("rows"))
-    return append(matches, sink, settings)
 
 
-def keep_ledger(spark: SparkSession, query: StreamingQuery, ledger_path: str) -> None:
-    """Until the live join ends, write a file with the counts of each batch that had input."""
-    ledger = Location(spark, ledger_path)
-    ledger.make_folder()
-    recorded, ended = -1, False
-    try:
-        while not ended:
-            ended = query.awaitTermination(_LEDGER_POLL_SECONDS)
-            for progress in query.recentProgress:
-                if progress.batchId > recorded and progress.numInputRows:
-                    recorded = progress.batchId
-                    (ledger / f"{recorded:08d}-{query.id}.json").create_json(_entry(progress))
-    finally:
-        query.stop()
+@dataclass(frozen=True)
+class LatenessGate:
+    """Sorts the records of both feeds into admitted and dropped ones, in folders under ``path``."""
 
+    path: str
+    lateness: timedelta = ALLOWED_LATENESS
 
-def read_ledger(spark: SparkSession, ledger_path: str) -> DataFrame:
-    return spark.read.schema(LEDGER).json(ledger_path)
-
+    def start(
+        self, spark: SparkSession, scores: Feed, changes: Feed, settings: RunSettings
+    ) -> StreamingQuery:
+        clocks = KeyedTable(
+            spark, f"{settings.checkpoint}/clocks", _CLOCK, _PARTITION, precedence=["record_time"]
+        )
 
-def rehearse_live_join(
+        def sort_out(batch: DataFrame, label: str) -> None:
+            if label == clocks.last_label:
+                return
+            earlier = clocks.read()
+            stamps = batch.select(*earlier.columns)
+            floor = None if clocks.is_new else _reached_by_both_feeds(earlier)
+            late = late_positions(stamps.unionByName(earlier), self.lateness, floor)
+            verdict = F.when(F.col("late_seconds").isNull(), "admitted").otherwise("dropped")
+            judged = lookup(batch, late, [*_PARTITION, "record_offset"], "left").withColumns(
+                {"verdict": verdict, "batch": F.lit(label)}
+            )
+            replace_partitions(judged, self.path, ["verdict", "feed", "batch"])
+            # A clock has no offset, which places it before all records of the next batch.
+            newest = stamps.groupBy(*_PARTITION).agg(F.max("record_time").alias("record_time"))
+            clocks.merge(newest.withColumn("record_offset", F.lit(None).cast("bigint")), label)
+
+        records = tables.label_feeds(scores.stream(spark), changes.stream(spark))
+        return for_each_batch(records, sort_out, settings)
+
+    def admitted(self, spark: SparkSession, feed: str) -> FileFeed:
+        """The punctual records of ``feed``, for any job to follow."""
+        folder = Location(spark, f"{self.path}/verdict=admitted/feed={feed}")
+        folder.make_folder()
+        return FileFeed(folder.path)
+
+    def verdicts(self, spark: SparkSession) -> DataFrame:
+        """Every record so far with its ``feed``, its ``verdict`` and, if dropped, ``late_seconds``."""
+        schema = f"{schemas.RECORD}, late_seconds double, verdict string, feed string"
+        return spark.read.schema(schema).parquet(self.path).drop("batch")
+
+
+def start_gated_join(
     spark: SparkSession,
-    scores: FileFeed,
-    changes: FileFeed,
-    run: OneOffRun,
-    lateness: timedelta = STRICT_LATENESS,
-    instalments: int = 3,
-) -> DataFrame:
-    """Play recorded feeds to the live join in their arrival order, and return its ledger.
-
-    Lateness is judged between batches, so more ``instalments`` come closer to live traffic and
-    catch more late records. The matches go to ``run.sink``.
-    """
-    score_records, change_records = scores.batch(spark), changes.batch(spark)
-    deadlines = even_deadlines(score_records.unionByName(change_records), instalments)
-    score_inbox, change_inbox = Inbox(f"{run.folder}/scores"), Inbox(f"{run.folder}/changes")
-    ledger_path = f"{run.folder}/ledger"
-    for new_scores, new_changes in zip(
-        in_arrival_order(score_records, deadlines),
-        in_arrival_order(change_records, deadlines),
-        strict=True,
-    ):
-        score_inbox.deliver(new_scores)
-        change_inbox.deliver(new_changes)
-        query = start_live_join(
-            spark, score_inbox.feed, change_inbox.feed, run.sink, run.settings, lateness=lateness
-        )
-        keep_ledger(spark, query, ledger_path)
-    return read_ledger(spark, ledger_path)
+    scores: Feed,
+    changes: Feed,
+    gate: LatenessGate,
+    sink: Sink,
+    settings: RunSettings,
+    window: MatchWindow = WITHIN_A_MONTH,
+) -> list[StreamingQuery]:
+    """Put the backlog through the gate, then start the join and, if live, the gate again."""
+    gate_settings = replace(settings, checkpoint=f"{settings.checkpoint}/gate")
+    run_to_end(gate.start(spark, scores, changes, replace(gate_settings, interval=None)))
+    # The join waits a little longer than the gate, so it never drops what the gate admitted.
+    patience = gate.lateness + timedelta(milliseconds=1)
+    admitted = gate.admitted(spark, "score_feed"), gate.admitted(spark, "change_feed")
+    queries = [start_bounded_join(spark, *admitted, sink, settings, window, patience)]
+    if settings.interval is not None:
+        queries.append(gate.start(spark, scores, changes, gate_settings))
+    return queries
+
+
+def daily_drop_counts(verdicts: DataFrame, matches: DataFrame) -> DataFrame:
+    """By the day they were stamped: each feed's records, how many were dropped, and the matches."""
+    counts = verdicts.groupBy(utc_date("record_time").alias("record_day")).agg(
+        F.expr("count_if(feed = 'score_feed') AS score_records"),
+        F.expr("count_if(feed = 'score_feed' AND verdict = 'dropped') AS scores_dropped"),
+        F.expr("count_if(feed = 'change_feed') AS change_records"),
+        F.expr("count_if(feed = 'change_feed' AND verdict = 'dropped') AS changes_dropped"),
+        F.max("late_seconds").alias("max_late_seconds"),
+    )
+    matched = matches.groupBy(utc_date("score_time").alias("record_day")).agg(
+        F.count("*").alias("matches")
+    )
+    return counts.join(matched, "record_day", "left").fillna(0, ["matches"])
 
 
 def stream_late_record_drop(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per batch of arrivals, the records dropped for being over a day late and the matches made."""
+    """Per day, the records dropped for arriving over an hour late and the matches of the rest."""
     scores, changes = tables.score_feed(data_dir), tables.change_feed(data_dir)
-    return rehearse_live_join(spark, scores, changes, OneOffRun.over(spark, scores, changes))
+    run = OneOffRun.over(spark, scores, changes)
+    gate = LatenessGate(f"{run.folder}/gate")
+    run_to_end(*start_gated_join(spark, scores, changes, gate, run.sink, run.settings))
+    return daily_drop_counts(gate.verdicts(spark), run.sink.read(spark, TIMED_POINT))
 
 
-def _entry(progress: StreamingQueryProgress) -> dict[str, Any]:
-    # Operators are reported in plan order: the join, then its left and its right input.
-    score_gate, profile_gate = (
-        operator for operator in progress.stateOperators if operator.operatorName == "dedupe"
-    )
-    counted = {name: metrics["rows"] for name, metrics in progress.observedMetrics.items()}
-    return {
-        "batch_no": progress.batchId,
-        "watermark": progress.eventTime["watermark"],
-        "scores_arrived": counted.get("scores", 0),
-        "scores_dropped": score_gate.numRowsDroppedByWatermark,
-        "profiles_arrived": counted.get("profiles", 0),
-        "profiles_dropped": profile_gate.numRowsDroppedByWatermark,
-        "matches": counted.get("matches", 0),
-    }
+def _reached_by_both_feeds(clocks: DataFrame) -> int | None:
+    """The time by which the join forgets. A partition that lags behind it is late as a whole."""
+    feeds = clocks.groupBy("feed").agg(F.unix_micros(F.max("record_time")).alias("newest"))
+    return feeds.agg(F.when(F.count("*") == 2, F.min("newest"))).first()[0]

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from footing.operators.risk_join import POINT
 from footing.sources import tables
 from footing.sources.feeds import FileFeed
-from footing.sources.replay import Inbox
 from footing.streaming.joins.risk import risk_point_stream
 from footing.streaming.runner import OneOffRun, append, run_to_end
 
@@ -24,13 +23,13 @@ def rehearse_restart(
     with those it remembers. Run 3 gets nothing and must write nothing.
     """
     run = OneOffRun.over(spark, scores, changes)
-    score_inbox, change_inbox = Inbox(f"{run.folder}/scores"), Inbox(f"{run.folder}/changes")
+    score_inbox, change_inbox = FileFeed(f"{run.folder}/scores"), FileFeed(f"{run.folder}/changes")
     before_stop = F.col("record_time") < F.lit(stop_time)
     for run_no, arrivals in enumerate([before_stop, ~before_stop, None], start=1):
         if arrivals is not None:
-            score_inbox.deliver(scores.batch(spark).where(arrivals))
-            change_inbox.deliver(changes.batch(spark).where(arrivals))
-        points = risk_point_stream(spark, score_inbox.feed, change_inbox.feed, run.settings)
+            scores.batch(spark).where(arrivals).write.parquet(score_inbox.path, mode="append")
+            changes.batch(spark).where(arrivals).write.parquet(change_inbox.path, mode="append")
+        points = risk_point_stream(spark, score_inbox, change_inbox, run.settings)
         run_to_end(append(points.withColumn("run_no", F.lit(run_no)), run.sink, run.settings))
     return run.sink.read(spark, f"{POINT}, run_no int")
 

@@ -23,6 +23,8 @@ _STATE_ON_DISK = {
 # A one-off run over less input than this keeps its state on the heap, which is twice as fast.
 _HEAP_STATE_INPUT_BYTES = 16 * 2**20
 
+_POLL_SECONDS = 5
+
 
 @dataclass(frozen=True)
 class RunSettings:
@@ -80,12 +82,19 @@ def for_each_batch(
     return _start(rows.sparkSession, writer, settings)
 
 
-def run_to_end(query: StreamingQuery) -> None:
-    """Wait for a job to end, and leave none running if the wait is interrupted."""
+def stream_of(label: str) -> str:
+    """The part of a batch's label that is the same for all batches of a checkpoint."""
+    return label.partition("-")[2]
+
+
+def run_to_end(*queries: StreamingQuery) -> None:
+    """Wait until one of a job's queries ends or fails, and leave none of them running."""
     try:
-        query.awaitTermination()
+        while not any(query.awaitTermination(_POLL_SECONDS) for query in queries):
+            pass
     finally:
-        query.stop()
+        for query in queries:
+            query.stop()
 
 
 @dataclass(frozen=True)
