@@ -26,7 +26,7 @@ def ranked(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def percentile(percent: int) -> Column:
-    """Aggregate over :func:`ranked`: the first value that ``percent`` of the group do not exceed."""
+    """Aggregate over :func:`ranked`: the first value that ``percent`` of all do not exceed."""
     return F.min(F.when(F.col("last_rank") * 100 >= F.col("group_size") * percent, F.col("value")))
 
 

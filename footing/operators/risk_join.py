@@ -70,16 +70,20 @@ def join_in_lanes(
     profiles: DataFrame,
     lanes: JoinLanes,
     window: MatchWindow | None = None,
-    how: str = "inner",
+    keep_unmatched_scores: bool = False,
 ) -> DataFrame:
-    """Join :func:`score_side` to :func:`profile_side`, with busy accounts spread over lanes."""
-    left = scores.select(
-        "*",
+    """Join :func:`score_side` to :func:`profile_side`, with busy accounts spread over lanes.
+
+    A streaming join stores a batch's left side first and then probes it once per pair. The
+    profiles are the left side, because the few rows that this reads stay in the state's cache.
+    """
+    scores = scores.select(
+        *scores.drop(*schemas.POSITION).columns,
         lanes.scores.one_of("customer", schemas.POSITION).alias("_score_lane"),
         lanes.profiles.all_of("customer").alias("_wanted_profile_lane"),
     )
-    right = profiles.select(
-        "*",
+    profiles = profiles.select(
+        *profiles.drop(*schemas.POSITION).columns,
         lanes.profiles.one_of("email", schemas.POSITION).alias("_profile_lane"),
         lanes.scores.all_of("email").alias("_wanted_score_lane"),
     )
@@ -91,7 +95,7 @@ def join_in_lanes(
         matches &= window.holds()
     # In any other zone, a window of whole days would stretch or shrink across a clock change.
     with session_settings(scores.sparkSession, {"spark.sql.session.timeZone": "UTC"}):
-        pairs = left.drop(*schemas.POSITION).join(right.drop(*schemas.POSITION), matches, how)
+        pairs = profiles.join(scores, matches, "right" if keep_unmatched_scores else "inner")
     return pairs.drop("_score_lane", "_wanted_score_lane", "_profile_lane", "_wanted_profile_lane")
 
 

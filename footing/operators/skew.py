@@ -16,6 +16,10 @@ _DEFAULT_MIN_SLICE_ROWS = 20_000
 # Slices are hashed to shuffle partitions; several per partition even out the collisions.
 _SLICES_PER_PARTITION = 4
 
+# A lane costs only a copy of the other side's few rows, while a busy key's rows each make many
+# pairs. So lanes are cut finer than slices.
+_LANES_PER_SLICE = 8
+
 _TRAFFIC_SAMPLE = 0.02
 
 
@@ -87,8 +91,9 @@ def measure_lanes(sampled: DataFrame, key: str, sides: Sequence[str]) -> dict[st
     most_rows = _SLICES_PER_PARTITION * shuffle_partitions(spark) + len(sides) + 1
     estimates = sampled.rollup("side", key).agg((F.count("*") / _TRAFFIC_SAMPLE).alias("rows"))
     largest = estimates.orderBy(F.desc("rows"), key).take(most_rows)
-    lane_rows = rows_per_slice(spark, largest[0].rows if largest else 0)
-    busy = [row for row in largest if row[key] is not None and row.rows > lane_rows]
+    slice_rows = rows_per_slice(spark, largest[0].rows if largest else 0)
+    busy = [row for row in largest if row[key] is not None and row.rows > slice_rows]
+    lane_rows = slice_rows / _LANES_PER_SLICE
     return {
         side: Lanes({row[key]: ceil(row.rows / lane_rows) for row in busy if row.side == side})
         for side in sides

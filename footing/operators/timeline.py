@@ -1,11 +1,13 @@
 """Window functions over each key's ordered rows, without sending a busy key to one task.
 
 A plain ``Window.partitionBy(customer)`` sorts all of a customer's rows in a single task. Here a
-key with more rows than a task should get is cut into consecutive *slices*, the window runs within
-each slice, and what a slice needs from the ones before it is handed over separately. Slices are
-sized from the number of shuffle partitions, so there are only a few per partition however large
-the data is. That bounds everything that is broadcast below. The results do not depend on where
-the cuts fall.
+key with more rows than a task should get is cut into consecutive *slices*, and the window runs
+within each slice. A slice borrows the last rows of the one before it to look back on, and is told
+the other slices' totals to continue a running aggregate.
+
+Slices are sized from the number of shuffle partitions, so there are only a few per partition
+however large the data is. That bounds both tables that are broadcast below. The results do not
+depend on where the cuts fall.
 """
 
 from collections.abc import Callable, Sequence
@@ -17,6 +19,7 @@ from pyspark.sql import functions as F
 from footing.operators.skew import rows_per_slice
 from footing.sources.scratch import materialize_and_measure
 
+# Enough for slices of about equal size, which each borrow about one row in this many.
 _SAMPLES_PER_SLICE = 32
 
 
@@ -42,10 +45,6 @@ def running_max(value: Column) -> Accumulation:
     return Accumulation(value, F.max, F.greatest)
 
 
-def running_min(value: Column) -> Accumulation:
-    return Accumulation(value, F.min, F.least)
-
-
 @dataclass(frozen=True)
 class Timeline:
     """Rows in order within their keys. Build it with :meth:`of` and leave it with :meth:`rows`."""
@@ -56,43 +55,39 @@ class Timeline:
     is_sliced: bool
 
     @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "Timeline":
-        """Materialize ``rows`` and slice the busy keys. Rows that tie get a fixed order."""
+    def of(
+        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], reach: int = 0
+    ) -> "Timeline":
+        """Materialize ``rows``, whose ``keys`` are not null, and slice the busy keys.
+
+        Rows that tie get a fixed order. ``reach`` is how many rows :meth:`look_back` may go back.
+        """
         keys, order = tuple(keys), (*order, "_row_id")
         numbered = rows.withColumn("_row_id", F.monotonically_increasing_id())
         rows, measured = materialize_and_measure(numbered, total=F.count("*"))
-        slice_rows = rows_per_slice(rows.sparkSession, measured["total"])
+        slice_rows = max(rows_per_slice(rows.sparkSession, measured["total"]), reach)
         if measured["total"] > slice_rows:
-            cuts = _cut_points(rows, keys, order, slice_rows)
+            cuts = _cut_points(rows, keys, order, slice_rows, reach)
             cuts, measured = materialize_and_measure(cuts, most=F.max(F.size("_cuts")))
             if measured["most"]:
-                return cls(_with_slice(rows, cuts, keys, order, measured["most"]), keys, order, True)
-        return cls(rows.withColumn("_slice", F.lit(None).cast("int")), keys, order, False)
+                sliced = _in_slices(rows, cuts, keys, order, measured["most"], reach)
+                return cls(sliced, keys, order, is_sliced=True)
+        whole = rows.withColumns({"_slice": F.lit(None).cast("int"), "_own": F.lit(True)})
+        return cls(whole, keys, order, is_sliced=False)
 
     def rows(self) -> DataFrame:
-        return self._rows.drop("_slice", "_row_id")
-
-    def where(self, condition: Column | str) -> "Timeline":
-        return replace(self, _rows=self._rows.where(condition))
+        return self._rows.where("_own").drop("_slice", "_own", "_row_id")
 
-    def look_back(self, depth: int, **columns: Callable[[WindowSpec], Column]) -> "Timeline":
-        """Add window expressions that see the current row and at most ``depth`` rows before it."""
+    def look_back(self, **columns: Callable[[WindowSpec], Column]) -> "Timeline":
+        """Add window expressions over the original columns of this row and those within reach."""
         added = {name: build(self._within_slice()) for name, build in columns.items()}
-        if not self.is_sliced:
-            return replace(self, _rows=self._rows.withColumns(added))
-        own = self._rows.withColumn("_own", F.lit(True))
-        lent = self._lent_to_later_slices(depth).withColumn("_own", F.lit(False))
-        rows = own.unionByName(lent).withColumns(added).where("_own").drop("_own")
-        return replace(self, _rows=rows)
+        return replace(self, _rows=self._rows.withColumns(added))
 
     def accumulate(self, **columns: Accumulation) -> "Timeline":
         """Add aggregates over the key's rows up to and including the current one."""
         within = self._within_slice()
         rows = self._rows.withColumns(
-            {
-                name: each.aggregate(each.value).over(_frame(within, each))
-                for name, each in columns.items()
-            }
+            {name: _of_own_rows(each).over(_frame(within, each)) for name, each in columns.items()}
         )
         if self.is_sliced:
             carried = F.broadcast(self._carried_into_slices(columns))
@@ -107,30 +102,12 @@ class Timeline:
     def _within_slice(self) -> WindowSpec:
         return Window.partitionBy(*self._keys, "_slice").orderBy(*self._order)
 
-    def _lent_to_later_slices(self, depth: int) -> DataFrame:
-        """Each slice's last rows, copied into the slices that hold their next ``depth`` rows."""
-        backwards = Window.partitionBy(*self._keys, "_slice").orderBy(*map(F.desc, self._order))
-        tails = (
-            self._rows.where("_slice IS NOT NULL")
-            .withColumn("_from_end", F.row_number().over(backwards))
-            .where(F.col("_from_end") <= depth)
-        )
-        across = Window.partitionBy(*self._keys).orderBy(*self._order)
-        following = F.array(*(F.lead("_slice", step + 1).over(across) for step in range(depth)))
-        return (
-            tails.withColumn("_borrowers", F.array_distinct(following))
-            .withColumn("_borrower", F.explode("_borrowers"))
-            .where("_borrower > _slice")
-            .withColumn("_slice", F.col("_borrower"))
-            .select(*self._rows.columns)
-        )
-
     def _carried_into_slices(self, columns: dict[str, Accumulation]) -> DataFrame:
         """One row per slice, with what the key's other slices add to each aggregate."""
         totals = (
             self._rows.where("_slice IS NOT NULL")
-            .groupBy(*self._keys, "_slice")
-            .agg(*(each.aggregate(each.value).alias(name) for name, each in columns.items()))
+            .groupBy("_slice", *self._keys)
+            .agg(*(_of_own_rows(each).alias(name) for name, each in columns.items()))
         )
         across = Window.partitionBy(*self._keys).orderBy("_slice")
         earlier = across.rowsBetween(Window.unboundedPreceding, -1)
@@ -146,39 +123,57 @@ class Timeline:
         return totals.select(*self._keys, "_slice", carried.alias("_carried"))
 
 
+def _of_own_rows(accumulation: Accumulation) -> Column:
+    return accumulation.aggregate(F.when(F.col("_own"), accumulation.value))
+
+
 def _frame(window: WindowSpec, accumulation: Accumulation) -> WindowSpec:
     last = Window.unboundedFollowing if accumulation.whole_key else Window.currentRow
     return window.rowsBetween(Window.unboundedPreceding, last)
 
 
 def _cut_points(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], slice_rows: int
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], slice_rows: int, reach: int
 ) -> DataFrame:
-    """For each key with more than about ``slice_rows`` rows, where its later slices begin."""
-    samples_per_slice = min(_SAMPLES_PER_SLICE, slice_rows)
-    sampled = rows.sample(samples_per_slice / slice_rows, seed=0)
-    rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*order)) - 1
+    """For each key with more than about ``slice_rows`` rows, the ``start`` of its later slices.
+
+    Sampled rows are real rows, so a slice that borrows from ``reach`` samples before its start
+    gets at least ``reach`` rows.
+    """
+    samples_per_slice = min(_SAMPLES_PER_SLICE * max(reach, 1), slice_rows)
+    position, in_order = F.struct(*order), Window.partitionBy(*keys).orderBy(*order)
+    cut = F.struct(position.alias("start"), F.lag(position, reach).over(in_order).alias("borrows"))
     return (
-        sampled.select(
-            *keys, F.struct(*order).alias("_at"), F.floor(rank / samples_per_slice).alias("_slice")
-        )
-        .where("_slice > 0")
-        .groupBy(*keys, "_slice")
-        .agg(F.min("_at").alias("_at"))
+        rows.sample(samples_per_slice / slice_rows, seed=0)
+        .select(*keys, cut.alias("_cut"), (F.row_number().over(in_order) - 1).alias("_rank"))
+        .where(f"_rank > 0 AND _rank % {samples_per_slice} = 0")
         .groupBy(*keys)
-        .agg(F.sort_array(F.collect_list("_at")).alias("_cuts"))
+        .agg(F.sort_array(F.collect_list("_cut")).alias("_cuts"))
     )
 
 
-def _with_slice(
-    rows: DataFrame, cuts: DataFrame, keys: Sequence[str], order: Sequence[str], most_cuts: int
+def _in_slices(
+    rows: DataFrame,
+    cuts: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    most_cuts: int,
+    reach: int,
 ) -> DataFrame:
-    """Add ``_slice`` by a binary search in the key's cut points; null if it has none."""
+    """Add ``_slice``, null for an uncut key, and copy the rows that the next slice borrows."""
     rows = rows.join(F.broadcast(cuts), list(keys), "left")
     rows = rows.withColumn("_slice", F.when(F.col("_cuts").isNotNull(), 0))
     passed, position = F.col("_slice"), F.struct(*order)
+    # A binary search for the number of cuts that the row has passed.
     for bit in reversed(range(most_cuts.bit_length())):
         further = passed + 2**bit
-        reached = F.get("_cuts", further - 1) <= position
+        reached = F.get("_cuts", further - 1).start <= position
         rows = rows.withColumn("_slice", F.when(reached, further).otherwise(passed))
-    return rows.drop("_cuts")
+    if not reach:
+        return rows.drop("_cuts").withColumn("_own", F.lit(True))
+    return (
+        rows.withColumn("_lent", F.get("_cuts", passed).borrows <= position)
+        .withColumn("_own", F.expr("explode(if(_lent, array(true, false), array(true)))"))
+        .withColumn("_slice", F.expr("if(_own, _slice, _slice + 1)"))
+        .drop("_cuts", "_lent")
+    )

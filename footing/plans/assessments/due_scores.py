@@ -85,9 +85,8 @@ def recompute_scores(uploads: DataFrame, formula: ScoreFormula = ScoreFormula())
         + formula.recent_unsteadiness * F.col("recent_unsteadiness")
     )
     return (
-        _numbered(tests.distinct())
+        _numbered(tests.distinct(), reach=earlier)
         .look_back(
-            earlier,
             recent_pace=lambda w: F.avg("pace").over(w.rowsBetween(-earlier, 0)),
             recent_unsteadiness=lambda w: F.avg("unsteadiness").over(w.rowsBetween(-earlier, 0)),
         )
@@ -114,5 +113,6 @@ def risk_score_recompute(spark: SparkSession, data_dir: str) -> DataFrame:
     return recompute_scores(tables.step_tests(spark, data_dir))
 
 
-def _numbered(tests: DataFrame) -> Timeline:
-    return Timeline.of(tests, ["customer"], TEST_ORDER).accumulate(test_no=running_sum(F.lit(1)))
+def _numbered(tests: DataFrame, reach: int = 0) -> Timeline:
+    timeline = Timeline.of(tests, ["customer"], TEST_ORDER, reach)
+    return timeline.accumulate(test_no=running_sum(F.lit(1)))

@@ -17,8 +17,21 @@ WEEK = timedelta(hours=168)
 _WILD_SCORE = 1e6
 
 
-def moving_averages(settled: DataFrame) -> DataFrame:
-    """Each score's change, the mean of the last four, and the count and mean of the last week.
+def with_last_four(settled: DataFrame) -> DataFrame:
+    """Add ``score_change`` from the previous score and ``mean_last_4``."""
+    score = F.col("score").cast("double")
+    return (
+        Timeline.of(settled, ["customer"], ["risk_time"], reach=3)
+        .look_back(
+            score_change=lambda recent: score - F.lag(score).over(recent),
+            mean_last_4=lambda recent: F.avg(score).over(recent.rowsBetween(-3, 0)),
+        )
+        .rows()
+    )
+
+
+def with_last_week(settled: DataFrame) -> DataFrame:
+    """Add ``scores_7d`` and ``mean_7d``, over the week that ends with the score.
 
     Spark sums a sliding range anew for every row, which is quadratic for a busy account. Here
     each score enters a running sum at its own time and leaves it a week later.
@@ -40,19 +53,10 @@ def moving_averages(settled: DataFrame) -> DataFrame:
             wild_sum=running_sum(moved(score, is_wild)),
             wild_scores=running_sum(moved(F.lit(1), is_wild)),
         )
-        .where(sign > 0)
-        .look_back(
-            3,
-            score_change=lambda recent: score - F.lag(score).over(recent),
-            mean_last_4=lambda recent: F.avg(score).over(recent.rowsBetween(-3, 0)),
-        )
         .rows()
+        .where(sign > 0)
         .selectExpr(
-            "customer",
-            "risk_time",
-            "score",
-            "score_change",
-            "mean_last_4",
+            *settled.columns,
             "scores_7d",
             "(usual_sum + if(wild_scores > 0, wild_sum, 0)) / scores_7d AS mean_7d",
         )
@@ -61,4 +65,4 @@ def moving_averages(settled: DataFrame) -> DataFrame:
 
 def score_moving_average(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every settled score, smoothed over the customer's last four scores and last seven days."""
-    return moving_averages(settled_scores(tables.score_records(spark, data_dir)))
+    return with_last_week(with_last_four(settled_scores(tables.score_records(spark, data_dir))))

@@ -35,8 +35,8 @@ def rising_runs(settled: DataFrame, shortest: int = SHORTEST_RUN) -> DataFrame:
     """The longest stretches in which each score exceeds the one before it."""
     rises = F.coalesce(F.col("score") > F.col("previous_score"), F.lit(False))
     return (
-        Timeline.of(settled, ["customer"], ["risk_time"])
-        .look_back(1, previous_score=F.lag("score").over)
+        Timeline.of(settled, ["customer"], ["risk_time"], reach=1)
+        .look_back(previous_score=F.lag("score").over)
         .accumulate(start_time=running_max(F.when(~rises, F.col("risk_time"))))
         .rows()
         .groupBy("customer", "start_time")

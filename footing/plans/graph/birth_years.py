@@ -49,7 +49,10 @@ def age_and_month_figures(settled: DataFrame, change_records: DataFrame) -> Data
     age = F.year("month") - year_number(F.col("birthYear"))
     decade = F.floor(age / 10) * 10
     band = F.when(age.between(0, OLDEST_AGE), F.concat_ws("-", decade, decade + 9))
-    labels = {"age_band": band.otherwise("unknown"), "risk_month": F.date_format("month", "yyyy-MM")}
+    labels = {
+        "age_band": band.otherwise("unknown"),
+        "risk_month": F.date_format("month", "yyyy-MM"),
+    }
     return (
         with_latest_birth_year(customer_months, change_records, "left")
         .withColumns(labels)
@@ -82,7 +85,10 @@ def percentile_bands(points: DataFrame) -> DataFrame:
         F.count("*").alias("scores"),
         F.percentile_approx("score", shares, _RANK_ACCURACY).alias("bands"),
     )
-    bands = [F.col("bands")[i].alias(f"p{percent:02d}") for i, percent in enumerate(PERCENTILE_BANDS)]
+    bands = [
+        F.col("bands")[index].alias(f"p{percent:02d}")
+        for index, percent in enumerate(PERCENTILE_BANDS)
+    ]
     return estimated.select("birthYear", "scores", *bands)
 
 

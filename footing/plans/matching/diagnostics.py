@@ -27,7 +27,8 @@ def fanout_by_email(scores: DataFrame, saves: DataFrame) -> DataFrame:
     return (
         scored.join(saved, "email", "full")
         .fillna(0)
-        .selectExpr("*", "scores * profiles AS pairs", "scores * greatest(profiles - 1, 0) AS surplus")
+        .withColumn("pairs", F.expr("scores * profiles"))
+        .withColumn("surplus", F.expr("scores * greatest(profiles - 1, 0)"))
     )
 
 

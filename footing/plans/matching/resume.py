@@ -10,7 +10,7 @@ from footing.operators.scores import score_events
 from footing.operators.skew import lookup
 from footing.sources import tables
 from footing.sources.keyed_table import KeyedTable
-from footing.sources.scratch import materialize_and_measure, new_work_folder
+from footing.sources.scratch import materialize_as_table, new_work_folder
 from footing.sources.sinks import FolderSink, Sink
 
 RISK_JOB = "risk_job"
@@ -21,11 +21,14 @@ _PARTITION = ["topic", "partition_no"]
 def last_positions(saved: DataFrame, job_name: str) -> DataFrame:
     """The job's last saved position in each partition. Of simultaneous saves the lowest counts."""
     last = F.max(F.struct("saved_at", (-F.col("next_offset")).alias("behind"), "next_offset"))
-    positions = saved.where(F.col("job_name") == job_name).groupBy(*_PARTITION).agg(last.alias("last"))
+    own = saved.where(F.col("job_name") == job_name)
+    positions = own.groupBy(*_PARTITION).agg(last.alias("last"))
     return positions.select(*_PARTITION, "last.next_offset", "last.saved_at")
 
 
-def missed_matches(score_records: DataFrame, change_records: DataFrame, spans: DataFrame) -> DataFrame:
+def missed_matches(
+    score_records: DataFrame, change_records: DataFrame, spans: DataFrame
+) -> DataFrame:
     """The pairs with at least one unread side.
 
     ``spans`` gives each partition's ``next_offset``, null if nothing was read, and the
@@ -72,14 +75,14 @@ def resume_risk_job(
         .groupBy(*_PARTITION)
         .agg((F.max("record_offset") + 1).alias("end_offset"))
     )
-    spans, measured = materialize_and_measure(
-        ends.join(positions, _PARTITION, "left"),
-        start=F.hex(F.bit_xor(F.xxhash64(*_PARTITION, "next_offset"))),
-        unread=F.count_if(F.expr("next_offset IS NULL OR next_offset < end_offset")),
-    )
-    label = f"resumed-{measured['start']}"
+    spans = materialize_as_table(ends.join(positions, _PARTITION, "left"))
+    start, unread_partitions = spans.agg(
+        F.hex(F.bit_xor(F.xxhash64(*_PARTITION, "next_offset"))),
+        F.count_if(F.expr("next_offset IS NULL OR next_offset < end_offset")),
+    ).first()
+    label = f"resumed-{start}"
     sink.write_batch(missed_matches(score_records, change_records, spans), label)
-    if measured["unread"]:
+    if unread_partitions:
         new_positions = spans.select(
             F.lit(RISK_JOB).alias("job_name"),
             *_PARTITION,

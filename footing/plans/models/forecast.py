@@ -33,12 +33,12 @@ def with_history(settled: DataFrame) -> DataFrame:
     if it belongs to the same visit, since scores of one sitting are much alike.
     """
     bounded = F.greatest(F.least(F.col("score"), F.lit(_LARGEST_SCORE)), F.lit(-_LARGEST_SCORE))
-    counted = running_sum(F.lit(1))
+    targets = settled.withColumn("target", bounded)
+    counted, steps_back = running_sum(F.lit(1)), range(1, _RECENT_SCORES + 1)
     rows = (
-        Timeline.of(settled.withColumn("target", bounded), ["customer"], ["risk_time"])
+        Timeline.of(targets, ["customer"], ["risk_time"], reach=_RECENT_SCORES)
         .look_back(
-            _RECENT_SCORES,
-            recent=lambda w: F.array(*(F.lag("target", k + 1).over(w) for k in range(_RECENT_SCORES))),
+            recent=lambda w: F.array(*(F.lag("target", back).over(w) for back in steps_back)),
             previous_score=F.lag("score").over,
             previous_time=F.lag("risk_time").over,
         )

@@ -57,7 +57,8 @@ def with_actual_score(tests: DataFrame, scores: DataFrame) -> DataFrame:
     stops = tests.withColumn("before", -F.unix_micros("stopped_at"))
     matched = as_of(stops, facts, ["customer"], "before", next=running_max(F.col("sent")))
     in_time = F.col("before") - F.col("next.before") <= micros(SCORING_DELAY)
-    return matched.select(*tests.columns, F.when(in_time, F.col("next.score")).alias("actual_score"))
+    actual_score = F.when(in_time, F.col("next.score")).alias("actual_score")
+    return matched.select(*tests.columns, actual_score)
 
 
 def estimate_scores(
@@ -69,12 +70,14 @@ def estimate_scores(
     estimates are null.
     """
     tested = completed_uploads(uploads).select("customer").distinct()
-    tests = with_actual_score(gait_features(uploads), lookup(scores, tested, ["customer"], "left_semi"))
+    their_scores = lookup(scores, tested, ["customer"], "left_semi")
+    tests = with_actual_score(gait_features(uploads), their_scores)
     held_out = (F.col("started_at") >= F.lit(hold_out_from)).alias("held_out")
     tests = materialize(tests.select("test_id", held_out, "actual_score", "is_timed", *FEATURES))
 
     scored = tests.where(~F.col("held_out") & is_finite(F.col("actual_score")))
-    median, timed = scored.agg(F.percentile_approx("actual_score", 0.5), F.count_if("is_timed")).first()
+    figures = scored.agg(F.percentile_approx("actual_score", 0.5), F.count_if("is_timed"))
+    median, timed = figures.first()
     estimate = F.lit(median).cast("double")
     if timed:
         first_guess = LinearModel(median, {})

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from footing.functions.times import utc_date, utc_monday
 from footing.operators.scores import customer_scores
 from footing.sources import tables
-from footing.sources.folders import read_like, replace_partitions
+from footing.sources.keyed_table import KeyedTable
 from footing.sources.scratch import new_work_folder
 
 TRAILING_DAYS = 30
@@ -18,6 +18,8 @@ HEAVY_SHARE = 0.01
 # 2**14 registers take 16 kB at most and have a standard error of 0.8%.
 _LOG_REGISTERS = 14
 
+_DAILY_SKETCH = "record_day date, scores bigint, customers binary"
+
 
 def store_daily_sketches(scores: DataFrame, path: str) -> DataFrame:
     """Store a mergeable sketch of each day's customers, and return all that are stored.
@@ -29,8 +31,9 @@ def store_daily_sketches(scores: DataFrame, path: str) -> DataFrame:
         F.count("*").alias("scores"),
         F.hll_sketch_agg(F.xxhash64("customer"), _LOG_REGISTERS).alias("customers"),
     )
-    replace_partitions(sketches, path, ["record_day"])
-    return read_like(sketches, path)
+    table = KeyedTable(scores.sparkSession, path, _DAILY_SKETCH, ["record_day"])
+    table.merge(sketches, "sketches")
+    return table.read()
 
 
 def customers_between(sketches: DataFrame, first_day: date, last_day: date) -> int:

@@ -20,9 +20,9 @@ def missing_offsets(records: DataFrame, block_bits: int = _BLOCK_BITS) -> DataFr
     """
     block = F.shiftright("record_offset", block_bits).alias("block")
     record = F.struct("record_offset", "record_time")
-    distinct = records.select("feed", "partition_no", block, "record_offset", "record_time").distinct()
+    placed = records.select("feed", "partition_no", block, "record_offset", "record_time")
     in_block = Window.partitionBy("feed", "partition_no", "block").orderBy("record_offset")
-    neighboured = distinct.select(
+    neighboured = placed.distinct().select(
         "feed",
         "partition_no",
         record.alias("above"),

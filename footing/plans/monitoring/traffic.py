@@ -19,7 +19,7 @@ from footing.sources import tables
 
 
 def hourly_traffic(records: DataFrame) -> DataFrame:
-    """Each ``feed``'s volume, redeliveries and partition imbalance by hour, silent hours included."""
+    """Each ``feed``'s volume, redeliveries and partition imbalance in every hour, silent or not."""
     # Offsets are dense, so one word of 64 bits tells which of 64 offsets were seen. Counting
     # distinct offsets that way shuffles a small fraction of the rows.
     words = records.groupBy(

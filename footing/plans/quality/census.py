@@ -24,7 +24,8 @@ _JSON_TYPES = {
 def field_census(records: DataFrame) -> DataFrame:
     """How often and when each ``feed`` carried each top-level field with each JSON type."""
     payloads = json_objects(records, "payload", utf8_text(F.col("record_value")))
-    fields = payloads.lateralJoin(records.sparkSession.tvf.variant_explode(F.col("payload").outer()))
+    each_field = records.sparkSession.tvf.variant_explode(F.col("payload").outer())
+    fields = payloads.lateralJoin(each_field)
     type_name = F.lower(F.substring_index(F.schema_of_variant("value"), "<", 1))
     json_types = F.create_map(*(F.lit(name) for pair in _JSON_TYPES.items() for name in pair))
     json_type = F.coalesce(json_types[type_name], F.lit("number"))

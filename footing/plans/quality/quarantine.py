@@ -60,7 +60,8 @@ def quarantine_scores(records: DataFrame, accepted: Sink, quarantine: Sink, labe
         *records.columns, "customer", "score", "risk_time", F.expr(_SCORE_FAULTS).alias("reasons")
     )
     passed = _set_aside(judged, records.columns, "reasons", quarantine, label)
-    accepted.write_batch(passed.select("customer", "score", "risk_time", *schemas.FEED_ORDER), label)
+    scores = passed.select("customer", "score", "risk_time", *schemas.FEED_ORDER)
+    accepted.write_batch(scores, label)
 
 
 def change_feed_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -32,7 +32,7 @@ def archive_manifest(records: DataFrame) -> DataFrame:
 
 
 def check_archive(archive: DataFrame, manifest: DataFrame) -> None:
-    """Raise :class:`ArchiveMismatch` unless every day of ``manifest`` is in ``archive`` as listed."""
+    """Raise :class:`ArchiveMismatch` unless ``archive`` holds every day as ``manifest`` says."""
     found = archive.groupBy(*_FOLDER).agg(
         F.count("*").alias("rows_kept"),
         F.coalesce(F.sum(F.octet_length("record_value")), F.lit(0)).alias("payload_bytes"),

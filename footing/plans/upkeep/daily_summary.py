@@ -1,7 +1,7 @@
 """A daily score summary that is kept up to date load by load.
 
 A correction can take away a day's minimum or maximum, so figures cannot be patched. Each load's
-scores are stored by the day they belong to, and the days it touches are summarised afresh.
+scores are stored by the time they belong to, and the days it touches are summarised afresh.
 """
 
 from collections.abc import Iterator
@@ -12,13 +12,13 @@ from pyspark.sql import functions as F
 from footing.functions.times import utc_date
 from footing.operators.scores import complete_scores, settle
 from footing.sources import tables
-from footing.sources.filesystem import Location
-from footing.sources.folders import gather_partitions, replace_partitions
+from footing.sources.folders import gather_partitions, read_like, replace_partitions
+from footing.sources.keyed_table import KeyedTable
 from footing.sources.scratch import new_work_folder
 
 _SUMMARY = (
-    "scores bigint, customers bigint, mean_score double, min_score float, max_score float, "
-    "risk_day date"
+    "risk_day date, scores bigint, customers bigint, mean_score double, min_score float, "
+    "max_score float"
 )
 
 
@@ -33,31 +33,35 @@ def summarise_days(settled: DataFrame) -> DataFrame:
     )
 
 
-def apply_load(records: DataFrame, load: str, path: str) -> None:
-    """Add the score records of the load named ``load`` to the summary under ``path``.
+def apply_load(score_records: DataFrame, load: str, path: str) -> None:
+    """Add the score records of the load named ``load`` to the summary table at ``path``.
 
     A load only replaces its own earlier files, so it can be repeated, also after it failed.
     """
-    scores = complete_scores(records).withColumns(
-        {"risk_day": utc_date("risk_time"), "load": F.lit(load)}
+    risk_day = F.col("risk_day")
+    scores = (
+        complete_scores(score_records)
+        .withColumn("risk_day", utc_date("risk_time"))
+        .withColumns({"risk_month": F.trunc(risk_day, "month"), "load": F.lit(load)})
     )
+    # Folders hold months and files hold days, so that reading a few days skips both kinds.
     touched = Observation()
-    gathered = gather_partitions(scores, ["risk_day"])
-    days = F.collect_set("risk_day").cast("array<string>").alias("days")
-    replace_partitions(gathered.observe(touched, days), f"{path}/scores", ["risk_day", "load"])
+    gathered = gather_partitions(scores, ["risk_day"]).observe(
+        touched, F.collect_set(F.unix_date(risk_day)).alias("days")
+    )
+    replace_partitions(gathered, f"{path}/scores", ["risk_month", "load"])
 
-    folders = [f"{path}/scores/risk_day={day}" for day in touched.get["days"]]
-    if folders:
-        reader = records.sparkSession.read.schema(scores.schema)
-        stored = reader.option("basePath", f"{path}/scores").parquet(*folders)
-        replace_partitions(summarise_days(settle(stored)), f"{path}/summary", ["risk_day"])
+    days = [F.date_from_unix_date(F.lit(day)) for day in touched.get["days"]]
+    if days:
+        stored = read_like(scores, f"{path}/scores").where(
+            F.col("risk_month").isin([F.trunc(day, "month") for day in days]) & risk_day.isin(days)
+        )
+        summary_table(scores.sparkSession, path).merge(summarise_days(settle(stored)), load)
 
 
-def read_summary(spark: SparkSession, path: str) -> DataFrame:
+def summary_table(spark: SparkSession, path: str) -> KeyedTable:
     """The summary as the loads so far have left it."""
-    folder = Location(spark, f"{path}/summary")
-    days = spark.read.schema(_SUMMARY).parquet(*([folder.path] if folder.exists() else []))
-    return days.select("risk_day", *days.drop("risk_day").columns)
+    return KeyedTable(spark, path, _SUMMARY, ["risk_day"])
 
 
 def monthly_loads(records: DataFrame) -> Iterator[tuple[str, DataFrame]]:
@@ -75,4 +79,4 @@ def daily_risk_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     path = new_work_folder(spark, "daily-summary")
     for load, records in monthly_loads(tables.score_records(spark, data_dir)):
         apply_load(records, load, path)
-    return read_summary(spark, path)
+    return summary_table(spark, path).read()

@@ -16,8 +16,8 @@ def profile_versions(saves: DataFrame) -> DataFrame:
     details = F.struct("customerName", "phone", "birthDay").alias("details")
     distinct_saves = saves.select("email", details, *schemas.FEED_ORDER).distinct()
     numbered = (
-        Timeline.of(distinct_saves, ["email"], schemas.FEED_ORDER)
-        .look_back(1, differs=lambda w: ~F.lag("details").over(w).eqNullSafe(F.col("details")))
+        Timeline.of(distinct_saves, ["email"], schemas.FEED_ORDER, reach=1)
+        .look_back(differs=lambda w: ~F.lag("details").over(w).eqNullSafe(F.col("details")))
         .accumulate(version=running_sum(F.col("differs").cast("int")))
         .rows()
     )

@@ -82,7 +82,7 @@ class KeyedTable:
         return rows.where("NOT _deleted").select(*self._columns)
 
     def read_with_outdated(self) -> DataFrame:
-        """The current rows and some that they replaced. Unlike :meth:`read`, it needs no shuffle."""
+        """The current rows and some that they replaced. Reading them needs no shuffle."""
         return self._stored(self._state["folders"]).where("NOT _deleted").select(*self._columns)
 
     def merge(self, rows: DataFrame, label: str, **notes: Any) -> None:

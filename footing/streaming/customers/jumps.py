@@ -26,10 +26,11 @@ _ALERT = (
 
 def with_previous_score(scores: DataFrame) -> DataFrame:
     """Add ``previous_time`` and ``previous_score`` to settled scores."""
-    timeline = Timeline.of(scores.select("customer", "risk_time", "score"), ["customer"], ["risk_time"])
-    return timeline.look_back(
-        1, previous_time=F.lag("risk_time").over, previous_score=F.lag("score").over
-    ).rows()
+    return (
+        Timeline.of(scores.select(*SCORE_KEY, "score"), ["customer"], ["risk_time"], reach=1)
+        .look_back(previous_time=F.lag("risk_time").over, previous_score=F.lag("score").over)
+        .rows()
+    )
 
 
 def affected_steps(history: DataFrame, arrivals: DataFrame) -> DataFrame:

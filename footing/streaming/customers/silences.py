@@ -49,7 +49,7 @@ def start_silence_job(
             merge_spans(sightings, "customer", longest_quiet), clock=F.unix_micros(F.max("end"))
         )
         earlier_clock = silences.notes.get("clock")
-        clock = max((at for at in (earlier_clock, measured["clock"]) if at is not None), default=None)
+        clock = max({earlier_clock, measured["clock"]} - {None}, default=None)
 
         spans = spans.where("customer IS NOT NULL")
         if silences.is_new:

@@ -41,7 +41,7 @@ def start_visit_job(
         if table.is_new:
             table.merge(as_visits(batch), label)
         elif stream_of(table.last_label) != stream_of(label):
-            raise ValueError(f"{table_path} belongs to another checkpoint: scores would count twice")
+            raise ValueError(f"{table_path} is from another checkpoint: scores would count twice")
         else:
             batch = materialize(batch)
             stored = materialize(table.read(among=batch.select("customer").distinct()))

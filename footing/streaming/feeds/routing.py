@@ -40,13 +40,11 @@ def start_routing_job(
     return append(routed, FolderSink(output_path, partition_by=("route_folder",)), settings)
 
 
-def stream_set_routing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many records and members each route received, and when the last one was sent."""
-    changes = tables.change_feed(data_dir)
-    run = OneOffRun.over(spark, changes)
-    run_to_end(start_routing_job(spark, changes, run.output, run.settings))
+def route_totals(spark: SparkSession, output_path: str) -> DataFrame:
+    """How many records and members each route has received, and when the last one was sent."""
     return (
-        run.sink.read(spark, ROUTED_RECORD)
+        FolderSink(output_path)
+        .read(spark, ROUTED_RECORD)
         .groupBy("route")
         .agg(
             F.count("*").alias("records"),
@@ -54,3 +52,11 @@ def stream_set_routing(spark: SparkSession, data_dir: str) -> DataFrame:
             F.max("record_time").alias("last_time"),
         )
     )
+
+
+def stream_set_routing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each route holds after the whole change feed was split by sorted set."""
+    changes = tables.change_feed(data_dir)
+    run = OneOffRun.over(spark, changes)
+    run_to_end(start_routing_job(spark, changes, run.output, run.settings))
+    return route_totals(spark, run.output)

@@ -19,7 +19,7 @@ from footing.sources import tables
 from footing.sources.feeds import Feed
 from footing.sources.filesystem import Location
 from footing.sources.sinks import Sink
-from footing.streaming.joins.lanes import pinned_lanes
+from footing.streaming.lanes import pinned_lanes
 from footing.streaming.runner import OneOffRun, RunSettings, append, run_to_end
 
 WITHIN_A_MONTH = MatchWindow(before=timedelta(hours=720), after=timedelta(hours=720))
@@ -91,7 +91,7 @@ def start_outer_join(
         until_the_end(profile_side(changes.stream(spark)), "email", "profile_time"),
         pinned_lanes(spark, scores, changes, settings),
         window,
-        how="left",
+        keep_unmatched_scores=True,
     )
     columns = ["customer", "score", "score_time", "birthYear", "profile_time"]
     return append(rows.select(*columns), sink, settings)

@@ -89,7 +89,7 @@ class LatenessGate:
         return FileFeed(folder.path)
 
     def verdicts(self, spark: SparkSession) -> DataFrame:
-        """Every record so far with its ``feed``, its ``verdict`` and, if dropped, ``late_seconds``."""
+        """Every record so far with its ``feed``, ``verdict`` and, if dropped, ``late_seconds``."""
         schema = f"{schemas.RECORD}, late_seconds double, verdict string, feed string"
         return spark.read.schema(schema).parquet(self.path).drop("batch")
 

@@ -19,7 +19,7 @@ from footing.operators.risk_join import (
 from footing.sources import tables
 from footing.sources.feeds import Feed
 from footing.sources.sinks import Sink
-from footing.streaming.joins.lanes import pinned_lanes
+from footing.streaming.lanes import pinned_lanes
 from footing.streaming.runner import OneOffRun, RunSettings, append, append_and_show, run_to_end
 
 

@@ -17,11 +17,13 @@ counts AS (
 ),
 s AS (
     SELECT * FROM score_events
-    ANTI JOIN (FROM judged WHERE dropped AND feed = 'score_feed') USING (partition_no, record_offset)
+    ANTI JOIN (FROM judged WHERE dropped AND feed = 'score_feed')
+        USING (partition_no, record_offset)
 ),
 p AS (
     SELECT * FROM profile_saves
-    ANTI JOIN (FROM judged WHERE dropped AND feed = 'change_feed') USING (partition_no, record_offset)
+    ANTI JOIN (FROM judged WHERE dropped AND feed = 'change_feed')
+        USING (partition_no, record_offset)
 ),
 matched AS (
     SELECT s.record_time::DATE AS record_day, count(*) AS matches

@@ -12,7 +12,7 @@ from footing.operators.skew import Lanes
 from footing.sources import tables
 from footing.sources.feeds import Feed
 from footing.sources.sinks import Sink
-from footing.streaming.joins.lanes import pinned_lanes
+from footing.streaming.lanes import pinned_lanes
 from footing.streaming.runner import OneOffRun, RunSettings, append_and_show, run_to_end
 
 # The lanes change no row. They keep a busy account's scores out of a single state partition.
@@ -46,11 +46,11 @@ def answer_over_views(
 
 def start_sql_job(
     spark: SparkSession,
-    statement: str,
     scores: Feed,
     changes: Feed,
     sink: Sink,
     settings: RunSettings,
+    statement: str,
 ) -> StreamingQuery:
     """Run SQL over the views as a stream, showing its rows and appending them to ``sink``."""
     lanes = pinned_lanes(spark, scores, changes, settings).scores
@@ -62,5 +62,5 @@ def sql_over_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """The risk join, written in SQL over the streaming views."""
     scores, changes = tables.score_feed(data_dir), tables.change_feed(data_dir)
     run = OneOffRun.over(spark, scores, changes)
-    run_to_end(start_sql_job(spark, RISK_JOIN_STATEMENT, scores, changes, run.sink, run.settings))
+    run_to_end(start_sql_job(spark, scores, changes, run.sink, run.settings, RISK_JOIN_STATEMENT))
     return run.sink.read(spark, POINT)

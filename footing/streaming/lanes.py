@@ -11,15 +11,22 @@ from footing.sources.filesystem import Location
 from footing.streaming.runner import RunSettings
 
 
-def pinned_lanes(spark: SparkSession, scores: Feed, changes: Feed, settings: RunSettings) -> JoinLanes:
+def pinned_lanes(
+    spark: SparkSession, scores: Feed, changes: Feed, settings: RunSettings
+) -> JoinLanes:
     """The lanes kept with the checkpoint. The first start measures them on the feeds' backlog.
 
     Rows in the join's state stay in the lane they were given, so lanes must never change later.
     """
     file = _lanes_file(spark, settings)
-    if not file.exists():
-        pin_lanes(spark, JoinLanes.measure(scores.batch(spark), changes.batch(spark)), settings)
-    return JoinLanes(**{side: Lanes(**lanes) for side, lanes in file.read_json().items()})
+    if file.exists():
+        return JoinLanes(**{side: Lanes(**lanes) for side, lanes in file.read_json().items()})
+    if settings.state_partitions == 1:
+        lanes = JoinLanes()
+    else:
+        lanes = JoinLanes.measure(scores.batch(spark), changes.batch(spark))
+    pin_lanes(spark, lanes, settings)
+    return lanes
 
 
 def pin_lanes(spark: SparkSession, lanes: JoinLanes, settings: RunSettings) -> None:

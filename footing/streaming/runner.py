@@ -7,7 +7,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from footing.session import session_settings, unset_among
+from footing.session import executor_heap_bytes, session_settings, shuffle_partitions, unset_among
 from footing.sources.feeds import FileFeed
 from footing.sources.filesystem import Location
 from footing.sources.scratch import new_work_folder
@@ -18,10 +18,16 @@ _STATE_ON_DISK = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the state's rows for the progress report costs a read before every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
-# A one-off run over less input than this keeps its state on the heap, which is twice as fast.
-_HEAP_STATE_INPUT_BYTES = 16 * 2**20
+# State on the heap is twice as fast, and takes about ten times the bytes of its compressed input.
+# A one-off run keeps it there if the executors have five times that much room.
+_HEAP_BYTES_PER_INPUT_BYTE = 50
+
+# Each state partition writes several files per batch, which less input than this is not worth.
+_INPUT_BYTES_PER_STATE_PARTITION = 768 * 2**10
 
 _POLL_SECONDS = 5
 
@@ -32,12 +38,14 @@ class RunSettings:
 
     Without an ``interval`` the job takes what the feeds hold and stops. With one it runs until it
     is stopped, starting a batch that often. ``state_on_disk`` keeps the job's state in RocksDB,
-    unless the session names a state store itself.
+    unless the session names a state store itself. ``state_partitions`` is fixed at the first
+    start, and is the session's number of shuffle partitions unless given.
     """
 
     checkpoint: str
     interval: timedelta | None = None
     state_on_disk: bool = True
+    state_partitions: int | None = None
     console_rows: int = 20
 
 
@@ -108,8 +116,13 @@ class OneOffRun:
     def over(cls, spark: SparkSession, *feeds: FileFeed) -> "OneOffRun":
         folder = new_work_folder(spark, "stream")
         input_bytes = sum(Location(spark, feed.path).size() for feed in feeds)
-        on_disk = input_bytes > _HEAP_STATE_INPUT_BYTES
-        return cls(folder, RunSettings(f"{folder}/checkpoint", state_on_disk=on_disk))
+        worthwhile_partitions = input_bytes // _INPUT_BYTES_PER_STATE_PARTITION + 1
+        settings = RunSettings(
+            f"{folder}/checkpoint",
+            state_on_disk=input_bytes * _HEAP_BYTES_PER_INPUT_BYTE > executor_heap_bytes(spark),
+            state_partitions=min(worthwhile_partitions, shuffle_partitions(spark)),
+        )
+        return cls(folder, settings)
 
     @property
     def output(self) -> str:
@@ -126,6 +139,9 @@ def _start(spark: SparkSession, writer: DataStreamWriter, settings: RunSettings)
     else:
         millis = settings.interval // timedelta(milliseconds=1)
         writer = writer.trigger(processingTime=f"{millis} milliseconds")
+    tuning = unset_among(spark, _STATE_ON_DISK) if settings.state_on_disk else {}
+    if settings.state_partitions is not None:
+        tuning["spark.sql.shuffle.partitions"] = str(settings.state_partitions)
     # A query copies the session's settings when it starts, so these apply to it alone.
-    with session_settings(spark, unset_among(spark, _STATE_ON_DISK if settings.state_on_disk else {})):
+    with session_settings(spark, tuning):
         return writer.option("checkpointLocation", f"{settings.checkpoint}/query").start()

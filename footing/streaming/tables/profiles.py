@@ -37,11 +37,16 @@ def start_profile_upsert(
     return for_each_batch(feed_saves(changes.stream(spark)), merge, settings)
 
 
+def read_profiles(spark: SparkSession, table_path: str) -> DataFrame:
+    """The stored profiles with ``saved_at``, which is null for those from the snapshot."""
+    saved_at = F.col("record_time").alias("saved_at")
+    profiles = profile_table(spark, table_path).read()
+    return profiles.select("email", "customerName", "phone", "birthDay", "birthYear", saved_at)
+
+
 def profile_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every customer's current profile and when it was saved; null if it is from the snapshot."""
+    """Every customer's current profile, from the change feed or else the snapshot."""
     snapshot, changes = tables.set_snapshot(spark, data_dir), tables.change_feed(data_dir)
     run = OneOffRun.over(spark, changes)
     run_to_end(start_profile_upsert(spark, snapshot, changes, run.output, run.settings))
-    saved_at = F.col("record_time").alias("saved_at")
-    profiles = profile_table(spark, run.output).read()
-    return profiles.select("email", "customerName", "phone", "birthDay", "birthYear", saved_at)
+    return read_profiles(spark, run.output)

@@ -6,16 +6,18 @@ from pyspark.sql.streaming import StreamingQuery
 
 from footing import schemas
 from footing.operators.profiles import latest_birth_years
-from footing.operators.scores import complete_scores, customer_scores
-from footing.operators.skew import Lanes, measure_lanes, traffic_sample
+from footing.operators.scores import complete_scores
+from footing.operators.skew import Lanes
 from footing.sources import tables
 from footing.sources.feeds import Feed
 from footing.sources.keyed_table import KeyedTable
+from footing.streaming.lanes import pinned_lanes
 from footing.streaming.runner import OneOffRun, RunSettings, for_each_batch, run_to_end
 
 PERIOD = "24 hours"
 SLIDE = "6 hours"
 
+_BIRTH_YEAR = "customer string, birthYear string"
 _PERIOD_FIGURES = (
     "window_start timestamp, birthYear string, scores bigint, mean_score double, max_score float"
 )
@@ -30,13 +32,11 @@ def period_figures(scores: DataFrame, birth_years: DataFrame, lanes: Lanes = Lan
     dated = scores.withColumn("lane", lanes.one_of("customer", schemas.POSITION)).join(
         birth_years.withColumn("lane", lanes.all_of("customer")), ["customer", "lane"]
     )
-    return (
-        dated.groupBy(F.window("risk_time", PERIOD, SLIDE).start.alias("window_start"), "birthYear")
-        .agg(
-            F.count("*").alias("scores"),
-            F.avg("score").alias("mean_score"),
-            F.max("score").alias("max_score"),
-        )
+    window_start = F.window("risk_time", PERIOD, SLIDE).start.alias("window_start")
+    return dated.groupBy(window_start, "birthYear").agg(
+        F.count("*").alias("scores"),
+        F.avg("score").alias("mean_score"),
+        F.max("score").alias("max_score"),
     )
 
 
@@ -48,13 +48,10 @@ def start_risk_windows(
     The profiles are read once, at the first start, and kept with the checkpoint. A restart thus
     goes on with the birth years under which the earlier scores were counted.
     """
-    birth_years = KeyedTable(
-        spark, f"{settings.checkpoint}/birth_years", "customer string, birthYear string", ["customer"]
-    )
+    birth_years = KeyedTable(spark, f"{settings.checkpoint}/birth_years", _BIRTH_YEAR, ["customer"])
     if birth_years.is_new:
         birth_years.merge(latest_birth_years(changes.batch(spark)), "first start")
-    sampled = customer_scores(traffic_sample(scores.batch(spark))).withColumn("side", F.lit("scores"))
-    lanes = measure_lanes(sampled, "customer", ["scores"])["scores"]
+    lanes = pinned_lanes(spark, scores, changes, settings).scores
 
     table = KeyedTable(spark, table_path, _PERIOD_FIGURES, ["window_start", "birthYear"])
     figures = period_figures(complete_scores(scores.stream(spark)), birth_years.read(), lanes)
