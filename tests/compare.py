@@ -7,20 +7,25 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrame
 
-from footing.plain_sql import over_decoded_feeds
-
-TABLES = ("score_feed", "change_feed", "set_snapshot", "step_tests", "reader_offsets")
+from footing.catalog import QUERIES
+from footing.plain_sql import over_decoded_feeds, plain_sql
+from tests.records import TABLE_COLUMNS
 
 
 def ask_duckdb(data_dir: str, statement: str) -> pa.Table:
     with duckdb.connect() as connection:
-        for table in TABLES:
+        for table in TABLE_COLUMNS:
             path = Path(data_dir, f"{table}.parquet")
             files = path / "*.parquet" if path.is_dir() else path
             connection.read_parquet(str(files)).create_view(table)
         return connection.sql(statement).to_arrow_table()
 
 
+def stated_result(data_dir: str, name: str) -> pa.Table:
+    """What the plain SQL statement of the query ``name`` returns."""
+    return ask_duckdb(data_dir, plain_sql(QUERIES[name]))
+
+
 def decoded_rows(data_dir: str, statement: str) -> list[tuple]:
     """The rows of a statement over the decoded feeds."""
     return rows_of(ask_duckdb(data_dir, over_decoded_feeds(statement)))
@@ -32,7 +37,7 @@ def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
     return _in_order(zip(*(column.to_pylist() for column in table.columns), strict=True))
 
 
-def assert_same_result(actual: DataFrame, expected: pa.Table) -> None:
+def assert_same_result(actual: DataFrame | pa.Table, expected: pa.Table) -> None:
     """The same column names, types and rows."""
     actual, expected = _without_zones(actual), _without_zones(expected)
     assert actual.schema == expected.schema

@@ -4,7 +4,12 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from footing.session import build_session
+from footing.operators.skew import MIN_SLICE_ROWS
+from footing.session import build_session, session_settings
+from footing.sources.sinks import FolderSink
+from footing.streaming.runner import RunSettings
+from tests.odd_tables import odd_tables
+from tests.records import Inbox, write_data_folder
 
 pytest.register_assert_rewrite("tests.compare")
 
@@ -16,6 +21,15 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "6g",
+            # No test runs long enough to repay the JVM's optimising compiler.
+            "spark.driver.extraJavaOptions": (
+                "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+            ),
+            # The default one starts several shell commands for each local file that it renames.
+            "spark.sql.streaming.checkpointFileManagerClass": (
+                "org.apache.spark.sql.execution.streaming.checkpointing"
+                ".FileSystemBasedCheckpointFileManager"
+            ),
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
@@ -25,11 +39,48 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
     session.stop()
 
 
-@pytest.fixture(scope="session")
-def tiny_data() -> str:
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+@pytest.fixture
+def small_slices(spark) -> Iterator[None]:
+    """Let a key count as busy with a few rows."""
+    with session_settings(spark, {MIN_SLICE_ROWS: "5"}):
+        yield
 
 
 @pytest.fixture(scope="session")
-def small_data() -> str:
+def recorded_data() -> str:
     return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+
+
+@pytest.fixture(scope="session")
+def odd_data(tmp_path_factory) -> str:
+    return write_data_folder(tmp_path_factory.mktemp("odd"), odd_tables())
+
+
+@pytest.fixture(scope="session")
+def empty_data(tmp_path_factory) -> str:
+    return write_data_folder(tmp_path_factory.mktemp("empty"), {})
+
+
+@pytest.fixture
+def scores(tmp_path) -> Inbox:
+    return Inbox(tmp_path / "scores")
+
+
+@pytest.fixture
+def changes(tmp_path) -> Inbox:
+    return Inbox(tmp_path / "changes")
+
+
+@pytest.fixture
+def output(tmp_path) -> str:
+    return str(tmp_path / "output")
+
+
+@pytest.fixture
+def sink(output) -> FolderSink:
+    return FolderSink(output)
+
+
+@pytest.fixture
+def settings(tmp_path) -> RunSettings:
+    return RunSettings(str(tmp_path / "checkpoint"), state_on_disk=False, state_partitions=1)

@@ -3,13 +3,60 @@
 import pytest
 
 from footing.catalog import QUERIES
+from footing.operators.skew import MIN_SLICE_ROWS
 from footing.plain_sql import plain_sql
-from tests.compare import ask_duckdb, assert_same_result
+from tests.compare import assert_same_result, stated_result
+from tests.together import run_together
 
 STATED = [name for name, query in QUERIES.items() if plain_sql(query)]
 
+# As on large data, busy keys are split and no table is broadcast unasked. The zone has a clock
+# change within the tables' time span.
+UNFRIENDLY_SESSION = {
+    MIN_SLICE_ROWS: "5",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.session.timeZone": "America/St_Johns",
+}
+
+
+def answers_over(data_dir):
+    return lambda spark, name: QUERIES[name](spark, data_dir).toArrow()
+
+
+@pytest.fixture(scope="module")
+def recorded_answers(spark, request, recorded_data):
+    with run_together(spark, request, answers_over(recorded_data), {}) as answers:
+        yield answers
+
+
+@pytest.fixture(scope="module")
+def odd_answers(spark, request, odd_data):
+    with run_together(spark, request, answers_over(odd_data), UNFRIENDLY_SESSION) as answers:
+        yield answers
+
+
+@pytest.fixture(scope="module")
+def empty_answers(spark, request, empty_data):
+    with run_together(spark, request, answers_over(empty_data), {}) as answers:
+        yield answers
+
 
 @pytest.mark.parametrize("name", STATED)
-def test_recorded_traffic(spark, small_data, name):
-    query = QUERIES[name]
-    assert_same_result(query(spark, small_data), ask_duckdb(small_data, plain_sql(query)))
+def test_odd_rows(odd_answers, odd_data, name):
+    expected = stated_result(odd_data, name)
+    assert expected.num_rows > 0
+    assert_same_result(odd_answers[name].result(), expected)
+
+
+@pytest.mark.parametrize("name", STATED)
+def test_recorded_traffic(recorded_answers, recorded_data, name):
+    assert_same_result(recorded_answers[name].result(), stated_result(recorded_data, name))
+
+
+@pytest.mark.parametrize("name", QUERIES)
+def test_empty_tables(empty_answers, empty_data, name):
+    answer = empty_answers[name].result()
+    if name in STATED:
+        assert_same_result(answer, stated_result(empty_data, name))
+    else:
+        assert answer.num_rows == 0
