@@ -70,13 +70,13 @@ class Timeline:
             cuts = _cut_points(rows, keys, order, slice_rows, reach)
             cuts, measured = materialize_and_measure(cuts, most=F.max(F.size("_cuts")))
             if measured["most"]:
-                sliced = _in_slices(rows, cuts, keys, order, measured["most"], reach)
+                sliced = _in_slices(rows, cuts, keys, order, measured["most"])
                 return cls(sliced, keys, order, is_sliced=True)
-        whole = rows.withColumns({"_slice": F.lit(None).cast("int"), "_own": F.lit(True)})
+        whole = rows.withColumns({"_slice": F.lit(0), "_own": F.lit(True)})
         return cls(whole, keys, order, is_sliced=False)
 
     def rows(self) -> DataFrame:
-        return self._rows.where("_own").drop("_slice", "_own", "_row_id")
+        return self._rows.where("_own").drop("_slice", "_is_cut", "_own", "_row_id")
 
     def look_back(self, **columns: Callable[[WindowSpec], Column]) -> "Timeline":
         """Add window expressions over the original columns of this row and those within reach."""
@@ -105,7 +105,7 @@ class Timeline:
     def _carried_into_slices(self, columns: dict[str, Accumulation]) -> DataFrame:
         """One row per slice, with what the key's other slices add to each aggregate."""
         totals = (
-            self._rows.where("_slice IS NOT NULL")
+            self._rows.where("_is_cut")
             .groupBy("_slice", *self._keys)
             .agg(*(_of_own_rows(each).alias(name) for name, each in columns.items()))
         )
@@ -153,27 +153,22 @@ def _cut_points(
 
 
 def _in_slices(
-    rows: DataFrame,
-    cuts: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    most_cuts: int,
-    reach: int,
+    rows: DataFrame, cuts: DataFrame, keys: Sequence[str], order: Sequence[str], most_cuts: int
 ) -> DataFrame:
-    """Add ``_slice``, null for an uncut key, and copy the rows that the next slice borrows."""
+    """Add ``_slice`` by a binary search, and copy the rows that the next slice borrows."""
     rows = rows.join(F.broadcast(cuts), list(keys), "left")
-    rows = rows.withColumn("_slice", F.when(F.col("_cuts").isNotNull(), 0))
-    passed, position = F.col("_slice"), F.struct(*order)
-    # A binary search for the number of cuts that the row has passed.
+    rows = rows.withColumns({"_is_cut": F.col("_cuts").isNotNull(), "_passed": F.lit(0)})
+    passed, position = F.col("_passed"), F.struct(*order)
     for bit in reversed(range(most_cuts.bit_length())):
         further = passed + 2**bit
         reached = F.get("_cuts", further - 1).start <= position
-        rows = rows.withColumn("_slice", F.when(reached, further).otherwise(passed))
-    if not reach:
-        return rows.drop("_cuts").withColumn("_own", F.lit(True))
+        rows = rows.withColumn("_passed", F.when(reached, further).otherwise(passed))
+    is_lent = F.get("_cuts", passed).borrows <= position
+    slices = F.when(is_lent, F.array(passed, passed + 1)).otherwise(F.array(passed))
+    # The generator is needed even when nothing is lent. Without it, optimizer rules that trace a
+    # join key inline each step of the search into the next, tripling the plan every time.
     return (
-        rows.withColumn("_lent", F.get("_cuts", passed).borrows <= position)
-        .withColumn("_own", F.expr("explode(if(_lent, array(true, false), array(true)))"))
-        .withColumn("_slice", F.expr("if(_own, _slice, _slice + 1)"))
-        .drop("_cuts", "_lent")
+        rows.select("*", F.posexplode(slices).alias("_copy", "_slice"))
+        .withColumn("_own", F.col("_copy") == 0)
+        .drop("_cuts", "_passed", "_copy")
     )

@@ -87,6 +87,16 @@ def test_no_window_holds_much_of_a_busy_key(spark, small_slices, time):
     assert sizes.rows().agg(F.max("size")).first()[0] < 60_000 / 16
 
 
+def test_the_plan_stays_small_with_the_thousands_of_slices_of_a_cluster(spark, capsys):
+    rows = spark.range(8000).selectExpr("'busy' AS key", "id AS time")
+    with session_settings(spark, {MIN_SLICE_ROWS: "1", "spark.sql.shuffle.partitions": "1000"}):
+        timeline = Timeline.of(rows, ["key"], ["time"])
+    numbered = timeline.accumulate(number=running_sum(F.lit(1))).rows()
+    numbered.explain()
+    assert len(capsys.readouterr().out) < 50_000
+    assert numbered.where("number = time + 1").count() == 8000
+
+
 def test_as_of_sees_the_facts_up_to_and_including_the_time(spark, small_slices):
     facts = events(300)
     asked = [(key, time) for key, time, _ in facts[:50] * 2 + events(100, seed=1)]
