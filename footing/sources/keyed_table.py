@@ -2,14 +2,14 @@
 
 Parquet has no ``MERGE``, and rewriting the table for every batch would cost as much as the table
 is large. So a merge writes a new folder, and a small JSON file then names the folders that make up
-the table. Readers see a merge whole or not at all. A merge folds in the newest folders when they
-hold no more merges than it does itself, so after n merges there are at most log2(n) + 1 folders.
+the table. Readers see a merge whole or not at all, and pick each key's winning row. To keep the
+folders few, the newest ones are compacted once several of a like size have gathered.
 """
 
 import uuid
 from collections import deque
 from collections.abc import Sequence
-from typing import Any
+from typing import Any, TypedDict
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,10 +19,19 @@ from footing.operators.latest import latest_per_key
 from footing.operators.skew import lookup
 from footing.sources.filesystem import Location
 
-# A folded folder stays for this many further merges, for readers that are still at it.
+# Folders are compacted when together they are this many times their largest. A row is thus
+# rewritten a logarithmic number of times, and small batches never rewrite a large first load.
+_COMPACTION_GROWTH = 4
+
+# A compacted folder stays for this many further merges, for readers that are still at it.
 _GRACE_MERGES = 16
 
 
+class Folder(TypedDict):
+    name: str
+    size: int
+
+
 class KeyedTable:
     """The table at ``path``. It takes one writer at a time.
 
@@ -110,26 +119,25 @@ class KeyedTable:
 
     def _commit(self, changes: DataFrame, label: str, notes: dict[str, Any]) -> None:
         version = self._state["version"] + 1
-        kept, folded, merges = list(self._state["folders"]), [], 1
-        while kept and kept[-1]["merges"] <= merges:
-            folded.append(kept.pop())
-            merges += folded[-1]["merges"]
-
-        rows = changes.select(*self._columns, "_deleted", F.lit(version).cast("bigint"))
-        rows = rows.toDF(*self._columns, "_deleted", "_version")
-        if folded:
-            rows = self._winners(rows.unionByName(self._stored(folded)))
-        if not kept:
-            rows = rows.where("NOT _deleted")
-        folder = f"data/{version:012d}-{uuid.uuid4().hex}"
-        rows.write.parquet(f"{self._root.path}/{folder}")
-
-        folders = [*kept, {"name": folder, "merges": merges}]
+        folders, compacted = _split_for_compaction(self._state["folders"])
+        if compacted:
+            winners = self._winners(self._stored(compacted))
+            # A deletion must be remembered for as long as an older folder may hold the row.
+            folders.append(self._write(winners if folders else winners.where("NOT _deleted")))
+        stamp = F.lit(version).cast("bigint").alias("_version")
+        folders.append(self._write(changes.select(*self._columns, "_deleted", stamp)))
+
         state = dict(self._state, version=version, label=label, folders=folders, notes=notes)
         (self._root / _state_file(version)).create_json(state)
         self._state = state
-        self._made_here |= {folder, _state_file(version)}
-        self._retire([_state_file(version - 1), *(each["name"] for each in folded)])
+        self._made_here.add(_state_file(version))
+        self._retire([_state_file(version - 1), *(folder["name"] for folder in compacted)])
+
+    def _write(self, rows: DataFrame) -> Folder:
+        name = f"data/{uuid.uuid4().hex}"
+        rows.write.parquet(f"{self._root.path}/{name}")
+        self._made_here.add(name)
+        return Folder(name=name, size=(self._root / name).size())
 
     def _retire(self, names: list[str]) -> None:
         """Remove outdated files after their grace, but only those that this writer made."""
@@ -139,7 +147,7 @@ class KeyedTable:
                 (self._root / name).remove()
                 self._made_here.remove(name)
 
-    def _stored(self, folders: list[dict[str, Any]]) -> DataFrame:
+    def _stored(self, folders: list[Folder]) -> DataFrame:
         schema = f"{self._layout['schema']}, _deleted boolean, _version bigint"
         paths = [f"{self._root.path}/{folder['name']}" for folder in folders]
         return self._spark.read.schema(schema).parquet(*paths)
@@ -148,6 +156,15 @@ class KeyedTable:
         return latest_per_key(rows, self._keys, [*self._layout["precedence"], "_version"])
 
 
+def _split_for_compaction(folders: list[Folder]) -> tuple[list[Folder], list[Folder]]:
+    """The older folders that stay as they are, and the newer ones that are worth compacting."""
+    for start in range(len(folders)):
+        sizes = [folder["size"] for folder in folders[start:]]
+        if sum(sizes) >= _COMPACTION_GROWTH * max(sizes):
+            return folders[:start], folders[start:]
+    return list(folders), []
+
+
 def _state_file(version: int) -> str:
     return f"versions/{version:012d}.json"
 

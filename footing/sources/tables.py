@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 from footing import schemas
 from footing.sources.feeds import FileFeed
 
+FEEDS = ("score_feed", "change_feed")
+
 
 def score_feed(data_dir: str) -> FileFeed:
     return FileFeed(f"{data_dir}/score_feed.parquet")

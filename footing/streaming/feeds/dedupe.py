@@ -1,29 +1,39 @@
 """Pass each score event on once, without the broker's redeliveries or the sender's retries."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from footing.operators.scores import complete_scores
 from footing.sources import tables
 from footing.sources.feeds import Feed
 from footing.sources.sinks import Sink
-from footing.streaming.runner import OneOffRun, RunSettings, append, run_to_end
-
-
-def distinct_events(records: DataFrame) -> DataFrame:
-    """Each customer, risk time and score when first seen. A correction is an event of its own."""
-    # Stream state compares bytes, in which the two zeros of a float differ.
-    events = complete_scores(records).selectExpr(
-        "customer", "risk_time", "if(score = 0, float(0), score) AS score"
+from footing.streaming.runner import OneOffRun, RunSettings, for_each_batch, run_to_end
+
+
+def new_events(records: DataFrame) -> DataFrame:
+    """In update mode, each customer, risk time and score when first seen. Corrections count too.
+
+    On a stream, ``dropDuplicates`` sends every copy to one task, which a sender stuck in a retry
+    loop would swamp. An aggregate merges the copies before the shuffle. The current time is that
+    of the batch, so an event is new as long as it has been seen at one time only.
+    """
+    return (
+        complete_scores(records)
+        .withColumn("batch_time", F.current_timestamp())
+        .groupBy("customer", "risk_time", "score")
+        .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
+        .where("is_new")
+        .drop("is_new")
     )
-    return events.dropDuplicates()
 
 
 def start_dedupe_job(
     spark: SparkSession, scores: Feed, sink: Sink, settings: RunSettings
 ) -> StreamingQuery:
     """Append new events to ``sink``. A retry may come at any time, so no event is forgotten."""
-    return append(distinct_events(scores.stream(spark)), sink, settings)
+    events = new_events(scores.stream(spark))
+    return for_each_batch(events, sink.write_batch, settings, mode="update")
 
 
 def stream_score_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:

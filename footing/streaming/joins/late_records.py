@@ -70,11 +70,7 @@ class LatenessGate:
             stamps = batch.select(*earlier.columns)
             floor = None if clocks.is_new else _reached_by_both_feeds(earlier)
             late = late_positions(stamps.unionByName(earlier), self.lateness, floor)
-            verdict = F.when(F.col("late_seconds").isNull(), "admitted").otherwise("dropped")
-            judged = lookup(batch, late, [*_PARTITION, "record_offset"], "left").withColumns(
-                {"verdict": verdict, "batch": F.lit(label)}
-            )
-            replace_partitions(judged, self.path, ["verdict", "feed", "batch"])
+            self._store(lookup(batch, late, [*_PARTITION, "record_offset"], "left"), label)
             # A clock has no offset, which places it before all records of the next batch.
             newest = stamps.groupBy(*_PARTITION).agg(F.max("record_time").alias("record_time"))
             clocks.merge(newest.withColumn("record_offset", F.lit(None).cast("bigint")), label)
@@ -84,7 +80,7 @@ class LatenessGate:
 
     def admitted(self, spark: SparkSession, feed: str) -> FileFeed:
         """The punctual records of ``feed``, for any job to follow."""
-        folder = Location(spark, f"{self.path}/verdict=admitted/feed={feed}")
+        folder = self._admitted_folder(spark, feed)
         folder.make_folder()
         return FileFeed(folder.path)
 
@@ -93,6 +89,22 @@ class LatenessGate:
         schema = f"{schemas.RECORD}, late_seconds double, verdict string, feed string"
         return spark.read.schema(schema).parquet(self.path).drop("batch")
 
+    def _store(self, judged: DataFrame, label: str) -> None:
+        """Write a batch, except what an earlier attempt admitted: the join may have read that."""
+        delivered = [
+            feed
+            for feed in tables.FEEDS
+            if (self._admitted_folder(judged.sparkSession, feed) / f"batch={label}").exists()
+        ]
+        is_late = F.col("late_seconds").isNotNull()
+        pending = judged.where(is_late | ~F.col("feed").isin(delivered)).withColumns(
+            {"verdict": F.when(is_late, "dropped").otherwise("admitted"), "batch": F.lit(label)}
+        )
+        replace_partitions(pending, self.path, ["verdict", "feed", "batch"])
+
+    def _admitted_folder(self, spark: SparkSession, feed: str) -> Location:
+        return Location(spark, f"{self.path}/verdict=admitted/feed={feed}")
+
 
 def start_gated_join(
     spark: SparkSession,
@@ -108,7 +120,7 @@ def start_gated_join(
     run_to_end(gate.start(spark, scores, changes, replace(gate_settings, interval=None)))
     # The join waits a little longer than the gate, so it never drops what the gate admitted.
     patience = gate.lateness + timedelta(milliseconds=1)
-    admitted = gate.admitted(spark, "score_feed"), gate.admitted(spark, "change_feed")
+    admitted = [gate.admitted(spark, feed) for feed in tables.FEEDS]
     queries = [start_bounded_join(spark, *admitted, sink, settings, window, patience)]
     if settings.interval is not None:
         queries.append(gate.start(spark, scores, changes, gate_settings))

@@ -11,11 +11,13 @@ from footing import schemas
 from footing.operators.risk_join import (
     POINT,
     POINT_COLUMNS,
+    JoinLanes,
     graph_records,
     join_in_lanes,
     profile_side,
     score_side,
 )
+from footing.operators.skew import Lanes
 from footing.sources import tables
 from footing.sources.feeds import Feed
 from footing.sources.sinks import Sink
@@ -36,9 +38,9 @@ def risk_point_stream(
     ``distinct_profiles``, only a save with a birth year that is new for the email does.
     """
     profiles = profile_side(changes.stream(spark))
-    if distinct_profiles:
-        profiles = profiles.dropDuplicates(["email", "birthYear"])
     lanes = pinned_lanes(spark, scores, changes, settings)
+    if distinct_profiles:
+        profiles, lanes = _first_saves(profiles, lanes.profiles), JoinLanes(scores=lanes.scores)
     return join_in_lanes(score_side(scores.stream(spark)), profiles, lanes).select(*POINT_COLUMNS)
 
 
@@ -86,6 +88,14 @@ def stream_risk_join_distinct(spark: SparkSession, data_dir: str) -> DataFrame:
     return _joined_once(spark, data_dir, distinct_profiles=True)
 
 
+def _first_saves(profiles: DataFrame, lanes: Lanes) -> DataFrame:
+    """Each email and birth year once. A busy email is thinned out within its lanes first."""
+    if lanes.busy:
+        in_lanes = profiles.withColumn("_lane", lanes.one_of("email", schemas.POSITION))
+        profiles = in_lanes.dropDuplicates(["email", "birthYear", "_lane"]).drop("_lane")
+    return profiles.dropDuplicates(["email", "birthYear"])
+
+
 def _joined_once(spark: SparkSession, data_dir: str, distinct_profiles: bool) -> DataFrame:
     scores, changes = tables.score_feed(data_dir), tables.change_feed(data_dir)
     run = OneOffRun.over(spark, scores, changes)

@@ -17,13 +17,20 @@ from footing.streaming.runner import OneOffRun, RunSettings, append_and_show, ru
 
 # The lanes change no row. They keep a busy account's scores out of a single state partition.
 RISK_JOIN_STATEMENT = """
-    SELECT customer, score, email, substring_index(birthDay, '-', 1) AS birthYear
-    FROM scores
-    JOIN (
-        SELECT email, birthDay, explode(sequence(0, coalesce(:lanes[email], 1) - 1)) AS lane
+    SELECT customer, score, email, birthYear
+    FROM (
+        SELECT email, substring_index(birthDay, '-', 1) AS birthYear,
+               explode(sequence(0, coalesce(:lanes[email], :other_lanes) - 1)) AS lane
         FROM profiles
-    )
-    ON customer = email AND pmod(hash(riskDate, score), coalesce(:lanes[customer], 1)) = lane
+    ) AS saved
+    JOIN (
+        SELECT customer, score,
+               pmod(hash(riskDate, spark_partition_id()),
+                    coalesce(:lanes[customer], :other_lanes)) AS lane
+        FROM scores
+        WHERE customer IS NOT NULL
+    ) AS scored
+    ON customer = email AND scored.lane = saved.lane
 """
 
 
@@ -33,15 +40,17 @@ def answer_over_views(
     """Register the three views and run ``statement``, as a stream if the records are streams.
 
     ``envelopes`` has ``key`` and ``zSetEntries``. ``profiles`` has ``customerName``, ``email``,
-    ``phone`` and ``birthDay``. ``scores`` has ``customer``, ``score`` and ``riskDate``. The
-    parameter ``:lanes`` maps busy customers to a number of lanes, for statements that salt a join.
+    ``phone`` and ``birthDay``. ``scores`` has ``customer``, ``score`` and ``riskDate``. For
+    statements that salt a join, the parameter ``:lanes`` maps busy customers to their number of
+    lanes, and ``:other_lanes`` is that of everyone else.
     """
     store_writes(change_records).select("envelope.*").createOrReplaceTempView("envelopes")
     profiles = profile_saves(change_records).select(*schemas.PROFILE_FIELDS)
     profiles.createOrReplaceTempView("profiles")
     scores = score_events(score_records).select("customer", "score", "riskDate")
     scores.createOrReplaceTempView("scores")
-    return scores.sparkSession.sql(statement, args={"lanes": lanes.as_map()})
+    parameters = {"lanes": lanes.as_map(), "other_lanes": lanes.others}
+    return scores.sparkSession.sql(statement, args=parameters)
 
 
 def start_sql_job(

@@ -32,16 +32,22 @@ def test_precedence_beats_the_order_of_merges(spark, output, rows):
     assert rows_of(table.read()) == [("a", 3, "at 3")]
 
 
-def test_a_withdrawn_row_stays_away_until_it_is_merged_again(spark, output, rows):
+@pytest.mark.parametrize("first_load", [1, 20_000])
+def test_a_withdrawn_row_stays_away_through_compactions(spark, output, rows, first_load):
     table = KeyedTable(spark, output, ROW, ["key"])
-    table.merge(rows(("a", 1, "x")), "1")
-    table.merge(rows(("b", 1, "x")), "2")
-    table.exchange(table.read(), rows(("b", 1, "x")), "3")
-    assert rows_of(table.read()) == [("b", 1, "x")]
-    table.merge(rows(("b", 2, "y")), "4")
-    assert rows_of(table.read()) == [("b", 2, "y")]
-    table.merge(rows(("a", 3, "z")), "5")
-    assert rows_of(table.read()) == [("a", 3, "z"), ("b", 2, "y")]
+    loaded = spark.range(first_load).selectExpr("hex(id) AS key", "0 AS time", "'x' AS value")
+    table.merge(loaded, "load")
+    loaded_files, withdrawn = set(table.read().inputFiles()), rows(("0", 0, "x"))
+    table.exchange(withdrawn, rows(), "withdrawal")
+    for time in range(6):
+        table.merge(rows(("other", time, "x")), str(time))
+
+    files = set(table.read().inputFiles())
+    assert len({Path(file).parent for file in files}) < 8
+    assert (loaded_files <= files) == (first_load > 1), "only a small load may be rewritten"
+    assert rows_of(table.read(among=withdrawn.select("key"))) == []
+    table.merge(withdrawn, "return")
+    assert table.read().count() == first_load + 1
 
 
 def test_a_failed_merge_leaves_the_table_as_it_was(spark, output, rows):
@@ -57,11 +63,12 @@ def test_a_writer_tidies_up_only_its_own_outdated_folders(spark, output, rows):
     KeyedTable(spark, output, ROW, ["key"]).merge(rows(("a", 0, "earlier run")), "0")
     [earlier_folder] = Path(output, "data").iterdir()
     table = KeyedTable.open(spark, output)
-    for time in range(1, 24):
+    table.merge(rows(("b", 1, "x")), "1")
+    [own_folder] = set(Path(output, "data").iterdir()) - {earlier_folder}
+    for time in range(2, 24):
         table.merge(rows(("b", time, "x")), str(time))
     assert earlier_folder.exists()
-    assert len(list(Path(output, "data").iterdir())) < 24
-    assert len({Path(file).parent for file in table.read().inputFiles()}) == 2
+    assert not own_folder.exists()
     assert rows_of(table.read()) == [("a", 0, "earlier run"), ("b", 23, "x")]
 
 

@@ -2,8 +2,10 @@
 
 from dataclasses import replace
 from datetime import timedelta
+from unittest.mock import Mock
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from footing.functions.times import HOUR
 from footing.operators.risk_join import JoinLanes, MatchWindow
@@ -105,6 +107,23 @@ def test_the_gate_keeps_late_records_from_the_join_and_counts_them(
     assert rows_of(late_hours) == [(1, 2.0), (3, 3.0), (4, 4.0)]
 
 
+def test_a_gate_that_crashes_after_admitting_records_does_not_admit_them_again(
+    spark, scores, changes, sink, settings, tmp_path, monkeypatch
+):
+    gate = LatenessGate(str(tmp_path / "gate"))
+    gate_settings = replace(settings, checkpoint=str(tmp_path / "gate-checkpoint"))
+    admitted = [gate.admitted(spark, feed) for feed in tables.FEEDS]
+    changes.send(profile_save(ADA))
+    scores.send(score_event(ADA, 1.0))
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(KeyedTable, "merge", Mock(side_effect=OSError("disk gone")))
+        run_to_end(gate.start(spark, scores.feed, changes.feed, gate_settings))
+    run_to_end(start_bounded_join(spark, *admitted, sink, settings))
+    run_to_end(gate.start(spark, scores.feed, changes.feed, gate_settings))
+    run_to_end(start_bounded_join(spark, *admitted, sink, settings))
+    assert rows_of(sink.read(spark, "score float")) == [(1.0,)]
+
+
 def test_a_new_profile_alone_updates_the_latest_point(spark, scores, changes, output, settings):
     scores.send(score_event(ADA, 3.0))
     for year in ("1941", "1942"):

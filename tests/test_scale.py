@@ -9,6 +9,7 @@ from footing.operators.risk_join import JoinLanes, join_in_lanes, profile_side,
 from footing.operators.skew import Lanes, lookup
 from footing.session import session_settings
 from footing.streaming.joins.risk import start_join_job
+from footing.streaming.lanes import pin_lanes
 from footing.streaming.runner import RunSettings, run_to_end
 from tests.compare import rows_of
 from tests.records import feed_of, profile_save, record, score_event
@@ -74,6 +75,21 @@ def test_the_streaming_join_spreads_a_busy_account_over_its_state(
     assert sink.read(spark, "customer string").count() == 10_000
 
 
+def test_exact_copies_of_one_record_take_several_lanes(spark):
+    copies = spark.range(0, 64, numPartitions=32).select(F.lit(BUSY).alias("customer"))
+    assert copies.select(Lanes({BUSY: 4}).one_of("customer", ["customer"])).distinct().count() == 4
+
+
+def test_a_profile_that_is_saved_without_end_counts_once(spark, scores, changes, sink, settings):
+    pin_lanes(spark, JoinLanes(scores=Lanes({BUSY: 3}), profiles=Lanes({BUSY: 5})), settings)
+    for score in (1.0, 2.0):
+        changes.deliver(record(profile_save(BUSY), offset) for offset in range(50))
+        scores.send(score_event(BUSY, score))
+        feeds = scores.feed, changes.feed
+        run_to_end(start_join_job(spark, *feeds, sink, settings, distinct_profiles=True))
+    assert rows_of(sink.read(spark, "score float")) == [(1.0,), (2.0,)]
+
+
 def test_each_pair_meets_once_when_both_sides_have_lanes(spark):
     accounts = [BUSY, "guest@home.test"]
     scores = feed_of(spark, *(score_event(email, no) for email in accounts for no in range(20)))
