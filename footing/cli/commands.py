@@ -176,10 +176,12 @@ def gated_join(run: Invocation) -> None:
     *MONITOR,
     CONSOLE,
     LANES,
+    Option("--mode", "aggregates need update", choices=["append", "update"], default="append"),
 )
 def sql(run: Invocation) -> None:
     """Run SQL over the decoded feeds as a stream."""
-    run_to_end(start_sql_job(run.spark, *run.feeds, run.sink, run.settings, run.options.statement))
+    statement, mode = run.options.statement, run.options.mode
+    run_to_end(start_sql_job(run.spark, *run.feeds, run.sink, run.settings, statement, mode))
 
 
 @command(SCORES, CHANGES, FOLDER, *STREAM)

@@ -5,11 +5,13 @@ from pyspark.sql import functions as F
 
 from footing import schemas
 from footing.functions.times import utc_date
+from footing.operators.skew import lookup, rows_per_slice
 from footing.sources import tables
-from footing.sources.folders import read_like, store_table
-from footing.sources.scratch import materialize, new_work_folder
+from footing.sources.folders import read_like, replace_partitions
+from footing.sources.scratch import materialize_as_table, new_work_folder
 
 _FOLDER = ["feed", "record_day"]
+_MOST_ROWS_PER_FILE = 5_000_000
 
 
 class ArchiveMismatch(RuntimeError):
@@ -28,6 +30,7 @@ def archive_manifest(records: DataFrame) -> DataFrame:
         F.sum("payload_bytes").alias("payload_bytes"),
         F.min("record_time").alias("first_time"),
         F.max("record_time").alias("last_time"),
+        F.max("deliveries").alias("most_deliveries"),
     )
 
 
@@ -49,14 +52,35 @@ def compact_archive(records: DataFrame, path: str) -> DataFrame:
 
     The days that ``records`` cover are replaced, so they must hold those days whole.
     """
-    manifest = materialize(archive_manifest(records))
-    kept = records.distinct().withColumn("record_day", utc_date("record_time"))
-    store_table(kept, path, _FOLDER)
-    first, last = manifest.agg(F.min("record_day"), F.max("record_day")).first()
-    check_archive(read_like(kept, path).where(F.col("record_day").between(first, last)), manifest)
-    return manifest
+    manifest = materialize_as_table(archive_manifest(records))
+    first_day, last_day, total_rows, most_deliveries = manifest.agg(
+        F.min("record_day"), F.max("record_day"), F.sum("rows_read"), F.max("most_deliveries")
+    ).first()
+    task_rows = min(rows_per_slice(records.sparkSession, total_rows or 0), _MOST_ROWS_PER_FILE)
+    if (most_deliveries or 0) > task_rows:
+        # A flood of one record would swamp its file's task, which is worth a shuffle more.
+        records = records.distinct()
+
+    kept = _once_each_by_file(records, manifest, task_rows)
+    replace_partitions(kept, path, _FOLDER)
+    written = read_like(kept, path).where(F.col("record_day").between(first_day, last_day))
+    check_archive(written, manifest)
+    return manifest.drop("most_deliveries")
 
 
 def archive_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """The manifest of the compacted archive of both feeds: rows read and kept per day."""
     return compact_archive(tables.all_records(spark, data_dir), new_work_folder(spark, "archive"))
+
+
+def _once_each_by_file(records: DataFrame, manifest: DataFrame, file_rows: int) -> DataFrame:
+    """Copies belong in the same file, so one shuffle both gathers the files and drops copies."""
+    files = manifest.select(*_FOLDER, F.ceil(F.col("rows_kept") / file_rows).alias("files"))
+    dated = records.withColumn("record_day", utc_date("record_time"))
+    return (
+        lookup(dated, files, _FOLDER)
+        .select(*dated.columns, F.pmod(F.xxhash64(*schemas.POSITION), "files").alias("file_no"))
+        .repartition(*_FOLDER, "file_no")
+        .dropDuplicates([*_FOLDER, "file_no", *schemas.POSITION])
+        .drop("file_no")
+    )

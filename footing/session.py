@@ -20,6 +20,8 @@ _SQL_DEFAULTS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # A megabyte of compressed JSON costs far more to parse than a file does to open.
     "spark.sql.files.openCostInBytes": "1m",
+    # One account's rows compress to a few bytes each, so the default would split it very late.
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
 }
 
 

@@ -25,6 +25,9 @@ class Location:
     def is_file(self) -> bool:
         return self._system.isFile(self._path)
 
+    def is_local(self) -> bool:
+        return self._system.getUri().getScheme() == "file"
+
     def size(self) -> int:
         """The bytes of the file, or of everything in the folder."""
         return self._system.getContentSummary(self._path).getLength()

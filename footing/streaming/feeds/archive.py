@@ -8,6 +8,7 @@ from footing.functions.times import utc_date
 from footing.operators.parsing import with_record_text
 from footing.sources import tables
 from footing.sources.feeds import Feed
+from footing.sources.folders import gather_partitions
 from footing.sources.sinks import FolderSink
 from footing.streaming.runner import OneOffRun, RunSettings, append, run_to_end
 
@@ -18,9 +19,11 @@ def start_archive_job(
     spark: SparkSession, scores: Feed, changes: Feed, archive_path: str, settings: RunSettings
 ) -> StreamingQuery:
     """Write the records to folders by feed and UTC day, as their original bytes and as text."""
-    records = with_record_text(tables.label_feeds(scores.stream(spark), changes.stream(spark)))
+    records = tables.label_feeds(scores.stream(spark), changes.stream(spark))
+    dated = records.withColumn("record_day", utc_date("record_time"))
     sink = FolderSink(archive_path, partition_by=("feed", "record_day"))
-    return append(records.withColumn("record_day", utc_date("record_time")), sink, settings)
+    # Ungathered, the late records would leave a tiny file for every task and day.
+    return append(with_record_text(gather_partitions(dated, sink.partition_by)), sink, settings)
 
 
 def topic_replay(spark: SparkSession, data_dir: str) -> DataFrame:

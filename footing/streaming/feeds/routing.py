@@ -31,7 +31,7 @@ def with_route(records: DataFrame) -> DataFrame:
 def start_routing_job(
     spark: SparkSession, changes: Feed, output_path: str, settings: RunSettings
 ) -> StreamingQuery:
-    """Append each original record to the folder of its route."""
+    """Append each original record to the folder of its route. Nothing is shuffled."""
     route = F.col("route")
     folder = F.when(route.rlike(_PORTABLE_NAME), route).otherwise(
         F.concat(F.lit("set-"), F.sha2(route, 256))

@@ -60,11 +60,16 @@ def start_sql_job(
     sink: Sink,
     settings: RunSettings,
     statement: str,
+    mode: str = "append",
 ) -> StreamingQuery:
-    """Run SQL over the views as a stream, showing its rows and appending them to ``sink``."""
-    lanes = pinned_lanes(spark, scores, changes, settings).scores
+    """Run SQL over the views as a stream, showing its rows and appending them to ``sink``.
+
+    A statement that aggregates needs the ``mode`` "update", which gives each batch's changed rows.
+    """
+    is_salted = ":lanes" in statement
+    lanes = pinned_lanes(spark, scores, changes, settings).scores if is_salted else Lanes()
     rows = answer_over_views(statement, scores.stream(spark), changes.stream(spark), lanes)
-    return append_and_show(rows, sink, settings)
+    return append_and_show(rows, sink, settings, mode)
 
 
 def sql_over_views(spark: SparkSession, data_dir: str) -> DataFrame:

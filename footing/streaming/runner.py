@@ -22,6 +22,14 @@ _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# On a local disk, Spark's default starts several shell commands for each file that it renames.
+_LOCAL_CHECKPOINT = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing"
+        ".FileSystemBasedCheckpointFileManager"
+    ),
+}
+
 # State on the heap is twice as fast, and takes about ten times the bytes of its compressed input.
 # A one-off run keeps it there if the executors have five times that much room.
 _HEAP_BYTES_PER_INPUT_BYTE = 50
@@ -54,7 +62,9 @@ def append(rows: DataFrame, sink: Sink, settings: RunSettings) -> StreamingQuery
     return _start(rows.sparkSession, sink.stream_writer(rows).outputMode("append"), settings)
 
 
-def append_and_show(rows: DataFrame, sink: Sink, settings: RunSettings) -> StreamingQuery:
+def append_and_show(
+    rows: DataFrame, sink: Sink, settings: RunSettings, mode: str = "append"
+) -> StreamingQuery:
     """Append a stream to ``sink`` and print every batch's first rows, untruncated.
 
     One query serves both, so the feeds are read and any state is kept once. Spark's console
@@ -67,7 +77,7 @@ def append_and_show(rows: DataFrame, sink: Sink, settings: RunSettings) -> Strea
                 print(f"Batch {label}")
                 written.show(settings.console_rows, truncate=False)
 
-    return for_each_batch(rows, deliver, settings)
+    return for_each_batch(rows, deliver, settings, mode)
 
 
 def for_each_batch(
@@ -140,6 +150,8 @@ def _start(spark: SparkSession, writer: DataStreamWriter, settings: RunSettings)
         millis = settings.interval // timedelta(milliseconds=1)
         writer = writer.trigger(processingTime=f"{millis} milliseconds")
     tuning = unset_among(spark, _STATE_ON_DISK) if settings.state_on_disk else {}
+    if Location(spark, settings.checkpoint).is_local():
+        tuning |= unset_among(spark, _LOCAL_CHECKPOINT)
     if settings.state_partitions is not None:
         tuning["spark.sql.shuffle.partitions"] = str(settings.state_partitions)
     # A query copies the session's settings when it starts, so these apply to it alone.

@@ -25,11 +25,6 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
             "spark.driver.extraJavaOptions": (
                 "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
             ),
-            # The default one starts several shell commands for each local file that it renames.
-            "spark.sql.streaming.checkpointFileManagerClass": (
-                "org.apache.spark.sql.execution.streaming.checkpointing"
-                ".FileSystemBasedCheckpointFileManager"
-            ),
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),

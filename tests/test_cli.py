@@ -23,6 +23,7 @@ APPENDING = {
     f"outer-join {FEEDS} {ONCE} --final": 5,
     f"gated-join {FEEDS} {ONCE} --gate {{work}}/gate": 4,
     f"sql 'SELECT * FROM scores WHERE score > 10' {FEEDS} {ONCE}": 1,
+    f"sql 'SELECT customer, max(score) FROM scores GROUP BY 1' {FEEDS} {ONCE} --mode update": 2,
     f"archive {FEEDS} {ONCE}": 5,
     f"route {CHANGES} {ONCE}": 2,
     f"dedupe {SCORES} {ONCE} --batch-limit 1": 3,

@@ -5,7 +5,6 @@ from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 
 import pytest
-from pyspark.java_gateway import ensure_callback_server_started
 from pyspark.sql import SparkSession
 
 _JOBS_AT_ONCE = 6
@@ -27,8 +26,8 @@ def run_together(
             session.conf.set(*setting)
         return job(session, name)
 
-    # PySpark opens this channel at the first foreachBatch, which is not safe from several threads.
-    ensure_callback_server_started(spark.sparkContext._gateway)
+    # PySpark sets itself up at the first foreachBatch, which is not safe from several threads.
+    spark.readStream.load(format="rate").writeStream.foreachBatch(print)
     pool = ThreadPoolExecutor(_JOBS_AT_ONCE)
     try:
         names = [test.callspec.params["name"] for test in tests]
