@@ -26,12 +26,8 @@ class JoinLanes:
     @classmethod
     def measure(cls, score_records: DataFrame, change_records: DataFrame) -> "JoinLanes":
         """Find the busy accounts in the records that the feeds hold so far."""
-        scores = customer_scores(traffic_sample(score_records))
-        saves = profile_saves(traffic_sample(change_records))
-        accounts = scores.selectExpr("'scores' AS side", "customer AS email").unionByName(
-            saves.selectExpr("'profiles' AS side", "email")
-        )
-        return cls(**measure_lanes(accounts, "email", ["scores", "profiles"]))
+        scores = customer_scores(traffic_sample(score_records)).selectExpr("customer AS email")
+        return cls(*measure_lanes(scores, profile_saves(traffic_sample(change_records)), "email"))
 
 
 @dataclass(frozen=True)
@@ -59,7 +55,7 @@ def profile_side(records: DataFrame) -> DataFrame:
 
 
 def risk_pairs(score_records: DataFrame, change_records: DataFrame) -> DataFrame:
-    """The join as a batch, where adaptive execution splits a busy account."""
+    """The join as one lazy batch plan, in which adaptive execution splits a busy account."""
     same_email = F.col("customer") == F.col("email")
     scores, profiles = score_side(score_records), profile_side(change_records)
     return scores.drop(*schemas.POSITION).join(profiles.drop(*schemas.POSITION), same_email)

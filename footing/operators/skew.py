@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
-from math import ceil
+from math import ceil, sqrt
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,8 +16,8 @@ _DEFAULT_MIN_SLICE_ROWS = 20_000
 # Slices are hashed to shuffle partitions; several per partition even out the collisions.
 _SLICES_PER_PARTITION = 4
 
-# A lane costs only a copy of the other side's few rows, while a busy key's rows each make many
-# pairs. So lanes are cut finer than slices.
+# A lane costs only a copy of the other side's rows, and a sample may miss many of a key's pairs.
+# So lanes are cut finer than slices.
 _LANES_PER_SLICE = 8
 
 _TRAFFIC_SAMPLE = 0.02
@@ -44,7 +44,7 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
 
 @dataclass(frozen=True)
 class Lanes:
-    """Salt for streaming joins, which adaptive execution cannot split.
+    """Salt for joins that adaptive execution cannot split: it sees no streams and no pairs.
 
     Each row of the busy side takes one lane of its key and each row of the other side takes all
     of them, so every pair still meets exactly once. Keys not listed in ``busy`` have ``others``.
@@ -87,18 +87,45 @@ def traffic_sample(records: DataFrame) -> DataFrame:
     return records.sample(_TRAFFIC_SAMPLE, seed=0)
 
 
-def measure_lanes(sampled: DataFrame, key: str, sides: Sequence[str]) -> dict[str, Lanes]:
-    """Lanes for each value of the column ``side``, from the keys in a :func:`traffic_sample`."""
-    spark = sampled.sparkSession
-    # A busy key fills more than one slice, so there are fewer of them than slices. The rollup
-    # adds a row for each side and one for the grand total, which sorts first.
-    most_rows = _SLICES_PER_PARTITION * shuffle_partitions(spark) + len(sides) + 1
-    estimates = sampled.rollup("side", key).agg((F.count("*") / _TRAFFIC_SAMPLE).alias("rows"))
-    largest = estimates.orderBy(F.desc("rows"), key).take(most_rows)
-    slice_rows = rows_per_slice(spark, largest[0].rows if largest else 0)
-    busy = [row for row in largest if row[key] is not None and row.rows > slice_rows]
-    lane_rows = slice_rows / _LANES_PER_SLICE
-    return {
-        side: Lanes({row[key]: ceil(row.rows / lane_rows) for row in busy if row.side == side})
-        for side in sides
+def measure_lanes(left: DataFrame, right: DataFrame, key: str) -> tuple[Lanes, Lanes]:
+    """Lanes for both sides of a join, from the keys in a :func:`traffic_sample` of each.
+
+    A key is busy if its rows and the pairs that they make are more than one task should get.
+    """
+    spark = left.sparkSession
+    sides = left.selectExpr(key, "true AS is_left").union(right.selectExpr(key, "false"))
+    estimates = sides.rollup(key).agg(
+        (F.count_if("is_left") / _TRAFFIC_SAMPLE).alias("left_rows"),
+        (F.count_if(~F.col("is_left")) / _TRAFFIC_SAMPLE).alias("right_rows"),
+    )
+    estimates = estimates.selectExpr("*", "left_rows + right_rows + left_rows * right_rows AS work")
+    # The rollup's total sorts first. Any key after these has less than a slice of all the work.
+    slices = _SLICES_PER_PARTITION * shuffle_partitions(spark)
+    largest = estimates.orderBy(F.desc("work"), key).take(1 + slices)
+    if not largest:
+        return Lanes(), Lanes()
+
+    slice_rows = rows_per_slice(spark, largest[0].left_rows + largest[0].right_rows)
+    lane_rows, most_cells = slice_rows / _LANES_PER_SLICE, slices * _LANES_PER_SLICE
+    grids = {
+        row[key]: _lane_grid(row.left_rows, row.right_rows, lane_rows, most_cells)
+        for row in largest[1:]
+        if row.work > slice_rows
     }
+    return (
+        Lanes({busy: count for busy, (count, _) in grids.items() if count > 1}),
+        Lanes({busy: count for busy, (_, count) in grids.items() if count > 1}),
+    )
+
+
+def _lane_grid(
+    left_rows: float, right_rows: float, lane_rows: float, most_cells: int
+) -> tuple[int, int]:
+    """One key's left and right lanes, each two of which form a cell that one task joins.
+
+    The fewest rows are copied when a cell holds equally many from both sides.
+    """
+    cells = min(left_rows * right_rows / lane_rows, most_cells)
+    balanced = min(sqrt(cells * left_rows / max(right_rows, 1)), cells)
+    left_lanes = ceil(max(left_rows / lane_rows, balanced, 1))
+    return left_lanes, ceil(max(right_rows / lane_rows, cells / left_lanes, 1))

@@ -3,7 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from footing.functions.times import utc_date
-from footing.operators.risk_join import POINT_COLUMNS, graph_records, risk_pairs
+from footing.operators.risk_join import (
+    POINT_COLUMNS,
+    JoinLanes,
+    graph_records,
+    join_in_lanes,
+    profile_side,
+    risk_pairs,
+    score_side,
+)
 from footing.sources import tables
 from footing.sources.folders import read_like, store_table
 from footing.sources.scratch import new_work_folder
@@ -12,9 +20,11 @@ from footing.sources.scratch import new_work_folder
 def backfill_points(score_records: DataFrame, change_records: DataFrame, path: str) -> DataFrame:
     """Store the graph's points by the day their score was sent, and return the stored table.
 
-    The days that the points cover are replaced; other days stay.
+    The days that the points cover are replaced; other days stay. Over a whole history an
+    account of modest size can make very many pairs, so the join runs in measured lanes.
     """
-    pairs = risk_pairs(score_records, change_records)
+    lanes = JoinLanes.measure(score_records, change_records)
+    pairs = join_in_lanes(score_side(score_records), profile_side(change_records), lanes)
     points = pairs.select(*POINT_COLUMNS, utc_date("score_time").alias("score_day"))
     store_table(points, path, ["score_day"])
     return read_like(points, path)

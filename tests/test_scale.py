@@ -75,6 +75,15 @@ def test_the_streaming_join_spreads_a_busy_account_over_its_state(
     assert sink.read(spark, "customer string").count() == 10_000
 
 
+def test_an_account_with_few_rows_but_many_pairs_is_spread_on_both_sides(spark):
+    guests = [score_event(f"guest{no}@home.test", 1.0) for no in range(3000)]
+    scores = feed_of(spark, *guests, *[score_event(BUSY, 1.0)] * 3000)
+    lanes = JoinLanes.measure(scores, feed_of(spark, *[profile_save(BUSY)] * 3000))
+    assert list(lanes.scores.busy) == list(lanes.profiles.busy) == [BUSY]
+    assert 8 <= lanes.scores.busy[BUSY] <= 32
+    assert 8 <= lanes.profiles.busy[BUSY] <= 32
+
+
 def test_exact_copies_of_one_record_take_several_lanes(spark):
     copies = spark.range(0, 64, numPartitions=32).select(F.lit(BUSY).alias("customer"))
     assert copies.select(Lanes({BUSY: 4}).one_of("customer", ["customer"])).distinct().count() == 4
