@@ -6,9 +6,8 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from footing import schemas
 from footing.operators.profiles import profile_saves
-from footing.operators.scores import customer_scores
+from footing.operators.scores import customer_scores, score_events
 from footing.operators.skew import Lanes, measure_lanes, traffic_sample
 from footing.session import session_settings
 
@@ -42,23 +41,23 @@ class MatchWindow:
         return F.col("profile_time").between(sent - F.lit(self.before), sent + F.lit(self.after))
 
 
-def score_side(records: DataFrame) -> DataFrame:
-    """What the join needs of the score feed."""
-    sent = F.col("record_time").alias("score_time")
-    return customer_scores(records).select("customer", "score", sent, *schemas.POSITION)
+def risk_pairs(score_records: DataFrame, change_records: DataFrame) -> DataFrame:
+    """The points as one lazy batch plan, in which adaptive execution splits a busy account."""
+    scores = customer_scores(score_records).select("customer", "score")
+    profiles = profile_saves(change_records).select("email", "birthYear")
+    return scores.join(profiles, F.col("customer") == F.col("email"))
 
 
-def profile_side(records: DataFrame) -> DataFrame:
-    """What the join needs of the change feed. Names, phones and birth days go no further."""
-    saved = F.col("record_time").alias("profile_time")
-    return profile_saves(records).select("email", "birthYear", saved, *schemas.POSITION)
+def score_side(salted_records: DataFrame) -> DataFrame:
+    """What a join in lanes needs of the score feed."""
+    events = score_events(salted_records).where("customer IS NOT NULL")
+    return events.selectExpr("customer", "score", "record_time AS score_time", "salt")
 
 
-def risk_pairs(score_records: DataFrame, change_records: DataFrame) -> DataFrame:
-    """The join as one lazy batch plan, in which adaptive execution splits a busy account."""
-    same_email = F.col("customer") == F.col("email")
-    scores, profiles = score_side(score_records), profile_side(change_records)
-    return scores.drop(*schemas.POSITION).join(profiles.drop(*schemas.POSITION), same_email)
+def profile_side(salted_records: DataFrame) -> DataFrame:
+    """What it needs of the change feed. Names, phones and birth days go no further."""
+    saves = profile_saves(salted_records)
+    return saves.selectExpr("email", "birthYear", "record_time AS profile_time", "salt")
 
 
 def join_in_lanes(
@@ -74,15 +73,15 @@ def join_in_lanes(
     profiles are the left side, because the few rows that this reads stay in the state's cache.
     """
     scores = scores.select(
-        *scores.drop(*schemas.POSITION).columns,
-        lanes.scores.one_of("customer", schemas.POSITION).alias("_score_lane"),
+        "*",
+        lanes.scores.one_of("customer", "salt").alias("_score_lane"),
         lanes.profiles.all_of("customer").alias("_wanted_profile_lane"),
-    )
+    ).drop("salt")
     profiles = profiles.select(
-        *profiles.drop(*schemas.POSITION).columns,
-        lanes.profiles.one_of("email", schemas.POSITION).alias("_profile_lane"),
+        "*",
+        lanes.profiles.one_of("email", "salt").alias("_profile_lane"),
         lanes.scores.all_of("email").alias("_wanted_score_lane"),
-    )
+    ).drop("salt")
     matches = F.expr(
         "customer = email AND _score_lane = _wanted_score_lane"
         " AND _wanted_profile_lane = _profile_lane"

@@ -1,5 +1,7 @@
 """From records of the score feed to typed events and settled scores."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -40,11 +42,14 @@ def customer_scores(records: DataFrame) -> DataFrame:
     return events.select("customer", "score", *schemas.FEED_ORDER)
 
 
-def complete_scores(records: DataFrame) -> DataFrame:
-    """The events that have a customer, a score and a risk time, repeats included."""
+def complete_scores(records: DataFrame, keep: Sequence[str] = schemas.FEED_ORDER) -> DataFrame:
+    """The events that have a customer, a score and a risk time, repeats included.
+
+    ``keep`` names the columns of the records that stay with them.
+    """
     events = with_risk_time(score_events(records))
     complete = events.where("customer IS NOT NULL AND score IS NOT NULL AND risk_time IS NOT NULL")
-    return complete.select("customer", "risk_time", "score", *schemas.FEED_ORDER)
+    return complete.select("customer", "risk_time", "score", *keep)
 
 
 def settle(scores: DataFrame) -> DataFrame:

@@ -63,13 +63,9 @@ class Lanes:
         entries = self.busy or {"": self.others}
         return F.create_map(*(F.lit(part) for entry in entries.items() for part in entry))
 
-    def one_of(self, key: str, spread_by: Sequence[str]) -> Column:
-        """The lane of a row that comes straight from a feed.
-
-        It depends on the row and on the input split, which parts even exact copies. A retried task
-        reads the same split, so it picks the same lanes.
-        """
-        return F.pmod(F.hash(*spread_by, F.spark_partition_id()), self._count(key))
+    def one_of(self, key: str, salt: str) -> Column:
+        """The lane of a row. Its ``salt`` must be the same whenever a task or batch is repeated."""
+        return F.pmod(F.col(salt), self._count(key))
 
     def all_of(self, key: str) -> Column:
         """A generator that repeats the row on every lane of its key."""

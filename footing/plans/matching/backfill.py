@@ -1,7 +1,9 @@
 """The risk join as a batch over the whole history."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from footing import schemas
 from footing.functions.times import utc_date
 from footing.operators.risk_join import (
     POINT_COLUMNS,
@@ -23,8 +25,13 @@ def backfill_points(score_records: DataFrame, change_records: DataFrame, path: s
     The days that the points cover are replaced; other days stay. Over a whole history an
     account of modest size can make very many pairs, so the join runs in measured lanes.
     """
-    lanes = JoinLanes.measure(score_records, change_records)
-    pairs = join_in_lanes(score_side(score_records), profile_side(change_records), lanes)
+    # The input split parts exact copies, and a retried task of a batch job reads the same split.
+    salt = F.hash(*schemas.POSITION, F.spark_partition_id())
+    pairs = join_in_lanes(
+        score_side(score_records.withColumn("salt", salt)),
+        profile_side(change_records.withColumn("salt", salt)),
+        JoinLanes.measure(score_records, change_records),
+    )
     points = pairs.select(*POINT_COLUMNS, utc_date("score_time").alias("score_day"))
     store_table(points, path, ["score_day"])
     return read_like(points, path)
@@ -33,7 +40,7 @@ def backfill_points(score_records: DataFrame, change_records: DataFrame, path: s
 def risk_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every pair of a score and a profile save with the same email."""
     scores, changes = tables.score_records(spark, data_dir), tables.change_records(spark, data_dir)
-    return risk_pairs(scores, changes).select(*POINT_COLUMNS)
+    return risk_pairs(scores, changes)
 
 
 def risk_wire(spark: SparkSession, data_dir: str) -> DataFrame:

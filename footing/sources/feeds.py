@@ -1,12 +1,14 @@
 """A feed is a topic of records, live on Kafka or recorded in Parquet files.
 
 Both kinds can be read as a batch or as a stream, always from the earliest record and always
-with the columns of ``schemas.RECORD``.
+with the columns of ``schemas.RECORD``. A *salted* stream also has ``salt``, a number that differs
+even between exact copies of a record, yet is the same each time that a row is read.
 """
 
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from footing import schemas
 from footing.sources.filesystem import Location
@@ -34,6 +36,10 @@ class FileFeed:
             return reader.parquet(f"{folder}{slash}{{{name}}}")
         return reader.parquet(self.path)
 
+    def salted_stream(self, spark: SparkSession) -> DataFrame:
+        place = F.hash("_metadata.file_name", "_metadata.row_index")
+        return self.stream(spark).withColumn("salt", place)
+
 
 @dataclass(frozen=True)
 class KafkaFeed:
@@ -61,6 +67,9 @@ class KafkaFeed:
             options["maxOffsetsPerTrigger"] = str(self.records_per_batch)
         return from_kafka_columns(spark.readStream.load(format="kafka", **options))
 
+    def salted_stream(self, spark: SparkSession) -> DataFrame:
+        return self.stream(spark).withColumn("salt", F.hash(*schemas.POSITION))
+
 
 Feed = FileFeed | KafkaFeed
 

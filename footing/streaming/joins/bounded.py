@@ -53,8 +53,8 @@ def start_bounded_join(
 ) -> StreamingQuery:
     """Append to ``sink`` the pairs whose profile was saved within ``window`` of the score."""
     pairs = join_in_lanes(
-        allow_lateness(score_side(scores.stream(spark)), "score_time", lateness),
-        allow_lateness(profile_side(changes.stream(spark)), "profile_time", lateness),
+        allow_lateness(score_side(scores.salted_stream(spark)), "score_time", lateness),
+        allow_lateness(profile_side(changes.salted_stream(spark)), "profile_time", lateness),
         pinned_lanes(spark, scores, changes, settings),
         window,
     )
@@ -87,8 +87,8 @@ def start_outer_join(
         return marked.where(F.col(time) != F.lit(_END_OF_TIME))
 
     rows = join_in_lanes(
-        until_the_end(score_side(scores.stream(spark)), "customer", "score_time"),
-        until_the_end(profile_side(changes.stream(spark)), "email", "profile_time"),
+        until_the_end(score_side(scores.salted_stream(spark)), "customer", "score_time"),
+        until_the_end(profile_side(changes.salted_stream(spark)), "email", "profile_time"),
         pinned_lanes(spark, scores, changes, settings),
         window,
         keep_unmatched_scores=True,

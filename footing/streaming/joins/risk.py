@@ -37,11 +37,12 @@ def risk_point_stream(
     Each save of a profile pairs with all of the customer's scores again. With
     ``distinct_profiles``, only a save with a birth year that is new for the email does.
     """
-    profiles = profile_side(changes.stream(spark))
+    events = score_side(scores.salted_stream(spark))
+    profiles = profile_side(changes.salted_stream(spark))
     lanes = pinned_lanes(spark, scores, changes, settings)
     if distinct_profiles:
         profiles, lanes = _first_saves(profiles, lanes.profiles), JoinLanes(scores=lanes.scores)
-    return join_in_lanes(score_side(scores.stream(spark)), profiles, lanes).select(*POINT_COLUMNS)
+    return join_in_lanes(events, profiles, lanes).select(*POINT_COLUMNS)
 
 
 def start_risk_job(
@@ -91,7 +92,7 @@ def stream_risk_join_distinct(spark: SparkSession, data_dir: str) -> DataFrame:
 def _first_saves(profiles: DataFrame, lanes: Lanes) -> DataFrame:
     """Each email and birth year once. A busy email is thinned out within its lanes first."""
     if lanes.busy:
-        in_lanes = profiles.withColumn("_lane", lanes.one_of("email", schemas.POSITION))
+        in_lanes = profiles.withColumn("_lane", lanes.one_of("email", "salt"))
         profiles = in_lanes.dropDuplicates(["email", "birthYear", "_lane"]).drop("_lane")
     return profiles.dropDuplicates(["email", "birthYear"])
 

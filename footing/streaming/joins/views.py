@@ -22,15 +22,10 @@ RISK_JOIN_STATEMENT = """
         SELECT email, substring_index(birthDay, '-', 1) AS birthYear,
                explode(sequence(0, coalesce(:lanes[email], :other_lanes) - 1)) AS lane
         FROM profiles
-    ) AS saved
-    JOIN (
-        SELECT customer, score,
-               pmod(hash(riskDate, spark_partition_id()),
-                    coalesce(:lanes[customer], :other_lanes)) AS lane
-        FROM scores
-        WHERE customer IS NOT NULL
-    ) AS scored
-    ON customer = email AND scored.lane = saved.lane
+    )
+    JOIN scores
+        ON customer = email
+        AND lane = pmod(hash(riskDate, score), coalesce(:lanes[customer], :other_lanes))
 """
 
 

@@ -13,10 +13,9 @@ from footing.sources.filesystem import Location
 from footing.sources.scratch import new_work_folder
 from footing.sources.sinks import FolderSink, Sink
 
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
+    _STATE_STORE: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Counting the state's rows for the progress report costs a read before every write.
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
@@ -149,11 +148,18 @@ def _start(spark: SparkSession, writer: DataStreamWriter, settings: RunSettings)
     else:
         millis = settings.interval // timedelta(milliseconds=1)
         writer = writer.trigger(processingTime=f"{millis} milliseconds")
-    tuning = unset_among(spark, _STATE_ON_DISK) if settings.state_on_disk else {}
+    # A query copies the session's settings when it starts, so these apply to it alone.
+    with session_settings(spark, _tuning(spark, settings)):
+        return writer.option("checkpointLocation", f"{settings.checkpoint}/query").start()
+
+
+def _tuning(spark: SparkSession, settings: RunSettings) -> dict[str, str]:
+    """The SQL settings that one query starts with, besides those of the session."""
+    tuning = {}
+    if settings.state_on_disk and spark.conf.get(_STATE_STORE, None) is None:
+        tuning |= unset_among(spark, _STATE_ON_DISK)
     if Location(spark, settings.checkpoint).is_local():
         tuning |= unset_among(spark, _LOCAL_CHECKPOINT)
     if settings.state_partitions is not None:
         tuning["spark.sql.shuffle.partitions"] = str(settings.state_partitions)
-    # A query copies the session's settings when it starts, so these apply to it alone.
-    with session_settings(spark, tuning):
-        return writer.option("checkpointLocation", f"{settings.checkpoint}/query").start()
+    return tuning

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from footing import schemas
 from footing.operators.profiles import latest_birth_years
 from footing.operators.scores import complete_scores
 from footing.operators.skew import Lanes
@@ -23,13 +22,13 @@ _PERIOD_FIGURES = (
 )
 
 
-def period_figures(scores: DataFrame, birth_years: DataFrame, lanes: Lanes = Lanes()) -> DataFrame:
-    """The count, mean and maximum of ``scores`` for each period of risk time and birth year.
+def period_figures(scores: DataFrame, birth_years: DataFrame, lanes: Lanes) -> DataFrame:
+    """The count, mean and maximum of salted ``scores`` by period of risk time and birth year.
 
     There is no watermark: a late score must still count, and the state is small, one row per
     period and birth year.
     """
-    dated = scores.withColumn("lane", lanes.one_of("customer", schemas.POSITION)).join(
+    dated = scores.withColumn("lane", lanes.one_of("customer", "salt")).join(
         birth_years.withColumn("lane", lanes.all_of("customer")), ["customer", "lane"]
     )
     window_start = F.window("risk_time", PERIOD, SLIDE).start.alias("window_start")
@@ -54,7 +53,8 @@ def start_risk_windows(
     lanes = pinned_lanes(spark, scores, changes, settings).scores
 
     table = KeyedTable(spark, table_path, _PERIOD_FIGURES, ["window_start", "birthYear"])
-    figures = period_figures(complete_scores(scores.stream(spark)), birth_years.read(), lanes)
+    events = complete_scores(scores.salted_stream(spark), keep=["salt"])
+    figures = period_figures(events, birth_years.read(), lanes)
     return for_each_batch(figures, table.merge, settings, mode="update")
 
 

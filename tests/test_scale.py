@@ -59,11 +59,11 @@ def test_a_lookup_between_aggregates_can_split_a_busy_key(spark, plan_of):
     assert "skew=true" in plan_of(regrouped)
 
 
-def test_the_streaming_join_spreads_a_busy_account_over_its_state(
+def test_the_streaming_join_spreads_even_copies_of_one_record_over_its_state(
     spark, small_slices, scores, changes, sink, tmp_path
 ):
-    customers = [BUSY if no % 3 == 0 else f"guest{no}@home.test" for no in range(30_000)]
-    scores.deliver(record(score_event(customer, 1.0), no) for no, customer in enumerate(customers))
+    guests = [record(score_event(f"guest{no}@home.test", 1.0), no) for no in range(20_000)]
+    scores.deliver(guests + [record(score_event(BUSY, 1.0), 20_000)] * 10_000)
     changes.send(profile_save(BUSY))
     settings = RunSettings(str(tmp_path / "checkpoint"))
     run_to_end(start_join_job(spark, scores.feed, changes.feed, sink, settings))
@@ -84,11 +84,6 @@ def test_an_account_with_few_rows_but_many_pairs_is_spread_on_both_sides(spark):
     assert 8 <= lanes.profiles.busy[BUSY] <= 32
 
 
-def test_exact_copies_of_one_record_take_several_lanes(spark):
-    copies = spark.range(0, 64, numPartitions=32).select(F.lit(BUSY).alias("customer"))
-    assert copies.select(Lanes({BUSY: 4}).one_of("customer", ["customer"])).distinct().count() == 4
-
-
 def test_a_profile_that_is_saved_without_end_counts_once(spark, scores, changes, sink, settings):
     pin_lanes(spark, JoinLanes(scores=Lanes({BUSY: 3}), profiles=Lanes({BUSY: 5})), settings)
     for score in (1.0, 2.0):
@@ -104,5 +99,6 @@ def test_each_pair_meets_once_when_both_sides_have_lanes(spark):
     scores = feed_of(spark, *(score_event(email, no) for email in accounts for no in range(20)))
     saves = feed_of(spark, *(profile_save(email, str(no)) for email in accounts for no in range(9)))
     lanes = JoinLanes(scores=Lanes({BUSY: 5}, others=2), profiles=Lanes({BUSY: 3}))
+    scores, saves = (feed.withColumn("salt", F.col("record_offset")) for feed in (scores, saves))
     pairs = rows_of(join_in_lanes(score_side(scores), profile_side(saves), lanes))
     assert len(set(pairs)) == len(pairs) == 2 * 20 * 9

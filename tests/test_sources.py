@@ -2,9 +2,11 @@ from types import SimpleNamespace
 
 import pytest
 
+from footing.session import session_settings
 from footing.sources.feeds import FileFeed, feed_at, from_kafka_columns
 from footing.sources.scratch import new_work_folder, shared_folder
 from footing.sources.sinks import FolderSink, NoSink, as_messages, sink_at
+from footing.streaming.runner import RunSettings, append, run_to_end
 from tests.compare import rows_of
 from tests.records import frame, record, typed_frame
 
@@ -47,6 +49,26 @@ def test_kafka_rows_become_records(spark):
     assert (converted.dtypes, rows_of(converted)) == (expected.dtypes, rows_of(expected))
 
 
+def test_a_row_keeps_its_salt_however_the_files_are_split(spark, scores, tmp_path):
+    for _ in range(4):
+        scores.deliver([record("copy", offset=0)] * 5)
+
+    def salts(split_bytes):
+        sink = FolderSink(str(tmp_path / f"salts-{split_bytes}"))
+        splits = {
+            "spark.sql.files.maxPartitionBytes": split_bytes,
+            "spark.sql.files.minPartitionNum": "1",
+        }
+        with session_settings(spark, splits):
+            settings = RunSettings(f"{sink.path}-checkpoint")
+            run_to_end(append(scores.feed.salted_stream(spark), sink, settings))
+        return set(rows_of(sink.read(spark, "salt int")))
+
+    in_one_split = salts("128m")
+    assert len(in_one_split) == 20
+    assert salts("1k") == in_one_split
+
+
 def test_typed_rows_become_keyed_json_messages(spark):
     messages = as_messages(typed_frame(spark, [("a", 1.5)], "customer string, score float"))
     assert rows_of(messages) == [("a", '{"customer":"a","score":1.5}')]
