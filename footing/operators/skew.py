@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footing.session import shuffle_partitions
+from footing.sources.scratch import materialize_and_measure
 
 # Session setting: keys with fewer rows than this are never worth splitting.
 MIN_SLICE_ROWS = "spark.footing.minSliceRows"
@@ -23,7 +24,7 @@ _LANES_PER_SLICE = 8
 _TRAFFIC_SAMPLE = 0.02
 
 
-def rows_per_slice(spark: SparkSession, total_rows: int) -> int:
+def rows_per_slice(spark: SparkSession, total_rows: float) -> int:
     """How many rows of one key a task should get, out of ``total_rows``."""
     least = int(spark.conf.get(MIN_SLICE_ROWS, str(_DEFAULT_MIN_SLICE_ROWS)))
     return max(least, ceil(total_rows / (_SLICES_PER_PARTITION * shuffle_partitions(spark))))
@@ -90,23 +91,21 @@ def measure_lanes(left: DataFrame, right: DataFrame, key: str) -> tuple[Lanes, L
     """
     spark = left.sparkSession
     sides = left.selectExpr(key, "true AS is_left").union(right.selectExpr(key, "false"))
-    estimates = sides.rollup(key).agg(
+    estimates = sides.groupBy(key).agg(
         (F.count_if("is_left") / _TRAFFIC_SAMPLE).alias("left_rows"),
         (F.count_if(~F.col("is_left")) / _TRAFFIC_SAMPLE).alias("right_rows"),
     )
-    estimates = estimates.selectExpr("*", "left_rows + right_rows + left_rows * right_rows AS work")
-    # The rollup's total sorts first. Any key after these has less than a slice of all the work.
+    rows, pairs = F.expr("left_rows + right_rows"), F.expr("left_rows * right_rows")
+    estimates, measured = materialize_and_measure(estimates, total=F.sum(rows))
+    slice_rows = rows_per_slice(spark, measured["total"] or 0)
+    # Any key after these has less than one slice of all the work, and is joined unsplit.
     slices = _SLICES_PER_PARTITION * shuffle_partitions(spark)
-    largest = estimates.orderBy(F.desc("work"), key).take(1 + slices)
-    if not largest:
-        return Lanes(), Lanes()
+    busiest = estimates.where(rows + pairs > slice_rows).orderBy(F.desc(rows + pairs)).take(slices)
 
-    slice_rows = rows_per_slice(spark, largest[0].left_rows + largest[0].right_rows)
     lane_rows, most_cells = slice_rows / _LANES_PER_SLICE, slices * _LANES_PER_SLICE
     grids = {
         row[key]: _lane_grid(row.left_rows, row.right_rows, lane_rows, most_cells)
-        for row in largest[1:]
-        if row.work > slice_rows
+        for row in busiest
     }
     return (
         Lanes({busy: count for busy, (count, _) in grids.items() if count > 1}),

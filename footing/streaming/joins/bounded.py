@@ -80,9 +80,9 @@ def start_outer_join(
     ends = spark.readStream.text(end_marks.path)
 
     def until_the_end(rows: DataFrame, key: str, time: str) -> DataFrame:
-        # The mark moves the watermark and is then dropped. It needs a key, because the filter
-        # on null keys that the join implies is pushed below the watermark.
-        mark = ends.select(F.lit("").alias(key), F.lit(_END_OF_TIME).alias(time))
+        # The mark moves the watermark and is then dropped. It needs a key and a salt, because the
+        # filter on null keys and lanes that the join implies is pushed below the watermark.
+        mark = ends.select(F.lit(""), F.lit(0), F.lit(_END_OF_TIME)).toDF(key, "salt", time)
         marked = allow_lateness(rows.unionByName(mark, allowMissingColumns=True), time, lateness)
         return marked.where(F.col(time) != F.lit(_END_OF_TIME))
 
