@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footing.functions.times import DAY, micros
+from footing.functions.times import DAY, micros, micros_between
 from footing.operators.quantiles import median_and_spread
 from footing.operators.scores import settled_scores
 from footing.operators.skew import lookup
@@ -18,9 +18,13 @@ OUTLIER_SPREADS = 5
 
 def summarise_customers(settled: DataFrame) -> DataFrame:
     """Each customer's latest, mean and highest score, and the least-squares slope over time."""
-    slope = F.regr_slope("score", F.unix_micros("risk_time")) * micros(DAY)
+    # Counted from 1970, the times of one sitting would differ only in a double's last digits.
+    settled = materialize(settled)
+    origins = settled.groupBy("customer").agg(F.min("risk_time").alias("origin"))
+    timed = lookup(settled, origins, ["customer"])
+    slope = F.regr_slope("score", micros_between("origin", "risk_time")) * micros(DAY)
     is_flat = (F.count("*") > 1) & (F.min("score") == F.max("score"))
-    return settled.groupBy("customer").agg(
+    return timed.groupBy("customer").agg(
         F.count("*").alias("scores"),
         F.min("risk_time").alias("first_time"),
         F.max("risk_time").alias("last_time"),

@@ -63,6 +63,7 @@ ODD_SCORES: list[Payload] = [
     *(score_event(BUSY, score, at(days=3)) for score in [None, "7.0", "NaN", True, [1], {"a": 1}]),
     *(score_event("guest0@home.test", score, at(days=4)) for score in [7, 7.0, 0.0, 0.1]),
     score_event(BUSY, 1234.5, at(days=5)),
+    *(score_event("hasty@home.test", step, at(microseconds=step**2)) for step in range(3)),
     *(
         score_event("guest4@home.test", 20.5, risk_date)
         for risk_date in [

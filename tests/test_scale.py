@@ -6,8 +6,10 @@ from pyspark.sql import functions as F
 
 from footing.catalog import QUERIES
 from footing.operators.risk_join import JoinLanes, join_in_lanes, profile_side, score_side
+from footing.operators.scores import settled_scores
 from footing.operators.skew import Lanes, lookup
 from footing.session import session_settings
+from footing.sources import tables
 from footing.streaming.joins.risk import start_join_job
 from footing.streaming.lanes import pin_lanes
 from footing.streaming.runner import RunSettings, run_to_end
@@ -27,8 +29,7 @@ def plan_of(capsys):
 
 
 @pytest.mark.parametrize(
-    ("name", "parses"),
-    [("score_parse", 1), ("customer_risk_summary", 1), ("usable_profiles", 2), ("risk_wire", 3)],
+    ("name", "parses"), [("score_parse", 1), ("usable_profiles", 2), ("risk_wire", 3)]
 )
 def test_filters_and_joins_do_not_repeat_a_parse(spark, odd_data, plan_of, name, parses):
     plan = plan_of(QUERIES[name](spark, odd_data))
@@ -36,6 +37,12 @@ def test_filters_and_joins_do_not_repeat_a_parse(spark, odd_data, plan_of, name,
     assert "Python" not in plan
 
 
+def test_settling_scores_parses_them_once(spark, odd_data, plan_of):
+    plan = plan_of(settled_scores(tables.score_records(spark, odd_data)))
+    assert plan.count("from_json(") == 1
+    assert "Python" not in plan
+
+
 def test_a_report_on_offsets_reads_no_payloads(spark, odd_data, plan_of):
     assert "record_value" not in plan_of(QUERIES["offset_gaps"](spark, odd_data))
 
