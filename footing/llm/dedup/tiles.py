@@ -1,12 +1,13 @@
 """Connected components of the links inside groups, without listing any group's pairs.
 
 A group is cut into blocks of bounded size, and a *tile* of two blocks is compared in one task. Only
-a spanning forest of a tile's links leaves the task. That happens twice:
+a spanning forest of a tile's links leaves the task. A *roaming* block forms a tile with every other
+block of its group. There are two passes:
 
-1. Each node is sent once, to the smallest node with which it shares a group. This costs one tile
-   per block, and it settles a group of mutual copies however large the group is.
-2. Where a group still spans several components, the nodes outside the largest one meet all of its
-   blocks. So every pair that could still join two components is compared.
+1. Each node joins only the smallest node with which it shares a group, and one block roams there.
+   At one tile per block, this settles a group of mutual copies however large the group is.
+2. Where a group still spans several parts, all nodes outside the largest part roam. So every pair
+   that could still join two parts is compared.
 """
 
 from collections.abc import Callable, Iterator
@@ -35,91 +36,94 @@ def connect_within_groups(members: DataFrame, payloads: DataFrame, test: LinkTes
     ``members`` has a ``group``, its smallest node as ``pivot``, a ``node``, and as ``weight`` the
     share of a block that the node fills. ``payloads`` has each ``node`` and its ``payload``.
     """
-    followers = members.where("node <> pivot").groupBy("node")
-    followers = followers.agg(F.min("pivot").alias("group"), F.max("weight").alias("weight"))
-    pivots = members.where("node = pivot").selectExpr("node", "node AS group", "weight").distinct()
-    stars = followers.union(pivots).selectExpr("*", "node AS component", "node = group AS roams")
-    roots = component_roots(_links(stars, payloads, test), "component", "other")
-
-    placed = members.join(roots, "node", "left").selectExpr(
-        "group", "node", "weight", "coalesce(root, node) AS component"
+    links = materialize_as_table(_links(_around_pivots(members), payloads, test))
+    anchors = links.groupBy(F.col("part").alias("node")).agg(F.min("anchor").alias("anchor"))
+    parted = members.join(anchors, "node", "left").withColumn("part", F.coalesce("anchor", "node"))
+    bridges = _links(_around_largest_parts(parted), payloads, test)
+    return component_roots(links.union(bridges), "part", "anchor")
+
+
+def _around_pivots(members: DataFrame) -> DataFrame:
+    """The first pass's blocks. The roaming one holds the pivot and a random share of the others."""
+    rows = members.groupBy("node", F.expr("node = pivot AS is_pivot")).agg(
+        F.min("pivot").alias("group"), F.max("weight").alias("weight")
+    )
+    sizes = rows.groupBy("group").agg(_blocks(F.lit(True)).alias("blocks"), F.count("*").alias("n"))
+    return lookup(rows, sizes.where("n > 1"), ["group"]).selectExpr(
+        "*", "node AS part", "1L AS roaming", "if(is_pivot, 0, pmod(xxhash64(node), blocks)) block"
+    )
+
+
+def _around_largest_parts(members: DataFrame) -> DataFrame:
+    """The second pass's blocks, for the groups that have several parts."""
+    parts = members.groupBy("group", "part").count().groupBy("group")
+    parts = parts.agg(F.expr("count(*) AS parts"), F.expr("max(struct(count, part)) AS largest"))
+    rows = materialize_as_table(
+        lookup(members, parts.where("parts > 1"), ["group"]).selectExpr(
+            "group", "node", "weight", "part", "part <> largest.part AS roams"
+        )
     )
-    parts = placed.groupBy("group", "component").count().groupBy("group")
-    parts = parts.agg(F.expr("count(*) AS parts"), F.expr("max(struct(count, component)) AS top"))
-    unsettled = lookup(placed, parts.where("parts > 1"), ["group"])
-    unsettled = unsettled.withColumn("roams", F.expr("component <> top.component"))
-    bridges = materialize_as_table(_links(unsettled, payloads, test))
-    if bridges.isEmpty():
-        return roots
-    merged = component_roots(bridges, "component", "other")
-    moved = lookup(roots, merged.toDF("root", "new_root"), ["root"], "left")
-    moved = moved.selectExpr("node", "coalesce(new_root, root) AS root")
-    return materialize_as_table(moved.unionByName(merged))
-
-
-def _links(rows: DataFrame, payloads: DataFrame, test: LinkTest) -> DataFrame:
-    """Links between components, found by letting the nodes that roam meet their whole group."""
+    sizes = rows.groupBy("group").agg(
+        _blocks(F.col("roams")).alias("roaming"), _blocks(~F.col("roams")).alias("resting")
+    )
+    return lookup(rows, sizes, ["group"]).selectExpr(
+        "*",
+        "roaming + resting AS blocks",
+        "if(roams, pmod(xxhash64(node), roaming), roaming + pmod(xxhash64(node), resting)) block",
+    )
+
+
+def _blocks(wanted: Column) -> Column:
+    # A sum of decimals does not depend on the order of rows, so a retry cuts the same blocks.
+    return F.ceil(F.sum(F.when(wanted, F.col("weight").cast("decimal(8, 7)")))).cast("long")
+
+
+def _links(blocks: DataFrame, payloads: DataFrame, test: LinkTest) -> DataFrame:
+    """Links from a ``part`` to an ``anchor`` part, found in the tiles of each group.
+
+    A group has so many ``blocks``, of which the first so many are ``roaming``.
+    """
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         nodes = (row for batch in batches for row in zip(*batch.to_pydict().values(), strict=True))
         links: set[tuple[int, int]] = set()
         for _, tile in groupby(nodes, itemgetter(0)):
-            _, components, contents = zip(*tile, strict=True)
-            links.update(_spanning_links(np.array(components), test(contents)))
+            _, parts, contents = zip(*tile, strict=True)
+            links.update(_spanning_links(np.array(parts), test(contents)))
             if len(links) >= _LINKS_PER_BATCH:
                 yield _as_batch(links)
                 links = set()
         yield _as_batch(links)
 
+    met = F.expr("explode(sequence(0, if(block < roaming, greatest(blocks, 2), roaming) - 1))")
+    tile = F.xxhash64("group", F.least("block", "met"), F.greatest("block", "met"))
+    visits = blocks.withColumn("met", met).where("block <> met").withColumn("tile", tile)
     # The count is explicit because a tile's work is far more than its bytes suggest.
     return (
-        _visits(rows)
-        .join(payloads.select("node", "payload"), "node")
-        .select("tile", "component", "payload")
-        .repartition(shuffle_partitions(rows.sparkSession), "tile")
-        .sortWithinPartitions("tile")
-        .mapInArrow(compare, "component long, other long")
+        visits.join(payloads.select("node", "payload"), "node")
+        .repartition(shuffle_partitions(blocks.sparkSession), "tile")
+        .sortWithinPartitions("tile", "block", "part")
+        .select("tile", "part", "payload")
+        .mapInArrow(compare, "part long, anchor long")
     )
 
 
-def _visits(rows: DataFrame) -> DataFrame:
-    """The tiles of each node: a roaming block forms one with every other block of its group."""
+def _spanning_links(parts: np.ndarray, linked: np.ndarray) -> Iterator[tuple[int, int]]:
+    """Link each node's part to that of the first node that it reaches in the matrix.
 
-    def blocks_for(wanted: Column) -> Column:
-        # A sum of decimals does not depend on the order of rows, so a retry cuts the same blocks.
-        return F.ceil(F.sum(F.when(wanted, F.col("weight").cast("decimal(8, 7)")))).cast("long")
-
-    rows = materialize_as_table(rows.select("group", "node", "weight", "component", "roams"))
-    roams, roaming, resting = F.col("roams"), F.col("roaming"), F.col("resting")
-    sizes = rows.groupBy("group").agg(
-        blocks_for(roams).alias("roaming"), blocks_for(~roams).alias("resting")
-    )
-    lot = F.xxhash64("node")
-    own = F.when(roams, F.pmod(lot, roaming)).otherwise(roaming + F.pmod(lot, resting))
-    met = F.explode(F.sequence(F.lit(0), roaming + F.when(roams, resting).otherwise(0) - 1))
-    tile = F.xxhash64("group", F.least("own", "met"), F.greatest("own", "met"))
-    return (
-        lookup(rows, sizes.dropna(), ["group"])
-        .select("*", own.alias("own"), met.alias("met"))
-        .where("own <> met")
-        .select("node", "component", tile.alias("tile"))
-    )
-
-
-def _spanning_links(components: np.ndarray, linked: np.ndarray) -> Iterator[tuple[int, int]]:
-    """Link each component to the smallest that its nodes reach in the matrix."""
+    Roaming nodes come first, so the tiles of a group tend to choose the same anchors.
+    """
     np.fill_diagonal(linked, False)
     unseen = linked.any(axis=1)
     while unseen.any():
-        frontier, reached = [np.argmax(unseen)], set()
+        frontier = [np.argmax(unseen)]
+        anchor = parts[frontier].item()
         while len(frontier):
             unseen[frontier] = False
-            reached.update(components[frontier].tolist())
+            yield from ((part, anchor) for part in parts[frontier].tolist() if part != anchor)
             frontier = np.flatnonzero(linked[frontier].any(axis=0) & unseen)
-        smallest = min(reached)
-        yield from ((component, smallest) for component in reached - {smallest})
 
 
 def _as_batch(links: set[tuple[int, int]]) -> pa.RecordBatch:
     columns = np.array(list(links), np.int64).reshape(-1, 2).T
-    return pa.record_batch(list(columns), ["component", "other"])
+    return pa.record_batch(list(columns), ["part", "anchor"])
