@@ -4,8 +4,11 @@ Spark's parsers stop at the end of the first value and ignore whatever follows i
 trailing text, both parsers here append a mark and check that parsing reached it.
 """
 
+import uuid
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, StructType
 
 from footing.functions.text import utf8_text
 
@@ -15,17 +18,28 @@ _STRICT_JSON = {
     "columnNameOfCorruptRecord": "_doubt",
 }
 
+# A sender who knew the mark could put it in front of trailing text.
+_MARK = f"_end{uuid.uuid4().hex[:12]}"
+
 # The text with one more field before its closing brace.
-_MARKED_OBJECT = """
-    if(endswith(_text, '}'),
-       concat(string(substring(binary(_text), 1, octet_length(_text) - 1)), ',"_end":true}'),
+_MARKED_OBJECT = f"""
+    if(endswith(_text, '}}'),
+       concat(string(substring(binary(_text), 1, octet_length(_text) - 1)), ',"{_MARK}":true}}'),
        _text)
 """
 
 # The text as the first item of a list whose second item is the mark.
-_MARKED_LIST = """try_parse_json(concat('[', _text, ',"_end"]'))"""
-_OPENS_OBJECT = r"startswith(ltrim(' \t\r\n', _text), '{')"
-_REACHED_MARK = "try_variant_get({marked_list}, '$[1]', 'string') = '_end'"
+_MARKED_LIST = f"""try_parse_json(concat('[', _text, ',"{_MARK}"]'))"""
+_OPENS_OBJECT = r"startswith(trim(LEADING ' \t\r\n' FROM _text), '{')"
+_REACHED_MARK = f"try_variant_get({{marked_list}}, '$[1]', 'string') = '{_MARK}'"
+
+# The types of the JSON values that a field of each declared type accepts. Text accepts all.
+_ACCEPTED_TYPES = {
+    "boolean": "^BOOLEAN",
+    "bigint": "^BIGINT",
+    "float": "^(BIGINT|DECIMAL|DOUBLE)",
+    "double": "^(BIGINT|DECIMAL|DOUBLE)",
+}
 
 
 def with_record_text(records: DataFrame) -> DataFrame:
@@ -40,19 +54,25 @@ def with_json_object(rows: DataFrame, name: str, text: Column, fields: str) -> D
 
     A field of the wrong type is null and spoils no other field. ``from_json`` reports that in
     the same way as a syntax error within a field, so the few records that it has doubts about
-    get a second parse, of their syntax alone.
+    get a second parse, of their syntax. It also gives up a whole list at the first item of the
+    wrong type. The second parse then recovers the list, with nulls in the place of that item.
     """
     parsed = F.from_json(
-        F.expr(_MARKED_OBJECT), f"{fields}, _end boolean, _doubt string", _STRICT_JSON
+        F.expr(_MARKED_OBJECT), f"{fields}, {_MARK} boolean, _doubt string", _STRICT_JSON
     )
     is_whole = F.expr(
-        "(_parsed._end IS TRUE AND _parsed._doubt IS NULL)"
+        f"(_parsed.{_MARK} IS TRUE AND _parsed._doubt IS NULL)"
         f" OR ({_OPENS_OBJECT} AND {_REACHED_MARK.format(marked_list=_MARKED_LIST)})"
     )
+    schema, value = StructType.fromDDL(fields), F.col("_parsed").dropFields(_MARK, "_doubt")
+    if any(isinstance(field.dataType, ArrayType) for field in schema):
+        reparsed = F.array(F.try_parse_json("_text"))
+        recovered = F.transform(reparsed, lambda whole: _as_declared(whole, schema))[0]
+        value = F.coalesce(F.when(F.col("_parsed._doubt").isNotNull(), recovered), value)
     return (
         rows.withColumn("_text", text)
         .withColumn("_parsed", parsed)
-        .withColumn(name, F.when(is_whole, F.col("_parsed").dropFields("_end", "_doubt")))
+        .withColumn(name, F.when(is_whole, value))
         .drop("_text", "_parsed")
     )
 
@@ -77,3 +97,18 @@ def compute_once(rows: DataFrame, **columns: Column) -> DataFrame:
     """
     row = F.struct(*(column.alias(name) for name, column in columns.items()))
     return rows.select("*", F.inline_outer(F.array(row)))
+
+
+def _as_declared(variant: Column, declared: DataType) -> Column:
+    """A JSON value as the declared type. Each part of it that has another type becomes null."""
+    if isinstance(declared, ArrayType):
+        items = F.try_variant_get(variant, "$", "array<variant>")
+        return F.transform(items, lambda item: _as_declared(item, declared.elementType))
+    if isinstance(declared, StructType):
+        parts = [(own, F.try_variant_get(variant, f"$.{own.name}", "variant")) for own in declared]
+        return F.struct(*(_as_declared(part, own.dataType).alias(own.name) for own, part in parts))
+    name = declared.simpleString()
+    value = F.try_variant_get(variant, "$", name)
+    if name == "string":
+        return value
+    return F.when(F.schema_of_variant(variant).rlike(_ACCEPTED_TYPES[name]), value)

@@ -3,9 +3,21 @@
 from footing.operators.profiles import profile_saves
 from footing.operators.risk_join import graph_records, risk_pairs
 from footing.operators.scores import score_events
+from footing.plans.decoding.changes import set_member_decode
+from footing.plans.quality.quarantine import change_feed_quarantine
 from tests.compare import rows_of
 from tests.odd_tables import UNREADABLE
-from tests.records import b64, entry, feed_of, profile, profile_save, score_event, set_write
+from tests.records import (
+    b64,
+    entry,
+    feed_of,
+    profile,
+    profile_save,
+    record,
+    score_event,
+    set_write,
+    write_data_folder,
+)
 
 ADA, BEN = "ada@home.test", "ben@home.test"
 
@@ -86,3 +98,12 @@ def test_every_save_pairs_with_every_score(spark):
 def test_emails_match_only_when_exactly_equal(spark):
     scores = [score_event(customer, 1.0) for customer in [None, ADA.upper(), f"{ADA} "]]
     assert published(spark, scores, [profile_save(ADA), profile_save(None)]) == []
+
+
+def test_a_bare_number_in_the_list_spoils_no_other_member(spark, tmp_path):
+    write = set_write("Customer", entry(profile(ADA), 2), 7)
+    data = write_data_folder(tmp_path, {"change_feed": [record(write, 0)]})
+    assert saved_emails(spark, write) == [ADA]
+    members = set_member_decode(spark, data).select("member_no", "member_text", "member_score")
+    assert rows_of(members) == [(0, profile(ADA), 2.0), (1, None, None)]
+    assert change_feed_quarantine(spark, data).isEmpty()
