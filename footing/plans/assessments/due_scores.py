@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footing.functions.times import micros, micros_between, period_no, seconds_between
+from footing.operators.regression import LinearModel, fit_robustly, is_finite
 from footing.operators.scores import complete_scores
 from footing.operators.skew import lookup
 from footing.operators.step_tests import (
@@ -17,7 +18,11 @@ from footing.operators.step_tests import (
     with_step_figures,
 )
 from footing.operators.timeline import Timeline, running_sum
+from footing.plans.models.steps import with_actual_score
 from footing.sources import tables
+from footing.sources.scratch import materialize
+
+_TERMS = ("pace", "unsteadiness", "recent_pace", "recent_unsteadiness")
 
 
 @dataclass(frozen=True)
@@ -26,7 +31,7 @@ class ScoreFormula:
 
     ``pace`` is seconds per step and ``unsteadiness`` the steps' standard deviation over their mean.
     The ``recent_`` weights apply to their means over the customer's last four tests. The defaults
-    were fitted to published scores by least absolute error, and miss them by 1.6 points on average.
+    are what :func:`fit_score_formula` found on the traffic of the first half of 2024.
     """
 
     intercept: float = -36.0
@@ -66,8 +71,8 @@ def unserved_tests(uploads: DataFrame, scores: DataFrame) -> DataFrame:
     )
 
 
-def recompute_scores(uploads: DataFrame, formula: ScoreFormula = ScoreFormula()) -> DataFrame:
-    """An estimated ``score`` for every due test, with the stop of the test as its ``risk_time``."""
+def formula_inputs(uploads: DataFrame) -> DataFrame:
+    """Every due test with its ``test_no`` and the terms of :class:`ScoreFormula`."""
     by_the_clock = seconds_between("started_at", "stopped_at") / step_count()
     tests = with_step_figures(completed_uploads(uploads)).select(
         "customer",
@@ -77,13 +82,6 @@ def recompute_scores(uploads: DataFrame, formula: ScoreFormula = ScoreFormula())
         F.expr("coalesce(try_divide(stddev_step_ms, mean_step_ms), 0) AS unsteadiness"),
     )
     earlier = FIRST_SCORED_TEST - 1
-    score = (
-        formula.intercept
-        + formula.pace * F.col("pace")
-        + formula.unsteadiness * F.col("unsteadiness")
-        + formula.recent_pace * F.col("recent_pace")
-        + formula.recent_unsteadiness * F.col("recent_unsteadiness")
-    )
     return (
         _numbered(tests.distinct(), reach=earlier)
         .look_back(
@@ -92,13 +90,29 @@ def recompute_scores(uploads: DataFrame, formula: ScoreFormula = ScoreFormula())
         )
         .rows()
         .where(F.col("test_no") >= FIRST_SCORED_TEST)
-        .select(
-            "test_id",
-            "customer",
-            "test_no",
-            F.col("stopped_at").alias("risk_time"),
-            score.cast("float").alias("score"),
-        )
+    )
+
+
+def fit_score_formula(uploads: DataFrame, scores: DataFrame) -> ScoreFormula:
+    """The weights that best explain the ``scores`` that were published for due tests."""
+    examples = with_actual_score(formula_inputs(uploads), scores).select("actual_score", *_TERMS)
+    examples = materialize(examples.where(is_finite(F.col("actual_score"))))
+    [median] = examples.agg(F.percentile_approx("actual_score", 0.5)).first()
+    if median is None:
+        raise ValueError("no due test has a published score to learn from")
+    model = fit_robustly(examples, _TERMS, "actual_score", LinearModel(median, {}), passes=6)
+    return ScoreFormula(model.intercept, **model.weights)
+
+
+def recompute_scores(uploads: DataFrame, formula: ScoreFormula = ScoreFormula()) -> DataFrame:
+    """An estimated ``score`` for every due test, with the stop of the test as its ``risk_time``."""
+    model = LinearModel(formula.intercept, {term: getattr(formula, term) for term in _TERMS})
+    return formula_inputs(uploads).select(
+        "test_id",
+        "customer",
+        "test_no",
+        F.col("stopped_at").alias("risk_time"),
+        model.prediction().cast("float").alias("score"),
     )
 
 

@@ -2,20 +2,17 @@
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footing.functions.times import micros
+from footing.functions.times import micros, period_no
+from footing.operators.as_of import as_of
 from footing.operators.scores import settled_scores
 from footing.operators.timeline import Timeline, running_sum
 from footing.sources import tables
 
 WEEK = timedelta(hours=168)
 
-# Adding a value this large to a running sum and taking it off again would wipe out the digits of
-# ordinary scores, so such values are summed apart.
-_WILD_SCORE = 1e6
-
 
 def with_last_four(settled: DataFrame) -> DataFrame:
     """Add ``score_change`` from the previous score and ``mean_last_4``."""
@@ -33,33 +30,27 @@ def with_last_four(settled: DataFrame) -> DataFrame:
 def with_last_week(settled: DataFrame) -> DataFrame:
     """Add ``scores_7d`` and ``mean_7d``, over the week that ends with the score.
 
-    Spark sums a sliding range anew for every row, which is quadratic for a busy account. Here
-    each score enters a running sum at its own time and leaves it a week later.
+    Spark sums a sliding range anew for every row, which is quadratic for a busy account. Here time
+    is cut into blocks of a week. A score's week is the start of its own block and the end of the
+    block before, so two running sums give it, and no score ever has to be subtracted again.
     """
-    score, sign = F.col("score").cast("double"), F.col("sign")
-    moves = settled.withColumn("sign", F.explode(F.array(F.lit(1), F.lit(-1)))).withColumn(
-        "at", F.unix_micros("risk_time") + F.when(sign < 0, micros(WEEK)).otherwise(0)
-    )
-    is_wild = F.abs(score) >= _WILD_SCORE
-
-    def moved(value: Column, condition: Column) -> Column:
-        return F.when(condition, sign * value).otherwise(0)
-
-    return (
-        Timeline.of(moves, ["customer"], ["at", "sign"])
-        .accumulate(
-            scores_7d=running_sum(sign),
-            usual_sum=running_sum(moved(score, ~is_wild)),
-            wild_sum=running_sum(moved(score, is_wild)),
-            wild_scores=running_sum(moved(F.lit(1), is_wild)),
-        )
+    score, count = running_sum(F.col("addend")), running_sum(F.col("one"))
+    block, phase = period_no("risk_time", WEEK), F.pmod(F.unix_micros("risk_time"), micros(WEEK))
+    terms = {"addend": F.col("score").cast("double"), "one": F.lit(1), "block": block}
+    so_far = (
+        Timeline.of(settled.withColumns(terms), ["customer", "block"], ["risk_time"])
+        .accumulate(own_sum=score, own_count=count)
         .rows()
-        .where(sign > 0)
-        .selectExpr(
-            *settled.columns,
-            "scores_7d",
-            "(usual_sum + if(wild_scores > 0, wild_sum, 0)) / scores_7d AS mean_7d",
-        )
+    )
+    # Time runs backwards here, so that "as of" a score means later in the block before.
+    asking = so_far.drop("addend", "one").withColumn("back", -phase - 1)
+    earlier = so_far.select("customer", "addend", "one", "block", (-phase).alias("back"))
+    earlier = earlier.withColumn("block", F.col("block") + 1)
+    weeks = as_of(asking, earlier, ["customer", "block"], "back", old_sum=score, old_count=count)
+    return weeks.selectExpr(
+        *settled.columns,
+        "own_count + coalesce(old_count, 0) AS scores_7d",
+        "(own_sum + coalesce(old_sum, 0)) / scores_7d AS mean_7d",
     )
 
 

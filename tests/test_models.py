@@ -8,12 +8,18 @@ import pytest
 from pyspark.sql import functions as F
 
 from footing.operators.scores import complete_scores, settled_scores
-from footing.plans.assessments.due_scores import risk_score_recompute
+from footing.plans.assessments.due_scores import (
+    fit_score_formula,
+    recompute_scores,
+    risk_score_recompute,
+)
+from footing.plans.customers.smoothing import with_last_week
 from footing.plans.models.forecast import forecast_newest_scores, next_score_forecast
 from footing.plans.models.segments import customer_risk_segments
 from footing.plans.models.steps import HOLD_OUT_FROM, estimate_scores, score_from_steps_model
 from footing.sources import tables
 from tests.compare import assert_same_rows, decoded_rows, rows_of
+from tests.records import at, typed_frame
 
 TESTS_WITH_SCORES = """
     SELECT test_id, started_at >= TIMESTAMP '2024-06-01', arg_min(score, risk_time)
@@ -129,3 +135,21 @@ def test_recomputed_scores_are_close_to_the_published_ones(spark, recorded_data)
     recomputed = rows_of(risk_score_recompute(spark, recorded_data).select("test_id", "score"))
     pairs = [(published[test], score) for test, score in recomputed if published[test] is not None]
     assert mean_error(pairs) == pytest.approx(0, abs=2)
+
+
+def test_a_fitted_formula_holds_for_customers_it_has_not_seen(spark, recorded_data):
+    uploads, is_held_out = tables.step_tests(spark, recorded_data), F.crc32("customer") % 2 == 0
+    scores = complete_scores(tables.score_records(spark, recorded_data))
+    formula = fit_score_formula(uploads.where(~is_held_out), scores)
+    recomputed = recompute_scores(uploads.where(is_held_out), formula).select("test_id", "score")
+    published = {row[0]: row[2] for row in decoded_rows(recorded_data, TESTS_WITH_SCORES)}
+    pairs = [(published[test], score) for test, score in rows_of(recomputed)]
+    assert mean_error(pair for pair in pairs if pair[0] is not None) < 2.5
+
+
+@pytest.mark.parametrize("extreme", [1e30, float("inf")])
+def test_an_extreme_score_leaves_no_trace_in_later_weeks(spark, extreme):
+    scores = [("a", at(days=day), score) for day, score in [(0, extreme), (3, 2e6), (8, 1.0)]]
+    settled = typed_frame(spark, scores, "customer string, risk_time timestamp, score float")
+    last = with_last_week(settled).where("score = 1").first()
+    assert (last.scores_7d, last.mean_7d) == (2, 1_000_000.5)
