@@ -15,8 +15,11 @@ from footing.functions.times import (
 )
 from footing.operators.quantiles import percentile, ranked, value_counts
 from footing.operators.scores import score_events, with_risk_time
+from footing.session import shuffle_partitions
 from footing.sources import tables
 
+_STRETCH_HOURS = 1024
+
 
 def hourly_traffic(records: DataFrame) -> DataFrame:
     """Each ``feed``'s volume, redeliveries and partition imbalance in every hour, silent or not."""
@@ -36,10 +39,15 @@ def hourly_traffic(records: DataFrame) -> DataFrame:
     partitions = words.groupBy("feed", "hour", "partition_no").agg(*sums)
     hours = partitions.groupBy("feed", "hour").agg(*sums, F.max("records").alias("busiest"))
 
-    # Each hour with records is followed by the silent hours up to the next one.
+    # Each hour with records is followed by the silent hours up to the next one. A stray stamp can
+    # make those millions, so they are listed a stretch at a time, spread over the tasks.
     next_hour = F.lead("hour").over(Window.partitionBy("feed").orderBy("hour"))
-    filled = hours.withColumn("until", F.coalesce(next_hour - 1, "hour")).withColumn(
-        "listed", F.explode(F.sequence("hour", "until"))
+    stretch_end = F.least("until", F.col("stretch") + _STRETCH_HOURS - 1)
+    filled = (
+        hours.withColumn("until", F.coalesce(next_hour - 1, "hour"))
+        .withColumn("stretch", F.explode(F.sequence("hour", "until", F.lit(_STRETCH_HOURS))))
+        .repartition(shuffle_partitions(records.sparkSession), "feed", "stretch")
+        .withColumn("listed", F.explode(F.sequence("stretch", stretch_end)))
     )
     has_records = F.col("listed") == F.col("hour")
 

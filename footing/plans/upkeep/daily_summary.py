@@ -6,7 +6,7 @@ scores are stored by the time they belong to, and the days it touches are summar
 
 from collections.abc import Iterator
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footing.functions.times import utc_date
@@ -38,25 +38,20 @@ def apply_load(score_records: DataFrame, load: str, path: str) -> None:
 
     A load only replaces its own earlier files, so it can be repeated, also after it failed.
     """
-    risk_day = F.col("risk_day")
+    risk_day, folder = F.col("risk_day"), f"{path}/scores"
     scores = (
         complete_scores(score_records)
         .withColumn("risk_day", utc_date("risk_time"))
         .withColumns({"risk_month": F.trunc(risk_day, "month"), "load": F.lit(load)})
     )
-    # Folders hold months and files hold days, so that reading a few days skips both kinds.
-    touched = Observation()
-    gathered = gather_partitions(scores, ["risk_day"]).observe(
-        touched, F.collect_set(F.unix_date(risk_day)).alias("days")
-    )
-    replace_partitions(gathered, f"{path}/scores", ["risk_month", "load"])
-
-    days = [F.date_from_unix_date(F.lit(day)) for day in touched.get["days"]]
-    if days:
-        stored = read_like(scores, f"{path}/scores").where(
-            F.col("risk_month").isin([F.trunc(day, "month") for day in days]) & risk_day.isin(days)
-        )
-        summary_table(scores.sparkSession, path).merge(summarise_days(settle(stored)), load)
+    replace_partitions(gather_partitions(scores, ["risk_day"]), folder, ["risk_month", "load"])
+
+    stored = read_like(scores, folder)
+    # A risk time has a year of four digits, which bounds the days that are broadcast. Spark prunes
+    # the months at run time from the same broadcast.
+    days = stored.where(F.col("load") == load).select("risk_month", "risk_day").distinct()
+    touched = stored.join(F.broadcast(days), ["risk_month", "risk_day"], "left_semi")
+    summary_table(scores.sparkSession, path).merge(summarise_days(settle(touched)), load)
 
 
 def summary_table(spark: SparkSession, path: str) -> KeyedTable:
