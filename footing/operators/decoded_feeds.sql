@@ -112,6 +112,20 @@ graph_records AS (
                   ',"email":', to_json(email), ',"birthYear":', to_json(birthYear), '}') AS value
     FROM risk_pairs
 ),
+published_records AS (
+    SELECT DISTINCT partition_no, record_offset,
+           make_timestamp(epoch_us(record_time)) AS sent_at,
+           doc ->> 'customer' AS customer,
+           try_cast(doc ->> 'score' AS FLOAT) AS score,
+           doc ->> 'birthYear' AS birthYear,
+           customer IS NOT NULL AND birthYear IS NOT NULL AND regexp_full_match(
+               coalesce(doc ->> 'score', '0'), '-?(0|[1-9]\d*)(\.\d+)?([eE][+-]?\d+)?') AS readable
+    FROM (
+        SELECT *, try(decode(record_value)) AS payload,
+               CASE WHEN try(json_type(payload)) = 'OBJECT' THEN payload END AS doc
+        FROM graph_feed
+    )
+),
 distinct_tests AS (
     SELECT DISTINCT * REPLACE (make_timestamp(epoch_us(started_at)) AS started_at,
                                make_timestamp(epoch_us(stopped_at)) AS stopped_at)

@@ -30,6 +30,7 @@ PROFILE_FIELDS = ("customerName", "email", "phone", "birthDay")
 KEYED_TEXT = "key string, value string"
 GRAPH_POINT = "customer string, score string, email string, birthYear string"
 
+ARRIVALS = "partition_no bigint, record_offset bigint, arrived_at timestamp"
 SET_SNAPSHOT = "set_name string, member_text string, member_score double"
 STEP_TESTS = (
     "test_id bigint, customer string, assessor_id bigint, started_at timestamp, "

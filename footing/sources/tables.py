@@ -1,4 +1,4 @@
-"""The five tables of a data folder, each a Parquet file or folder named ``<table>.parquet``."""
+"""The tables of a data folder, each a Parquet file or folder named ``<table>.parquet``."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,6 +39,21 @@ def label_feeds(scores: DataFrame, changes: DataFrame) -> DataFrame:
     )
 
 
+def graph_feed_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One record per point that reached the graph's topic."""
+    return FileFeed(f"{data_dir}/graph_feed.parquet").batch(spark)
+
+
+def score_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When the records of the score feed arrived, as far as that was logged."""
+    return spark.read.schema(schemas.ARRIVALS).parquet(f"{data_dir}/score_arrivals.parquet")
+
+
+def change_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When the records of the change feed arrived, as far as that was logged."""
+    return spark.read.schema(schemas.ARRIVALS).parquet(f"{data_dir}/change_arrivals.parquet")
+
+
 def set_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """The members of the store's sorted sets before the change feed begins."""
     return spark.read.schema(schemas.SET_SNAPSHOT).parquet(f"{data_dir}/set_snapshot.parquet")

@@ -4,6 +4,7 @@ The people are made up and the payloads are corrupted on purpose. Times lie on a
 ties and distances that exactly equal a limit are common.
 """
 
+import json
 from datetime import datetime, timedelta
 from random import Random
 
@@ -51,6 +52,8 @@ UNREADABLE: list[Payload] = [
     f"[{score_event(BUSY, 1.0)}]",
     profile_save(BUSY)[:-2],
     profile_save(BUSY) + " and more",
+    '{"customer":"a","score":1,"_end":true} junk',
+    '{"customer":"a","score":1},"_end"] junk',
 ]
 
 ODD_SCORES: list[Payload] = [
@@ -89,6 +92,9 @@ ODD_CHANGES: list[Payload] = [
     "{}",
     set_write("Customer"),
     set_write("Customer", None),
+    set_write("Customer", entry(profile("listed@home.test")), 7, "text", [], entry("x", True)),
+    set_write("Customer", 7, entry(profile("behind@home.test"))),
+    to_json({"zSetEntries": [entry("x", 2), 7], "key": b64("VisitCount"), "incr": True}),
     set_write("Customer", {"element": None}, entry(profile("second@home.test"))),
     set_write("Customer", {"element": b64(profile(BUSY)), "Score": 1.0}),
     set_write("Customer", entry(profile(BUSY), score="high"), entry(profile("guest0@home.test"))),
@@ -105,6 +111,16 @@ ODD_CHANGES: list[Payload] = [
     *(profile_save("guest5@home.test", birth_day) for birth_day in ODD_BIRTH_DAYS),
 ]
 
+ODD_POINTS: list[Payload] = [
+    to_json({"customer": BUSY, "birthYear": "1950", "origin": {"score": "1.0"}}),
+    to_json({"customer": BUSY, "score": "1.0"}),
+    to_json({"email": BUSY, "score": "1.0", "birthYear": "1950"}),
+    *(
+        to_json({"customer": BUSY, "score": score, "birthYear": "1950"})
+        for score in [None, "", "high", "null", "NaN", " 1.0", "+1", "01", "1.", "1e1", True, [1]]
+    ),
+]
+
 
 def odd_tables() -> dict[str, list[tuple]]:
     random = Random(7)
@@ -115,7 +131,7 @@ def odd_tables() -> dict[str, list[tuple]]:
         if stopped_at is not None
     ]
     changes = [(_change(random), _moment(random)) for _ in range(200)]
-    return {
+    tables = {
         "score_feed": _feed(random, "scores", scores, ODD_SCORES),
         "change_feed": _feed(random, "changes", changes, ODD_CHANGES),
         "step_tests": tests + tests[:10],
@@ -136,6 +152,28 @@ def odd_tables() -> dict[str, list[tuple]]:
             for day in [-5, 7, 30]
         ],
     }
+    points = [(_point(random, event), _moment(random)) for event, _ in scores * 3]
+    return tables | {
+        "graph_feed": _feed(random, "graph", points, ODD_POINTS),
+        "score_arrivals": _arrivals(random, tables["score_feed"]),
+        "change_arrivals": _arrivals(random, tables["change_feed"]),
+    }
+
+
+def _point(random: Random, event: str) -> str:
+    customer, score, _ = json.loads(event).values()
+    spelled = random.choice([f"{score}", f"{score}", f"{score}0", score])
+    year = random.choice(BIRTH_DAYS)[:4]
+    return to_json({"customer": customer, "score": spelled, "birthYear": year})
+
+
+def _arrivals(random: Random, records: list[tuple]) -> list[tuple]:
+    """Each record is logged up to twice, at times without a time or by a wrong clock."""
+    return [
+        (partition, offset, random.choice([None, time + timedelta(hours=random.uniform(-9, 40))]))
+        for *_, partition, offset, time, _ in records
+        for _ in range(random.randrange(3))
+    ]
 
 
 def _account(random: Random) -> str:

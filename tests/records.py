@@ -27,9 +27,13 @@ _RECORD = {
     "record_time": _INSTANT,
     "time_type": pa.int32(),
 }
+_ARRIVAL = {"partition_no": pa.int64(), "record_offset": pa.int64(), "arrived_at": _INSTANT}
 TABLE_COLUMNS = {
     "score_feed": _RECORD,
     "change_feed": _RECORD,
+    "graph_feed": _RECORD,
+    "score_arrivals": _ARRIVAL,
+    "change_arrivals": _ARRIVAL,
     "set_snapshot": {
         "set_name": pa.string(),
         "member_text": pa.string(),
@@ -148,5 +152,14 @@ class Inbox:
         self._next_offset += 1
 
 
+def forget_last_commit(checkpoint: str) -> None:
+    """Leave the checkpoint as a crash does that comes just after a batch's output is written."""
+    commits = Path(checkpoint, "query", "commits")
+    last = max(int(file.name) for file in commits.iterdir() if file.name.isdigit())
+    for file in list(commits.iterdir()):
+        if file.name.lstrip(".").split(".")[0] == str(last):
+            file.unlink()
+
+
 def _from_rows(rows: Iterable[tuple], schema: pa.Schema) -> pa.Table:
     return pa.Table.from_pylist([dict(zip(schema.names, row, strict=True)) for row in rows], schema)
