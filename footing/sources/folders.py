@@ -14,6 +14,14 @@ def replace_partitions(
     writer.partitionBy(*by).save(path, format=file_format)
 
 
+def replace_folder(
+    rows: DataFrame, path: str, by: Sequence[str] = (), file_format: str = "parquet"
+) -> None:
+    """Make ``rows`` the whole content of the one partition at ``path``, even if there are none."""
+    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    writer.partitionBy(*by).save(path, format=file_format)
+
+
 def gather_partitions(rows: DataFrame, by: Sequence[str]) -> DataFrame:
     """Bring each partition's rows together so that it is written as few files.
 

@@ -3,14 +3,14 @@
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass, field
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from footing.sources.feeds import KAFKA_SCHEME, split_topic_address
-from footing.sources.filesystem import Location
-from footing.sources.folders import replace_partitions
+from footing.sources.folders import replace_folder
 
 
 @dataclass(frozen=True)
@@ -26,22 +26,23 @@ class FolderSink:
         return writer.option("path", self.path)
 
     def write_batch(self, rows: DataFrame, label: str) -> None:
-        """Write one batch to a subfolder named after it, which a retry replaces."""
-        labelled = rows.withColumn("batch", F.lit(label))
-        replace_partitions(labelled, self.path, ["batch", *self.partition_by], self.file_format)
+        """Write one batch to a subfolder named after it, which a retry replaces as a whole."""
+        replace_folder(rows, self._batch_folder(label), self.partition_by, self.file_format)
 
     @contextmanager
     def written(self, rows: DataFrame, label: str) -> Iterator[DataFrame]:
         """Write one batch and offer its rows without computing them again."""
         self.write_batch(rows, label)
-        folder = Location(rows.sparkSession, f"{self.path}/batch={label}")
         reader = rows.sparkSession.read.schema(rows.schema).format(self.file_format)
-        yield reader.load(folder.path) if folder.exists() else rows.limit(0)
+        yield reader.load(self._batch_folder(label))
 
     def read(self, spark: SparkSession, schema: str) -> DataFrame:
         """Everything written so far."""
         return spark.read.schema(schema).format(self.file_format).load(self.path).drop("batch")
 
+    def _batch_folder(self, label: str) -> str:
+        return f"{self.path}/batch={quote(label, safe='')}"
+
 
 @dataclass(frozen=True)
 class TopicSink:
@@ -62,7 +63,7 @@ class TopicSink:
 
     @contextmanager
     def written(self, rows: DataFrame, label: str) -> Iterator[DataFrame]:
-        with _cached(rows):
+        with cached(rows):
             self.write_batch(rows, label)
             yield rows
 
@@ -79,7 +80,7 @@ class NoSink:
 
     @contextmanager
     def written(self, rows: DataFrame, label: str) -> Iterator[DataFrame]:
-        with _cached(rows):
+        with cached(rows):
             self.write_batch(rows, label)
             yield rows
 
@@ -105,7 +106,8 @@ def sink_at(address: str | None, client_options: dict[str, str] | None = None) -
 
 
 @contextmanager
-def _cached(rows: DataFrame) -> Iterator[None]:
+def cached(rows: DataFrame) -> Iterator[None]:
+    """Compute a stream's batch once, however often the block reads it."""
     rows.persist()
     try:
         yield
