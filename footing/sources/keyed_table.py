@@ -18,6 +18,7 @@ from pyspark.sql.types import StructType
 from footing.operators.latest import latest_per_key
 from footing.operators.skew import lookup
 from footing.sources.filesystem import Location
+from footing.sources.folders import gather_partitions
 
 # Folders are compacted when together they are this many times their largest. A row is thus
 # rewritten a logarithmic number of times, and small batches never rewrite a large first load.
@@ -37,6 +38,9 @@ class KeyedTable:
 
     Of two rows with the same ``keys``, the one that is later in ``precedence`` wins, whichever
     was merged first. Where that does not decide, the later merge wins.
+
+    ``period`` is SQL for a small number by which rows are filed, so that a reader can skip most of
+    a long history. A reader must ask for every period to which the rows it wants may have moved.
     """
 
     def __init__(
@@ -46,10 +50,13 @@ class KeyedTable:
         schema: str,
         keys: Sequence[str],
         precedence: Sequence[str] = (),
+        period: str | None = None,
     ):
         self._spark = spark
         self._root = Location(spark, path)
         self._layout = {"schema": schema, "keys": list(keys), "precedence": list(precedence)}
+        if period is not None:
+            self._layout["period"] = period
         self._keys = list(keys)
         self._columns = StructType.fromDDL(schema).fieldNames()
         empty = {"version": 0, "label": None, "folders": [], "notes": {}, "layout": self._layout}
@@ -81,9 +88,9 @@ class KeyedTable:
         """The label of the last merge, which is the only one that a restarted stream repeats."""
         return self._state["label"]
 
-    def read(self, among: DataFrame | None = None) -> DataFrame:
+    def read(self, among: DataFrame | None = None, periods: set[int] | None = None) -> DataFrame:
         """The current rows; with ``among``, only those that agree with it in its key columns."""
-        rows = self._stored(self._state["folders"])
+        rows = self._stored(self._state["folders"], periods)
         if among is not None:
             rows = lookup(rows, among, among.columns, "left_semi")
         if len(self._state["folders"]) > 1:
@@ -94,6 +101,16 @@ class KeyedTable:
         """The current rows and some that they replaced. Reading them needs no shuffle."""
         return self._stored(self._state["folders"]).where("NOT _deleted").select(*self._columns)
 
+    def unused_folders(self) -> list[str]:
+        """The data folders that are no longer part of the table.
+
+        A writer removes only what it made itself, so earlier runs leave some. They can be deleted
+        while no job is using the table.
+        """
+        stored = {f"data/{name}" for name in (self._root / "data").names()}
+        unused = stored - {folder["name"] for folder in self._state["folders"]}
+        return [f"{self._root.path}/{name}" for name in sorted(unused)]
+
     def merge(self, rows: DataFrame, label: str, **notes: Any) -> None:
         """Insert or update ``rows``, which hold each key once. Repeating this changes nothing."""
         self._commit(rows.withColumn("_deleted", F.lit(False)), label, notes)
@@ -135,7 +152,10 @@ class KeyedTable:
 
     def _write(self, rows: DataFrame) -> Folder:
         name = f"data/{uuid.uuid4().hex}"
-        rows.write.parquet(f"{self._root.path}/{name}")
+        by = ["period"] if "period" in self._layout else []
+        if by:
+            rows = gather_partitions(rows.withColumn("period", F.expr(self._layout["period"])), by)
+        rows.write.parquet(f"{self._root.path}/{name}", partitionBy=by)
         self._made_here.add(name)
         return Folder(name=name, size=(self._root / name).size())
 
@@ -147,10 +167,14 @@ class KeyedTable:
                 (self._root / name).remove()
                 self._made_here.remove(name)
 
-    def _stored(self, folders: list[Folder]) -> DataFrame:
+    def _stored(self, folders: list[Folder], periods: set[int] | None = None) -> DataFrame:
         schema = f"{self._layout['schema']}, _deleted boolean, _version bigint"
         paths = [f"{self._root.path}/{folder['name']}" for folder in folders]
-        return self._spark.read.schema(schema).parquet(*paths)
+        if periods is not None:
+            wanted = {f"period={period}" for period in periods}
+            held = {path: Location(self._spark, path).names() for path in paths}
+            paths = [f"{path}/{name}" for path in paths for name in wanted.intersection(held[path])]
+        return self._spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)
 
     def _winners(self, rows: DataFrame) -> DataFrame:
         return latest_per_key(rows, self._keys, [*self._layout["precedence"], "_version"])
