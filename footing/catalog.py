@@ -27,6 +27,7 @@ from footing.plans.graph.birth_years import (
     top_risk_customers,
 )
 from footing.plans.graph.points import graph_point_sample, risk_graph_grid
+from footing.plans.graph.publication import graph_freshness, publish_reconciliation
 from footing.plans.matching.backfill import risk_backfill, risk_join, risk_wire
 from footing.plans.matching.diagnostics import join_bound_coverage, join_fanout, unmatched_scores
 from footing.plans.matching.identity import customer_identity_groups
@@ -61,7 +62,7 @@ from footing.streaming.joins.risk import (
     stream_risk_join_distinct,
     stream_risk_publish,
 )
-from footing.streaming.joins.views import sql_over_views
+from footing.streaming.joins.views import sql_incomplete_saves, sql_over_views
 from footing.streaming.tables.latest_risk import stream_latest_risk
 from footing.streaming.tables.profiles import profile_upsert
 from footing.streaming.tables.scores import score_upsert
@@ -85,6 +86,7 @@ QUERIES: dict[str, Query] = {
         stream_risk_join,
         stream_risk_join_distinct,
         sql_over_views,
+        sql_incomplete_saves,
         stream_latest_risk,
         profile_upsert,
         score_upsert,
@@ -134,6 +136,8 @@ QUERIES: dict[str, Query] = {
         approx_score_quantiles,
         risk_graph_grid,
         graph_point_sample,
+        publish_reconciliation,
+        graph_freshness,
         time_to_first_score,
         customer_retention,
         score_moving_average,

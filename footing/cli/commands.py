@@ -5,6 +5,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
+from pyspark.sql.streaming import StreamingQuery
 
 from footing import schemas
 from footing.catalog import QUERIES
@@ -15,6 +16,7 @@ from footing.cli.options import (
     KAFKA,
     LANES,
     MONITOR,
+    NARROW_CONSOLE,
     OPTIONAL_OUTPUT,
     OUTPUT,
     SCORES,
@@ -36,6 +38,7 @@ from footing.plans.upkeep.history import store_profile_history
 from footing.plans.upkeep.sorted_sets import store_sorted_sets
 from footing.session import build_session
 from footing.sources.keyed_table import KeyedTable
+from footing.sources.sinks import Sink
 from footing.sources.tables import label_feeds
 from footing.streaming.customers.jumps import ALERTING_JUMP, start_jump_alerts
 from footing.streaming.customers.silences import LONGEST_QUIET, start_silence_job
@@ -53,9 +56,9 @@ from footing.streaming.joins.bounded import (
     start_outer_join,
 )
 from footing.streaming.joins.late_records import ALLOWED_LATENESS, LatenessGate, start_gated_join
-from footing.streaming.joins.risk import start_join_job, start_risk_job
-from footing.streaming.joins.views import start_sql_job
-from footing.streaming.lanes import pin_lanes
+from footing.streaming.joins.risk import start_join_job, start_recoverable_risk_job, start_risk_job
+from footing.streaming.joins.views import start_sql_job, uses_lanes
+from footing.streaming.lanes import keep_running
 from footing.streaming.runner import run_to_end
 from footing.streaming.tables.latest_risk import start_latest_risk
 from footing.streaming.tables.profiles import start_profile_upsert
@@ -70,6 +73,9 @@ _COMMANDS = PARSER.add_subparsers(dest="command", required=True, metavar="COMMAN
 _DISTINCT = Option(
     "--distinct-profiles", "ignore saves that repeat a known birth year", action="store_true"
 )
+_POSITIONS = Option(
+    "--positions", "a folder for the read positions; a new checkpoint goes on from those there"
+)
 _LATENESS = duration_option("--lateness", "how late a record may be", DEFAULT_LATENESS)
 _VALIDATION = (
     OUTPUT,
@@ -83,7 +89,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = PARSER.parse_args(arguments)
     run = Invocation(build_session(f"footing {options.command}"), options)
     if run.lanes is not None:
-        pin_lanes(run.spark, run.lanes, run.settings)
+        run.growing_lanes.pin(run.lanes)
     options.action(run)
 
 
@@ -99,37 +105,40 @@ def command(*options: Option) -> Callable[[Action], Action]:
     return register
 
 
-@command(CHANGES, OPTIONAL_OUTPUT, *MONITOR, CONSOLE)
+@command(CHANGES, OPTIONAL_OUTPUT, *MONITOR, *CONSOLE)
 def profile_job(run: Invocation) -> None:
     """Show the email and birth year of every saved customer."""
     run_to_end(start_profile_job(run.spark, run.changes, run.sink, run.settings))
 
 
-@command(SCORES, OPTIONAL_OUTPUT, *MONITOR, CONSOLE)
+@command(SCORES, OPTIONAL_OUTPUT, *MONITOR, *CONSOLE)
 def score_job(run: Invocation) -> None:
     """Show the customer and score of every event."""
     run_to_end(start_score_job(run.spark, run.scores, run.sink, run.settings))
 
 
-@command(SCORES, CHANGES, OUTPUT, *STREAM, CONSOLE, LANES, _DISTINCT)
+@command(SCORES, CHANGES, OUTPUT, *STREAM, *CONSOLE, LANES, _DISTINCT, _POSITIONS)
 def risk_job(run: Invocation) -> None:
     """Publish a JSON record for the live graph whenever a score and a profile match."""
-    distinct = run.options.distinct_profiles
-    run_to_end(start_risk_job(run.spark, *run.feeds, run.sink, run.settings, distinct))
+    distinct, positions = run.options.distinct_profiles, run.options.positions
+    if positions is None:
+        _run_in_lanes(run, start_risk_job, run.sink, distinct)
+    elif distinct:
+        PARSER.error("--positions cannot tell which saves --distinct-profiles has passed on")
+    else:
+        _run_in_lanes(run, start_recoverable_risk_job, run.sink, positions)
 
 
 @command(SCORES, CHANGES, OUTPUT, *STREAM, LANES, _DISTINCT)
 def join(run: Invocation) -> None:
     """Append the same matches as typed rows."""
-    distinct = run.options.distinct_profiles
-    run_to_end(start_join_job(run.spark, *run.feeds, run.sink, run.settings, distinct))
+    _run_in_lanes(run, start_join_job, run.sink, run.options.distinct_profiles)
 
 
 @command(SCORES, CHANGES, OUTPUT, *STREAM, LANES, *window_options(WITHIN_A_MONTH), _LATENESS)
 def bounded_join(run: Invocation) -> None:
     """Append the matches within a time bound, and forget what can no longer match."""
-    limits = run.window, run.options.lateness
-    run_to_end(start_bounded_join(run.spark, *run.feeds, run.sink, run.settings, *limits))
+    _run_in_lanes(run, start_bounded_join, run.sink, run.window, run.options.lateness)
 
 
 @command(
@@ -144,12 +153,14 @@ def bounded_join(run: Invocation) -> None:
 )
 def outer_join(run: Invocation) -> None:
     """Append every score, with its birth year if a profile turns up in time."""
-    settings = replace(run.settings, interval=None) if run.options.final else run.settings
-    arguments = (run.spark, *run.feeds, run.sink, settings, run.window, run.options.lateness)
-    run_to_end(start_outer_join(*arguments))
-    if run.options.final:
-        mark_end_of_input(run.spark, settings)
-        run_to_end(start_outer_join(*arguments))
+    limits = run.window, run.options.lateness
+    if not run.options.final:
+        _run_in_lanes(run, start_outer_join, run.sink, *limits)
+        return
+    settings = replace(run.settings, interval=None)
+    run_to_end(start_outer_join(run.spark, *run.feeds, run.sink, settings, *limits))
+    mark_end_of_input(run.spark, settings)
+    run_to_end(start_outer_join(run.spark, *run.feeds, run.sink, settings, *limits))
 
 
 @command(
@@ -165,23 +176,27 @@ def outer_join(run: Invocation) -> None:
 def gated_join(run: Invocation) -> None:
     """Run the bounded join on the punctual records, and keep the late ones aside."""
     gate = LatenessGate(run.options.gate, run.options.lateness)
-    run_to_end(*start_gated_join(run.spark, *run.feeds, gate, run.sink, run.settings, run.window))
+    arguments = (run.spark, *run.feeds, gate, run.sink, run.settings, run.window)
+    keep_running(lambda: start_gated_join(*arguments), run.growing_lanes)
 
 
 @command(
-    Option("statement", "a query over envelopes, profiles and scores"),
+    Option("statement", "a query over envelopes, saves, profiles and scores"),
     SCORES,
     CHANGES,
     OPTIONAL_OUTPUT,
     *MONITOR,
-    CONSOLE,
+    *NARROW_CONSOLE,
     LANES,
     Option("--mode", "aggregates need update", choices=["append", "update"], default="append"),
 )
 def sql(run: Invocation) -> None:
     """Run SQL over the decoded feeds as a stream."""
     statement, mode = run.options.statement, run.options.mode
-    run_to_end(start_sql_job(run.spark, *run.feeds, run.sink, run.settings, statement, mode))
+    if uses_lanes(statement):
+        _run_in_lanes(run, start_sql_job, run.sink, statement, mode)
+    else:
+        run_to_end(start_sql_job(run.spark, *run.feeds, run.sink, run.settings, statement, mode))
 
 
 @command(SCORES, CHANGES, FOLDER, *STREAM)
@@ -223,7 +238,7 @@ def latest_risk(run: Invocation) -> None:
 @command(SCORES, CHANGES, FOLDER, *STREAM, LANES)
 def risk_windows(run: Invocation) -> None:
     """Keep the risk by birth year over sliding 24-hour periods."""
-    run_to_end(start_risk_windows(run.spark, *run.feeds, run.folder, run.settings))
+    _run_in_lanes(run, start_risk_windows, run.folder)
 
 
 @command(SCORES, FOLDER, *STREAM, duration_option("--pause", "more ends a visit", LONGEST_PAUSE))
@@ -284,11 +299,11 @@ def validate_scores(run: Invocation) -> None:
     quarantine_scores(run.score_records, run.sink, quarantine, run.options.load)
 
 
-@command(SCORES, CHANGES, FOLDER, CONSOLE)
+@command(SCORES, CHANGES, FOLDER, *CONSOLE)
 def compact(run: Invocation) -> None:
     """Rewrite the feeds as an archive without redeliveries, check it and print its manifest."""
     manifest = compact_archive(label_feeds(run.score_records, run.change_records), run.folder)
-    manifest.show(run.options.console_rows)
+    run.console.show(manifest)
 
 
 @command(CHANGES, FOLDER)
@@ -317,23 +332,37 @@ def customer_sketches(run: Invocation) -> None:
 
 @command(
     Option("name", "one of: %(choices)s", choices=sorted(QUERIES), metavar="NAME"),
-    Option("--data", "the folder that holds the five tables", required=True),
+    Option("--data", "the folder that holds the tables", required=True),
     _EXPORT,
-    CONSOLE,
+    *CONSOLE,
 )
 def query(run: Invocation) -> None:
     """Answer a named query over a data folder."""
     _present(run, QUERIES[run.options.name](run.spark, run.options.data))
 
 
-@command(Option("path", "the folder of the table"), _EXPORT, CONSOLE)
+@command(Option("path", "the folder of the table"), _EXPORT, *CONSOLE)
 def read_table(run: Invocation) -> None:
     """Print or export the current rows of a table that a job keeps up to date."""
     _present(run, KeyedTable.open(run.spark, run.options.path).read())
 
 
+@command(Option("path", "the folder of the table"))
+def unused_folders(run: Invocation) -> None:
+    """List the folders that earlier runs left in such a table, and that can be deleted."""
+    for folder in KeyedTable.open(run.spark, run.options.path).unused_folders():
+        print(folder)
+
+
+def _run_in_lanes(
+    run: Invocation, start: Callable[..., StreamingQuery], output: Sink | str, *details: object
+) -> None:
+    arguments = (run.spark, *run.feeds, output, run.settings, *details)
+    keep_running(lambda: [start(*arguments)], run.growing_lanes)
+
+
 def _present(run: Invocation, rows: DataFrame) -> None:
     if run.options.output is None:
-        rows.show(run.options.console_rows, truncate=False)
+        run.console.show(rows)
     else:
         rows.write.parquet(run.options.output)

@@ -1,7 +1,7 @@
 """The options that commands share, and the objects that are built from them."""
 
 import re
-from argparse import ArgumentParser, ArgumentTypeError, Namespace
+from argparse import SUPPRESS, ArgumentParser, ArgumentTypeError, Namespace
 from dataclasses import dataclass
 from datetime import timedelta
 from functools import cached_property
@@ -15,6 +15,8 @@ from footing.operators.skew import Lanes
 from footing.sources.feeds import Feed, feed_at
 from footing.sources.scratch import new_work_folder
 from footing.sources.sinks import Sink, sink_at
+from footing.streaming.console import NARROW, PREVIEW, Console
+from footing.streaming.lanes import GrowingLanes
 from footing.streaming.runner import RunSettings
 
 _UNITS = {"s": "seconds", "m": "minutes", "h": "hours", "d": "days"}
@@ -26,7 +28,8 @@ class Option:
     """The arguments of one ``add_argument`` call."""
 
     def __init__(self, name: str, meaning: str, **details: Any):
-        shown_default = " (default: %(default)s)" if details.get("default") else ""
+        default = details.get("default")
+        shown_default = " (default: %(default)s)" if default and default != SUPPRESS else ""
         self._name, self._details = name, {"help": meaning + shown_default, **details}
 
     def add_to(self, parser: ArgumentParser) -> None:
@@ -47,6 +50,10 @@ def assignment(text: str) -> tuple[str, str]:
     return name, value
 
 
+def number_or_all(text: str) -> int | None:
+    return None if text == "all" else int(text)
+
+
 def lane_count(text: str) -> tuple[str, int]:
     email, _, count = text.rpartition("=")
     return email, int(count)
@@ -82,7 +89,7 @@ KAFKA = Option(
 LANES = Option(
     "--lanes",
     f"spread an account's scores over N tasks, {_EVERY_OTHER_ACCOUNT} for every other account;"
-    " may be repeated. Without it, busy accounts are found in the backlog at the first start",
+    " may be repeated. Accounts that turn out busy get more lanes in any case",
     type=lane_count,
     action="append",
     metavar="EMAIL=N",
@@ -93,11 +100,22 @@ _PACE = (
     duration_option("--interval", "the least time between batches", timedelta(0)),
     Option("--batch-limit", "the most records (Kafka) or files in one batch", type=int),
     Option("--state-partitions", "the tasks that hold state; fixed at the first start", type=int),
+    Option("--state-in-memory", "keep state on the heap, not in RocksDB", action="store_true"),
 )
 STREAM = (Option("--checkpoint", "a restart continues from this folder", required=True), *_PACE)
 MONITOR = (Option("--checkpoint", "without it, every start reads from the beginning"), *_PACE)
-CONSOLE = Option(
-    "--console-rows", "the most rows to print at a time", type=int, default=RunSettings.console_rows
+_CONSOLE_ROWS = Option(
+    "--console-rows",
+    f"print only this many rows of each batch, or 'all' (default: all, or {PREVIEW.rows} if"
+    " --output keeps them)",
+    type=number_or_all,
+    default=SUPPRESS,
+)
+_WIDTH = "cut cells to this many characters, or 'all'"
+CONSOLE = (_CONSOLE_ROWS, Option("--console-width", _WIDTH, type=number_or_all))
+NARROW_CONSOLE = (
+    _CONSOLE_ROWS,
+    Option("--console-width", _WIDTH, type=number_or_all, default=NARROW.width),
 )
 
 
@@ -152,13 +170,24 @@ class Invocation:
         others = busy.pop(_EVERY_OTHER_ACCOUNT, 1)
         return JoinLanes(scores=Lanes(busy, others))
 
+    @property
+    def growing_lanes(self) -> GrowingLanes:
+        return GrowingLanes(self.spark, *self.feeds, self.settings)
+
+    @property
+    def console(self) -> Console:
+        usual_rows = None if self.options.output is None else PREVIEW.rows
+        rows = getattr(self.options, "console_rows", usual_rows)
+        return Console(rows, getattr(self.options, "console_width", None))
+
     @cached_property
     def settings(self) -> RunSettings:
         return RunSettings(
             checkpoint=self.options.checkpoint or new_work_folder(self.spark, "checkpoint"),
             interval=None if self.options.once else self.options.interval,
             state_partitions=self.options.state_partitions,
-            console_rows=getattr(self.options, "console_rows", 0),
+            state_on_disk=not self.options.state_in_memory,
+            console=self.console,
         )
 
     def sink_at(self, address: str | None) -> Sink:

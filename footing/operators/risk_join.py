@@ -6,10 +6,12 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from footing import schemas
 from footing.operators.profiles import profile_saves
 from footing.operators.scores import customer_scores, score_events
-from footing.operators.skew import Lanes, measure_lanes, traffic_sample
+from footing.operators.skew import Lanes, Traffic, traffic_sample
 from footing.session import session_settings
+from footing.sources.scratch import materialize
 
 POINT_COLUMNS = ("customer", "score", "email", "birthYear")
 POINT = "customer string, score float, email string, birthYear string"
@@ -23,10 +25,9 @@ class JoinLanes:
     profiles: Lanes = Lanes()
 
     @classmethod
-    def measure(cls, score_records: DataFrame, change_records: DataFrame) -> "JoinLanes":
-        """Find the busy accounts in the records that the feeds hold so far."""
-        scores = customer_scores(traffic_sample(score_records)).selectExpr("customer AS email")
-        return cls(*measure_lanes(scores, profile_saves(traffic_sample(change_records)), "email"))
+    def measure(cls, score_records: DataFrame, saves: DataFrame) -> "JoinLanes":
+        """Lanes on both sides for the accounts that need them."""
+        return cls(*account_traffic(score_records, saves).lanes(split_right=True))
 
 
 @dataclass(frozen=True)
@@ -37,27 +38,59 @@ class MatchWindow:
     after: timedelta
 
     def holds(self) -> Column:
-        sent = F.col("score_time")
-        return F.col("profile_time").between(sent - F.lit(self.before), sent + F.lit(self.after))
+        """The join condition, over the times and the *clocks* of both sides.
+
+        A clock is a time moved into the range that a watermark can handle, which never takes two
+        times further apart. Spark sees in the first part when it may forget a row; the second part
+        is exact.
+        """
+        clock, sent, saved = F.col("score_clock"), F.col("score_time"), F.col("profile_time")
+        before, after = F.lit(self.before), F.lit(self.after)
+        nearest = F.greatest(sent - before, F.least(saved, sent + after))
+        return F.col("profile_clock").between(clock - before, clock + after) & (nearest == saved)
+
+
+def account_traffic(score_records: DataFrame, saves: DataFrame) -> Traffic:
+    """The busiest accounts, by their scores and profile saves."""
+    scores = customer_scores(traffic_sample(score_records)).selectExpr("customer AS email")
+    return Traffic.measure(scores, saves, "email")
 
 
 def risk_pairs(score_records: DataFrame, change_records: DataFrame) -> DataFrame:
-    """The points as one lazy batch plan, in which adaptive execution splits a busy account."""
-    scores = customer_scores(score_records).select("customer", "score")
-    profiles = profile_saves(change_records).select("email", "birthYear")
-    return scores.join(profiles, F.col("customer") == F.col("email"))
+    """The points of recorded feeds, or of two streams on which no account is busy."""
+    if score_records.isStreaming or change_records.isStreaming:
+        scores = customer_scores(score_records).select("customer", "score")
+        profiles = profile_saves(change_records).select("email", "birthYear")
+        return scores.join(profiles, F.col("customer") == F.col("email"))
+    return timed_pairs(score_records, change_records).select(*POINT_COLUMNS)
+
+
+def timed_pairs(score_records: DataFrame, change_records: DataFrame) -> DataFrame:
+    """The points of recorded feeds, with ``score_time`` and ``profile_time``.
+
+    Adaptive execution counts bytes, and an account of modest size can make very many pairs. So the
+    join runs in measured lanes.
+    """
+    saves = materialize(profile_side(with_salt(change_records)))
+    lanes = JoinLanes.measure(score_records, saves)
+    return join_in_lanes(score_side(with_salt(score_records)), saves, lanes)
 
 
-def score_side(salted_records: DataFrame) -> DataFrame:
+def with_salt(records: DataFrame) -> DataFrame:
+    """Salt a batch. The input split parts exact copies, and a retried task reads the same split."""
+    return records.withColumn("salt", F.hash(*schemas.POSITION, F.spark_partition_id()))
+
+
+def score_side(salted_records: DataFrame, *keep: str) -> DataFrame:
     """What a join in lanes needs of the score feed."""
     events = score_events(salted_records).where("customer IS NOT NULL")
-    return events.selectExpr("customer", "score", "record_time AS score_time", "salt")
+    return events.selectExpr("customer", "score", "record_time AS score_time", "salt", *keep)
 
 
-def profile_side(salted_records: DataFrame) -> DataFrame:
+def profile_side(salted_records: DataFrame, *keep: str) -> DataFrame:
     """What it needs of the change feed. Names, phones and birth days go no further."""
     saves = profile_saves(salted_records)
-    return saves.selectExpr("email", "birthYear", "record_time AS profile_time", "salt")
+    return saves.selectExpr("email", "birthYear", "record_time AS profile_time", "salt", *keep)
 
 
 def join_in_lanes(
@@ -69,9 +102,17 @@ def join_in_lanes(
 ) -> DataFrame:
     """Join :func:`score_side` to :func:`profile_side`, with busy accounts spread over lanes.
 
+    A save goes to all score lanes of its account, or to its ``only_lane`` if it has one.
+
     A streaming join stores a batch's left side first and then probes it once per pair. The
     profiles are the left side, because the few rows that this reads stay in the state's cache.
     """
+    if keep_unmatched_scores:
+        # A score that was copied to several lanes would be reported by each that has no match.
+        lanes = JoinLanes(scores=lanes.scores)
+    chosen = F.col("only_lane") if "only_lane" in profiles.columns else F.lit(None)
+    first, last = F.lit(0), lanes.scores.count_for("email") - 1
+    wanted = F.sequence(F.coalesce(chosen, first), F.coalesce(chosen, last))
     scores = scores.select(
         "*",
         lanes.scores.one_of("customer", "salt").alias("_score_lane"),
@@ -80,8 +121,8 @@ def join_in_lanes(
     profiles = profiles.select(
         "*",
         lanes.profiles.one_of("email", "salt").alias("_profile_lane"),
-        lanes.scores.all_of("email").alias("_wanted_score_lane"),
-    ).drop("salt")
+        F.explode(wanted).alias("_wanted_score_lane"),
+    ).drop("salt", "only_lane")
     matches = F.expr(
         "customer = email AND _score_lane = _wanted_score_lane"
         " AND _wanted_profile_lane = _profile_lane"
@@ -94,6 +135,12 @@ def join_in_lanes(
     return pairs.drop("_score_lane", "_wanted_score_lane", "_profile_lane", "_wanted_profile_lane")
 
 
+def remembered_saves(left_state: DataFrame) -> DataFrame:
+    """Each save that a streaming :func:`join_in_lanes` holds, once, and fit to go in again."""
+    saves = left_state.select("value.*").where("_wanted_score_lane = 0")
+    return saves.drop("_wanted_score_lane").withColumnRenamed("_profile_lane", "salt")
+
+
 def graph_records(points: DataFrame) -> DataFrame:
     """Points as the graph takes them: keyed by customer, with a JSON value of four strings."""
     fields = F.struct(*(F.col(name).cast("string").alias(name) for name in POINT_COLUMNS))

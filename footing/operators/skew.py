@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
-from math import ceil, sqrt
+from math import ceil, log2, sqrt
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -58,59 +58,88 @@ class Lanes:
         if min([self.others, *self.busy.values()]) < 1:
             raise ValueError("every key needs at least one lane")
 
-    def as_map(self) -> Column:
-        """The busy keys and their lane counts as a map literal."""
-        # An empty map would have no key type.
-        entries = self.busy or {"": self.others}
-        return F.create_map(*(F.lit(part) for entry in entries.items() for part in entry))
+    def count_for(self, key: str) -> Column:
+        """The number of lanes of a row's key, found with one set lookup per distinct number."""
+        count = F.lit(self.others)
+        for number in sorted(set(self.busy.values())):
+            keys = [busy for busy, own in self.busy.items() if own == number]
+            count = F.when(F.col(key).isin(keys), number).otherwise(count)
+        return count
 
     def one_of(self, key: str, salt: str) -> Column:
         """The lane of a row. Its ``salt`` must be the same whenever a task or batch is repeated."""
-        return F.pmod(F.col(salt), self._count(key))
+        return F.pmod(F.col(salt), self.count_for(key))
 
     def all_of(self, key: str) -> Column:
         """A generator that repeats the row on every lane of its key."""
-        return F.explode(F.sequence(F.lit(0), self._count(key) - 1))
+        return F.explode(F.sequence(F.lit(0), self.count_for(key) - 1))
 
-    def _count(self, key: str) -> Column:
-        if not self.busy:
-            return F.lit(self.others)
-        is_busy = F.col(key).isin(*self.busy)
-        return F.when(is_busy, self.as_map()[F.col(key)]).otherwise(self.others)
+    def at_least(self, wanted: "Lanes") -> "Lanes":
+        """These lanes, and more for each key that has more in ``wanted``."""
+        grown = {key: n for key, n in wanted.busy.items() if n > self.busy.get(key, self.others)}
+        return Lanes({**self.busy, **grown}, self.others)
+
+
+@dataclass(frozen=True)
+class Traffic:
+    """The rows on both sides of a join's busy keys, and the ``total_rows`` of all keys.
+
+    A key is busy if its rows and the pairs that they make are more than one task should get.
+    """
+
+    busy: Mapping[str, tuple[float, float]]
+    total_rows: float
+    slice_rows: int
+    slices: int
+
+    @classmethod
+    def measure(cls, left_sample: DataFrame, right: DataFrame, key: str) -> "Traffic":
+        """From a :func:`traffic_sample` of the large side and all of the small one.
+
+        A sample would miss most of a key's few rows there, though each multiplies its pairs.
+        """
+        spark = right.sparkSession
+        sides = left_sample.selectExpr(key, "true AS is_left").union(right.selectExpr(key, "false"))
+        estimates = sides.groupBy(key).agg(
+            (F.count_if("is_left") / _TRAFFIC_SAMPLE).alias("left_rows"),
+            F.count_if(~F.col("is_left")).alias("right_rows"),
+        )
+        rows, pairs = F.expr("left_rows + right_rows"), F.expr("left_rows * right_rows")
+        estimates, measured = materialize_and_measure(estimates, total=F.sum(rows))
+        total, slices = measured["total"] or 0, _SLICES_PER_PARTITION * shuffle_partitions(spark)
+        slice_rows, work = rows_per_slice(spark, total), rows + pairs
+        # Any key after these has less than one slice of all the work, and is joined unsplit.
+        busiest = estimates.where(work > slice_rows).orderBy(work.desc()).take(slices)
+        return cls({row[0]: row[1:] for row in busiest}, total, slice_rows, slices)
+
+    @property
+    def is_ample(self) -> bool:
+        """Whether there are so many rows that more of the same would ask for no more lanes."""
+        return self.total_rows > (self.slice_rows - 1) * self.slices
+
+    def lanes(self, split_right: bool) -> tuple[Lanes, Lanes]:
+        """Lanes for both sides. Without ``split_right``, no row of the left side is ever copied."""
+        lane_rows, most_cells = self.slice_rows / _LANES_PER_SLICE, self.slices * _LANES_PER_SLICE
+        grids = {key: _lane_grid(*rows, lane_rows, most_cells) for key, rows in self.busy.items()}
+        if not split_right:
+            grids = {
+                key: (min(left * right, ceil(self.busy[key][0])), 1)
+                for key, (left, right) in grids.items()
+            }
+        return (
+            Lanes({key: _power_of_two(left) for key, (left, _) in grids.items() if left > 1}),
+            Lanes({key: _power_of_two(right) for key, (_, right) in grids.items() if right > 1}),
+        )
 
 
 def traffic_sample(records: DataFrame) -> DataFrame:
-    """The share of a feed that :func:`measure_lanes` expects. It only steers where rows go."""
+    """The share of a feed that :meth:`Traffic.measure` expects. It only steers where rows go."""
     return records.sample(_TRAFFIC_SAMPLE, seed=0)
 
 
-def measure_lanes(left: DataFrame, right: DataFrame, key: str) -> tuple[Lanes, Lanes]:
-    """Lanes for both sides of a join, from the keys in a :func:`traffic_sample` of each.
-
-    A key is busy if its rows and the pairs that they make are more than one task should get.
-    """
-    spark = left.sparkSession
-    sides = left.selectExpr(key, "true AS is_left").union(right.selectExpr(key, "false"))
-    estimates = sides.groupBy(key).agg(
-        (F.count_if("is_left") / _TRAFFIC_SAMPLE).alias("left_rows"),
-        (F.count_if(~F.col("is_left")) / _TRAFFIC_SAMPLE).alias("right_rows"),
-    )
-    rows, pairs = F.expr("left_rows + right_rows"), F.expr("left_rows * right_rows")
-    estimates, measured = materialize_and_measure(estimates, total=F.sum(rows))
-    slice_rows = rows_per_slice(spark, measured["total"] or 0)
-    # Any key after these has less than one slice of all the work, and is joined unsplit.
-    slices = _SLICES_PER_PARTITION * shuffle_partitions(spark)
-    busiest = estimates.where(rows + pairs > slice_rows).orderBy(F.desc(rows + pairs)).take(slices)
-
-    lane_rows, most_cells = slice_rows / _LANES_PER_SLICE, slices * _LANES_PER_SLICE
-    grids = {
-        row[key]: _lane_grid(row.left_rows, row.right_rows, lane_rows, most_cells)
-        for row in busiest
-    }
-    return (
-        Lanes({busy: count for busy, (count, _) in grids.items() if count > 1}),
-        Lanes({busy: count for busy, (_, count) in grids.items() if count > 1}),
-    )
+def _power_of_two(count: int) -> int:
+    """Few distinct counts keep the lookup short, and small changes in traffic change no lanes."""
+    return 2 ** round(log2(count))
 
 
 def _lane_grid(

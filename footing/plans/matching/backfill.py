@@ -1,39 +1,32 @@
 """The risk join as a batch over the whole history."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from footing import schemas
 from footing.functions.times import utc_date
-from footing.operators.risk_join import (
-    POINT_COLUMNS,
-    JoinLanes,
-    graph_records,
-    join_in_lanes,
-    profile_side,
-    risk_pairs,
-    score_side,
-)
+from footing.operators.risk_join import POINT_COLUMNS, graph_records, risk_pairs, timed_pairs
 from footing.sources import tables
-from footing.sources.folders import read_like, store_table
+from footing.sources.filesystem import Location
+from footing.sources.folders import gather_partitions, read_like, replace_folder, replace_partitions
 from footing.sources.scratch import new_work_folder
 
 
 def backfill_points(score_records: DataFrame, change_records: DataFrame, path: str) -> DataFrame:
     """Store the graph's points by the day their score was sent, and return the stored table.
 
-    The days that the points cover are replaced; other days stay. Over a whole history an
-    account of modest size can make very many pairs, so the join runs in measured lanes.
+    Every day on which ``score_records`` has a record is replaced, even by nothing. Other days stay.
     """
-    # The input split parts exact copies, and a retried task of a batch job reads the same split.
-    salt = F.hash(*schemas.POSITION, F.spark_partition_id())
-    pairs = join_in_lanes(
-        score_side(score_records.withColumn("salt", salt)),
-        profile_side(change_records.withColumn("salt", salt)),
-        JoinLanes.measure(score_records, change_records),
-    )
+    pairs = timed_pairs(score_records, change_records)
     points = pairs.select(*POINT_COLUMNS, utc_date("score_time").alias("score_day"))
-    store_table(points, path, ["score_day"])
+    stored, written = Location(points.sparkSession, path).names(), Observation()
+    gathered = gather_partitions(points, ["score_day"])
+    folders = F.collect_set(_folder_of(F.col("score_day"))).alias("folders")
+    replace_partitions(gathered.observe(written, folders), path, ["score_day"])
+
+    if untouched := set(stored) - set(written.get["folders"]):
+        covered = score_records.select(_folder_of(utc_date("record_time")).alias("folder"))
+        for row in covered.distinct().where(F.col("folder").isin(untouched)).collect():
+            replace_folder(points.drop("score_day").limit(0), f"{path}/{row.folder}")
     return read_like(points, path)
 
 
@@ -54,3 +47,7 @@ def risk_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     path = new_work_folder(spark, "graph-points")
     backfill_points(scores, changes, path)
     return backfill_points(scores, changes, path)
+
+
+def _folder_of(day: Column) -> Column:
+    return F.concat(F.lit("score_day="), day.cast("string"))

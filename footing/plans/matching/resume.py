@@ -3,28 +3,21 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footing import schemas
-from footing.operators.profiles import profile_saves
-from footing.operators.risk_join import POINT, POINT_COLUMNS
-from footing.operators.scores import score_events
+from footing.operators.risk_join import (
+    POINT,
+    POINT_COLUMNS,
+    JoinLanes,
+    join_in_lanes,
+    profile_side,
+    score_side,
+    with_salt,
+)
 from footing.operators.skew import lookup
 from footing.sources import tables
-from footing.sources.keyed_table import KeyedTable
-from footing.sources.scratch import materialize_as_table, new_work_folder
+from footing.sources.positions import PARTITION, RISK_JOB, last_positions, position_table
+from footing.sources.scratch import materialize, materialize_as_table, new_work_folder
 from footing.sources.sinks import FolderSink, Sink
 
-RISK_JOB = "risk_job"
-
-_PARTITION = ["topic", "partition_no"]
-
-
-def last_positions(saved: DataFrame, job_name: str) -> DataFrame:
-    """The job's last saved position in each partition. Of simultaneous saves the lowest counts."""
-    last = F.max(F.struct("saved_at", (-F.col("next_offset")).alias("behind"), "next_offset"))
-    own = saved.where(F.col("job_name") == job_name)
-    positions = own.groupBy(*_PARTITION).agg(last.alias("last"))
-    return positions.select(*_PARTITION, "last.next_offset", "last.saved_at")
-
 
 def missed_matches(
     score_records: DataFrame, change_records: DataFrame, spans: DataFrame
@@ -36,18 +29,20 @@ def missed_matches(
     formed: a profile that was read only offers itself to unread scores.
     """
 
-    def with_unread(rows: DataFrame, name: str, *columns: str) -> DataFrame:
-        placed = lookup(rows.select(*_PARTITION, "record_offset", *columns), spans, _PARTITION)
-        return placed.where("record_offset < end_offset").selectExpr(
-            *columns, f"coalesce(record_offset >= next_offset, true) AS {name}"
-        )
+    def with_unread(side: DataFrame, name: str) -> DataFrame:
+        placed = lookup(side, spans, PARTITION).where("record_offset < end_offset")
+        is_unread = F.expr("coalesce(record_offset >= next_offset, true)")
+        return placed.select(*side.drop(*place).columns, is_unread.alias(name))
 
-    scores = with_unread(score_events(score_records), "new_score", "customer", "score")
-    profiles = with_unread(profile_saves(change_records), "new_profile", "email", "birthYear")
-    offers = profiles.withColumn(
+    place = [*PARTITION, "record_offset"]
+    scores = with_unread(score_side(with_salt(score_records), *place), "new_score")
+    saves = materialize(with_unread(profile_side(with_salt(change_records), *place), "new_profile"))
+    offers = saves.withColumn(
         "takes_new", F.expr("explode(if(new_profile, array(true, false), array(true)))")
     )
-    return scores.join(offers, F.expr("customer = email AND new_score = takes_new")).selectExpr(
+    # Spark makes this filter a further key of the join.
+    pairs = join_in_lanes(scores, offers, JoinLanes.measure(score_records, saves))
+    return pairs.where("new_score = takes_new").selectExpr(
         *POINT_COLUMNS,
         "if(new_profile, if(new_score, 'both', 'profile'), 'score') AS unread_side",
     )
@@ -62,22 +57,21 @@ def resume_risk_job(
 ) -> None:
     """Append the missed matches to ``sink``, then keep the new positions in ``positions_path``.
 
-    The next recovery starts from those. If this one fails between the two steps, its retry
-    starts from the same positions, so it has the same label and replaces what it wrote to a folder.
+    The next recovery starts from those, and so does a risk job that is given the same path. If
+    this one fails between the two steps, its retry starts from the same positions, so it has the
+    same label and replaces what it wrote to a folder.
     """
-    reached = KeyedTable(
-        saved.sparkSession, positions_path, schemas.READER_OFFSETS, ["job_name", *_PARTITION]
-    )
+    reached = position_table(saved.sparkSession, positions_path)
     positions = last_positions(saved.unionByName(reached.read()), RISK_JOB)
     # A live topic grows while it is read, so the ends are fixed before anything is written.
     ends = (
         score_records.unionByName(change_records)
-        .groupBy(*_PARTITION)
+        .groupBy(*PARTITION)
         .agg((F.max("record_offset") + 1).alias("end_offset"))
     )
-    spans = materialize_as_table(ends.join(positions, _PARTITION, "left"))
+    spans = materialize_as_table(ends.join(positions, PARTITION, "left"))
     start, unread_partitions = spans.agg(
-        F.hex(F.bit_xor(F.xxhash64(*_PARTITION, "next_offset"))),
+        F.hex(F.bit_xor(F.xxhash64(*PARTITION, "next_offset"))),
         F.count_if(F.expr("next_offset IS NULL OR next_offset < end_offset")),
     ).first()
     label = f"resumed-{start}"
@@ -85,7 +79,7 @@ def resume_risk_job(
     if unread_partitions:
         new_positions = spans.select(
             F.lit(RISK_JOB).alias("job_name"),
-            *_PARTITION,
+            *PARTITION,
             F.greatest("next_offset", "end_offset").alias("next_offset"),
             F.expr("greatest(now(), saved_at + INTERVAL 1 MICROSECOND) AS saved_at"),
         )

@@ -44,14 +44,6 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def executor_heap_bytes(spark: SparkSession) -> int:
-    """A lower bound on the heap in which the running executors can keep data."""
-    processes = spark.sparkContext._jsc.sc().statusTracker().getExecutorInfos()
-    smallest = min((process.totalOnHeapStorageMemory() for process in processes), default=0)
-    # One of the processes runs no tasks, unless it is the only one.
-    return smallest * max(len(processes) - 1, 1)
-
-
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply SQL settings inside a block and put the earlier values back afterwards."""

@@ -1,11 +1,13 @@
 """A feed is a topic of records, live on Kafka or recorded in Parquet files.
 
-Both kinds can be read as a batch or as a stream, always from the earliest record and always
-with the columns of ``schemas.RECORD``. A *salted* stream also has ``salt``, a number that differs
-even between exact copies of a record, yet is the same each time that a row is read.
+Both kinds can be read as a batch or as a stream, with the columns of ``schemas.RECORD``. Reading
+starts at the earliest record, unless a batch asks for those that came ``since`` some time. A
+*salted* stream also has ``salt``, a number that differs even between exact copies of a record, yet
+is the same each time that a row is read.
 """
 
 from dataclasses import dataclass, field
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,8 +25,11 @@ class FileFeed:
     path: str
     files_per_batch: int | None = None
 
-    def batch(self, spark: SparkSession) -> DataFrame:
-        return spark.read.schema(schemas.RECORD).parquet(self.path, recursiveFileLookup=True)
+    def batch(self, spark: SparkSession, since: datetime | None = None) -> DataFrame:
+        reader = spark.read.schema(schemas.RECORD).option("recursiveFileLookup", True)
+        if since is not None:
+            reader = reader.options(modifiedAfter=f"{since.astimezone(UTC):%FT%T}", timeZone="UTC")
+        return reader.parquet(self.path)
 
     def stream(self, spark: SparkSession) -> DataFrame:
         reader = spark.readStream.schema(schemas.RECORD).option("recursiveFileLookup", True)
@@ -58,8 +63,12 @@ class KafkaFeed:
             **self.client_options,
         }
 
-    def batch(self, spark: SparkSession) -> DataFrame:
-        return from_kafka_columns(spark.read.load(format="kafka", **self.options()))
+    def batch(self, spark: SparkSession, since: datetime | None = None) -> DataFrame:
+        options = self.options()
+        if since is not None:
+            options["startingTimestamp"] = str(int(since.timestamp() * 1000))
+            options["startingOffsetsByTimestampStrategy"] = "latest"
+        return from_kafka_columns(spark.read.load(format="kafka", **options))
 
     def stream(self, spark: SparkSession) -> DataFrame:
         options = self.options()

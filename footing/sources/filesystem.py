@@ -45,13 +45,16 @@ class Location:
     def remove(self) -> None:
         self._system.delete(self._path, True)
 
-    def read_json(self) -> Any:
+    def read_text(self) -> str:
         stream = self._system.open(self._path)
         try:
-            return json.loads(bytes(stream.readAllBytes()))
+            return bytes(stream.readAllBytes()).decode()
         finally:
             stream.close()
 
+    def read_json(self) -> Any:
+        return json.loads(self.read_text())
+
     def create_json(self, content: Any) -> None:
         """Create the file in one step: a reader finds all of it or nothing."""
         if self.exists():

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from footing import schemas
-from footing.functions.times import DAY, period_no
 from footing.operators.scores import SCORE_KEY, complete_scores, settle
 from footing.operators.skew import lookup
 from footing.operators.timeline import Timeline
@@ -13,6 +12,7 @@ from footing.sources import tables
 from footing.sources.feeds import Feed
 from footing.sources.keyed_table import KeyedTable
 from footing.sources.scratch import materialize
+from footing.streaming.customers.weeks import period_of, periods_among, week_of
 from footing.streaming.runner import OneOffRun, RunSettings, for_each_batch, run_to_end
 from footing.streaming.tables.scores import score_table
 
@@ -22,41 +22,58 @@ _ALERT = (
     "customer string, risk_time timestamp, score float, previous_time timestamp, "
     "previous_score float"
 )
+_OUTLINE = (
+    "customer string, weeks array<bigint>, latest struct<risk_time timestamp, "
+    "record_time timestamp, partition_no bigint, record_offset bigint, score float>"
+)
 
 
 def with_previous_score(scores: DataFrame) -> DataFrame:
     """Add ``previous_time`` and ``previous_score`` to settled scores."""
+    return _steps(scores.select(*SCORE_KEY, "score")).rows()
+
+
+def changed_steps(neighbours: DataFrame, arrivals: DataFrame) -> DataFrame:
+    """The steps that begin or end with an arrival, as rows of :func:`with_previous_score`.
+
+    ``neighbours`` must include the stored scores at, just before and just after each arrival.
+    """
+    marks = arrivals.select(*SCORE_KEY, F.lit(True).alias("arrived"))
+    scores = settle(neighbours.unionByName(arrivals)).join(marks, [*SCORE_KEY], "left")
     return (
-        Timeline.of(scores.select(*SCORE_KEY, "score"), ["customer"], ["risk_time"], reach=1)
-        .look_back(previous_time=F.lag("risk_time").over, previous_score=F.lag("score").over)
+        _steps(scores)
+        .look_back(follows_arrival=F.lag("arrived").over)
         .rows()
+        .where("arrived OR follows_arrival")
     )
 
 
-def affected_steps(history: DataFrame, arrivals: DataFrame) -> DataFrame:
-    """The scores whose step from their predecessor ``arrivals`` may have changed.
-
-    ``history`` already holds the arrivals, and may hold values that were since corrected. Only
-    steps that begin or end on a day with an arrival can change. Of a customer's other days it is
-    enough to know the first and last score, so a long history is scanned but never sorted.
-    """
-    day = period_no("risk_time", DAY)
-    arrival_days = arrivals.select("customer", day.alias("day")).distinct()
-    known = lookup(history, arrivals.select("customer").distinct(), ["customer"], "left_semi")
-    known = known.withColumn("day", day)
-
-    sent = F.struct("risk_time", *schemas.FEED_ORDER, "score")
-    earliest = F.max_by(sent, F.struct(-F.unix_micros("risk_time"), *schemas.FEED_ORDER))
-    day_ends = known.groupBy("customer", "day").agg(F.array(earliest, F.max(sent)).alias("ends"))
-    whole_days = lookup(known, arrival_days, ["customer", "day"], "left_semi").drop("day")
-    steps = with_previous_score(
-        settle(whole_days.unionByName(day_ends.select("customer", F.inline("ends"))))
+def outlines(scores: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
+    """Per customer, the ``weeks`` that have scores and the ``latest`` score."""
+    latest = F.struct("risk_time", *schemas.FEED_ORDER, "score").alias("latest")
+    rows = scores.select("customer", F.expr(week_of("risk_time")).alias("week"), latest)
+    if earlier is not None:
+        rows = rows.union(earlier.select("customer", F.explode("weeks"), "latest"))
+    return rows.groupBy("customer").agg(
+        F.collect_set("week").alias("weeks"), F.max("latest").alias("latest")
     )
 
-    within_one_day = day.eqNullSafe(period_no("previous_time", DAY))
-    marked = arrival_days.withColumn("has_arrival", F.lit(True))
-    steps = lookup(steps.withColumn("day", day), marked, ["customer", "day"], "left")
-    return steps.where(F.col("has_arrival") | ~within_one_day).drop("day", "has_arrival")
+
+def _neighbouring_periods(arrivals: DataFrame, known: DataFrame) -> set[int]:
+    """Where the neighbours of late scores are filed. Any other score follows the latest one."""
+    placed = lookup(arrivals, known.drop("weeks"), ["customer"])
+    late = placed.where("risk_time <= latest.risk_time")
+    weeks = late.select("customer", F.expr(week_of("risk_time")).alias("week")).distinct()
+    before = F.array_max(F.filter("weeks", lambda other: other < F.col("week")))
+    after = F.array_min(F.filter("weeks", lambda other: other > F.col("week")))
+    return periods_among(weeks.join(known, "customer"), F.array(before, "week", after))
+
+
+def _steps(scores: DataFrame) -> Timeline:
+    timeline = Timeline.of(scores, ["customer"], ["risk_time"], reach=1)
+    return timeline.look_back(
+        previous_time=F.lag("risk_time").over, previous_score=F.lag("score").over
+    )
 
 
 def start_jump_alerts(
@@ -66,21 +83,31 @@ def start_jump_alerts(
     settings: RunSettings,
     alerting_jump: float = ALERTING_JUMP,
 ) -> StreamingQuery:
-    """Keep the table of standing alerts. Late scores and corrections raise or withdraw them."""
-    history = score_table(spark, f"{settings.checkpoint}/settled_scores")
-    alerts = KeyedTable(spark, table_path, _ALERT, SCORE_KEY)
+    """Keep the table of standing alerts. Late scores and corrections raise or withdraw them.
+
+    A batch reads one outline per customer, and the history only around its late scores.
+    """
+    by_week, kept = period_of("risk_time"), settings.checkpoint
+    history = score_table(spark, f"{kept}/settled_scores", by_week)
+    customers = KeyedTable(spark, f"{kept}/outlines", _OUTLINE, ["customer"])
+    alerts = KeyedTable(spark, table_path, _ALERT, SCORE_KEY, period=by_week)
     rise = F.col("score").cast("double") - F.col("previous_score").cast("double")
 
     def revise(batch: DataFrame, label: str) -> None:
+        arrivals = materialize(settle(batch))
+        history.merge(arrivals, label)
         if alerts.is_new:
-            history.merge(settle(batch), label)
+            customers.merge(outlines(history.read()), label)
             alerts.merge(with_previous_score(history.read()).where(rise >= alerting_jump), label)
-        else:
-            arrivals = materialize(settle(batch))
-            history.merge(arrivals, label)
-            steps = materialize(affected_steps(history.read_with_outdated(), arrivals))
-            standing = alerts.read(among=steps.select(*SCORE_KEY))
-            alerts.exchange(standing, steps.where(rise >= alerting_jump), label)
+            return
+        heard = arrivals.select("customer").distinct()
+        known = materialize(customers.read(among=heard))
+        periods = _neighbouring_periods(arrivals, known)
+        neighbours = history.read(heard, periods).unionByName(known.select("customer", "latest.*"))
+        steps = materialize(changed_steps(neighbours, arrivals))
+        standing = alerts.read(steps.select(*SCORE_KEY), periods)
+        alerts.exchange(standing, steps.where(rise >= alerting_jump), label)
+        customers.merge(outlines(arrivals, known), label)
 
     return for_each_batch(complete_scores(scores.stream(spark)), revise, settings)
 
@@ -88,6 +115,6 @@ def start_jump_alerts(
 def stream_score_jump_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every settled score that exceeds the customer's previous one by ten or more."""
     scores = tables.score_feed(data_dir)
-    run = OneOffRun.over(spark, scores)
+    run = OneOffRun.new(spark)
     run_to_end(start_jump_alerts(spark, scores, run.output, run.settings))
     return KeyedTable.open(spark, run.output).read()

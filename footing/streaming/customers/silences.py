@@ -56,14 +56,13 @@ def start_silence_job(
             activity.merge(spans, label)
             silences.merge(silences_after(spans, overdue_at(clock)), label, clock=clock)
             return
-        heard = spans.select("customer").distinct()
-        stored = materialize(activity.read(among=heard))
-        merged = merge_spans(stored.unionByName(spans), "customer", longest_quiet)
-        activity.exchange(stored, merged, label)
-
+        # This range of times reaches the scan, which skips the files that hold none of it.
         lapsed = activity.read_with_outdated().where(overdue_at(clock) & ~overdue_at(earlier_clock))
-        affected = materialize(heard.union(lapsed.select("customer")).distinct())
-        current = silences_after(activity.read(among=affected), overdue_at(clock))
+        affected = materialize(spans.union(lapsed).select("customer").distinct())
+        stored = materialize(activity.read(among=affected))
+        merged = materialize(merge_spans(stored.unionByName(spans), "customer", longest_quiet))
+        activity.exchange(stored, merged, label)
+        current = silences_after(merged, overdue_at(clock))
         silences.exchange(silences.read(among=affected), current, label, clock=clock)
 
     # Records without a customer stay in, because they move the clock.
@@ -88,6 +87,6 @@ def silences_after(spans: DataFrame, overdue: Column) -> DataFrame:
 def stream_silent_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stretch of more than two weeks without a score from a customer."""
     scores = tables.score_feed(data_dir)
-    run = OneOffRun.over(spark, scores)
+    run = OneOffRun.new(spark)
     run_to_end(start_silence_job(spark, scores, run.output, run.settings))
     return KeyedTable.open(spark, run.output).read()

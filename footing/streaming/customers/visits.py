@@ -6,12 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from footing.functions.times import micros
 from footing.operators.scores import complete_scores
 from footing.operators.spans import merge_spans
 from footing.sources import tables
 from footing.sources.feeds import Feed
 from footing.sources.keyed_table import KeyedTable
 from footing.sources.scratch import materialize
+from footing.streaming.customers.weeks import period_of, periods_among, week_of
 from footing.streaming.runner import OneOffRun, RunSettings, for_each_batch, run_to_end, stream_of
 
 LONGEST_PAUSE = timedelta(minutes=30)
@@ -21,6 +23,10 @@ _STORED_VISIT = (
     "max_score float"
 )
 
+# Visits are filed by week. The few that reach into another week are read by every batch.
+_ACROSS_WEEKS = -1
+_FILED_UNDER = f"if({week_of('start')} = {week_of('`end`')}, {period_of('start')}, {_ACROSS_WEEKS})"
+
 
 def start_visit_job(
     spark: SparkSession,
@@ -30,7 +36,10 @@ def start_visit_job(
     longest_pause: timedelta = LONGEST_PAUSE,
 ) -> StreamingQuery:
     """Merge each batch into the stored visits. A late score may extend a visit or join two."""
-    table = KeyedTable(spark, table_path, _STORED_VISIT, ["customer", "start"])
+    table = KeyedTable(spark, table_path, _STORED_VISIT, ["customer", "start"], period=_FILED_UNDER)
+    pause = micros(longest_pause)
+    ends = (f"timestamp_micros(unix_micros(start) {sign} {pause})" for sign in "-+")
+    weeks_in_reach = F.sequence(*(F.expr(week_of(end)) for end in ends))
 
     def as_visits(spans: DataFrame) -> DataFrame:
         return merge_spans(
@@ -44,7 +53,8 @@ def start_visit_job(
             raise ValueError(f"{table_path} is from another checkpoint: scores would count twice")
         else:
             batch = materialize(batch)
-            stored = materialize(table.read(among=batch.select("customer").distinct()))
+            periods = {_ACROSS_WEEKS, *periods_among(batch, weeks_in_reach)}
+            stored = materialize(table.read(batch.select("customer").distinct(), periods))
             table.exchange(stored, as_visits(stored.unionByName(batch)), label)
 
     single_scores = complete_scores(scores.stream(spark)).selectExpr(
@@ -77,6 +87,6 @@ def read_visits(spark: SparkSession, table_path: str) -> DataFrame:
 def stream_visit_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's visits: scores with no more than 30 minutes from one to the next."""
     scores = tables.score_feed(data_dir)
-    run = OneOffRun.over(spark, scores)
+    run = OneOffRun.new(spark)
     run_to_end(start_visit_job(spark, scores, run.output, run.settings))
     return read_visits(spark, run.output)

@@ -29,7 +29,7 @@ def start_archive_job(
 def topic_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every archived record of both feeds, with its key and payload as text."""
     scores, changes = tables.score_feed(data_dir), tables.change_feed(data_dir)
-    run = OneOffRun.over(spark, scores, changes)
+    run = OneOffRun.new(spark)
     run_to_end(start_archive_job(spark, scores, changes, run.output, run.settings))
     return run.sink.read(spark, ARCHIVED_RECORD).select(
         "feed", "topic", "partition_no", "record_offset", "record_time", "key", "value"

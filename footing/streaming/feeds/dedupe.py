@@ -39,6 +39,6 @@ def start_dedupe_job(
 def stream_score_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every distinct complete score event."""
     scores = tables.score_feed(data_dir)
-    run = OneOffRun.over(spark, scores)
+    run = OneOffRun.new(spark)
     run_to_end(start_dedupe_job(spark, scores, run.sink, run.settings))
     return run.sink.read(spark, "customer string, risk_time timestamp, score float")

@@ -33,7 +33,7 @@ def start_score_job(
 def stream_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The email and birth year of every profile save, as the profile job shows them."""
     changes = tables.change_feed(data_dir)
-    run = OneOffRun.over(spark, changes)
+    run = OneOffRun.new(spark)
     run_to_end(start_profile_job(spark, changes, run.sink, run.settings))
     return run.sink.read(spark, "email string, birthYear string")
 
@@ -41,6 +41,6 @@ def stream_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customer and score of every score record, as the score job shows them."""
     scores = tables.score_feed(data_dir)
-    run = OneOffRun.over(spark, scores)
+    run = OneOffRun.new(spark)
     run_to_end(start_score_job(spark, scores, run.sink, run.settings))
     return run.sink.read(spark, "customer string, score float")

@@ -57,6 +57,6 @@ def route_totals(spark: SparkSession, output_path: str) -> DataFrame:
 def stream_set_routing(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each route holds after the whole change feed was split by sorted set."""
     changes = tables.change_feed(data_dir)
-    run = OneOffRun.over(spark, changes)
+    run = OneOffRun.new(spark)
     run_to_end(start_routing_job(spark, changes, run.output, run.settings))
     return route_totals(spark, run.output)

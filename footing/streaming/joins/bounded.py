@@ -1,8 +1,9 @@
 """Risk joins with a time bound. They forget what can no longer match, so they can run for ever."""
 
+from collections.abc import Callable
 from datetime import UTC, datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -10,6 +11,7 @@ from footing.functions.times import micros
 from footing.operators.risk_join import (
     POINT,
     POINT_COLUMNS,
+    JoinLanes,
     MatchWindow,
     join_in_lanes,
     profile_side,
@@ -19,7 +21,8 @@ from footing.sources import tables
 from footing.sources.feeds import Feed
 from footing.sources.filesystem import Location
 from footing.sources.sinks import Sink
-from footing.streaming.lanes import pinned_lanes
+from footing.streaming.checkpoint import Checkpoint
+from footing.streaming.lanes import GrowingLanes
 from footing.streaming.runner import OneOffRun, RunSettings, append, run_to_end
 
 WITHIN_A_MONTH = MatchWindow(before=timedelta(hours=720), after=timedelta(hours=720))
@@ -34,14 +37,28 @@ SCORE_WITH_PROFILE = (
     "customer string, score float, score_time timestamp, birthYear string, profile_time timestamp"
 )
 
+# A stream's first watermark is the epoch, and Spark drops whatever is not later than that.
+_FIRST_CLOCK = datetime(1970, 1, 2, tzinfo=UTC)
 _END_OF_TIME = datetime(9999, 12, 31, tzinfo=UTC)
 
+# Given a side of the join, its key and its clock, puts a watermark on the clock.
+_Watch = Callable[[DataFrame, str, str], DataFrame]
+
 
 def allow_lateness(rows: DataFrame, time: str, lateness: timedelta) -> DataFrame:
     """Declare that no row lags further than ``lateness`` behind the newest ``time`` seen."""
     return rows.withWatermark(time, f"{micros(lateness)} microseconds")
 
 
+def clock_of(time: str) -> Column:
+    """A stamp as the watermark sees it: after the epoch, and not in the future.
+
+    A sender whose clock is unset thus loses no record, and one whose clock runs far ahead cannot
+    make the records of everybody else late.
+    """
+    return F.greatest(F.least(time, F.current_timestamp()), F.lit(_FIRST_CLOCK))
+
+
 def start_bounded_join(
     spark: SparkSession,
     scores: Feed,
@@ -52,13 +69,12 @@ def start_bounded_join(
     lateness: timedelta = DEFAULT_LATENESS,
 ) -> StreamingQuery:
     """Append to ``sink`` the pairs whose profile was saved within ``window`` of the score."""
-    pairs = join_in_lanes(
-        allow_lateness(score_side(scores.salted_stream(spark)), "score_time", lateness),
-        allow_lateness(profile_side(changes.salted_stream(spark)), "profile_time", lateness),
-        pinned_lanes(spark, scores, changes, settings),
-        window,
-    )
-    return append(pairs.select(*TIMED_POINT_COLUMNS), sink, settings)
+
+    def watch(rows: DataFrame, key: str, clock: str) -> DataFrame:
+        return allow_lateness(rows, clock, lateness)
+
+    growing = GrowingLanes(spark, scores, changes, settings)
+    return _start(growing, watch, window, TIMED_POINT_COLUMNS, sink, keep_unmatched_scores=False)
 
 
 def start_outer_join(
@@ -77,24 +93,18 @@ def start_outer_join(
     """
     end_marks = _end_folder(spark, settings)
     end_marks.make_folder()
-    ends = spark.readStream.text(end_marks.path)
 
-    def until_the_end(rows: DataFrame, key: str, time: str) -> DataFrame:
+    def watch(rows: DataFrame, key: str, clock: str) -> DataFrame:
         # The mark moves the watermark and is then dropped. It needs a key and a salt, because the
         # filter on null keys and lanes that the join implies is pushed below the watermark.
-        mark = ends.select(F.lit(""), F.lit(0), F.lit(_END_OF_TIME)).toDF(key, "salt", time)
-        marked = allow_lateness(rows.unionByName(mark, allowMissingColumns=True), time, lateness)
-        return marked.where(F.col(time) != F.lit(_END_OF_TIME))
+        time, end = clock.replace("_clock", "_time"), F.lit(_END_OF_TIME)
+        mark = spark.readStream.text(end_marks.path).select(F.lit(""), F.lit(0), end, end)
+        marked = rows.unionByName(mark.toDF(key, "salt", time, clock), allowMissingColumns=True)
+        return allow_lateness(marked, clock, lateness).where(F.col(clock) != end)
 
-    rows = join_in_lanes(
-        until_the_end(score_side(scores.salted_stream(spark)), "customer", "score_time"),
-        until_the_end(profile_side(changes.salted_stream(spark)), "email", "profile_time"),
-        pinned_lanes(spark, scores, changes, settings),
-        window,
-        keep_unmatched_scores=True,
-    )
-    columns = ["customer", "score", "score_time", "birthYear", "profile_time"]
-    return append(rows.select(*columns), sink, settings)
+    growing = GrowingLanes(spark, scores, changes, settings, split_saves=False)
+    columns = ("customer", "score", "score_time", "birthYear", "profile_time")
+    return _start(growing, watch, window, columns, sink, keep_unmatched_scores=True)
 
 
 def mark_end_of_input(spark: SparkSession, settings: RunSettings) -> None:
@@ -110,7 +120,7 @@ def mark_end_of_input(spark: SparkSession, settings: RunSettings) -> None:
 def stream_risk_join_bounded(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pairs of a score and a profile save that were sent at most 720 hours apart."""
     scores, changes = tables.score_feed(data_dir), tables.change_feed(data_dir)
-    run = OneOffRun.over(spark, scores, changes)
+    run = OneOffRun.new(spark)
     run_to_end(start_bounded_join(spark, scores, changes, run.sink, run.settings))
     return run.sink.read(spark, TIMED_POINT)
 
@@ -118,12 +128,40 @@ def stream_risk_join_bounded(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_risk_join_outer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every score, with each profile saved from 720 hours before to an hour after it, if any."""
     scores, changes = tables.score_feed(data_dir), tables.change_feed(data_dir)
-    run = OneOffRun.over(spark, scores, changes)
+    run = OneOffRun.new(spark)
     # Recorded feeds are read in one batch, so the first batch is also the last.
     mark_end_of_input(spark, run.settings)
     run_to_end(start_outer_join(spark, scores, changes, run.sink, run.settings))
     return run.sink.read(spark, SCORE_WITH_PROFILE)
 
 
+def _start(
+    growing: GrowingLanes,
+    watch: _Watch,
+    window: MatchWindow,
+    columns: tuple[str, ...],
+    sink: Sink,
+    keep_unmatched_scores: bool,
+) -> StreamingQuery:
+    spark = growing.spark
+
+    def start(lanes: JoinLanes, pace: RunSettings) -> StreamingQuery:
+        events = score_side(growing.scores.salted_stream(spark))
+        events = events.withColumn("score_clock", clock_of("score_time"))
+        saves = profile_side(growing.changes.salted_stream(spark))
+        saves = growing.with_earlier_saves(saves.withColumn("resent_at", F.lit(_FIRST_CLOCK)))
+        saves = saves.withColumn("profile_clock", F.greatest(clock_of("profile_time"), "resent_at"))
+        sides = watch(events, "customer", "score_clock"), watch(saves, "email", "profile_clock")
+        pairs = join_in_lanes(*sides, lanes, window, keep_unmatched_scores)
+        return append(pairs.select(*columns), sink, pace)
+
+    def earlier_saves(new_lanes: DataFrame) -> DataFrame:
+        """Their clocks are moved just past the watermark, or they would be dropped as late."""
+        punctual = F.timestamp_micros(F.lit(Checkpoint(spark, growing.settings).late_up_to() + 1))
+        return growing.earlier_saves(new_lanes).withColumn("resent_at", punctual)
+
+    return growing.start(start, earlier_saves)
+
+
 def _end_folder(spark: SparkSession, settings: RunSettings) -> Location:
     return Location(spark, f"{settings.checkpoint}/end_of_input")

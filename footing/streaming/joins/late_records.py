@@ -1,8 +1,10 @@
 """The time-bounded join on live arrivals, behind a gate that drops and counts late records.
 
 A watermark judges lateness only from one batch to the next, so what it drops depends on where the
-batches happen to end, and the dropped rows are gone. The gate judges each record against all that
-arrived before it in its partition, and keeps the late ones where they can be counted and repaired.
+batches happen to end, and the dropped rows are gone. The gate judges each record by its partition's
+*clock*: the latest time that two consecutive records before it have both reached. A lone stamp far
+ahead of the others therefore moves no clock. Records that come in the order of their offsets get
+the same verdict wherever batches end, and the late ones are kept to be counted and repaired.
 """
 
 from dataclasses import dataclass, replace
@@ -14,6 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from footing import schemas
 from footing.functions.times import seconds_between, utc_date
+from footing.operators.latest import latest_per_key
 from footing.operators.risk_join import MatchWindow
 from footing.operators.skew import lookup
 from footing.operators.timeline import Timeline, running_max
@@ -22,31 +25,39 @@ from footing.sources.feeds import Feed, FileFeed
 from footing.sources.filesystem import Location
 from footing.sources.folders import replace_partitions
 from footing.sources.keyed_table import KeyedTable
-from footing.sources.sinks import Sink
-from footing.streaming.joins.bounded import TIMED_POINT, WITHIN_A_MONTH, start_bounded_join
+from footing.sources.scratch import materialize
+from footing.sources.sinks import Sink, cached
+from footing.streaming.joins.bounded import (
+    DEFAULT_LATENESS,
+    TIMED_POINT,
+    WITHIN_A_MONTH,
+    start_bounded_join,
+)
 from footing.streaming.runner import OneOffRun, RunSettings, for_each_batch, run_to_end
 
 ALLOWED_LATENESS = timedelta(hours=1)
 
 _PARTITION = ["feed", "partition_no"]
-_CLOCK = "feed string, partition_no bigint, record_offset bigint, record_time timestamp"
-
-
-def late_positions(arrivals: DataFrame, lateness: timedelta, floor: int | None = None) -> DataFrame:
-    """The records that are over ``lateness`` older than one before them, with ``late_seconds``.
-
-    ``floor``, in epoch microseconds, is a time that every partition counts as having reached.
-    """
-    reached = F.greatest("newest", F.timestamp_micros(F.lit(floor).cast("bigint")))
-    return (
-        Timeline.of(arrivals, _PARTITION, ["record_offset"])
-        .accumulate(newest=running_max(F.col("record_time")))
+_STAMP = [*_PARTITION, "record_offset", "record_time"]
+
+# A partition's last record, and its clock after that record.
+_CLOCK = (
+    "feed string, partition_no bigint, record_offset bigint, record_time timestamp, clock timestamp"
+)
+
+
+def with_clocks(records: DataFrame, earlier: DataFrame) -> DataFrame:
+    """Each distinct stamp with its partition's ``clock``, going on from the ``earlier`` clocks."""
+    stamps = records.select(*_STAMP).union(earlier.select(*_STAMP)).distinct()
+    confirmed = F.when(F.col("previous").isNotNull(), F.least("previous", "record_time"))
+    clocked = (
+        Timeline.of(stamps, _PARTITION, ["record_offset"], reach=1)
+        .look_back(previous=F.lag("record_time").over)
+        .accumulate(reached=running_max(confirmed))
         .rows()
-        .withColumn("late_seconds", seconds_between("record_time", reached))
-        .where(F.col("late_seconds") > lateness.total_seconds())
-        .select(*_PARTITION, "record_offset", "late_seconds")
-        .distinct()
     )
+    carried = lookup(clocked, earlier.select(*_PARTITION, "clock"), _PARTITION, "left")
+    return carried.select(*_STAMP, F.greatest("reached", "clock").alias("clock"))
 
 
 @dataclass(frozen=True)
@@ -59,21 +70,19 @@ class LatenessGate:
     def start(
         self, spark: SparkSession, scores: Feed, changes: Feed, settings: RunSettings
     ) -> StreamingQuery:
-        clocks = KeyedTable(
-            spark, f"{settings.checkpoint}/clocks", _CLOCK, _PARTITION, precedence=["record_time"]
-        )
+        clocks = KeyedTable(spark, f"{settings.checkpoint}/clocks", _CLOCK, _PARTITION)
+        position = [*_PARTITION, "record_offset"]
+        late_seconds = seconds_between("record_time", "clock")
 
         def sort_out(batch: DataFrame, label: str) -> None:
             if label == clocks.last_label:
                 return
-            earlier = clocks.read()
-            stamps = batch.select(*earlier.columns)
-            floor = None if clocks.is_new else _reached_by_both_feeds(earlier)
-            late = late_positions(stamps.unionByName(earlier), self.lateness, floor)
-            self._store(lookup(batch, late, [*_PARTITION, "record_offset"], "left"), label)
-            # A clock has no offset, which places it before all records of the next batch.
-            newest = stamps.groupBy(*_PARTITION).agg(F.max("record_time").alias("record_time"))
-            clocks.merge(newest.withColumn("record_offset", F.lit(None).cast("bigint")), label)
+            with cached(batch):
+                stamps = materialize(with_clocks(batch, clocks.read()))
+                late = stamps.where(late_seconds > self.lateness.total_seconds())
+                late = late.select(*position, late_seconds.alias("late_seconds"))
+                self._store(lookup(batch, late, position, "left"), label)
+            clocks.merge(latest_per_key(stamps, _PARTITION, ["record_offset"]), label)
 
         records = tables.label_feeds(scores.stream(spark), changes.stream(spark))
         return for_each_batch(records, sort_out, settings)
@@ -114,12 +123,16 @@ def start_gated_join(
     sink: Sink,
     settings: RunSettings,
     window: MatchWindow = WITHIN_A_MONTH,
+    partition_lag: timedelta = DEFAULT_LATENESS,
 ) -> list[StreamingQuery]:
-    """Put the backlog through the gate, then start the join and, if live, the gate again."""
+    """Put the backlog through the gate, then start the join and, if live, the gate again.
+
+    The join waits for all that the gate admits, unless a whole partition falls more than
+    ``partition_lag`` behind the others.
+    """
     gate_settings = replace(settings, checkpoint=f"{settings.checkpoint}/gate")
     run_to_end(gate.start(spark, scores, changes, replace(gate_settings, interval=None)))
-    # The join waits a little longer than the gate, so it never drops what the gate admitted.
-    patience = gate.lateness + timedelta(milliseconds=1)
+    patience = gate.lateness + partition_lag
     admitted = [gate.admitted(spark, feed) for feed in tables.FEEDS]
     queries = [start_bounded_join(spark, *admitted, sink, settings, window, patience)]
     if settings.interval is not None:
@@ -145,13 +158,7 @@ def daily_drop_counts(verdicts: DataFrame, matches: DataFrame) -> DataFrame:
 def stream_late_record_drop(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day, the records dropped for arriving over an hour late and the matches of the rest."""
     scores, changes = tables.score_feed(data_dir), tables.change_feed(data_dir)
-    run = OneOffRun.over(spark, scores, changes)
+    run = OneOffRun.new(spark)
     gate = LatenessGate(f"{run.folder}/gate")
     run_to_end(*start_gated_join(spark, scores, changes, gate, run.sink, run.settings))
     return daily_drop_counts(gate.verdicts(spark), run.sink.read(spark, TIMED_POINT))
-
-
-def _reached_by_both_feeds(clocks: DataFrame) -> int | None:
-    """The time by which the join forgets. A partition that lags behind it is late as a whole."""
-    feeds = clocks.groupBy("feed").agg(F.unix_micros(F.max("record_time")).alias("newest"))
-    return feeds.agg(F.when(F.count("*") == 2, F.min("newest"))).first()[0]

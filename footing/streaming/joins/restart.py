@@ -1,15 +1,18 @@
 """Rehearse a stop and restart of the risk join on recorded traffic."""
 
 from datetime import UTC, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from footing.operators.risk_join import POINT
 from footing.sources import tables
 from footing.sources.feeds import FileFeed
-from footing.streaming.joins.risk import risk_point_stream
-from footing.streaming.runner import OneOffRun, append, run_to_end
+from footing.sources.sinks import Sink
+from footing.streaming.joins.risk import start_join
+from footing.streaming.runner import OneOffRun, RunSettings, append, run_to_end
 
 STOP_TIME = datetime(2024, 4, 1, tzinfo=UTC)
 
@@ -22,15 +25,15 @@ def rehearse_restart(
     Run 1 sees the records sent before ``stop_time``. Run 2 gets the rest and must match them
     with those it remembers. Run 3 gets nothing and must write nothing.
     """
-    run = OneOffRun.over(spark, scores, changes)
+    run = OneOffRun.new(spark)
     score_inbox, change_inbox = FileFeed(f"{run.folder}/scores"), FileFeed(f"{run.folder}/changes")
     before_stop = F.col("record_time") < F.lit(stop_time)
     for run_no, arrivals in enumerate([before_stop, ~before_stop, None], start=1):
         if arrivals is not None:
             scores.batch(spark).where(arrivals).write.parquet(score_inbox.path, mode="append")
             changes.batch(spark).where(arrivals).write.parquet(change_inbox.path, mode="append")
-        points = risk_point_stream(spark, score_inbox, change_inbox, run.settings)
-        run_to_end(append(points.withColumn("run_no", F.lit(run_no)), run.sink, run.settings))
+        deliver = partial(_append_numbered, run.sink, run_no)
+        run_to_end(start_join(spark, score_inbox, change_inbox, deliver, run.settings))
     return run.sink.read(spark, f"{POINT}, run_no int")
 
 
@@ -38,3 +41,9 @@ def stream_risk_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """The matches of a risk join that is stopped on 1 April 2024, by the run that wrote them."""
     scores, changes = tables.score_feed(data_dir), tables.change_feed(data_dir)
     return rehearse_restart(spark, scores, changes, STOP_TIME)
+
+
+def _append_numbered(
+    sink: Sink, run_no: int, points: DataFrame, settings: RunSettings
+) -> StreamingQuery:
+    return append(points.withColumn("run_no", F.lit(run_no)), sink, settings)

@@ -4,7 +4,10 @@ Either side may come first and there is no time bound, so the join remembers eve
 ``footing.streaming.joins.bounded`` for joins that forget.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from footing import schemas
@@ -20,29 +23,51 @@ from footing.operators.risk_join import (
 from footing.operators.skew import Lanes
 from footing.sources import tables
 from footing.sources.feeds import Feed
-from footing.sources.sinks import Sink
-from footing.streaming.lanes import pinned_lanes
-from footing.streaming.runner import OneOffRun, RunSettings, append, append_and_show, run_to_end
+from footing.sources.filesystem import Location
+from footing.sources.positions import (
+    PARTITION,
+    RISK_JOB,
+    advance_positions,
+    last_positions,
+    position_table,
+)
+from footing.sources.sinks import Sink, cached
+from footing.streaming.lanes import GrowingLanes
+from footing.streaming.runner import (
+    OneOffRun,
+    RunSettings,
+    append,
+    append_and_show,
+    for_each_batch,
+    run_to_end,
+    write_and_show,
+)
 
 
-def risk_point_stream(
+def start_join(
     spark: SparkSession,
     scores: Feed,
     changes: Feed,
+    deliver: Callable[[DataFrame, RunSettings], StreamingQuery],
     settings: RunSettings,
     distinct_profiles: bool = False,
-) -> DataFrame:
-    """The matches as a stream.
+) -> StreamingQuery:
+    """Let ``deliver`` start a query on the stream of matches.
 
     Each save of a profile pairs with all of the customer's scores again. With
     ``distinct_profiles``, only a save with a birth year that is new for the email does.
     """
-    events = score_side(scores.salted_stream(spark))
-    profiles = profile_side(changes.salted_stream(spark))
-    lanes = pinned_lanes(spark, scores, changes, settings)
-    if distinct_profiles:
-        profiles, lanes = _first_saves(profiles, lanes.profiles), JoinLanes(scores=lanes.scores)
-    return join_in_lanes(events, profiles, lanes).select(*POINT_COLUMNS)
+    growing = GrowingLanes(spark, scores, changes, settings)
+
+    def start(lanes: JoinLanes, pace: RunSettings) -> StreamingQuery:
+        saves = profile_side(changes.salted_stream(spark))
+        if distinct_profiles:
+            saves, lanes = _first_saves(saves, lanes.profiles), JoinLanes(scores=lanes.scores)
+        events = score_side(scores.salted_stream(spark))
+        pairs = join_in_lanes(events, growing.with_earlier_saves(saves), lanes)
+        return deliver(pairs.select(*POINT_COLUMNS), pace)
+
+    return growing.start(start, growing.earlier_saves)
 
 
 def start_risk_job(
@@ -54,8 +79,49 @@ def start_risk_job(
     distinct_profiles: bool = False,
 ) -> StreamingQuery:
     """Publish the matches to ``sink`` as keyed JSON records, and show them on the console."""
-    points = risk_point_stream(spark, scores, changes, settings, distinct_profiles)
-    return append_and_show(graph_records(points), sink, settings)
+
+    def publish(points: DataFrame, pace: RunSettings) -> StreamingQuery:
+        return append_and_show(graph_records(points), sink, pace)
+
+    return start_join(spark, scores, changes, publish, settings, distinct_profiles)
+
+
+def start_recoverable_risk_job(
+    spark: SparkSession,
+    scores: Feed,
+    changes: Feed,
+    sink: Sink,
+    settings: RunSettings,
+    positions_path: str,
+) -> StreamingQuery:
+    """:func:`start_risk_job`, saving its read positions after each batch.
+
+    If the checkpoint is lost, start it on a new one. It then reads the feeds again to rebuild its
+    state, but publishes no pair of two records before the positions that it or a recovery saved.
+    """
+    positions = position_table(spark, positions_path)
+    began_at = Location(spark, f"{settings.checkpoint}/began_at.json")
+    if not began_at.exists():
+        began_at.create_json(last_positions(positions.read(), RISK_JOB).drop("saved_at").collect())
+    is_unread, place = _is_unread(began_at.read_json()), [*PARTITION, "record_offset"]
+    growing = GrowingLanes(spark, scores, changes, settings)
+
+    def publish(batch: DataFrame, label: str) -> None:
+        with cached(batch):
+            write_and_show(sink, settings.console, batch.dropna(subset="value").drop(*place), label)
+            advance_positions(positions, RISK_JOB, batch.where("value IS NULL"), label)
+
+    def start(lanes: JoinLanes, pace: RunSettings) -> StreamingQuery:
+        sent, written = scores.salted_stream(spark), changes.salted_stream(spark)
+        events = score_side(sent.withColumn("new_score", is_unread), "new_score")
+        saves = profile_side(written.withColumn("new_save", is_unread), "new_save")
+        pairs = join_in_lanes(events, growing.with_earlier_saves(saves), lanes)
+        # The places of a batch's input travel with its output, so that both are saved together.
+        places = sent.select(*place).union(written.select(*place))
+        records = graph_records(pairs.where("new_score OR new_save"))
+        return for_each_batch(records.unionByName(places, allowMissingColumns=True), publish, pace)
+
+    return growing.start(start, growing.earlier_saves)
 
 
 def start_join_job(
@@ -67,14 +133,17 @@ def start_join_job(
     distinct_profiles: bool = False,
 ) -> StreamingQuery:
     """Append the matches to ``sink`` as typed rows, for analysis rather than for the graph."""
-    points = risk_point_stream(spark, scores, changes, settings, distinct_profiles)
-    return append(points, sink, settings)
+
+    def write(points: DataFrame, pace: RunSettings) -> StreamingQuery:
+        return append(points, sink, pace)
+
+    return start_join(spark, scores, changes, write, settings, distinct_profiles)
 
 
 def stream_risk_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keyed JSON records that the risk job publishes for the graph."""
     scores, changes = tables.score_feed(data_dir), tables.change_feed(data_dir)
-    run = OneOffRun.over(spark, scores, changes)
+    run = OneOffRun.new(spark)
     run_to_end(start_risk_job(spark, scores, changes, run.sink, run.settings))
     return run.sink.read(spark, schemas.KEYED_TEXT)
 
@@ -89,6 +158,17 @@ def stream_risk_join_distinct(spark: SparkSession, data_dir: str) -> DataFrame:
     return _joined_once(spark, data_dir, distinct_profiles=True)
 
 
+def _is_unread(positions: list[tuple[str, int, int]]) -> Column:
+    """Whether a record lies at or beyond the position of its topic and partition, if it has one."""
+    is_read = F.lit(False)
+    for topic in {topic for topic, _, _ in positions}:
+        own = {partition: offset for name, partition, offset in positions if name == topic}
+        by_partition = F.lit([own.get(partition) for partition in range(max(own) + 1)])
+        position = F.get(by_partition, F.col("partition_no").try_cast("int"))
+        is_read |= (F.col("topic") == topic) & (F.col("record_offset") < position)
+    return ~F.coalesce(is_read, F.lit(False))
+
+
 def _first_saves(profiles: DataFrame, lanes: Lanes) -> DataFrame:
     """Each email and birth year once. A busy email is thinned out within its lanes first."""
     if lanes.busy:
@@ -99,6 +179,6 @@ def _first_saves(profiles: DataFrame, lanes: Lanes) -> DataFrame:
 
 def _joined_once(spark: SparkSession, data_dir: str, distinct_profiles: bool) -> DataFrame:
     scores, changes = tables.score_feed(data_dir), tables.change_feed(data_dir)
-    run = OneOffRun.over(spark, scores, changes)
+    run = OneOffRun.new(spark)
     run_to_end(start_join_job(spark, scores, changes, run.sink, run.settings, distinct_profiles))
     return run.sink.read(spark, POINT)

@@ -1,8 +1,14 @@
-WITH judged AS (
+WITH stamps AS (
+    SELECT *, lag(stamp) OVER (PARTITION BY feed, partition_no ORDER BY record_offset) AS previous
+    FROM (SELECT DISTINCT feed, partition_no, record_offset, epoch_us(record_time) AS stamp
+          FROM all_records)
+),
+judged AS (
     SELECT feed, partition_no, record_offset, record_time::DATE AS record_day,
-           (max(epoch_us(record_time)) OVER arrived - epoch_us(record_time)) / 1e6 AS late_seconds,
+           (max(least(stamp, previous)) FILTER (previous IS NOT NULL) OVER arrived - stamp) / 1e6
+               AS late_seconds,
            late_seconds > 3600 AS dropped
-    FROM all_records
+    FROM all_records JOIN stamps USING (feed, partition_no, record_offset)
     WINDOW arrived AS (PARTITION BY feed, partition_no ORDER BY record_offset)
 ),
 counts AS (

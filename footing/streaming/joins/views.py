@@ -1,51 +1,75 @@
-"""The decoded feeds as named views, for users who would rather write SQL."""
+"""The decoded feeds as named views, for users who would rather write SQL.
+
+``envelopes``
+    ``key`` and ``zSetEntries`` of every store write.
+``saves``
+    ``partition_no``, ``record_offset``, ``record_time`` and the four profile fields of every write
+    to the customer set, null where missing.
+``profiles``
+    ``customerName``, ``email``, ``phone`` and ``birthDay`` of the saves that are usable.
+``scores``
+    ``customer``, ``score`` and ``riskDate`` of every score record.
+``laned_scores`` and ``laned_profiles``
+    The last two with a ``lane``. Joined on that as well as on the email, they give the same pairs,
+    but keep a busy account out of a single state partition.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from footing import schemas
 from footing.operators.envelopes import store_writes
-from footing.operators.profiles import profile_saves
-from footing.operators.risk_join import POINT
+from footing.operators.profiles import customer_writes, profile_saves
+from footing.operators.risk_join import POINT, JoinLanes, with_salt
 from footing.operators.scores import score_events
 from footing.operators.skew import Lanes
 from footing.sources import tables
 from footing.sources.feeds import Feed
 from footing.sources.sinks import Sink
-from footing.streaming.lanes import pinned_lanes
+from footing.streaming.console import NARROW
+from footing.streaming.lanes import NEW_LANE, GrowingLanes
 from footing.streaming.runner import OneOffRun, RunSettings, append_and_show, run_to_end
 
-# The lanes change no row. They keep a busy account's scores out of a single state partition.
 RISK_JOIN_STATEMENT = """
-    SELECT customer, score, email, birthYear
-    FROM (
-        SELECT email, substring_index(birthDay, '-', 1) AS birthYear,
-               explode(sequence(0, coalesce(:lanes[email], :other_lanes) - 1)) AS lane
-        FROM profiles
-    )
-    JOIN scores
-        ON customer = email
-        AND lane = pmod(hash(riskDate, score), coalesce(:lanes[customer], :other_lanes))
+    SELECT customer, score, email, substring_index(birthDay, '-', 1) AS birthYear
+    FROM laned_profiles p JOIN laned_scores s ON customer = email AND p.lane = s.lane
 """
 
+INCOMPLETE_SAVES_STATEMENT = "SELECT * FROM saves WHERE email IS NULL OR birthDay IS NULL"
+
+_SAVE = f"partition_no bigint, record_offset bigint, record_time timestamp, {schemas.PROFILE}"
+
 
 def answer_over_views(
-    statement: str, score_records: DataFrame, change_records: DataFrame, lanes: Lanes = Lanes()
+    statement: str,
+    score_records: DataFrame,
+    change_records: DataFrame,
+    lanes: Lanes = Lanes(),
+    new_lanes: DataFrame | None = None,
 ) -> DataFrame:
-    """Register the three views and run ``statement``, as a stream if the records are streams.
+    """Register the views and run ``statement``, as a stream if the records are streams.
 
-    ``envelopes`` has ``key`` and ``zSetEntries``. ``profiles`` has ``customerName``, ``email``,
-    ``phone`` and ``birthDay``. ``scores`` has ``customer``, ``score`` and ``riskDate``. For
-    statements that salt a join, the parameter ``:lanes`` maps busy customers to their number of
-    lanes, and ``:other_lanes`` is that of everyone else.
+    ``new_lanes`` is a stream that announces the lanes of busy accounts. Joining it to the profiles
+    gives a lane that opens later its account's earlier saves.
     """
-    store_writes(change_records).select("envelope.*").createOrReplaceTempView("envelopes")
-    profiles = profile_saves(change_records).select(*schemas.PROFILE_FIELDS)
-    profiles.createOrReplaceTempView("profiles")
-    scores = score_events(score_records).select("customer", "score", "riskDate")
-    scores.createOrReplaceTempView("scores")
-    parameters = {"lanes": lanes.as_map(), "other_lanes": lanes.others}
-    return scores.sparkSession.sql(statement, args=parameters)
+    profiles = _offer_change_views(change_records)
+    if new_lanes is None:
+        laned = profiles.withColumn("lane", lanes.all_of("email"))
+    else:
+        usual = profiles.withColumn("lane", Lanes(others=lanes.others).all_of("email"))
+        laned = usual.unionByName(profiles.join(new_lanes.toDF("email", "lane"), "email"))
+    laned.createOrReplaceTempView("laned_profiles")
+
+    salted = score_records if "salt" in score_records.columns else with_salt(score_records)
+    lane = lanes.one_of("customer", "salt").alias("lane")
+    scores = score_events(salted).select("customer", "score", "riskDate", lane)
+    scores.createOrReplaceTempView("laned_scores")
+    scores.drop("lane").createOrReplaceTempView("scores")
+    return scores.sparkSession.sql(statement)
+
+
+def uses_lanes(statement: str) -> bool:
+    return "laned_" in statement.lower()
 
 
 def start_sql_job(
@@ -61,15 +85,39 @@ def start_sql_job(
 
     A statement that aggregates needs the ``mode`` "update", which gives each batch's changed rows.
     """
-    is_salted = ":lanes" in statement
-    lanes = pinned_lanes(spark, scores, changes, settings).scores if is_salted else Lanes()
-    rows = answer_over_views(statement, scores.stream(spark), changes.stream(spark), lanes)
-    return append_and_show(rows, sink, settings, mode)
+    records = scores.salted_stream(spark), changes.stream(spark)
+    if not uses_lanes(statement):
+        return append_and_show(answer_over_views(statement, *records), sink, settings, mode)
+    growing = GrowingLanes(spark, scores, changes, settings, split_saves=False)
+
+    def start(lanes: JoinLanes, pace: RunSettings) -> StreamingQuery:
+        rows = answer_over_views(statement, *records, lanes.scores, growing.sent(NEW_LANE))
+        return append_and_show(rows, sink, pace, mode)
+
+    return growing.start(start)
 
 
 def sql_over_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """The risk join, written in SQL over the streaming views."""
     scores, changes = tables.score_feed(data_dir), tables.change_feed(data_dir)
-    run = OneOffRun.over(spark, scores, changes)
+    run = OneOffRun.new(spark)
     run_to_end(start_sql_job(spark, scores, changes, run.sink, run.settings, RISK_JOIN_STATEMENT))
     return run.sink.read(spark, POINT)
+
+
+def sql_incomplete_saves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The customer saves that lack an email or a birth day, as SQL shows them on the console."""
+    _offer_change_views(tables.change_feed(data_dir).stream(spark))
+    run = OneOffRun.new(spark, NARROW)
+    run_to_end(append_and_show(spark.sql(INCOMPLETE_SAVES_STATEMENT), run.sink, run.settings))
+    return run.sink.read(spark, _SAVE)
+
+
+def _offer_change_views(records: DataFrame) -> DataFrame:
+    """Register ``envelopes``, ``saves`` and ``profiles``, and return the last."""
+    store_writes(records).select("envelope.*").createOrReplaceTempView("envelopes")
+    columns = (*schemas.POSITION, "record_time", *schemas.PROFILE_FIELDS)
+    customer_writes(records).select(*columns).createOrReplaceTempView("saves")
+    profiles = profile_saves(records).select(*schemas.PROFILE_FIELDS)
+    profiles.createOrReplaceTempView("profiles")
+    return profiles

@@ -1,42 +1,151 @@
-"""The lanes of a streaming join, fixed for the life of its checkpoint."""
+"""The lanes of a streaming join, which grow when an account becomes busy.
 
-from dataclasses import asdict
+Rows in a join's state stay in the lane that they were given. So lanes are only ever added, and a
+new lane is first sent the saves that its account made earlier. That happens between two batches:
+at every start of a job, and when :func:`keep_running` restarts a job that has outgrown its lanes.
 
-from pyspark.sql import SparkSession
+Each version of the lanes is first *planned* in the checkpoint folder, and *opened* once the saves
+for its new lanes wait in a folder that the join reads as a further stream. A crash in between only
+makes the next start open it.
+"""
 
-from footing.operators.risk_join import JoinLanes
+from collections.abc import Callable, Sequence
+from dataclasses import asdict, dataclass, replace
+from datetime import UTC, datetime, timedelta
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from footing.operators.profiles import profile_saves
+from footing.operators.risk_join import JoinLanes, account_traffic, remembered_saves
 from footing.operators.skew import Lanes
 from footing.sources.feeds import Feed
 from footing.sources.filesystem import Location
-from footing.streaming.runner import RunSettings
+from footing.sources.folders import replace_folder
+from footing.streaming.checkpoint import Checkpoint
+from footing.streaming.runner import RunSettings, run_to_end
+
+REVIEW_INTERVAL = timedelta(minutes=10)
 
+NEW_LANE = "email string, only_lane int"
 
-def pinned_lanes(
-    spark: SparkSession, scores: Feed, changes: Feed, settings: RunSettings
-) -> JoinLanes:
-    """The lanes kept with the checkpoint. The first start measures them on the feeds' backlog.
 
-    Rows in the join's state stay in the lane they were given, so lanes must never change later.
+@dataclass(frozen=True)
+class GrowingLanes:
+    """The lanes kept with the checkpoint of ``settings``.
+
+    Only score lanes grow. With ``split_saves``, the first start may also give lanes to saves.
     """
-    file = _lanes_file(spark, settings)
-    if file.exists():
-        return JoinLanes(**{side: Lanes(**lanes) for side, lanes in file.read_json().items()})
-    if settings.state_partitions == 1:
-        lanes = JoinLanes()
-    else:
-        lanes = JoinLanes.measure(scores.batch(spark), changes.batch(spark))
-    pin_lanes(spark, lanes, settings)
-    return lanes
-
-
-def pin_lanes(spark: SparkSession, lanes: JoinLanes, settings: RunSettings) -> None:
-    """Choose the lanes before a job's first start, as for accounts that are not busy yet."""
-    file = _lanes_file(spark, settings)
-    if not file.exists():
-        file.create_json(asdict(lanes))
-    elif file.read_json() != asdict(lanes):
-        raise ValueError(f"{file.path} holds other lanes; changing them needs a new checkpoint")
-
-
-def _lanes_file(spark: SparkSession, settings: RunSettings) -> Location:
-    return Location(spark, f"{settings.checkpoint}/lanes.json")
+
+    spark: SparkSession
+    scores: Feed
+    changes: Feed
+    settings: RunSettings
+    split_saves: bool = True
+
+    def planned(self) -> JoinLanes:
+        return self._version(self._versions() - 1)
+
+    def pin(self, lanes: JoinLanes) -> None:
+        """Choose the first lanes by hand, for accounts that are known to become busy."""
+        if not self._versions():
+            self._plan(lanes)
+        elif self._version(0) != lanes:
+            raise ValueError("the job began with other lanes; changing them needs a new checkpoint")
+
+    def review(self) -> bool:
+        """Plan more lanes if the recent traffic needs them, and tell whether a plan is waiting.
+
+        Traffic is read again until there is enough of it to judge by, and never after that.
+        """
+        versions = self._versions()
+        if versions and not self._file("opened", versions - 1).exists():
+            return True
+        now, reviews = datetime.now(UTC), self._folder("reviewed").names()
+        since = datetime.fromtimestamp(int(reviews[-1]), UTC) if reviews else None
+        saves = profile_saves(self.changes.batch(self.spark, since))
+        traffic = account_traffic(self.scores.batch(self.spark, since), saves)
+        wanted = JoinLanes(*traffic.lanes(split_right=self.split_saves and not versions))
+        current = self.planned() if versions else None
+        if current is not None:
+            wanted = replace(current, scores=current.scores.at_least(wanted.scores))
+        if wanted != current:
+            self._plan(wanted)
+        if traffic.is_ample:
+            self._file("reviewed", int(now.timestamp())).make_folder()
+        return wanted != current
+
+    def start(
+        self,
+        start_query: Callable[[JoinLanes, RunSettings], StreamingQuery],
+        rows_for: Callable[[DataFrame], DataFrame] = lambda new_lanes: new_lanes,
+    ) -> StreamingQuery:
+        """Open the lanes that are needed by now, then start the query on them.
+
+        ``rows_for`` turns the new lanes, rows of :data:`NEW_LANE`, into what :meth:`sent` offers.
+        """
+        if self.review():
+            newest = self._versions() - 1
+            if newest and Checkpoint(self.spark, self.settings).has_unfinished_batch:
+                # Part of its output may be out already, so it has to make the same rows again.
+                single_batch = replace(self.settings, single_batch=True)
+                run_to_end(start_query(self._version(newest - 1), single_batch))
+            if self.planned().scores.busy:
+                replace_folder(rows_for(self._new_lanes(newest)), self._file("sent", newest).path)
+            self._file("opened", newest).make_folder()
+        return start_query(self.planned(), self.settings)
+
+    def sent(self, schema: str) -> DataFrame:
+        """The stream of what was written for new lanes."""
+        folder = self._folder("sent")
+        folder.make_folder()
+        return self.spark.readStream.schema(schema).parquet(folder.path, recursiveFileLookup=True)
+
+    def earlier_saves(self, new_lanes: DataFrame) -> DataFrame:
+        """The saves in the join's state, once for each new lane of their account."""
+        checkpoint = Checkpoint(self.spark, self.settings)
+        if checkpoint.is_new:
+            return new_lanes.limit(0)
+        return remembered_saves(checkpoint.left_join_state()).join(new_lanes, "email")
+
+    def with_earlier_saves(self, saves: DataFrame) -> DataFrame:
+        """A stream of saves, together with those that :meth:`earlier_saves` sends to new lanes."""
+        resent = self.sent(f"{saves.schema.toNullable().toDDL()}, only_lane int")
+        return saves.unionByName(resent, allowMissingColumns=True)
+
+    def _new_lanes(self, version: int) -> DataFrame:
+        new = self._version(version).scores
+        old = self._version(version - 1).scores if version else Lanes(others=new.others)
+        accounts = self.spark.range(0, 1, 1, 1).select(F.explode(F.lit([*new.busy])).alias("email"))
+        lanes = accounts.withColumn("only_lane", new.all_of("email"))
+        return lanes.where(F.col("only_lane") >= old.count_for("email"))
+
+    def _versions(self) -> int:
+        return len(self._folder("planned").names())
+
+    def _version(self, number: int) -> JoinLanes:
+        sides = self._file("planned", number).read_json()
+        return JoinLanes(**{side: Lanes(**lanes) for side, lanes in sides.items()})
+
+    def _plan(self, lanes: JoinLanes) -> None:
+        self._file("planned", self._versions()).create_json(asdict(lanes))
+
+    def _folder(self, name: str) -> Location:
+        return Location(self.spark, f"{self.settings.checkpoint}/lanes/{name}")
+
+    def _file(self, folder: str, number: int) -> Location:
+        return self._folder(folder) / f"{number:012d}"
+
+
+def keep_running(
+    start: Callable[[], Sequence[StreamingQuery]],
+    lanes: GrowingLanes,
+    review_interval: timedelta = REVIEW_INTERVAL,
+) -> None:
+    """Run a job's queries to their end. A live job is restarted when it outgrows its lanes."""
+    if lanes.settings.interval is None:
+        run_to_end(*start())
+        return
+    while not run_to_end(*start(), unless=lanes.review, asked_every=review_interval):
+        pass

@@ -3,16 +3,19 @@
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import timedelta
+from functools import partial
+from time import monotonic
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from footing.session import executor_heap_bytes, session_settings, shuffle_partitions, unset_among
-from footing.sources.feeds import FileFeed
+from footing.session import session_settings, unset_among
 from footing.sources.filesystem import Location
 from footing.sources.scratch import new_work_folder
 from footing.sources.sinks import FolderSink, Sink
+from footing.streaming.console import PREVIEW, Console
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _STATE_ON_DISK = {
     _STATE_STORE: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
@@ -29,13 +32,6 @@ _LOCAL_CHECKPOINT = {
     ),
 }
 
-# State on the heap is twice as fast, and takes about ten times the bytes of its compressed input.
-# A one-off run keeps it there if the executors have five times that much room.
-_HEAP_BYTES_PER_INPUT_BYTE = 50
-
-# Each state partition writes several files per batch, which less input than this is not worth.
-_INPUT_BYTES_PER_STATE_PARTITION = 768 * 2**10
-
 _POLL_SECONDS = 5
 
 
@@ -43,17 +39,24 @@ _POLL_SECONDS = 5
 class RunSettings:
     """``checkpoint`` is a shared folder; a job started on it again continues where it stopped.
 
-    Without an ``interval`` the job takes what the feeds hold and stops. With one it runs until it
-    is stopped, starting a batch that often. ``state_on_disk`` keeps the job's state in RocksDB,
-    unless the session names a state store itself. ``state_partitions`` is fixed at the first
-    start, and is the session's number of shuffle partitions unless given.
+    Without an ``interval`` the job takes what the feeds hold and stops, or stops after a
+    ``single_batch``. With one it runs until it is stopped, starting a batch that often.
+    ``state_on_disk`` keeps the job's state in RocksDB, unless the session names a state store
+    itself. ``state_partitions`` is fixed at the first start. By default it is the session's number
+    of shuffle partitions, or the number of cores if nobody has set that.
     """
 
     checkpoint: str
     interval: timedelta | None = None
     state_on_disk: bool = True
     state_partitions: int | None = None
-    console_rows: int = 20
+    console: Console = Console()
+    single_batch: bool = False
+
+    @property
+    def query_checkpoint(self) -> str:
+        """The part of the checkpoint folder that belongs to Spark."""
+        return f"{self.checkpoint}/query"
 
 
 def append(rows: DataFrame, sink: Sink, settings: RunSettings) -> StreamingQuery:
@@ -64,19 +67,19 @@ def append(rows: DataFrame, sink: Sink, settings: RunSettings) -> StreamingQuery
 def append_and_show(
     rows: DataFrame, sink: Sink, settings: RunSettings, mode: str = "append"
 ) -> StreamingQuery:
-    """Append a stream to ``sink`` and print every batch's first rows, untruncated.
+    """Append a stream to ``sink`` and show every batch on the console.
 
     One query serves both, so the feeds are read and any state is kept once. Spark's console
-    sink would also fetch each whole batch from the executors only to print a few of its rows.
+    sink would also fetch each whole batch from the executors at once.
     """
+    return for_each_batch(rows, partial(write_and_show, sink, settings.console), settings, mode)
 
-    def deliver(batch: DataFrame, label: str) -> None:
-        with sink.written(batch, label) as written:
-            if settings.console_rows:
-                print(f"Batch {label}")
-                written.show(settings.console_rows, truncate=False)
 
-    return for_each_batch(rows, deliver, settings, mode)
+def write_and_show(sink: Sink, console: Console, batch: DataFrame, label: str) -> None:
+    with sink.written(batch, label) as written:
+        if console.rows != 0:
+            print(f"Batch {label}")
+            console.show(written)
 
 
 def for_each_batch(
@@ -104,11 +107,23 @@ def stream_of(label: str) -> str:
     return label.partition("-")[2]
 
 
-def run_to_end(*queries: StreamingQuery) -> None:
-    """Wait until one of a job's queries ends or fails, and leave none of them running."""
+def run_to_end(
+    *queries: StreamingQuery,
+    unless: Callable[[], bool] = lambda: False,
+    asked_every: timedelta = timedelta(0),
+) -> bool:
+    """Wait until one of a job's queries ends or fails, and leave none of them running.
+
+    Returns False if ``unless`` cut the wait short.
+    """
     try:
+        asked_at = monotonic()
         while not any(query.awaitTermination(_POLL_SECONDS) for query in queries):
-            pass
+            if monotonic() - asked_at >= asked_every.total_seconds():
+                if unless():
+                    return False
+                asked_at = monotonic()
+        return True
     finally:
         for query in queries:
             query.stop()
@@ -122,16 +137,9 @@ class OneOffRun:
     settings: RunSettings
 
     @classmethod
-    def over(cls, spark: SparkSession, *feeds: FileFeed) -> "OneOffRun":
+    def new(cls, spark: SparkSession, console: Console = PREVIEW) -> "OneOffRun":
         folder = new_work_folder(spark, "stream")
-        input_bytes = sum(Location(spark, feed.path).size() for feed in feeds)
-        worthwhile_partitions = input_bytes // _INPUT_BYTES_PER_STATE_PARTITION + 1
-        settings = RunSettings(
-            f"{folder}/checkpoint",
-            state_on_disk=input_bytes * _HEAP_BYTES_PER_INPUT_BYTE > executor_heap_bytes(spark),
-            state_partitions=min(worthwhile_partitions, shuffle_partitions(spark)),
-        )
-        return cls(folder, settings)
+        return cls(folder, RunSettings(f"{folder}/checkpoint", console=console))
 
     @property
     def output(self) -> str:
@@ -143,23 +151,25 @@ class OneOffRun:
 
 
 def _start(spark: SparkSession, writer: DataStreamWriter, settings: RunSettings) -> StreamingQuery:
-    if settings.interval is None:
+    if settings.single_batch:
+        writer = writer.trigger(once=True)
+    elif settings.interval is None:
         writer = writer.trigger(availableNow=True)
     else:
         millis = settings.interval // timedelta(milliseconds=1)
         writer = writer.trigger(processingTime=f"{millis} milliseconds")
     # A query copies the session's settings when it starts, so these apply to it alone.
     with session_settings(spark, _tuning(spark, settings)):
-        return writer.option("checkpointLocation", f"{settings.checkpoint}/query").start()
+        return writer.option("checkpointLocation", settings.query_checkpoint).start()
 
 
 def _tuning(spark: SparkSession, settings: RunSettings) -> dict[str, str]:
     """The SQL settings that one query starts with, besides those of the session."""
-    tuning = {}
+    tuning = unset_among(spark, {_PARTITIONS: str(spark.sparkContext.defaultParallelism)})
     if settings.state_on_disk and spark.conf.get(_STATE_STORE, None) is None:
         tuning |= unset_among(spark, _STATE_ON_DISK)
     if Location(spark, settings.checkpoint).is_local():
         tuning |= unset_among(spark, _LOCAL_CHECKPOINT)
     if settings.state_partitions is not None:
-        tuning["spark.sql.shuffle.partitions"] = str(settings.state_partitions)
+        tuning[_PARTITIONS] = str(settings.state_partitions)
     return tuning

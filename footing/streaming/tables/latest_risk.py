@@ -48,6 +48,6 @@ def start_latest_risk(
 def stream_latest_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's newest score with their newest birth year."""
     scores, changes = tables.score_feed(data_dir), tables.change_feed(data_dir)
-    run = OneOffRun.over(spark, scores, changes)
+    run = OneOffRun.new(spark)
     run_to_end(start_latest_risk(spark, scores, changes, run.output, run.settings))
     return KeyedTable.open(spark, run.output).read()

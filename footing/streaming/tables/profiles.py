@@ -47,6 +47,6 @@ def read_profiles(spark: SparkSession, table_path: str) -> DataFrame:
 def profile_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every customer's current profile, from the change feed or else the snapshot."""
     snapshot, changes = tables.set_snapshot(spark, data_dir), tables.change_feed(data_dir)
-    run = OneOffRun.over(spark, changes)
+    run = OneOffRun.new(spark)
     run_to_end(start_profile_upsert(spark, snapshot, changes, run.output, run.settings))
     return read_profiles(spark, run.output)

@@ -16,9 +16,9 @@ _STORED_SCORE = (
 )
 
 
-def score_table(spark: SparkSession, path: str) -> KeyedTable:
+def score_table(spark: SparkSession, path: str, period: str | None = None) -> KeyedTable:
     """One score per customer and risk time. An older record never replaces a newer one."""
-    return KeyedTable(spark, path, _STORED_SCORE, SCORE_KEY, precedence=schemas.FEED_ORDER)
+    return KeyedTable(spark, path, _STORED_SCORE, SCORE_KEY, schemas.FEED_ORDER, period)
 
 
 def start_score_upsert(
@@ -36,6 +36,6 @@ def start_score_upsert(
 def score_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every score at its final value, and when that value was sent."""
     scores = tables.score_feed(data_dir)
-    run = OneOffRun.over(spark, scores)
+    run = OneOffRun.new(spark)
     run_to_end(start_score_upsert(spark, scores, run.output, run.settings))
     return score_table(spark, run.output).read().drop(*schemas.POSITION)

@@ -5,12 +5,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from footing.operators.profiles import latest_birth_years
+from footing.operators.risk_join import JoinLanes
 from footing.operators.scores import complete_scores
 from footing.operators.skew import Lanes
 from footing.sources import tables
 from footing.sources.feeds import Feed
 from footing.sources.keyed_table import KeyedTable
-from footing.streaming.lanes import pinned_lanes
+from footing.streaming.lanes import GrowingLanes
 from footing.streaming.runner import OneOffRun, RunSettings, for_each_batch, run_to_end
 
 PERIOD = "24 hours"
@@ -50,17 +51,19 @@ def start_risk_windows(
     birth_years = KeyedTable(spark, f"{settings.checkpoint}/birth_years", _BIRTH_YEAR, ["customer"])
     if birth_years.is_new:
         birth_years.merge(latest_birth_years(changes.batch(spark)), "first start")
-    lanes = pinned_lanes(spark, scores, changes, settings).scores
-
     table = KeyedTable(spark, table_path, _PERIOD_FIGURES, ["window_start", "birthYear"])
-    events = complete_scores(scores.salted_stream(spark), keep=["salt"])
-    figures = period_figures(events, birth_years.read(), lanes)
-    return for_each_batch(figures, table.merge, settings, mode="update")
+
+    def start(lanes: JoinLanes, pace: RunSettings) -> StreamingQuery:
+        events = complete_scores(scores.salted_stream(spark), keep=["salt"])
+        figures = period_figures(events, birth_years.read(), lanes.scores)
+        return for_each_batch(figures, table.merge, pace, mode="update")
+
+    return GrowingLanes(spark, scores, changes, settings, split_saves=False).start(start)
 
 
 def stream_risk_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scores by birth year in 24-hour periods that start every six hours."""
     scores, changes = tables.score_feed(data_dir), tables.change_feed(data_dir)
-    run = OneOffRun.over(spark, scores)
+    run = OneOffRun.new(spark)
     run_to_end(start_risk_windows(spark, scores, changes, run.output, run.settings))
     return KeyedTable.open(spark, run.output).read()

@@ -18,6 +18,9 @@ UNFRIENDLY_SESSION = {
     "spark.sql.session.timeZone": "America/St_Johns",
 }
 
+# Every state partition costs a stream several files per batch, however little it holds.
+SMALL = {"spark.sql.shuffle.partitions": "2"}
+
 
 def answers_over(data_dir):
     return lambda spark, name: QUERIES[name](spark, data_dir).toArrow()
@@ -25,7 +28,7 @@ def answers_over(data_dir):
 
 @pytest.fixture(scope="module")
 def recorded_answers(spark, request, recorded_data):
-    with run_together(spark, request, answers_over(recorded_data), {}) as answers:
+    with run_together(spark, request, answers_over(recorded_data), SMALL) as answers:
         yield answers
 
 
@@ -37,7 +40,7 @@ def odd_answers(spark, request, odd_data):
 
 @pytest.fixture(scope="module")
 def empty_answers(spark, request, empty_data):
-    with run_together(spark, request, answers_over(empty_data), {}) as answers:
+    with run_together(spark, request, answers_over(empty_data), SMALL) as answers:
         yield answers
 
 

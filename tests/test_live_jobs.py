@@ -1,30 +1,33 @@
 """What the streaming jobs have written at each point in time, not only at the end."""
 
+import json
 from dataclasses import replace
-from datetime import timedelta
+from datetime import UTC, datetime, timedelta
 from unittest.mock import Mock
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from footing.functions.times import HOUR
-from footing.operators.risk_join import JoinLanes, MatchWindow
-from footing.operators.skew import Lanes
+from footing.operators.risk_join import MatchWindow
+from footing.plans.matching.resume import resume_risk_job
 from footing.sources import tables
 from footing.sources.keyed_table import KeyedTable
+from footing.sources.sinks import FolderSink, NoSink
+from footing.streaming.console import Console
 from footing.streaming.customers.jumps import start_jump_alerts
 from footing.streaming.customers.silences import start_silence_job
 from footing.streaming.customers.visits import read_visits, start_visit_job
 from footing.streaming.feeds.dedupe import start_dedupe_job
+from footing.streaming.feeds.monitors import start_score_job
 from footing.streaming.joins.bounded import mark_end_of_input, start_bounded_join, start_outer_join
 from footing.streaming.joins.late_records import LatenessGate, start_gated_join
-from footing.streaming.joins.risk import start_risk_job
+from footing.streaming.joins.risk import start_recoverable_risk_job, start_risk_job
 from footing.streaming.joins.views import RISK_JOIN_STATEMENT, answer_over_views
-from footing.streaming.lanes import pin_lanes, pinned_lanes
 from footing.streaming.runner import run_to_end
 from footing.streaming.tables.latest_risk import start_latest_risk
 from tests.compare import assert_same_result, rows_of, stated_result
-from tests.records import at, naive, profile_save, score_event
+from tests.records import at, frame, naive, profile_save, record, score_event
 
 ADA, BEN, EVA = "ada@home.test", "ben@home.test", "eva@home.test"
 ONE_HOUR = MatchWindow(before=HOUR, after=HOUR)
@@ -88,23 +91,78 @@ def test_the_outer_join_releases_a_score_only_when_its_wait_is_over(
     assert written_after_run() == [(ADA, "1941"), (BEN, None), (EVA, None)]
 
 
-def test_the_gate_keeps_late_records_from_the_join_and_counts_them(
-    spark, scores, changes, sink, settings, tmp_path
+@pytest.mark.parametrize("batch_ends", [[9], [2, 5, 9]])
+def test_the_gate_drops_the_same_records_wherever_batches_end(
+    spark, scores, changes, sink, settings, tmp_path, batch_ends
 ):
     gate = LatenessGate(str(tmp_path / "gate"), lateness=HOUR)
     changes.send(profile_save(ADA), at(hours=10))
-    scores.send(score_event(ADA, 1.0), at(hours=10))
-    scores.send(score_event(ADA, 2.0), at(hours=8))
-    run_to_end(*start_gated_join(spark, scores.feed, changes.feed, gate, sink, settings))
-    scores.send(score_event(ADA, 3.0), at(hours=9))
-    scores.send(score_event(ADA, 4.0), at(hours=7))
-    scores.send(score_event(ADA, 5.0), at(hours=6), partition=1)
-    run_to_end(*start_gated_join(spark, scores.feed, changes.feed, gate, sink, settings))
-
-    assert rows_of(sink.read(spark, "score float")) == [(1.0,), (3.0,)]
+    # The fifth record is a year ahead, and the last is the first of a partition that lags.
+    for no, hour in enumerate([10, 10, 8, 9, 8760, 11, 11, 7, 6], start=1):
+        scores.send(score_event(ADA, no), at(hours=hour), partition=no // 9)
+        if no in batch_ends:
+            run_to_end(*start_gated_join(spark, scores.feed, changes.feed, gate, sink, settings))
+
+    assert rows_of(sink.read(spark, "score float")) == [(no,) for no in (1, 2, 4, 6, 7, 9)]
     dropped = gate.verdicts(spark).where("verdict = 'dropped'")
     late_hours = dropped.selectExpr("record_offset", "late_seconds / 3600")
-    assert rows_of(late_hours) == [(1, 2.0), (3, 3.0), (4, 4.0)]
+    assert rows_of(late_hours) == [(2, 2.0), (7, 4.0)]
+
+
+@pytest.mark.parametrize("start", [start_bounded_join, start_outer_join])
+def test_records_from_unset_and_runaway_clocks_still_match(
+    spark, scores, changes, sink, settings, start
+):
+    years = [1900, 1970, 9000, 2024]
+    for year in years:
+        changes.send(profile_save(ADA, str(year)), datetime(year, 1, 1, tzinfo=UTC))
+        scores.send(score_event(ADA, year), datetime(year, 1, 1, tzinfo=UTC))
+    run_to_end(start(spark, scores.feed, changes.feed, sink, settings))
+    written = sink.read(spark, "score float, birthYear string")
+    assert rows_of(written) == [(year, str(year)) for year in sorted(years)]
+
+
+def test_a_job_without_another_output_prints_every_row(spark, scores, settings, capsys):
+    scores.deliver(record(score_event(f"guest{no}@home.test", no), no) for no in range(1050))
+    run_to_end(start_score_job(spark, scores.feed, NoSink(), settings))
+    console = capsys.readouterr().out
+    assert all(f"|guest{no}@home.test" in console for no in range(1050))
+
+
+def test_a_preview_says_what_it_leaves_out_and_cells_can_be_cut(spark, capsys):
+    Console(rows=2, width=8).show(spark.range(50).selectExpr("repeat('x', 30) AS wide"))
+    console = capsys.readouterr().out
+    assert console.count("|xxxxx...|") == 2
+    assert "2 of 50 rows" in console
+
+
+def test_each_pair_is_published_once_across_a_lost_checkpoint(
+    spark, scores, changes, sink, settings, tmp_path
+):
+    positions, recovered = str(tmp_path / "positions"), FolderSink(str(tmp_path / "recovered"))
+
+    def send(no):
+        scores.deliver([record(score_event(ADA, no), no, topic="scores")])
+        changes.deliver([record(profile_save(ADA, str(no)), no, topic="changes")])
+
+    def run_on(checkpoint):
+        own = replace(settings, checkpoint=str(tmp_path / checkpoint))
+        feeds = scores.feed, changes.feed
+        run_to_end(start_recoverable_risk_job(spark, *feeds, sink, own, positions))
+
+    send(0)
+    run_on("lost")
+    send(1)
+    records = scores.feed.batch(spark), changes.feed.batch(spark)
+    resume_risk_job(*records, frame(spark, "reader_offsets", []), recovered, positions)
+    for no in (2, 3):
+        send(no)
+        run_on("new")
+
+    published = [json.loads(value) for (value,) in rows_of(sink.read(spark, "value string"))]
+    pairs = [(float(point["score"]), point["birthYear"]) for point in published]
+    pairs += rows_of(recovered.read(spark, "score float, birthYear string"))
+    assert sorted(pairs) == [(score, str(year)) for score in range(4) for year in range(4)]
 
 
 def test_a_gate_that_crashes_after_admitting_records_does_not_admit_them_again(
@@ -175,16 +233,10 @@ def test_both_zeros_are_the_same_event(spark, scores, sink, settings):
     assert sink.read(spark, "score float").count() == 1
 
 
-def test_lanes_cannot_change_under_a_checkpoint(spark, scores, changes, settings):
-    chosen = JoinLanes(scores=Lanes({ADA: 4}))
-    pin_lanes(spark, chosen, settings)
-    assert pinned_lanes(spark, scores.feed, changes.feed, settings) == chosen
-    with pytest.raises(ValueError, match="new checkpoint"):
-        pin_lanes(spark, JoinLanes(), settings)
-
-
 def test_the_views_answer_the_same_statement_as_a_batch(spark, odd_data):
     records = tables.score_records(spark, odd_data), tables.change_records(spark, odd_data)
     expected = stated_result(odd_data, "sql_over_views")
     assert_same_result(answer_over_views(RISK_JOIN_STATEMENT, *records), expected)
+    unlaned = RISK_JOIN_STATEMENT.replace("laned_", "").replace("AND p.lane = s.lane", "")
+    assert_same_result(answer_over_views(unlaned, *records), expected)
     assert answer_over_views("SELECT * FROM envelopes", *records).columns == ["key", "zSetEntries"]

@@ -1,20 +1,33 @@
 """Properties of the plans that decide whether the jobs hold up on large and skewed data."""
 
+import re
+
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footing.catalog import QUERIES
-from footing.operators.risk_join import JoinLanes, join_in_lanes, profile_side, score_side
+from footing.operators.profiles import profile_saves
+from footing.operators.risk_join import (
+    JoinLanes,
+    join_in_lanes,
+    profile_side,
+    risk_pairs,
+    score_side,
+    with_salt,
+)
 from footing.operators.scores import settled_scores
 from footing.operators.skew import Lanes, lookup
 from footing.session import session_settings
 from footing.sources import tables
+from footing.sources.keyed_table import KeyedTable
+from footing.streaming.customers.jumps import start_jump_alerts
+from footing.streaming.customers.visits import start_visit_job
 from footing.streaming.joins.risk import start_join_job
-from footing.streaming.lanes import pin_lanes
+from footing.streaming.lanes import GrowingLanes
 from footing.streaming.runner import RunSettings, run_to_end
 from tests.compare import rows_of
-from tests.records import feed_of, profile_save, record, score_event
+from tests.records import at, feed_of, profile_save, record, score_event
 
 BUSY = "desk@home.test"
 
@@ -29,7 +42,7 @@ def plan_of(capsys):
 
 
 @pytest.mark.parametrize(
-    ("name", "parses"), [("score_parse", 1), ("usable_profiles", 2), ("risk_wire", 3)]
+    ("name", "parses"), [("score_parse", 1), ("usable_profiles", 2), ("risk_wire", 1)]
 )
 def test_filters_and_joins_do_not_repeat_a_parse(spark, odd_data, plan_of, name, parses):
     plan = plan_of(QUERIES[name](spark, odd_data))
@@ -37,6 +50,13 @@ def test_filters_and_joins_do_not_repeat_a_parse(spark, odd_data, plan_of, name,
     assert "Python" not in plan
 
 
+def test_a_join_in_lanes_parses_each_payload_once(spark, odd_data, plan_of):
+    scores = score_side(with_salt(tables.score_records(spark, odd_data)))
+    saves = profile_side(with_salt(tables.change_records(spark, odd_data)))
+    pairs = join_in_lanes(scores, saves, JoinLanes(Lanes({BUSY: 3}), Lanes({BUSY: 2})))
+    assert plan_of(pairs).count("from_json(") == 3
+
+
 def test_settling_scores_parses_them_once(spark, odd_data, plan_of):
     plan = plan_of(settled_scores(tables.score_records(spark, odd_data)))
     assert plan.count("from_json(") == 1
@@ -85,14 +105,15 @@ def test_the_streaming_join_spreads_even_copies_of_one_record_over_its_state(
 def test_an_account_with_few_rows_but_many_pairs_is_spread_on_both_sides(spark):
     guests = [score_event(f"guest{no}@home.test", 1.0) for no in range(3000)]
     scores = feed_of(spark, *guests, *[score_event(BUSY, 1.0)] * 3000)
-    lanes = JoinLanes.measure(scores, feed_of(spark, *[profile_save(BUSY)] * 3000))
+    lanes = JoinLanes.measure(scores, profile_saves(feed_of(spark, *[profile_save(BUSY)] * 3000)))
     assert list(lanes.scores.busy) == list(lanes.profiles.busy) == [BUSY]
     assert 8 <= lanes.scores.busy[BUSY] <= 32
     assert 8 <= lanes.profiles.busy[BUSY] <= 32
 
 
 def test_a_profile_that_is_saved_without_end_counts_once(spark, scores, changes, sink, settings):
-    pin_lanes(spark, JoinLanes(scores=Lanes({BUSY: 3}), profiles=Lanes({BUSY: 5})), settings)
+    lanes = JoinLanes(scores=Lanes({BUSY: 3}), profiles=Lanes({BUSY: 5}))
+    GrowingLanes(spark, scores.feed, changes.feed, settings).pin(lanes)
     for score in (1.0, 2.0):
         changes.deliver(record(profile_save(BUSY), offset) for offset in range(50))
         scores.send(score_event(BUSY, score))
@@ -109,3 +130,44 @@ def test_each_pair_meets_once_when_both_sides_have_lanes(spark):
     scores, saves = (feed.withColumn("salt", F.col("record_offset")) for feed in (scores, saves))
     pairs = rows_of(join_in_lanes(score_side(scores), profile_side(saves), lanes))
     assert len(set(pairs)) == len(pairs) == 2 * 20 * 9
+
+
+@pytest.mark.parametrize(("score_lanes", "save_lanes"), [(1, 1), (3, 1), (1, 3), (3, 3)])
+def test_lanes_change_no_row_of_an_outer_join(spark, score_lanes, save_lanes):
+    emails = [BUSY, "unsaved@home.test"]
+    scores = score_side(with_salt(feed_of(spark, *(score_event(email, 1) for email in emails))))
+    saves = profile_side(with_salt(feed_of(spark, profile_save(BUSY))))
+    lanes = JoinLanes(*(Lanes(dict.fromkeys(emails, count)) for count in (score_lanes, save_lanes)))
+    rows = join_in_lanes(scores, saves, lanes, keep_unmatched_scores=True)
+    assert rows_of(rows.select("customer", "birthYear")) == [(BUSY, "1950"), (emails[1], None)]
+
+
+def test_no_task_of_the_batch_join_forms_most_of_an_accounts_pairs(spark):
+    scores = feed_of(spark, *[score_event(BUSY, 1.0)] * 5000)
+    saves = feed_of(spark, *[profile_save(BUSY)] * 1000)
+    as_if_large = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    with session_settings(spark, as_if_large):
+        tasks = rows_of(risk_pairs(scores, saves).groupBy(F.spark_partition_id()).count())
+    assert sum(size for _, size in tasks) == 5_000_000
+    assert max(size for _, size in tasks) < 2 * 5_000_000 / 8
+
+
+@pytest.mark.parametrize("start", [start_jump_alerts, start_visit_job])
+def test_a_batch_reads_only_nearby_weeks(spark, scores, output, settings, monkeypatch, start):
+    scores.deliver(record(score_event(BUSY, day % 2 * 20, at(days=day)), day) for day in range(200))
+    run_to_end(start(spark, scores.feed, output, settings))
+
+    files, read = [], KeyedTable.read
+
+    def noting_files(*arguments, **options):
+        rows = read(*arguments, **options)
+        files.extend(rows.inputFiles())
+        return rows
+
+    monkeypatch.setattr(KeyedTable, "read", noting_files)
+    scores.send(score_event(BUSY, 5.0, at(days=100, minutes=10)), partition=1)
+    run_to_end(start(spark, scores.feed, output, settings))
+    assert 1 <= len(set(re.findall(r"period=\d+", " ".join(files)))) <= 3

@@ -106,3 +106,19 @@ def test_a_recovery_continues_from_the_positions_that_the_last_one_saved(spark,
 def test_gaps_are_found_across_blocks_of_offsets(spark, odd_data, block_bits):
     gaps = missing_offsets(tables.all_records(spark, odd_data), block_bits)
     assert_same_result(gaps, stated_result(odd_data, "offset_gaps"))
+
+
+def test_a_backfill_empties_a_covered_day_without_matches(spark, output):
+    saves = feed_of(spark, profile_save(ADA))
+    backfill_points(scores_sent(spark, (0, 1.0), (1, 2.0)), saves, output)
+    stored = backfill_points(scores_sent(spark, (1, 2.0)), feed_of(spark), output)
+    assert rows_of(stored.select("score_day", "score")) == [(date(2024, 3, 1), 1.0)]
+
+
+def test_a_repaired_load_leaves_no_rejected_row(spark, sink, tmp_path):
+    quarantine = FolderSink(str(tmp_path / "bad"))
+    quarantine_scores(feed_of(spark, "other junk"), sink, quarantine, "other")
+    for second in ("not json", score_event(ADA, 2.0)):
+        quarantine_scores(feed_of(spark, score_event(ADA, 1.0), second), sink, quarantine, "../a b")
+    assert rows_of(sink.read(spark, "score float")) == [(1.0,), (2.0,)]
+    assert rows_of(quarantine.read(spark, "record_value binary")) == [(b"other junk",)]
