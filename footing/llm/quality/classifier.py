@@ -3,10 +3,13 @@
 One dictionary is trained on good text and one on bad. A text's *advantage* is the number of bytes
 that the good one saves over the bad one, per byte of text. A logistic curve, fitted on documents
 that neither dictionary has seen, turns the advantage into the chance that the text is good.
+
+A text that only repeats itself needs neither dictionary, and its advantage is near 0 like that of a
+very short good one. The curve tells the two apart by their *ratio* of compressed to plain size.
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -33,7 +36,8 @@ _LEVEL = 3
 class CompressionModel:
     good_dictionary: bytes
     bad_dictionary: bytes
-    slope: float = 0.0
+    advantage_weight: float = 0.0
+    log_ratio_weight: float = 0.0
     intercept: float = 0.0
 
 
@@ -67,22 +71,24 @@ def fit_quality_model(
         docs.select("doc_id", "text")
         .join(F.broadcast(chosen), "doc_id")
         .where("text <> ''")
-        .withColumn("advantage", _advantage(model))
+        .withColumn("sizes", _compared(model))
         .groupBy("doc_id", "label")
-        .agg(F.max("advantage"))
+        .agg(F.max("sizes").alias("sizes"))
+        .select("label", "sizes.advantage", F.log("sizes.ratio"))
     )
-    _, is_good, advantages = np.array(sorted(measured.collect()), float).reshape(-1, 3).T
-    return _calibrated(model, advantages, is_good == 1)
+    rows = np.array(sorted(measured.collect()), float).reshape(-1, 3)
+    return _calibrated(model, rows[:, 1:], rows[:, 0] == 1)
 
 
 def score_quality(docs: DataFrame, model: CompressionModel) -> DataFrame:
-    """Every row with its ``advantage`` and its ``score``, the chance from 0 to 1 that it is good.
+    """Every row with its ``advantage``, ``ratio`` and ``score``, the chance that it is good.
 
-    Only the text counts, and all of it. A null or empty text has advantage 0 and scores 0. Rows
+    Only the text counts, and all of it. For a null or empty text, all three are 0. Rows
     without an id and repeated rows are scored like any other, and an empty table gives no rows.
     """
-    scored = with_fields(docs, F.struct(_advantage(model).alias("advantage")))
-    logit = model.slope * F.col("advantage") + model.intercept
+    scored = with_fields(docs, _compared(model))
+    evidence = model.advantage_weight * F.col("advantage") + model.log_ratio_weight * F.log("ratio")
+    logit = evidence + model.intercept
     score = F.when(F.col("text") != "", 1 / (1 + F.exp(-logit))).otherwise(0.0)
     return scored.withColumn("score", score)
 
@@ -103,9 +109,9 @@ def _dictionary(samples: list[bytes], size: int) -> bytes:
         return b"".join(samples)[:size]
 
 
-def _advantage(model: CompressionModel) -> Column:
-    @F.arrow_udf("double")
-    def advantages(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+def _compared(model: CompressionModel) -> Column:
+    @F.arrow_udf("advantage double, ratio double")
+    def compare(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         as_good, as_bad = (
             zstandard.ZstdCompressor(
                 _LEVEL, zstandard.ZstdCompressionDict(dictionary), write_dict_id=False
@@ -113,23 +119,21 @@ def _advantage(model: CompressionModel) -> Column:
             for dictionary in (model.good_dictionary, model.bad_dictionary)
         )
 
-        def advantage(text: bytes) -> float:
-            chunks = (text[at : at + _CHUNK_BYTES] for at in range(0, len(text), _CHUNK_BYTES))
-            saved = sum(len(as_bad(chunk)) - len(as_good(chunk)) for chunk in chunks)
-            return saved / max(len(text), 1)
+        def measure(text: bytes) -> dict[str, float]:
+            chunks = [text[at : at + _CHUNK_BYTES] for at in range(0, len(text), _CHUNK_BYTES)]
+            good, bad = (sum(map(len, map(compress, chunks))) for compress in (as_good, as_bad))
+            plain = max(len(text), 1)
+            return {"advantage": (bad - good) / plain, "ratio": good / plain}
 
         for texts in text_slices(batches):
-            yield pa.array(map(advantage, texts.cast(pa.binary()).to_pylist()), pa.float64())
+            yield pa.array(list(map(measure, texts.cast(pa.binary()).to_pylist())))
 
-    return advantages("text")
+    return compare("text")
 
 
-def _calibrated(
-    model: CompressionModel, advantages: np.ndarray, is_good: np.ndarray
-) -> CompressionModel:
+def _calibrated(model: CompressionModel, inputs: np.ndarray, good: np.ndarray) -> CompressionModel:
     """Platt scaling. Its softened targets keep the curve finite if the classes do not overlap."""
-    targets = np.where(is_good, 1 - 1 / (is_good.sum() + 2), 1 / ((~is_good).sum() + 2))
+    targets = np.where(good, 1 - 1 / (good.sum() + 2), 1 / ((~good).sum() + 2))
     ones = np.ones(len(targets))
-    features = np.column_stack([advantages, ones])
-    slope, intercept = fit_logistic(features, targets, ones, prior=np.zeros(2), pull=1e-6)
-    return replace(model, slope=float(slope), intercept=float(intercept))
+    weights = fit_logistic(np.column_stack([inputs, ones]), targets, ones, np.zeros(3), pull=1e-6)
+    return CompressionModel(model.good_dictionary, model.bad_dictionary, *weights.tolist())

@@ -28,8 +28,8 @@ SYLLABLES = "ba ke di lo mu na pe ri so tu va ze an el in or".split()
 # Names that the operators use for results or along the way, and some that need quoting.
 CLASHING_NAMES = """
     row key size count place pile node root group tile digest start end cut cuts rank label ids
-    advantage score removed copies kept failed_bits n_words secrets personal_data lang_pred segments
-    length offset shard block floor a.b odd`name
+    advantage ratio score removed copies kept failed_bits n_words secrets personal_data lang_pred
+    segments length offset shard block floor a.b odd`name
 """.split()
 
 BLANK_TEXTS = [None, "", " \n\t "]
