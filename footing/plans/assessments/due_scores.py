@@ -34,11 +34,11 @@ class ScoreFormula:
     are what :func:`fit_score_formula` found on the traffic of the first half of 2024.
     """
 
-    intercept: float = -36.0
-    pace: float = 41.8
-    unsteadiness: float = 18.5
-    recent_pace: float = 5.9
-    recent_unsteadiness: float = 22.1
+    intercept: float = -36.12
+    pace: float = 42.14
+    unsteadiness: float = 16.09
+    recent_pace: float = 5.96
+    recent_unsteadiness: float = 22.32
 
 
 def unserved_tests(uploads: DataFrame, scores: DataFrame) -> DataFrame:
