@@ -18,6 +18,9 @@ _ID_BYTES = 4
 _MOST_KNOWN_WORDS = 1_000_000
 _TEXTS_PER_CALL = 1024
 
+# Some letters beyond Latin-1 normalise to a letter and a mark, which would join the punctuation.
+_PLAIN_WORD = r"^(?P<stem>[A-Za-zÀ-ÖØ-öø-ÿ]+)(?P<tail>[!\"#$%&)*,.:;?]*)$"
+
 _PROBE = "It's  a\tTest,\n\n12 34 \r\nwords!  Élan\x0b(x)\x0c. . "
 
 _PIECES = pa.schema(
@@ -57,7 +60,7 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, max_length: int, end_id:
         for batch in batches:
             encoder = encoder or Encoder(definition)
             doc_ids = iter(batch["doc_id"].to_pylist())
-            for texts in text_slices([batch["text"]], 1 << 22):
+            for texts in text_slices([batch["text"]], 1 << 23):
                 encoded = (ids.as_py() + end for ids in encoder.encode(texts))
                 pieces = [piece for ids in encoded for piece in pieces_of(next(doc_ids), ids)]
                 yield pa.record_batch(list(zip(*pieces, strict=True)), schema=_PIECES)
@@ -68,7 +71,11 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, max_length: int, end_id:
 
 
 class Encoder:
-    """A task's tokenizer. If that drops white space, each distinct word is encoded only once."""
+    """A task's tokenizer.
+
+    One that ignores white space and case, and parts letters from punctuation, has to see each word
+    only once, however it is capitalised or punctuated. A probe tells whether it is of that kind.
+    """
 
     def __init__(self, definition: str):
         # Spark already runs one task per core.
@@ -76,22 +83,31 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        whole, *parts = self._encode_each(pa.array([_PROBE, *_PROBE.split()])).to_pylist()
-        self._goes_by_words = whole == b"".join(parts)
         self._words, self._ids = pa.array([], pa.string()), pa.array([], pa.binary())
+        probe = pa.array([_PROBE])
+        self._goes_by_words = self._encode_by_words(probe) == self._encode_each(probe)
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The packed ids of each text."""
-        if not self._goes_by_words:
-            return self._encode_each(texts)
+        return self._encode_by_words(texts) if self._goes_by_words else self._encode_each(texts)
+
+    def _encode_by_words(self, texts: pa.Array) -> pa.Array:
         lists = pc.ascii_split_whitespace(texts.cast(pa.string()))
+        coded = lists.flatten().dictionary_encode()
+        words = coded.dictionary
+        stems, tails = pc.extract_regex(words, _PLAIN_WORD).flatten()
+        parts = [pc.coalesce(pc.ascii_lower(stems), words), tails.fill_null("")]
+        ids = self._recall(pa.concat_arrays(parts))
+        ids = pc.binary_join_element_wise(ids[: len(words)], ids[len(words) :], b"")
+        return pc.binary_join(pa.ListArray.from_arrays(lists.offsets, ids.take(coded.indices)), b"")
+
+    def _recall(self, words: pa.Array) -> pa.Array:
         # Codes go by first appearance, so known words keep theirs and new ones follow.
         known = len(self._words)
-        coded = pa.concat_arrays([self._words, lists.flatten()]).dictionary_encode()
+        coded = pa.concat_arrays([self._words, words]).dictionary_encode()
         ids = pa.concat_arrays([self._ids, self._encode_each(coded.dictionary[known:])])
         self._words, self._ids = coded.dictionary[:_MOST_KNOWN_WORDS], ids[:_MOST_KNOWN_WORDS]
-        by_word = pa.ListArray.from_arrays(lists.offsets, ids.take(coded.indices[known:]))
-        return pc.binary_join(by_word, b"")
+        return ids.take(coded.indices[known:])
 
     def _encode_each(self, texts: pa.Array) -> pa.Array:
         encodings = (
