@@ -5,12 +5,14 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from footing.operators.parsing import compute_once
 from footing.operators.quantiles import median_and_spread
 from footing.operators.regression import is_finite
 from footing.operators.scores import settled_scores
+from footing.operators.skew import lookup, rows_per_slice
 from footing.operators.top_rows import first_rows
 from footing.sources import tables
-from footing.sources.scratch import materialize
+from footing.sources.scratch import materialize, materialize_as_table
 
 LEAST_SCORES = 5
 SEGMENTS = 4
@@ -26,7 +28,36 @@ _SETTLED_MOVE = 0.01
 def customer_traits(settled: DataFrame) -> DataFrame:
     """The :data:`TRAITS` of each customer with enough scores. Medians keep slips out of them."""
     settled = materialize(settled)
+    sizes = settled.groupBy("customer").count()
+    is_busy = F.col("count") > rows_per_slice(settled.sparkSession, total_rows=0)
+    busy = materialize_as_table(sizes.where(is_busy).select("customer"))
+    if busy.isEmpty():
+        return _traits_in_memory(settled)
+    usual, large = (lookup(settled, busy, ["customer"], how) for how in ("anti", "semi"))
+    return _traits_in_memory(usual).unionByName(_traits_in_slices(materialize(large)))
 
+
+def _traits_in_memory(settled: DataFrame) -> DataFrame:
+    """One aggregate, for customers whose history is too short to be worth slicing."""
+
+    def median_of(values: Column) -> Column:
+        ordered, size = F.sort_array(values), F.size(values)
+        return (ordered[F.shiftright(size - 1, 1)] + ordered[F.shiftright(size, 1)]) / 2
+
+    history = F.sort_array(F.collect_list(F.struct("risk_time", "score")))["score"]
+    scores, median = F.col("scores"), F.col("median_score")
+    first, last = (F.slice(scores, start, _DRIFT_SCORES) for start in (1, -_DRIFT_SCORES))
+    customers = settled.groupBy("customer").agg(history.cast("array<double>").alias("scores"))
+    customers = customers.where(F.size(scores) >= LEAST_SCORES)
+    return compute_once(customers, median_score=median_of(scores)).select(
+        "customer",
+        median,
+        median_of(F.transform(scores, lambda score: F.abs(score - median))).alias("spread"),
+        (median_of(last) - median_of(first)).alias("drift"),
+    )
+
+
+def _traits_in_slices(settled: DataFrame) -> DataFrame:
     def median_at_end(order: Column, name: str) -> DataFrame:
         ends = first_rows(settled, "customer", [order], _DRIFT_SCORES)
         return ends.groupBy("customer").agg(F.median("score").alias(name))

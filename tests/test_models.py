@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from footing.operators.scores import complete_scores, settled_scores
+from footing.operators.skew import MIN_SLICE_ROWS
 from footing.plans.assessments.due_scores import (
     fit_score_formula,
     recompute_scores,
@@ -15,8 +16,9 @@ from footing.plans.assessments.due_scores import (
 )
 from footing.plans.customers.smoothing import with_last_week
 from footing.plans.models.forecast import forecast_newest_scores, next_score_forecast
-from footing.plans.models.segments import customer_risk_segments
+from footing.plans.models.segments import customer_risk_segments, customer_traits
 from footing.plans.models.steps import HOLD_OUT_FROM, estimate_scores, score_from_steps_model
+from footing.session import session_settings
 from footing.sources import tables
 from tests.compare import assert_same_rows, decoded_rows, rows_of
 from tests.records import at, typed_frame
@@ -153,3 +155,10 @@ def test_an_extreme_score_leaves_no_trace_in_later_weeks(spark, extreme):
     settled = typed_frame(spark, scores, "customer string, risk_time timestamp, score float")
     last = with_last_week(settled).where("score = 1").first()
     assert (last.scores_7d, last.mean_7d) == (2, 1_000_000.5)
+
+
+def test_traits_are_the_same_whether_or_not_a_customer_counts_as_busy(spark, odd_data):
+    settled = settled_scores(tables.score_records(spark, odd_data))
+    with session_settings(spark, {MIN_SLICE_ROWS: "22"}):
+        partly_sliced = rows_of(customer_traits(settled))
+    assert rows_of(customer_traits(settled)) == partly_sliced
