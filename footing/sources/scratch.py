@@ -3,6 +3,8 @@
 Whatever is kept there outlives the executor that computed it.
 """
 
+import atexit
+import shutil
 import tempfile
 import uuid
 from typing import Any
@@ -19,6 +21,7 @@ def shared_folder(spark: SparkSession) -> str:
             if not context.master.startswith("local"):
                 raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
             folder = tempfile.mkdtemp(prefix="footing-")
+            atexit.register(shutil.rmtree, folder, ignore_errors=True)
         context.setCheckpointDir(folder)
     return context.getCheckpointDir()
 
