@@ -26,8 +26,9 @@ class JoinLanes:
 
     @classmethod
     def measure(cls, score_records: DataFrame, saves: DataFrame) -> "JoinLanes":
-        """Lanes on both sides for the accounts that need them."""
-        return cls(*account_traffic(score_records, saves).lanes(split_right=True))
+        """Lanes on both sides for the accounts that need them, by all of their ``saves``."""
+        traffic = Traffic.measure(_sampled_senders(score_records), saves, "email")
+        return cls(*traffic.lanes(split_right=True))
 
 
 @dataclass(frozen=True)
@@ -50,10 +51,10 @@ class MatchWindow:
         return F.col("profile_clock").between(clock - before, clock + after) & (nearest == saved)
 
 
-def account_traffic(score_records: DataFrame, saves: DataFrame) -> Traffic:
-    """The busiest accounts, by their scores and profile saves."""
-    scores = customer_scores(traffic_sample(score_records)).selectExpr("customer AS email")
-    return Traffic.measure(scores, saves, "email")
+def sampled_traffic(score_records: DataFrame, change_records: DataFrame) -> Traffic:
+    """The busiest accounts, at the price of parsing only a sample of either feed."""
+    saves = profile_saves(traffic_sample(change_records))
+    return Traffic.measure(_sampled_senders(score_records), saves, "email", right_is_sample=True)
 
 
 def risk_pairs(score_records: DataFrame, change_records: DataFrame) -> DataFrame:
@@ -146,3 +147,7 @@ def graph_records(points: DataFrame) -> DataFrame:
     fields = F.struct(*(F.col(name).cast("string").alias(name) for name in POINT_COLUMNS))
     value = F.to_json(fields, {"ignoreNullFields": "true"})
     return points.select(F.col("customer").alias("key"), value.alias("value"))
+
+
+def _sampled_senders(score_records: DataFrame) -> DataFrame:
+    return customer_scores(traffic_sample(score_records)).selectExpr("customer AS email")

@@ -93,16 +93,18 @@ class Traffic:
     slices: int
 
     @classmethod
-    def measure(cls, left_sample: DataFrame, right: DataFrame, key: str) -> "Traffic":
-        """From a :func:`traffic_sample` of the large side and all of the small one.
+    def measure(
+        cls, left_sample: DataFrame, right: DataFrame, key: str, right_is_sample: bool = False
+    ) -> "Traffic":
+        """From a :func:`traffic_sample` of the large side, and the small side whole or sampled.
 
-        A sample would miss most of a key's few rows there, though each multiplies its pairs.
+        Whole is better where it is at hand: each of a key's few rows there multiplies its pairs.
         """
-        spark = right.sparkSession
+        spark, right_share = right.sparkSession, _TRAFFIC_SAMPLE if right_is_sample else 1
         sides = left_sample.selectExpr(key, "true AS is_left").union(right.selectExpr(key, "false"))
         estimates = sides.groupBy(key).agg(
             (F.count_if("is_left") / _TRAFFIC_SAMPLE).alias("left_rows"),
-            F.count_if(~F.col("is_left")).alias("right_rows"),
+            (F.count_if(~F.col("is_left")) / right_share).alias("right_rows"),
         )
         rows, pairs = F.expr("left_rows + right_rows"), F.expr("left_rows * right_rows")
         estimates, measured = materialize_and_measure(estimates, total=F.sum(rows))

@@ -17,8 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from footing.operators.profiles import profile_saves
-from footing.operators.risk_join import JoinLanes, account_traffic, remembered_saves
+from footing.operators.risk_join import JoinLanes, remembered_saves, sampled_traffic
 from footing.operators.skew import Lanes
 from footing.sources.feeds import Feed
 from footing.sources.filesystem import Location
@@ -64,8 +63,8 @@ class GrowingLanes:
             return True
         now, reviews = datetime.now(UTC), self._folder("reviewed").names()
         since = datetime.fromtimestamp(int(reviews[-1]), UTC) if reviews else None
-        saves = profile_saves(self.changes.batch(self.spark, since))
-        traffic = account_traffic(self.scores.batch(self.spark, since), saves)
+        recent = (feed.batch(self.spark, since) for feed in (self.scores, self.changes))
+        traffic = sampled_traffic(*recent)
         wanted = JoinLanes(*traffic.lanes(split_right=self.split_saves and not versions))
         current = self.planned() if versions else None
         if current is not None:
@@ -97,10 +96,15 @@ class GrowingLanes:
         return start_query(self.planned(), self.settings)
 
     def sent(self, schema: str) -> DataFrame:
-        """The stream of what was written for new lanes."""
+        """The stream of what was written for new lanes.
+
+        Spark leaves it out of the plan while it is empty, and refuses stored state whose columns
+        later turn nullable. So its lanes and flags are declared never to be null.
+        """
         folder = self._folder("sent")
         folder.make_folder()
-        return self.spark.readStream.schema(schema).parquet(folder.path, recursiveFileLookup=True)
+        rows = self.spark.readStream.schema(schema).parquet(folder.path, recursiveFileLookup=True)
+        return rows.fillna({"only_lane": 0}).fillna(True)
 
     def earlier_saves(self, new_lanes: DataFrame) -> DataFrame:
         """The saves in the join's state, once for each new lane of their account."""

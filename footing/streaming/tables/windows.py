@@ -1,39 +1,51 @@
-"""Risk by birth year over sliding periods, for a live trend chart."""
+"""Risk by birth year over sliding periods, for a live trend chart.
+
+Joining a stream to a stored table would scan that table in every batch. So the birth years are
+streamed into the join's state once, where a batch looks up only its own customers.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from footing.operators.profiles import latest_birth_years
-from footing.operators.risk_join import JoinLanes
+from footing.operators.risk_join import JoinLanes, join_in_lanes
 from footing.operators.scores import complete_scores
 from footing.operators.skew import Lanes
+from footing.session import session_settings
 from footing.sources import tables
 from footing.sources.feeds import Feed
+from footing.sources.filesystem import Location
+from footing.sources.folders import replace_folder
 from footing.sources.keyed_table import KeyedTable
+from footing.sources.scratch import materialize
 from footing.streaming.lanes import GrowingLanes
-from footing.streaming.runner import OneOffRun, RunSettings, for_each_batch, run_to_end
+from footing.streaming.runner import OneOffRun, RunSettings, for_each_batch, run_to_end, stream_of
 
 PERIOD = "24 hours"
 SLIDE = "6 hours"
 
-_BIRTH_YEAR = "customer string, birthYear string"
+# Scores leave the join's state by the time at which they were read. This allows for the clocks of
+# the machines on which the job is restarted.
+_CLOCK_TOLERANCE = "1 hour"
+
+_JOIN_SETTINGS = {
+    # The birth years stop coming, which must not hold the watermark back.
+    "spark.sql.streaming.multipleWatermarkPolicy": "max",
+    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+}
+
+_BIRTH_YEAR = "email string, birthYear string"
+_KEY = ["window_start", "birthYear"]
 _PERIOD_FIGURES = (
     "window_start timestamp, birthYear string, scores bigint, mean_score double, max_score float"
 )
 
 
-def period_figures(scores: DataFrame, birth_years: DataFrame, lanes: Lanes) -> DataFrame:
-    """The count, mean and maximum of salted ``scores`` by period of risk time and birth year.
-
-    There is no watermark: a late score must still count, and the state is small, one row per
-    period and birth year.
-    """
-    dated = scores.withColumn("lane", lanes.one_of("customer", "salt")).join(
-        birth_years.withColumn("lane", lanes.all_of("customer")), ["customer", "lane"]
-    )
+def period_figures(dated_scores: DataFrame) -> DataFrame:
+    """The count, mean and maximum of scores by period of risk time and birth year."""
     window_start = F.window("risk_time", PERIOD, SLIDE).start.alias("window_start")
-    return dated.groupBy(window_start, "birthYear").agg(
+    return dated_scores.groupBy(window_start, "birthYear").agg(
         F.count("*").alias("scores"),
         F.avg("score").alias("mean_score"),
         F.max("score").alias("max_score"),
@@ -43,22 +55,33 @@ def period_figures(scores: DataFrame, birth_years: DataFrame, lanes: Lanes) -> D
 def start_risk_windows(
     spark: SparkSession, scores: Feed, changes: Feed, table_path: str, settings: RunSettings
 ) -> StreamingQuery:
-    """After each batch, upsert the periods it changed.
+    """Add each batch to the periods that it touches, however late its scores are.
 
     The profiles are read once, at the first start, and kept with the checkpoint. A restart thus
     goes on with the birth years under which the earlier scores were counted.
     """
-    birth_years = KeyedTable(spark, f"{settings.checkpoint}/birth_years", _BIRTH_YEAR, ["customer"])
-    if birth_years.is_new:
-        birth_years.merge(latest_birth_years(changes.batch(spark)), "first start")
-    table = KeyedTable(spark, table_path, _PERIOD_FIGURES, ["window_start", "birthYear"])
+    folder = f"{settings.checkpoint}/birth_years"
+    if not (is_complete := Location(spark, f"{folder}_complete")).exists():
+        replace_folder(latest_birth_years(changes.batch(spark)).toDF("email", "birthYear"), folder)
+        is_complete.make_folder()
+    table = KeyedTable(spark, table_path, _PERIOD_FIGURES, _KEY)
+    growing = GrowingLanes(spark, scores, changes, settings, split_saves=False)
+
+    def add(batch: DataFrame, label: str) -> None:
+        if not table.is_new and stream_of(table.last_label) != stream_of(label):
+            raise ValueError(f"{table_path} is from another checkpoint: scores would count twice")
+        figures = materialize(period_figures(batch))
+        stored = table.read(among=figures.select(*_KEY))
+        table.exchange(stored, _pooled(stored.unionByName(figures)), label)
 
     def start(lanes: JoinLanes, pace: RunSettings) -> StreamingQuery:
+        years = spark.readStream.schema(_BIRTH_YEAR).parquet(folder).withColumn("salt", F.lit(0))
         events = complete_scores(scores.salted_stream(spark), keep=["salt"])
-        figures = period_figures(events, birth_years.read(), lanes.scores)
-        return for_each_batch(figures, table.merge, pace, mode="update")
+        dated = _with_birth_years(events, growing.with_earlier_saves(years), lanes.scores)
+        with session_settings(spark, _JOIN_SETTINGS):
+            return for_each_batch(dated, add, pace)
 
-    return GrowingLanes(spark, scores, changes, settings, split_saves=False).start(start)
+    return growing.start(start, growing.earlier_saves)
 
 
 def stream_risk_windows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,3 +90,25 @@ def stream_risk_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     run = OneOffRun.new(spark)
     run_to_end(start_risk_windows(spark, scores, changes, run.output, run.settings))
     return KeyedTable.open(spark, run.output).read()
+
+
+def _with_birth_years(events: DataFrame, years: DataFrame, lanes: Lanes) -> DataFrame:
+    """A birth year is always read before its scores, so the join keeps it and forgets them."""
+
+    def stamped(rows: DataFrame, name: str) -> DataFrame:
+        return rows.withColumn(name, F.current_timestamp()).withWatermark(name, _CLOCK_TOLERANCE)
+
+    sides = stamped(events, "score_read"), stamped(years, "year_read")
+    return (
+        join_in_lanes(*sides, JoinLanes(scores=lanes))
+        .where(f"score_read >= year_read - INTERVAL {_CLOCK_TOLERANCE}")
+        .select("risk_time", "score", "birthYear")
+    )
+
+
+def _pooled(figures: DataFrame) -> DataFrame:
+    return figures.groupBy(*_KEY).agg(
+        F.sum("scores").alias("scores"),
+        F.expr("sum(mean_score * scores) / sum(scores) AS mean_score"),
+        F.max("max_score").alias("max_score"),
+    )

@@ -3,8 +3,12 @@
 import pytest
 
 from footing.catalog import QUERIES
+from footing.operators.profiles import profile_saves
+from footing.operators.risk_join import JoinLanes, sampled_traffic
 from footing.operators.skew import MIN_SLICE_ROWS
 from footing.plain_sql import plain_sql
+from footing.session import session_settings, shuffle_partitions
+from footing.sources import tables
 from tests.compare import assert_same_result, stated_result
 from tests.together import run_together
 
@@ -63,3 +67,12 @@ def test_empty_tables(empty_answers, empty_data, name):
         assert_same_result(answer, stated_result(empty_data, name))
     else:
         assert answer.num_rows == 0
+
+
+def test_the_odd_rows_do_put_both_sides_of_the_join_in_lanes(spark, odd_data):
+    records = tables.score_records(spark, odd_data), tables.change_records(spark, odd_data)
+    with session_settings(spark, UNFRIENDLY_SESSION):
+        in_batches = JoinLanes.measure(records[0], profile_saves(records[1]))
+        in_streams = JoinLanes(*sampled_traffic(*records).lanes(split_right=True))
+    assert shuffle_partitions(spark) > 1
+    assert all(lanes.scores.busy and lanes.profiles.busy for lanes in (in_batches, in_streams))

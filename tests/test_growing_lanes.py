@@ -1,6 +1,7 @@
 """An account that becomes busy after a job's first start is spread out, and no row changes."""
 
 import os
+import re
 from dataclasses import replace
 from datetime import timedelta
 from pathlib import Path
@@ -10,21 +11,32 @@ import pytest
 from footing.functions.times import HOUR
 from footing.operators.risk_join import JoinLanes
 from footing.operators.skew import MIN_SLICE_ROWS, Lanes
+from footing.sources.keyed_table import KeyedTable
+from footing.sources.positions import RISK_JOB, position_table
 from footing.sources.sinks import FolderSink
 from footing.streaming.console import PREVIEW
 from footing.streaming.joins.bounded import start_bounded_join, start_outer_join
-from footing.streaming.joins.risk import start_join_job, start_risk_job
+from footing.streaming.joins.risk import start_join_job, start_recoverable_risk_job, start_risk_job
 from footing.streaming.joins.views import RISK_JOIN_STATEMENT, start_sql_job
 from footing.streaming.lanes import GrowingLanes, keep_running
 from footing.streaming.runner import RunSettings, run_to_end
 from footing.streaming.tables.windows import start_risk_windows
 from tests.compare import rows_of
-from tests.records import Inbox, at, forget_last_commit, profile_save, record, score_event
+from tests.records import Inbox, at, forget_last_commit, frame, profile_save, record, score_event
 from tests.together import run_together
 
 BUSY = "desk@home.test"
 
+
+def start_after_a_recovery(spark, scores, changes, sink, settings):
+    path = f"{settings.checkpoint}-positions"
+    if (positions := position_table(spark, path)).is_new:
+        positions.merge(frame(spark, "reader_offsets", [(RISK_JOB, "topic", 0, 0, at())]), "saved")
+    return start_recoverable_risk_job(spark, scores, changes, sink, settings, path)
+
+
 JOINS = {
+    "recovered": start_after_a_recovery,
     "publishing": start_risk_job,
     "distinct": lambda *arguments: start_join_job(*arguments, distinct_profiles=True),
     "bounded": lambda *arguments: start_bounded_join(*arguments, lateness=HOUR),
@@ -61,6 +73,11 @@ def outcomes(spark, request, tmp_path_factory):
         scores.deliver(rush(9000))
         changes.send(profile_save(BUSY, "1949"), at(days=8))
         run()
+        # A batch in which one feed is empty has another plan, and must accept the same state.
+        scores.deliver(rush(1))
+        run()
+        changes.send(profile_save(BUSY, "1950"), at(days=8))
+        run()
         state = session.read.load(settings.query_checkpoint, "statestore", joinSide="right")
         sizes = [size for _, size in rows_of(state.groupBy("partition_id").count())]
         return session.read.parquet(sink.path).count(), sizes
@@ -72,17 +89,27 @@ def outcomes(spark, request, tmp_path_factory):
 @pytest.mark.parametrize("name", JOINS)
 def test_new_lanes_even_out_the_state_and_get_the_earlier_saves(outcomes, name):
     pairs, sizes = outcomes[name].result()
-    assert pairs == 3001 * 3
-    assert sum(sizes) == 9001
+    assert pairs == 3002 * 4
+    assert sum(sizes) == 9002
     assert max(sizes) < 1.5 * sum(sizes) / len(sizes)
 
 
-def test_the_trend_chart_gets_lanes_too(spark, small_slices, scores, changes, output, settings):
+def test_the_trend_chart_gets_lanes_reads_profiles_once_and_forgets_scores(
+    spark, small_slices, scores, changes, output, settings, capsys
+):
     changes.send(profile_save(BUSY))
     for count in (1, 3000):
         scores.deliver(rush(count))
         run_to_end(start_risk_windows(spark, scores.feed, changes.feed, output, settings))
     assert GrowingLanes(spark, scores.feed, changes.feed, settings).planned().scores.busy[BUSY] > 8
+    assert rows_of(KeyedTable.open(spark, output).read().select("scores")) == [(1001,)] * 4
+
+    scores.deliver(rush(1))
+    query = start_risk_windows(spark, scores.feed, changes.feed, output, settings)
+    run_to_end(query)
+    query.explain()
+    assert query.lastProgress.numInputRows == 1
+    assert re.search(r"left = null, right value predicate: \(score_read", capsys.readouterr().out)
 
 
 def test_a_live_job_is_restarted_when_it_outgrows_its_lanes(
