@@ -5,18 +5,21 @@ but the last return the columns they were given, whatever those are called. Each
 and turns an empty table into an empty table.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footing.llm import tables
 from footing.llm.batching.mixing import apply_mix, plan_mix, weights_in_turn
-from footing.llm.batching.packing import pack_documents
+from footing.llm.batching.packing import assemble_sequences, pack_documents
 from footing.llm.batching.tokens import tokenizer_file
 from footing.llm.dedup.near_copies import drop_near_copies
 from footing.llm.privacy.secrets import mask_secrets
 from footing.llm.quality.classifier import drop_low_quality, fit_quality_model
 from footing.llm.queries import SOURCE_WEIGHTS, TOKENIZER
 from footing.llm.sampling import held_out
+from footing.session import build_session
 from footing.sources.scratch import materialize_as_table
 
 
@@ -74,3 +77,12 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize_as_table(stage(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    parser = ArgumentParser(description="Turn a folder's documents into packed training sequences.")
+    parser.add_argument("--data", required=True, help="the folder that holds the corpus tables")
+    parser.add_argument("--output", required=True, help="a new folder for the sequences")
+    options = parser.parse_args()
+    pieces = run(build_session("footing corpus pipeline"), options.data)
+    assemble_sequences(pieces).write.parquet(options.output)

@@ -124,6 +124,23 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+QUERIES = {
+    query.__name__: query
+    for query in (
+        nearest_embeddings,
+        near_copies,
+        source_mix,
+        rule_verdicts,
+        quality_scores,
+        texts_without_repeats,
+        packed_layout,
+        personal_data_spans,
+        secret_spans,
+        document_languages,
+    )
+}
+
+
 def _span_report(spans: Column, base_kinds: list[str]) -> list[Column]:
     def of_kinds(*kinds: str) -> Column:
         return F.filter(spans, lambda span: span["kind"].isin(*kinds))

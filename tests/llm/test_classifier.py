@@ -25,8 +25,8 @@ def model(spark):
 
 def test_unseen_texts_are_told_apart_by_all_of_their_words(spark, model):
     texts = [prose(500), junk(501), f"{prose(502)} {junk(503, 50_000)}", prose(504, 50_000)]
-    scores = [row.score for row in score_quality(documents(spark, enumerate(texts)), model).collect()]
-    assert scores == pytest.approx([1, 0, 0, 1], abs=0.2)
+    scored = score_quality(documents(spark, enumerate(texts)), model).collect()
+    assert [row.score for row in scored] == pytest.approx([1, 0, 0, 1], abs=0.2)
 
 
 def test_odd_rows(spark, model):

@@ -1,5 +1,4 @@
 import random
-import string
 from itertools import combinations
 
 import numpy as np
@@ -16,7 +15,7 @@ from tests.llm.corpus import BLANK_TEXTS, documents, prose, stated_result, with_
 
 
 def shingles(text: str | None) -> set[tuple]:
-    own = words((text or "").translate(str.maketrans(string.ascii_uppercase, string.ascii_lowercase)))
+    own = words((text or "").encode().lower().decode())
     return {tuple(own[at : at + 5]) for at in range(max(len(own) - 4, 1)) if own}
 
 

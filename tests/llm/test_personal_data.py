@@ -70,8 +70,10 @@ def test_reliabilities_are_recovered_without_labels():
     dice, truth = np.random.default_rng(0), np.array([0.9, 0.8, 0.7, 0.6, 0.85])
     labels = dice.choice([-1, 1], (20_000, 1))
     votes = np.where(dice.random((20_000, 5)) < truth, labels, -labels)
-    patterns, counts = np.unique(votes * (dice.random(votes.shape) < 0.7), axis=0, return_counts=True)
-    assert estimate_reliabilities(patterns, counts, np.full(5, 0.85)) == pytest.approx(truth, abs=0.02)
+    votes[dice.random(votes.shape) < 0.3] = 0
+    patterns, counts = np.unique(votes, axis=0, return_counts=True)
+    estimates = estimate_reliabilities(patterns, counts, trust=np.full(5, 0.85))
+    assert estimates == pytest.approx(truth, abs=0.02)
 
 
 def test_votes_decide_the_doubtful_spans(spark, model):
@@ -81,7 +83,8 @@ def test_votes_decide_the_doubtful_spans(spark, model):
 
 def test_certain_spans_agree_with_plain_patterns(spark, model):
     dice = random.Random(0)
-    pieces = [*"a_é😀@.+- ()\n", "a@b.c", "1.", "25.", "0256.", "7", "+49", "4111111111111111", "555"]
+    pieces = [*"a_é😀@.+- ()\n", "a@b.c", "1.", "25.", "0256.", "7", "+49", "555"]
+    pieces += ["4111111111111111"]
     texts = ["".join(dice.choices(pieces, k=dice.randrange(40))) for _ in range(1500)]
     found = find_personal_data(documents(spark, enumerate(texts)), model).collect()
     spans = [[span[:3] for span in row.personal_data if span.certain] for row in found]

@@ -5,6 +5,7 @@ import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
+from footing.llm.__main__ import main
 from footing.sources.scratch import materialize_as_table
 from tests.llm.corpus import document_table, documents, junk, prose, with_clashes, words
 
@@ -52,3 +53,9 @@ def test_each_stage_takes_effect_on_odd_rows(spark, tmp_path):
 def test_an_empty_or_tiny_corpus_runs_through(spark, tmp_path, count):
     data_dir = data_folder(tmp_path, [(1, prose(1))] * count, [1] * count)
     assert corpus_pipeline.run(spark, data_dir).count() == count
+
+
+def test_a_query_can_be_run_from_the_command_line(spark, tmp_path, output):
+    data_dir = data_folder(tmp_path, [(1, PASSWORD)], [1])
+    main(["secret_spans", "--data", data_dir, "--output", output])
+    assert spark.read.parquet(output).first().spans == f"assign:0:{len(PASSWORD)}"

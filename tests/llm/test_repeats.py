@@ -22,7 +22,7 @@ def test_lines_agree_with_brute_force(spark):
     dice, seen, texts, expected = random.Random(0), set(), [], []
     for _ in range(60):
         lines = [f"É{prose(dice.randrange(150), 3)}\n" for _ in range(6)]
-        lines = [line.upper().replace(" ", " \t") if dice.random() < 0.3 else line for line in lines]
+        lines = [dice.choice([line, line.upper().replace(" ", " \t")]) for line in lines]
         texts.append("".join(lines))
         expected.append("")
         for line in lines:
@@ -60,7 +60,8 @@ def test_odd_rows(spark):
     result = remove_repeats(docs)
     assert sorted(result.columns) == sorted(docs.columns)
     *others, stutter = result.orderBy("doc_id").collect()
-    assert [(row.text, row.removed) for row in others] == [(t, []) for t in [*BLANK_TEXTS, prose(1)]]
+    assert [row.text for row in others] == [*BLANK_TEXTS, prose(1)]
+    assert all(row.removed == [] for row in others)
     assert stutter.text.startswith("la " * 32)
     assert len(words(stutter.text)) <= 50
     assert stutter.digest == "extra"

@@ -40,8 +40,12 @@ def web_token() -> str:
 
 
 def generic_spans(text: str) -> list[tuple]:
-    assign = r"""(?i)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
-    kinds = [("assign", assign, 2, 12), ("access", "AKIA[A-Z0-9]+", 0, 18), ("hex", "[0-9a-f]+", 0, 16)]
+    names = "password|passwd|secret|token|api_?key"
+    kinds = [
+        ("assign", rf"""(?i)({names})["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", 2, 12),
+        ("access", "AKIA[A-Z0-9]+", 0, 18),
+        ("hex", "[0-9a-f]+", 0, 16),
+    ]
     spans = [
         (kind, *match.span())
         for kind, pattern, group, least in kinds
