@@ -1,3 +1,3 @@
 """Footing: Spark jobs that join balance-risk scores to customer profiles and report on them."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
