@@ -5,7 +5,7 @@ never adds edges, and the passes it needs grow with the logarithm of a chain's l
 is a minimum per node and a join, so no neighbourhood is ever held in memory.
 """
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footing.operators.skew import lookup
@@ -18,20 +18,23 @@ def component_roots(links: DataFrame, left: str, right: str) -> DataFrame:
         F.greatest(left, right).alias("node"), F.least(left, right).alias("parent")
     ).where("node <> parent")
     edges = materialize_as_table(edges.distinct())
-    while True:
-        progress = Observation()
-        stepped = _small_star(_large_star(edges))
-        stepped = stepped.observe(progress, F.count_if("moved").alias("moved"))
-        edges = materialize_as_table(stepped.drop("moved"))
-        if not progress.get["moved"]:
-            return edges.withColumnRenamed("parent", "root")
+    while _misplaced_nodes(edges):
+        edges = materialize_as_table(_small_star(_large_star(edges)))
+    return edges.withColumnRenamed("parent", "root")
+
+
+def _misplaced_nodes(edges: DataFrame) -> int:
+    """How many nodes have a parent and another edge. This is far cheaper than an idle pass."""
+    ends = edges.select(F.posexplode(F.array("node", "parent")).alias("role", "end"))
+    roles = ends.groupBy("end").agg(F.min("role").alias("role"), F.count("*").alias("edges"))
+    return roles.where("role = 0 AND edges > 1").count()
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Point every edge past its parent, to that parent's smallest parent."""
     above = edges.groupBy("node").agg(F.min("parent").alias("above"))
     return lookup(edges, above.withColumnRenamed("node", "parent"), ["parent"], "left").selectExpr(
-        "node", "coalesce(above, parent) AS parent", "above IS NOT NULL AS moved"
+        "node", "coalesce(above, parent) AS parent"
     )
 
 
@@ -39,8 +42,6 @@ def _small_star(edges: DataFrame) -> DataFrame:
     """Leave every node its smallest parent only, and hang its other parents below that one."""
     smallest = edges.groupBy("node").agg(F.min("parent").alias("smallest"))
     rehung = lookup(edges, smallest, ["node"]).selectExpr(
-        "if(parent = smallest, node, parent) AS node",
-        "smallest AS parent",
-        "moved OR parent <> smallest AS moved",
+        "if(parent = smallest, node, parent) AS node", "smallest AS parent"
     )
-    return rehung.groupBy("node", "parent").agg(F.bool_or("moved").alias("moved"))
+    return rehung.distinct()
