@@ -9,7 +9,10 @@ from importlib.resources import files
 
 def plain_sql(query: Callable) -> str | None:
     """The statement of ``query``; none for estimates and models, which have no single answer."""
-    file = files(query.__module__.rpartition(".")[0]) / f"{query.__name__}.sql"
+    package = query.__module__.rpartition(".")[0]
+    if not package:
+        return None
+    file = files(package) / f"{query.__name__}.sql"
     return over_decoded_feeds(file.read_text()) if file.is_file() else None
 
 
