@@ -40,6 +40,7 @@ from footing.session import build_session
 from footing.sources.keyed_table import KeyedTable
 from footing.sources.sinks import Sink
 from footing.sources.tables import label_feeds
+from footing.streaming.console import Console
 from footing.streaming.customers.jumps import ALERTING_JUMP, start_jump_alerts
 from footing.streaming.customers.silences import LONGEST_QUIET, start_silence_job
 from footing.streaming.customers.visits import LONGEST_PAUSE, start_visit_job
@@ -299,11 +300,11 @@ def validate_scores(run: Invocation) -> None:
     quarantine_scores(run.score_records, run.sink, quarantine, run.options.load)
 
 
-@command(SCORES, CHANGES, FOLDER, *CONSOLE)
+@command(SCORES, CHANGES, FOLDER)
 def compact(run: Invocation) -> None:
     """Rewrite the feeds as an archive without redeliveries, check it and print its manifest."""
     manifest = compact_archive(label_feeds(run.score_records, run.change_records), run.folder)
-    run.console.show(manifest)
+    Console().show(manifest)
 
 
 @command(CHANGES, FOLDER)
