@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from footing.llm.words import text_slices
+from footing.llm.batches import keep_batches_small, text_slices
 
 _ID_BYTES = 4
 _MOST_KNOWN_WORDS = 1_000_000
@@ -65,6 +65,7 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, max_length: int, end_id:
                 pieces = [piece for ids in encoded for piece in pieces_of(next(doc_ids), ids)]
                 yield pa.record_batch(list(zip(*pieces, strict=True)), schema=_PIECES)
 
+    keep_batches_small(docs.sparkSession)
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
         cut, "doc_id long, piece int, start long, length long, ids_crc32 long, ids binary"
     )

@@ -20,11 +20,11 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from footing.llm.batches import keep_batches_small, text_slices
 from footing.llm.dedup.hyperminhash import BUCKETS, band_keys, estimate_similarities, sketch
 from footing.llm.dedup.shingles import overlaps, shingle_sets
 from footing.llm.dedup.tiles import connect_within_groups
 from footing.llm.rows import broadcast_if_few, one_row_per_id
-from footing.llm.words import text_slices
 from footing.operators.skew import lookup
 from footing.sources.scratch import materialize_as_table
 
@@ -91,6 +91,7 @@ def drop_near_copies(docs: DataFrame, similarity: Similarity = Similarity()) ->
 
 
 def _groups(docs: DataFrame, similarity: Similarity) -> DataFrame:
+    keep_batches_small(docs.sparkSession)
     docs = docs.select(F.col("doc_id").cast("long"), "text")
     sketches = materialize_as_table(_sketches(docs, similarity))
     distinct_sets = sketches.where("n_shingles > 0").groupBy("digest")

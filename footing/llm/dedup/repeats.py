@@ -19,9 +19,10 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from footing.llm.batches import keep_batches_small, text_slices
 from footing.llm.expressions import merge_spans, replace_spans
 from footing.llm.rows import one_row_per_id
-from footing.llm.words import Words, lists_of, run_hashes, text_slices, window_hashes
+from footing.llm.words import Words, lists_of, run_hashes, window_hashes
 from footing.operators.skew import lookup
 from footing.sources.scratch import materialize_as_table
 
@@ -98,6 +99,7 @@ def remove_repeats(
     def units_of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         return map(units.of, text_slices(batches))
 
+    keep_batches_small(docs.sparkSession)
     docs = one_row_per_id(docs)
     ranks = [] if rank is None else [F.struct(rank.isNull(), rank).alias("rank")]
     found = materialize_as_table(docs.select(*ranks, "doc_id", F.inline(units_of("text"))))

@@ -13,11 +13,12 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from footing.llm.batches import keep_batches_small, text_slices
 from footing.llm.language.crf import forward_backward, train
 from footing.llm.language.features import SLOTS, Lexicon, WordFeatures, letters_of
 from footing.llm.rows import with_fields
 from footing.llm.sampling import labelled_excerpts
-from footing.llm.words import Words, lists_of, owners_of, text_slices
+from footing.llm.words import Words, lists_of, owners_of
 
 UNDETERMINED = "und"
 
@@ -112,4 +113,5 @@ def tag_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     def tag(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         return map(model.tag, text_slices(batches, (8 << 20) // max(len(model.languages), 4)))
 
+    keep_batches_small(docs.sparkSession)
     return with_fields(docs, tag("text"))

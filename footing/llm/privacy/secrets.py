@@ -15,10 +15,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from footing.llm.batches import keep_batches_small, text_slices
 from footing.llm.expressions import merge_spans, replace_spans
 from footing.llm.privacy.checksums import ends_in_crc32, has_token_header, is_base58check, is_bech32
 from footing.llm.rows import with_fields
-from footing.llm.words import text_slices
 
 # Keywords are sought in a view of the text, given as a table that translates each byte.
 ANY_CASE = bytes(range(256)).lower()
@@ -99,6 +99,7 @@ def find_secrets(docs: DataFrame, rules: Sequence[SecretRule] = ALL_RULES) -> Da
         for texts in text_slices(batches):
             yield pa.array(list(map(scanner.spans, texts.to_pylist())), _SPANS)
 
+    keep_batches_small(docs.sparkSession)
     return with_fields(docs, F.struct(scan("text").alias("secrets")))
 
 

@@ -17,10 +17,10 @@ import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from footing.llm.batches import keep_batches_small, text_slices
 from footing.llm.logistic import fit_logistic
 from footing.llm.rows import with_fields
 from footing.llm.sampling import labelled_excerpts, shuffled
-from footing.llm.words import text_slices
 
 # Losing good text costs more than keeping some junk, so the bar is below even odds.
 LEAST_GOOD_SCORE = 0.3
@@ -86,6 +86,7 @@ def score_quality(docs: DataFrame, model: CompressionModel) -> DataFrame:
     Only the text counts, and all of it. For a null or empty text, all three are 0. Rows
     without an id and repeated rows are scored like any other, and an empty table gives no rows.
     """
+    keep_batches_small(docs.sparkSession)
     scored = with_fields(docs, _compared(model))
     evidence = model.advantage_weight * F.col("advantage") + model.log_ratio_weight * F.log("ratio")
     logit = evidence + model.intercept

@@ -1,7 +1,5 @@
 """Finding and hashing the words of a batch of texts inside a task, without a loop over words."""
 
-from collections.abc import Iterable, Iterator
-
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -15,15 +13,6 @@ _SHORT_WORD_BYTES = 32
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
 
-def text_slices(batches: Iterable[pa.Array], size: int = 1 << 19) -> Iterator[pa.Array]:
-    """The same texts in slices of about ``size`` bytes, with empty text in place of null."""
-    for batch in batches:
-        lengths = pc.binary_length(batch).fill_null(0).to_numpy()
-        firsts = np.flatnonzero(np.diff(np.cumsum(lengths + 256) // size, prepend=-1))
-        for first, end in zip(firsts, [*firsts[1:], len(batch)], strict=False):
-            yield batch[first:end].fill_null("")
-
-
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble 64-bit values one to one, with the finaliser of the SplitMix generator."""
     values = (values ^ (values >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)

@@ -8,8 +8,9 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from footing.llm import rows
+from footing.llm.batches import text_slices
 from footing.llm.expressions import merge_spans, replace_spans, running
-from footing.llm.words import Words, owners_of, text_slices
+from footing.llm.words import Words, owners_of
 from tests.llm.corpus import documents, with_clashes, words
 
 TEXTS = st.lists(st.text("ab\0é😀  \n\t\x0b\r", max_size=80), min_size=1, max_size=6)
