@@ -106,12 +106,14 @@ class Traffic:
             (F.count_if("is_left") / _TRAFFIC_SAMPLE).alias("left_rows"),
             (F.count_if(~F.col("is_left")) / right_share).alias("right_rows"),
         )
-        rows, pairs = F.expr("left_rows + right_rows"), F.expr("left_rows * right_rows")
-        estimates, measured = materialize_and_measure(estimates, total=F.sum(rows))
+        rows = F.expr("left_rows + right_rows")
+        work = rows + F.expr("left_rows * right_rows")
+        estimates, measured = materialize_and_measure(estimates, total=F.sum(rows), top=F.max(work))
         total, slices = measured["total"] or 0, _SLICES_PER_PARTITION * shuffle_partitions(spark)
-        slice_rows, work = rows_per_slice(spark, total), rows + pairs
-        # Any key after these has less than one slice of all the work, and is joined unsplit.
-        busiest = estimates.where(work > slice_rows).orderBy(work.desc()).take(slices)
+        slice_rows, busiest = rows_per_slice(spark, total), []
+        if total and measured["top"] > slice_rows:
+            # Any key after these has less than one slice of all the work, and is joined unsplit.
+            busiest = estimates.where(work > slice_rows).orderBy(work.desc()).take(slices)
         return cls({row[0]: row[1:] for row in busiest}, total, slice_rows, slices)
 
     @property

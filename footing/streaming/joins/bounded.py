@@ -54,7 +54,7 @@ def clock_of(time: str) -> Column:
     """A stamp as the watermark sees it: after the epoch, and not in the future.
 
     A sender whose clock is unset thus loses no record, and one whose clock runs far ahead cannot
-    make the records of everybody else late.
+    make the live records of everybody else late.
     """
     return F.greatest(F.least(time, F.current_timestamp()), F.lit(_FIRST_CLOCK))
 
