@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from footing.operators.skew import lookup
 from footing.operators.top_rows import first_rows
 
 # Up to this many rows of a group, Spark cuts the group down before it shuffles it.
@@ -28,7 +29,11 @@ def labelled_excerpts(
     and none gets more than a thousand documents. An excerpt may begin anywhere in its text.
     """
     labels = labels.select("doc_id", "label").dropna().distinct()
-    ranked = first_rows(labels, "label", [shuffled(seed), "doc_id"], min(count, _MOST_PER_LABEL))
+    quota = min(count, _MOST_PER_LABEL)
+    # A frequent label is first thinned to a safe multiple of its quota, which one task can rank.
+    entered = F.pmod(shuffled(seed + 2), F.col("count")) < 2 * quota + 20
+    entrants = lookup(labels, labels.groupBy("label").count(), ["label"]).where(entered)
+    ranked = first_rows(entrants, "label", [shuffled(seed), "doc_id"], quota)
     chosen = ranked.orderBy("place", "label").limit(count)
     start = F.pmod(shuffled(seed + 1), F.greatest(F.length("text") - chars + 1, F.lit(1)))
     excerpts = (
