@@ -6,6 +6,7 @@ from array import array
 from collections.abc import Iterator
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
@@ -16,10 +17,12 @@ from footing.llm.batches import keep_batches_small, text_slices
 
 _ID_BYTES = 4
 _MOST_KNOWN_WORDS = 1_000_000
-_TEXTS_PER_CALL = 1024
+_TEXTS_PER_CALL = 256
+_STEMS_PER_TEXT = 32
 
 # Some letters beyond Latin-1 normalise to a letter and a mark, which would join the punctuation.
-_PLAIN_WORD = r"^(?P<stem>[A-Za-zÀ-ÖØ-öø-ÿ]+)(?P<tail>[!\"#$%&)*,.:;?]*)$"
+_STEM = "[A-Za-zÀ-ÖØ-öø-ÿ]+"
+_PLAIN_WORD = rf"^(?P<stem>{_STEM})(?P<tail>[!\"#$%&)*,.:;?]*)$"
 
 _PROBE = "It's  a\tTest,\n\n12 34 \r\nwords!  Élan\x0b(x)\x0c. . "
 
@@ -84,6 +87,10 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        vocabulary = self._tokenizer.get_vocab()
+        self._ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        if suffix := getattr(self._tokenizer.model, "end_of_word_suffix", None):
+            self._ends_word[[no for token, no in vocabulary.items() if token.endswith(suffix)]] = 1
         self._words, self._ids = pa.array([], pa.string()), pa.array([], pa.binary())
         probe = pa.array([_PROBE])
         self._goes_by_words = self._encode_by_words(probe) == self._encode_each(probe)
@@ -106,10 +113,27 @@ class Encoder:
         # Codes go by first appearance, so known words keep theirs and new ones follow.
         known = len(self._words)
         coded = pa.concat_arrays([self._words, words]).dictionary_encode()
-        ids = pa.concat_arrays([self._ids, self._encode_each(coded.dictionary[known:])])
+        ids = pa.concat_arrays([self._ids, self._encode_words(coded.dictionary[known:])])
         self._words, self._ids = coded.dictionary[:_MOST_KNOWN_WORDS], ids[:_MOST_KNOWN_WORDS]
         return ids.take(coded.indices[known:])
 
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        """Every text has a fixed cost. So stems share texts, if their ids show where each ends."""
+        is_stem = pc.match_substring_regex(words, f"^{_STEM}$")
+        stems = words.filter(is_stem)
+        bounds = [*range(0, len(stems), _STEMS_PER_TEXT), len(stems)]
+        texts = pc.binary_join(pa.ListArray.from_arrays(bounds, stems), " ")
+        packed = b"".join(self._encode_each(texts).to_pylist())
+        ends = np.flatnonzero(self._ends_word[np.frombuffer(packed, np.uint32)]) + 1
+        if len(ends) != len(stems):
+            return self._encode_each(words)
+        offsets = (np.append(0, ends) * _ID_BYTES).astype(np.int32)
+        buffers = [None, pa.py_buffer(offsets), pa.py_buffer(packed)]
+        of_stems = pa.Array.from_buffers(pa.binary(), len(stems), buffers)
+        ids = pc.replace_with_mask(pa.nulls(len(words), pa.binary()), is_stem, of_stems)
+        is_other = pc.invert(is_stem)
+        return pc.replace_with_mask(ids, is_other, self._encode_each(words.filter(is_other)))
+
     def _encode_each(self, texts: pa.Array) -> pa.Array:
         encodings = (
             encoding
