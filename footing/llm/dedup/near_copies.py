@@ -6,12 +6,15 @@
    true links to pass, and texts that merely share a passage stay apart.
 4. Only the texts in families are read again, and their links are confirmed on the full sets.
 
-No bucket or family is capped: ``tiles`` splits the large ones and covers them whole.
+No bucket or family is capped: ``tiles`` splits the large ones and covers them whole. Boilerplate
+can crowd a bucket with texts that are not copies. Such a bucket becomes a family as it is, and
+``crowds`` finds its links by their rarest shingles instead of trying all of its pairs.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
+from functools import partial
 from math import ceil, log, log1p, sqrt
 
 import numpy as np
@@ -21,9 +24,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footing.llm.batches import keep_batches_small, text_slices
+from footing.llm.dedup.crowds import crowd_links
 from footing.llm.dedup.hyperminhash import BUCKETS, band_keys, estimate_similarities, sketch
 from footing.llm.dedup.shingles import overlaps, shingle_sets
-from footing.llm.dedup.tiles import connect_within_groups
+from footing.llm.dedup.tiles import Crowds, connect_within_groups
 from footing.llm.rows import broadcast_if_few, one_row_per_id
 from footing.operators.skew import lookup
 from footing.sources.scratch import materialize_as_table
@@ -38,7 +42,8 @@ class Similarity:
 
     ``miss_chance`` is the chance that a pair right at the threshold shares no band; it falls
     steeply above the threshold. A block holds about ``block_nodes`` nodes, or fewer if they have
-    ``block_shingles`` shingles between them.
+    ``block_shingles`` shingles between them. A bucket of over ``crowd_blocks`` blocks is a crowd,
+    and so is a family with that many outside its largest group of copies.
     """
 
     threshold: float = 0.75
@@ -46,11 +51,17 @@ class Similarity:
     miss_chance: float = 1e-5
     block_nodes: int = 256
     block_shingles: int = 250_000
+    crowd_blocks: int = 4
 
     def __post_init__(self) -> None:
         if not 0 < self.threshold < 1:
             raise ValueError("the threshold must lie between 0 and 1")
 
+    @property
+    def ratio(self) -> Fraction:
+        """The threshold as a fraction, so that links are decided in whole numbers."""
+        return Fraction(self.threshold).limit_denominator()
+
     def banding(self) -> tuple[int, int]:
         """The number of bands, and the most rows per band with which the registers suffice."""
         for rows in range(16, 0, -1):
@@ -68,8 +79,8 @@ class Similarity:
     def links(self, packed_sets: tuple[bytes, ...]) -> np.ndarray:
         sets = [np.frombuffer(packed, np.uint64) for packed in packed_sets]
         sizes, shared = np.array(list(map(len, sets))), overlaps(sets)
-        ratio = Fraction(self.threshold).limit_denominator()
-        return shared * ratio.denominator >= (sizes[:, None] + sizes - shared) * ratio.numerator
+        unions = sizes[:, None] + sizes - shared
+        return shared * self.ratio.denominator >= unions * self.ratio.numerator
 
 
 def near_copy_groups(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -136,7 +147,9 @@ def _families(nodes: DataFrame, similarity: Similarity) -> DataFrame:
     members = lookup(entries, buckets.where("size > 1").drop("size"), ["group"])
     members = materialize_as_table(members).withColumn("weight", F.lit(1 / similarity.block_nodes))
     sketches = nodes.join(broadcast_if_few(members.select("node").distinct()), "node", "semi")
-    return connect_within_groups(members, sketches, similarity.may_link)
+    # A node has a bucket per band but only one family, so a large bucket is better settled there.
+    crowds = Crowds(F.col("blocks") > similarity.crowd_blocks, lambda crowd: crowd["node", "pivot"])
+    return connect_within_groups(members, sketches, similarity.may_link, crowds)
 
 
 def _confirmed(docs: DataFrame, families: DataFrame, similarity: Similarity) -> DataFrame:
@@ -153,7 +166,9 @@ def _confirmed(docs: DataFrame, families: DataFrame, similarity: Similarity) ->
     weight = F.least(F.greatest(share, F.lit(1 / similarity.block_nodes)), F.lit(1.0))
     sets = materialize_as_table(sets.withColumn("weight", weight))
     members = sets.selectExpr("root AS group", "root AS pivot", "node", "weight")
-    return connect_within_groups(members, sets, similarity.links)
+    link_crowd = partial(crowd_links, sets=sets, threshold=similarity.ratio, test=similarity.links)
+    crowds = Crowds(F.col("roaming") > similarity.crowd_blocks, link_crowd)
+    return connect_within_groups(members, sets, similarity.links, crowds)
 
 
 def _registers(sketches: tuple[bytes, ...]) -> np.ndarray:

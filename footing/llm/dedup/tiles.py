@@ -8,11 +8,15 @@ block of its group. There are two passes:
    At one tile per block, this settles a group of mutual copies however large the group is.
 2. Where a group still spans several parts, all nodes outside the largest part roam. So every pair
    that could still join two parts is compared.
+
+The second pass costs the product of a group's roaming blocks and all its blocks. A group for which
+that is too much is a *crowd*, and the caller may name a cheaper way to link those.
 """
 
 from collections.abc import Callable, Iterator
 from itertools import groupby
 from operator import itemgetter
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -30,17 +34,56 @@ LinkTest = Callable[[tuple[bytes, ...]], np.ndarray]
 _LINKS_PER_BATCH = 10_000
 
 
-def connect_within_groups(members: DataFrame, payloads: DataFrame, test: LinkTest) -> DataFrame:
+class Crowds(NamedTuple):
+    """The groups whose counts of ``blocks`` and of ``roaming`` blocks meet a ``condition``.
+
+    In place of the second pass, ``link`` turns their :func:`unsettled_members` into pairs of nodes.
+    """
+
+    condition: Column
+    link: Callable[[DataFrame], DataFrame]
+
+
+def connect_within_groups(
+    members: DataFrame, payloads: DataFrame, test: LinkTest, crowds: Crowds | None = None
+) -> DataFrame:
     """``node`` and ``root``, the smallest node connected to it. Roots themselves have no row.
 
     ``members`` has a ``group``, its smallest node as ``pivot``, a ``node``, and as ``weight`` the
     share of a block that the node fills. ``payloads`` has each ``node`` and its ``payload``.
     """
-    links = materialize_as_table(_links(_around_pivots(members), payloads, test))
-    anchors = links.groupBy(F.col("part").alias("node")).agg(F.min("anchor").alias("anchor"))
-    parted = members.join(anchors, "node", "left").withColumn("part", F.coalesce("anchor", "node"))
-    bridges = _links(_around_largest_parts(parted), payloads, test)
-    return component_roots(links.union(bridges), "part", "anchor")
+    links = materialize_as_table(links_around_pivots(members, payloads, test))
+    anchors = links.groupBy(F.col("part").alias("node")).agg(F.min("anchor").alias("root"))
+    blocks = _around_largest_parts(unsettled_members(members, anchors))
+    if crowds is not None:
+        crowd, blocks = blocks.where(crowds.condition), blocks.where(~crowds.condition)
+        links = links if crowd.isEmpty() else links.union(crowds.link(crowd))
+    return component_roots(links.union(_links(blocks, payloads, test)), "part", "anchor")
+
+
+def links_around_pivots(members: DataFrame, payloads: DataFrame, test: LinkTest) -> DataFrame:
+    """The links that the first pass finds."""
+    return _links(_around_pivots(members), payloads, test)
+
+
+def links_between_parts(unsettled: DataFrame, payloads: DataFrame, test: LinkTest) -> DataFrame:
+    """The links that the second pass finds among :func:`unsettled_members`."""
+    return _links(_around_largest_parts(unsettled), payloads, test)
+
+
+def unsettled_members(members: DataFrame, roots: DataFrame) -> DataFrame:
+    """The members of the groups that span several parts, given the known ``root`` of a ``node``.
+
+    Each has its ``part``, and ``roams`` unless that is the largest of its group.
+    """
+    members = members.join(roots, "node", "left").withColumn("part", F.coalesce("root", "node"))
+    parts = members.groupBy("group", "part").count().groupBy("group")
+    parts = parts.agg(F.expr("count(*) AS parts"), F.expr("max(struct(count, part)) AS largest"))
+    return materialize_as_table(
+        lookup(members, parts.where("parts > 1"), ["group"]).selectExpr(
+            "group", "pivot", "node", "weight", "part", "part <> largest.part AS roams"
+        )
+    )
 
 
 def _around_pivots(members: DataFrame) -> DataFrame:
@@ -54,15 +97,8 @@ def _around_pivots(members: DataFrame) -> DataFrame:
     )
 
 
-def _around_largest_parts(members: DataFrame) -> DataFrame:
-    """The second pass's blocks, for the groups that have several parts."""
-    parts = members.groupBy("group", "part").count().groupBy("group")
-    parts = parts.agg(F.expr("count(*) AS parts"), F.expr("max(struct(count, part)) AS largest"))
-    rows = materialize_as_table(
-        lookup(members, parts.where("parts > 1"), ["group"]).selectExpr(
-            "group", "node", "weight", "part", "part <> largest.part AS roams"
-        )
-    )
+def _around_largest_parts(rows: DataFrame) -> DataFrame:
+    """The second pass's blocks."""
     sizes = rows.groupBy("group").agg(
         _blocks(F.col("roams")).alias("roaming"), _blocks(~F.col("roams")).alias("resting")
     )

@@ -100,6 +100,40 @@ def test_hard_groups_agree_with_brute_force(spark):
     assert sorted(groups.collect()) == brute_force(texts)
 
 
+def test_crowds_agree_with_brute_force(spark):
+    dice, passage, lines = random.Random(1), prose(1, 80), [prose(50 + i, 12) for i in range(12)]
+    texts = [
+        *(f"{prose(100 + i, i % 7)} {passage} {prose(400 + i, 4 + i % 45)}" for i in range(200)),
+        *(edited(prose(2, 150), seed, 3) for seed in range(90)),
+        *("\n".join(sorted(dice.sample(lines, 9))) for _ in range(90)),
+        *(f"{passage} {edited(prose(700 + i // 2, 60), i, 1 + i % 3)}" for i in range(40)),
+    ]
+    dice.shuffle(texts)
+    similarity = Similarity(block_nodes=8, crowd_blocks=1)
+    groups = near_copy_groups(documents(spark, enumerate(texts)), similarity)
+    assert sorted(groups.collect()) == brute_force(texts)
+
+
+def test_texts_around_one_passage_enter_a_few_tiles_each(spark):
+    visits = spark.sparkContext.accumulator(0)
+
+    class Counting(Similarity):
+        def may_link(self, sketches):
+            visits.add(len(sketches))
+            return Similarity.may_link(self, sketches)
+
+        def links(self, packed_sets):
+            visits.add(len(packed_sets))
+            return Similarity.links(self, packed_sets)
+
+    tails = [" ".join(f"own{i}x{at}" for at in range(5 + i % 40)) for i in range(3000)]
+    docs = documents(spark, enumerate(f"{prose(1, 80)} {tail}" for tail in tails))
+    groups = near_copy_groups(docs, Counting(block_nodes=8)).orderBy("doc_id").collect()
+    # With 76 shingles in common, two texts are linked if their tails have at most 25 words in all.
+    assert [row.component_id for row in groups] == [0 if i % 40 <= 15 else i for i in range(3000)]
+    assert visits.value < 10 * len(tails)
+
+
 def test_repeated_rows_and_missing_ids_go_and_other_columns_stay(spark):
     rows = [(1, prose(1)), (1, prose(1)), (2, prose(1).upper()), (None, prose(2)), (3, None)]
     docs = with_clashes(documents(spark, rows))
