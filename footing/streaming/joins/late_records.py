@@ -25,7 +25,7 @@ from footing.sources.feeds import Feed, FileFeed
 from footing.sources.filesystem import Location
 from footing.sources.folders import replace_partitions
 from footing.sources.keyed_table import KeyedTable
-from footing.sources.scratch import materialize
+from footing.sources.scratch import materialize_and_measure
 from footing.sources.sinks import Sink, cached
 from footing.streaming.joins.bounded import (
     DEFAULT_LATENESS,
@@ -62,10 +62,15 @@ def with_clocks(records: DataFrame, earlier: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class LatenessGate:
-    """Sorts the records of both feeds into admitted and dropped ones, in folders under ``path``."""
+    """Sorts the records of both feeds into admitted and dropped ones, in folders under ``path``.
+
+    Up to ``most_broadcast_rows`` late positions of a batch are broadcast, so that no payload is
+    shuffled. More are joined as usual.
+    """
 
     path: str
     lateness: timedelta = ALLOWED_LATENESS
+    most_broadcast_rows: int = 1_000_000
 
     def start(
         self, spark: SparkSession, scores: Feed, changes: Feed, settings: RunSettings
@@ -73,14 +78,16 @@ class LatenessGate:
         clocks = KeyedTable(spark, f"{settings.checkpoint}/clocks", _CLOCK, _PARTITION)
         position = [*_PARTITION, "record_offset"]
         late_seconds = seconds_between("record_time", "clock")
+        is_late = late_seconds > self.lateness.total_seconds()
 
         def sort_out(batch: DataFrame, label: str) -> None:
             if label == clocks.last_label:
                 return
             with cached(batch):
-                stamps = materialize(with_clocks(batch, clocks.read()))
-                late = stamps.where(late_seconds > self.lateness.total_seconds())
-                late = late.select(*position, late_seconds.alias("late_seconds"))
+                stamps = with_clocks(batch, clocks.read())
+                stamps, counts = materialize_and_measure(stamps, late=F.count_if(is_late))
+                late = stamps.where(is_late).select(*position, late_seconds.alias("late_seconds"))
+                late = F.broadcast(late) if counts["late"] <= self.most_broadcast_rows else late
                 self._store(lookup(batch, late, position, "left"), label)
             clocks.merge(latest_per_key(stamps, _PARTITION, ["record_offset"]), label)
 

@@ -7,6 +7,7 @@ from unittest.mock import Mock
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from footing.functions.times import HOUR
 from footing.operators.risk_join import MatchWindow
@@ -109,6 +110,23 @@ def test_the_gate_drops_the_same_records_wherever_batches_end(
     assert rows_of(late_hours) == [(2, 2.0), (7, 4.0)]
 
 
+@pytest.mark.parametrize(("most_rows", "is_broadcast"), [(2, True), (1, False)])
+def test_the_gate_broadcasts_only_a_short_list_of_late_records(
+    spark, scores, changes, settings, tmp_path, monkeypatch, most_rows, is_broadcast
+):
+    gate = LatenessGate(str(tmp_path / "gate"), HOUR, most_broadcast_rows=most_rows)
+    changes.send(profile_save(ADA), at(hours=10))
+    for hour in (10, 10, 8, 11, 7):
+        scores.send(score_event(ADA, hour), at(hours=hour))
+    monkeypatch.setattr(F, "broadcast", Mock(wraps=F.broadcast))
+    run_to_end(gate.start(spark, scores.feed, changes.feed, settings))
+
+    dropped = gate.verdicts(spark).where("verdict = 'dropped'")
+    assert rows_of(dropped.select("record_offset")) == [(2,), (4,)]
+    sent = [call.args[0].columns for call in F.broadcast.call_args_list]
+    assert any("late_seconds" in columns for columns in sent) == is_broadcast
+
+
 @pytest.mark.parametrize("start", [start_bounded_join, start_outer_join])
 def test_records_from_unset_and_runaway_clocks_still_match(
     spark, scores, changes, sink, settings, start
