@@ -102,7 +102,8 @@ def _around_largest_parts(rows: DataFrame) -> DataFrame:
     sizes = rows.groupBy("group").agg(
         _blocks(F.col("roams")).alias("roaming"), _blocks(~F.col("roams")).alias("resting")
     )
-    return lookup(rows, sizes, ["group"]).selectExpr(
+    # Once stored, the counts have a known size, and few of them are joined without a shuffle.
+    return lookup(rows, materialize_as_table(sizes), ["group"]).selectExpr(
         "*",
         "roaming + resting AS blocks",
         "if(roams, pmod(xxhash64(node), roaming), roaming + pmod(xxhash64(node), resting)) block",
