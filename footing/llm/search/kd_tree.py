@@ -8,21 +8,23 @@ from typing import NamedTuple
 import numpy as np
 
 # A bound and a score are summed in different orders, so bounds are widened beyond rounding error.
-_SLACK = 1e-12
+_SLACK = 1e-10
 
 
 class Metric(NamedTuple):
     """``score`` rates queries against points, higher being closer.
 
     ``bound`` gives the highest score that each query can reach in the box from low to high.
+    ``peak`` does so for the points of a leaf, up to rounding, by a matrix product. That is many
+    times faster than ``score``, which has to round equal points alike to keep ties exact.
     """
 
     score: Callable[[np.ndarray, np.ndarray], np.ndarray]
     bound: Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray]
+    peak: Callable[[np.ndarray, np.ndarray], np.ndarray]
 
 
 def _inner_products(queries: np.ndarray, points: np.ndarray) -> np.ndarray:
-    # Unlike a blocked matrix product, this rounds equal points alike, which keeps ties exact.
     return np.einsum("qd,pd->qp", queries, points)
 
 
@@ -31,6 +33,11 @@ def _best_inner_products(queries: np.ndarray, low: np.ndarray, high: np.ndarray)
     return queries @ ((low + high) / 2) + np.abs(queries) @ half_widths
 
 
+def _peak_inner_products(queries: np.ndarray, points: np.ndarray) -> np.ndarray:
+    margins = _SLACK * (_squared_lengths(queries) + _squared_lengths(points).max())
+    return (points @ queries.T).max(axis=0) + margins
+
+
 def _closeness(queries: np.ndarray, points: np.ndarray) -> np.ndarray:
     return np.column_stack([-np.square(queries - point).sum(axis=1) for point in points])
 
@@ -39,10 +46,19 @@ def _best_closeness(queries: np.ndarray, low: np.ndarray, high: np.ndarray) -> n
     return -np.square(queries - queries.clip(low, high)).sum(axis=1) * (1 - _SLACK)
 
 
-INNER_PRODUCT = Metric(_inner_products, _best_inner_products)
+def _peak_closeness(queries: np.ndarray, points: np.ndarray) -> np.ndarray:
+    gains = 2 * points @ queries.T - (1 - _SLACK) * _squared_lengths(points)[:, None]
+    return gains.max(axis=0) - (1 - _SLACK) * _squared_lengths(queries)
+
+
+def _squared_lengths(vectors: np.ndarray) -> np.ndarray:
+    return np.einsum("vd,vd->v", vectors, vectors)
+
+
+INNER_PRODUCT = Metric(_inner_products, _best_inner_products, _peak_inner_products)
 
 # Its score is the negated square of the distance.
-EUCLIDEAN = Metric(_closeness, _best_closeness)
+EUCLIDEAN = Metric(_closeness, _best_closeness, _peak_closeness)
 
 
 class Leaders:
@@ -114,13 +130,15 @@ class KdTree(NamedTuple):
             asking = asking[bounds >= leaders.floors[asking]]
             if not len(asking):
                 continue
-            vectors = queries[asking]
+            vectors = queries[asking] if len(asking) < len(queries) else queries
             if 2 * node < len(self.lows):
                 for child, first, last in _halves(node, start, end):
                     bounds = metric.bound(vectors, self.lows[child], self.highs[child])
                     heapq.heappush(frontier, (-bounds.max(), child, first, last, asking, bounds))
                 continue
-            ids, scores = self.ids[start:end], metric.score(vectors, self.points[start:end])
+            ids, points = self.ids[start:end], self.points[start:end]
+            asking = asking[metric.peak(vectors, points) >= leaders.floors[asking]]
+            scores = metric.score(queries[asking], points)
             contends = scores >= leaders.floors[asking, None]
             if own_ids is not None:
                 contends &= own_ids[asking, None] != ids

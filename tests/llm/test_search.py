@@ -3,7 +3,7 @@ import pyarrow as pa
 import pytest
 
 from footing.llm.queries import nearest_embeddings
-from footing.llm.search.kd_tree import EUCLIDEAN, INNER_PRODUCT, KdTree, Leaders, Metric
+from footing.llm.search.kd_tree import EUCLIDEAN, INNER_PRODUCT, KdTree, Leaders
 from footing.llm.search.top_k import nearest_vectors
 from tests.compare import assert_same_result
 from tests.llm.corpus import stated_result, with_clashes
@@ -41,17 +41,28 @@ def test_boxes_and_a_known_floor_prune_the_tree():
     def points_scored(floor: float) -> int:
         leaves = []
 
-        def score(queries, leaf):
+        def peak(queries, leaf):
             leaves.append(len(leaf))
-            return EUCLIDEAN.score(queries, leaf)
+            return EUCLIDEAN.peak(queries, leaf)
 
-        tree.search(points[:1], Leaders(np.array([floor]), 3), Metric(score, EUCLIDEAN.bound), None)
+        tree.search(points[:1], Leaders(np.array([floor]), 3), EUCLIDEAN._replace(peak=peak), None)
         return sum(leaves)
 
     assert 0 < points_scored(-np.inf) < 100
     assert points_scored(1.0) == 0
 
 
+@pytest.mark.parametrize("metric", [INNER_PRODUCT, EUCLIDEAN])
+@pytest.mark.parametrize("centre", [0.0, 1e6])
+def test_rounding_loses_no_tie_among_copies_of_fractional_vectors(metric, centre):
+    dice = np.random.default_rng(2)
+    points = (centre + dice.normal(size=(90, 37)))[dice.integers(90, size=1000)]
+    leaders = Leaders(np.full(100, -np.inf), 5)
+    KdTree.build(np.arange(1000), points, leaf_rows=3).search(points[:100], leaders, metric, None)
+    expected = np.argsort(-metric.score(points[:100], points), kind="stable")[:, :5]
+    assert leaders.ids.tolist() == expected.tolist()
+
+
 def test_odd_rows(spark):
     unusable = [(5, None), (6, [1.0, None]), (7, [np.nan, 1.0]), (8, [-np.inf, 1.0]), (None, [9.0])]
     usable = [(1, [1.0, 2.0]), (1, [1.0, 2.0]), (2, [0.0, 0.0]), (2, [3.0]), (3, [])]
