@@ -26,6 +26,10 @@ def text_slices(batches: Iterable[pa.Array], size: int = 1 << 19) -> Iterator[pa
         firsts = np.flatnonzero(np.diff(np.cumsum(lengths + 256) // size, prepend=-1))
         for first, end in zip(firsts, [*firsts[1:], len(batch)], strict=False):
             yield batch[first:end].fill_null("")
-    # Workers are reused, and would each hold on to the most that any of their tasks has needed.
+    release_memory()
+
+
+def release_memory() -> None:
+    """Workers are reused, and would each hold on to the most that any of their tasks has needed."""
     pa.default_memory_pool().release_unused()
     pa.system_memory_pool().release_unused()

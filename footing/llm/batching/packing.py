@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from footing.llm.batches import release_memory
 from footing.llm.batching.tokens import token_pieces
 from footing.session import shuffle_partitions
 
@@ -52,6 +53,7 @@ def pack_documents(
                     offset += lengths[item]
             placed = pool.append_column("sequence_id", pool["serial"].take(openers))
             yield from placed.append_column("offset", [offsets]).drop("serial").to_batches()
+            release_memory()
 
     return (
         pieces.repartition(partitions)

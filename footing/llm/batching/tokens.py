@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from footing.llm.batches import keep_batches_small, text_slices
+from footing.llm.batches import keep_batches_small, release_memory, text_slices
 
 _ID_BYTES = 4
 _MOST_KNOWN_WORDS = 1_000_000
@@ -67,6 +67,8 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, max_length: int, end_id:
                 encoded = (ids.as_py() + end for ids in encoder.encode(texts))
                 pieces = [piece for ids in encoded for piece in pieces_of(next(doc_ids), ids)]
                 yield pa.record_batch(list(zip(*pieces, strict=True)), schema=_PIECES)
+        del encoder
+        release_memory()
 
     keep_batches_small(docs.sparkSession)
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
@@ -110,12 +112,17 @@ class Encoder:
         return pc.binary_join(pa.ListArray.from_arrays(lists.offsets, ids.take(coded.indices)), b"")
 
     def _recall(self, words: pa.Array) -> pa.Array:
-        # Codes go by first appearance, so known words keep theirs and new ones follow.
-        known = len(self._words)
-        coded = pa.concat_arrays([self._words, words]).dictionary_encode()
-        ids = pa.concat_arrays([self._ids, self._encode_words(coded.dictionary[known:])])
-        self._words, self._ids = coded.dictionary[:_MOST_KNOWN_WORDS], ids[:_MOST_KNOWN_WORDS]
-        return ids.take(coded.indices[known:])
+        # The known words are sought among the few that are asked for, so no hash table holds all.
+        coded = words.dictionary_encode()
+        codes = pc.index_in(self._words, coded.dictionary).fill_null(-1).to_numpy()
+        places, known = np.full(len(coded.dictionary), -1), np.flatnonzero(codes >= 0)
+        places[codes[known]] = known
+        new = coded.dictionary.filter(places < 0)
+        places[places < 0] = len(self._words) + np.arange(len(new))
+        ids = pa.concat_arrays([self._ids, self._encode_words(new)])
+        self._ids = ids[:_MOST_KNOWN_WORDS]
+        self._words = pa.concat_arrays([self._words, new])[:_MOST_KNOWN_WORDS]
+        return ids.take(places[coded.indices.to_numpy()])
 
     def _encode_words(self, words: pa.Array) -> pa.Array:
         """Every text has a fixed cost. So stems share texts, if their ids show where each ends."""

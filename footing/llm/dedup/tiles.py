@@ -23,6 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from footing.llm.batches import release_memory
 from footing.operators.components import component_roots
 from footing.operators.skew import lookup
 from footing.session import shuffle_partitions
@@ -131,6 +132,7 @@ def _links(blocks: DataFrame, payloads: DataFrame, test: LinkTest) -> DataFrame:
                 yield _as_batch(links)
                 links = set()
         yield _as_batch(links)
+        release_memory()
 
     met = F.expr("explode(sequence(0, if(block < roaming, greatest(blocks, 2), roaming) - 1))")
     tile = F.xxhash64("group", F.least("block", "met"), F.greatest("block", "met"))
