@@ -31,14 +31,14 @@ from footing.sources.scratch import materialize_as_table
 class Units:
     """What is compared. Case and the kind and amount of white space never matter.
 
-    Lines, or ``paragraphs`` set apart by blank lines, count from ``min_words`` on: headings and
-    greetings repeat innocently. A repeated passage of ``passage_words`` or more is always caught,
+    Lines, or ``paragraphs`` set apart by blank lines, count from ``min_words`` on, so by default
+    all that have a word. A repeated passage of ``passage_words`` or more is always caught,
     except for up to ``passage_words - window_words`` words at either end. One shorter than
     ``window_words`` never is. With ``passage_words=None``, only whole lines or paragraphs count.
     """
 
     paragraphs: bool = False
-    min_words: int = 20
+    min_words: int = 1
     passage_words: int | None = 50
     window_words: int = 32
 

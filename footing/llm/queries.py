@@ -81,7 +81,7 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def texts_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each text without the long lines and passages that came earlier, and what was cut."""
+    """Each text without the lines and passages that came earlier, and what was cut."""
     return remove_repeats(tables.documents(spark, data_dir).select("doc_id", "text")).selectExpr(
         "doc_id",
         "size(removed) > 0 AS has_repeats",

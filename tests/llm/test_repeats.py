@@ -1,4 +1,5 @@
 import random
+import re
 
 from pyspark.sql import functions as F
 
@@ -18,6 +19,17 @@ def windows(text: str, width: int) -> list[tuple]:
     return [tuple(own[at : at + width]) for at in range(len(own) - width + 1)]
 
 
+def later_lines(texts: dict[int, str]) -> list[tuple[int, int, int]]:
+    """The id, start and end of every line whose words an earlier line has."""
+    seen, later = set(), []
+    for doc_id, text in sorted(texts.items()):
+        for line in re.finditer(r"\S([^\n]*\S)?", text or "", re.ASCII):
+            own = tuple(words(line[0].lower()))
+            later += [(doc_id, *line.span())] * (own in seen)
+            seen.add(own)
+    return later
+
+
 def test_lines_agree_with_brute_force(spark):
     dice, seen, texts, expected = random.Random(0), set(), [], []
     for _ in range(60):
@@ -29,6 +41,12 @@ def test_lines_agree_with_brute_force(spark):
             expected[-1] += "" if tuple(words(line.lower())) in seen else line
             seen.add(tuple(words(line.lower())))
     assert texts_after(documents(spark, enumerate(texts)), EVERY_LINE) == expected
+    assert texts_after(documents(spark, enumerate(texts))) == expected
+
+
+def test_short_lines_and_short_texts_count_by_default(spark):
+    texts = ["a b c\nd", "e f\nA  b c\ng\ng", "a b c\nd", "d"]
+    assert texts_after(documents(spark, enumerate(texts))) == ["a b c\nd", "e f\ng\n", "", ""]
 
 
 def test_paragraphs_match_however_they_are_wrapped_and_short_ones_stay(spark):
@@ -83,6 +101,17 @@ def test_recorded_documents_lose_only_what_came_before(spark, recorded_data):
             first = texts[cut.first_doc_id][cut.first_start :]
             assert (cut.first_doc_id, cut.first_start) < (doc_id, cut.start)
             if cut.first_doc_id != doc_id:
-                assert words(text[cut.start :].lower())[:20] == words(first.lower())[:20]
+                gone, first = text[cut.start : cut.end].lower(), first.lower()
+                same_line = words(gone.partition("\n")[0]) == words(first.partition("\n")[0])
+                assert same_line or windows(gone, 32)[0] == windows(first, 32)[0]
             text = text[: cut.start] + text[cut.end :]
         assert result.text == text
+
+
+def test_recorded_documents_keep_no_repeated_line(spark, recorded_data):
+    cuts = dict(texts_without_repeats(spark, recorded_data).select("doc_id", "removed").collect())
+    texts = {row["doc_id"]: row["text"] for row in recorded_rows(recorded_data, "documents")}
+    later = later_lines(texts)
+    assert later
+    for doc_id, start, end in later:
+        assert any(cut.start <= start and end <= cut.end for cut in cuts[doc_id])
