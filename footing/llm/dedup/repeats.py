@@ -7,6 +7,9 @@ The units are lines or paragraphs. A passage pasted into the middle of a line ch
 digest, so windows of words are units too. They are picked by winnowing (Schleimer et al., 2003):
 of every few consecutive windows, the one with the smallest digest. Two copies of a long enough
 passage therefore pick the same windows, wherever they lie.
+
+The picked windows find a passage but may stop short of its ends. So where one lies near the end of
+a cut, a second pass compares every window around it and around all its other occurrences.
 """
 
 from collections.abc import Iterator
@@ -16,25 +19,27 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from footing.llm.batches import keep_batches_small, text_slices
 from footing.llm.expressions import merge_spans, replace_spans
-from footing.llm.rows import one_row_per_id
-from footing.llm.words import Words, lists_of, run_hashes, window_hashes
+from footing.llm.rows import broadcast_if_few, one_row_per_id
+from footing.llm.words import Words, bounds_of, lists_of, owners_of, run_hashes, window_hashes
 from footing.operators.skew import lookup
 from footing.sources.scratch import materialize_as_table
 
+_UNITS = "array<struct<digest: long, start: int, end: int, before: int, after: int>>"
+
 
 @dataclass(frozen=True)
 class Units:
     """What is compared. Case and the kind and amount of white space never matter.
 
     Lines, or ``paragraphs`` set apart by blank lines, count from ``min_words`` on, so by default
-    all that have a word. A repeated passage of ``passage_words`` or more is always caught,
-    except for up to ``passage_words - window_words`` words at either end. One shorter than
-    ``window_words`` never is. With ``passage_words=None``, only whole lines or paragraphs count.
+    all that have a word. A repeated passage of ``passage_words`` or more is always caught, from its
+    first word to its last. One shorter than ``window_words`` never is. With ``passage_words=None``,
+    only whole lines or paragraphs count.
     """
 
     paragraphs: bool = False
@@ -47,38 +52,62 @@ class Units:
             raise ValueError("a window needs at least one word and at most those of a passage")
 
     def of(self, texts: pa.Array) -> pa.Array:
-        """For each text, the ``digest``, ``start`` and ``end`` of its units."""
+        """For each text, the ``digest``, ``start`` and ``end`` of its units.
+
+        The passages that picked a window reach at most ``before`` and ``after`` characters past it.
+        """
         words, hashes = Words(texts), Words(pc.utf8_lower(texts)).hashes()
         found = [self._blocks(words, hashes)]
         if self.passage_words is not None and len(hashes) >= self.passage_words:
-            found.append(self._windows(words, hashes))
-        digests, firsts, ends = map(np.concatenate, zip(*found, strict=True))
-        order = np.argsort(firsts, kind="stable")
-        owners = np.searchsorted(words.bounds, firsts[order], "right") - 1
-        return lists_of(
-            owners,
-            len(texts),
-            digest=digests[order].view(np.int64),
-            start=words.char_offsets(words.starts[firsts[order]], owners),
-            end=words.char_offsets(ends[order], owners),
-        )
+            digests = window_hashes(hashes, self.window_words)
+            found.append(self._windows(words, digests, self._picked(words, digests)))
+        return _listed(words, *map(np.concatenate, zip(*found, strict=True)))
+
+    def around(self, texts: pa.Array, starts: pa.Array) -> pa.Array:
+        """For each text, every window that shares a passage with one at its list of ``starts``."""
+        words, hashes = Words(texts), Words(pc.utf8_lower(texts)).hashes()
+        owners = owners_of(words.bounds)
+        places = owners << 32 | words.char_offsets(words.starts, owners)
+        askers = owners_of(bounds_of(starts.value_lengths().to_numpy()))
+        picked = np.searchsorted(places, askers << 32 | starts.flatten().to_numpy())
+        lowest, highest = self._neighbours(words, picked)
+        opened = np.bincount(lowest, minlength=len(hashes) + 1)
+        closed = np.bincount(highest + 1, minlength=len(hashes) + 1)
+        firsts = np.flatnonzero(np.cumsum(opened - closed))
+        digests = window_hashes(hashes, self.window_words)
+        return _listed(words, *self._windows(words, digests, firsts))
 
     def _blocks(self, words: Words, hashes: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Digests, first words and ends. A block reaches to the next, so no blank line is left."""
+        """The arrays for :func:`_listed`. A block reaches to the next, so no blank line is left."""
         bounds = words.block_bounds(line_breaks=2 if self.paragraphs else 1)
         counts = np.diff(bounds) >= self.min_words
-        ends = np.append(words.starts, np.iinfo(np.int64).max)[bounds[1:]]
-        return run_hashes(hashes, bounds)[counts], bounds[:-1][counts], ends[counts]
+        firsts = bounds[:-1][counts]
+        ends = np.append(words.starts, np.iinfo(np.int64).max)[bounds[1:]][counts]
+        return run_hashes(hashes, bounds)[counts], firsts, ends, words.starts[firsts], ends
 
-    def _windows(self, words: Words, hashes: np.ndarray) -> tuple[np.ndarray, ...]:
-        digests = window_hashes(hashes, self.window_words)
+    def _picked(self, words: Words, digests: np.ndarray) -> np.ndarray:
         choices = sliding_window_view(digests, self.passage_words - self.window_words + 1)
         passages = np.flatnonzero(words.words_left() >= self.passage_words)
         is_picked = np.zeros(len(digests), bool)
         for some in np.array_split(passages, len(passages) // 4096 + 1):
             is_picked[some + choices[some].argmin(axis=1)] = True
-        firsts = np.flatnonzero(is_picked)
-        return digests[firsts], firsts, words.ends[firsts + self.window_words - 1]
+        return np.flatnonzero(is_picked)
+
+    def _windows(
+        self, words: Words, digests: np.ndarray, firsts: np.ndarray
+    ) -> tuple[np.ndarray, ...]:
+        lowest, highest = self._neighbours(words, firsts)
+        ends = words.ends[self.window_words - 1 :]
+        return digests[firsts], firsts, ends[firsts], words.starts[lowest], ends[highest]
+
+    def _neighbours(self, words: Words, firsts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The first and the last window that fit into one passage with each of the given ones."""
+        slack = self.passage_words - self.window_words
+        owners = np.searchsorted(words.bounds, firsts, "right") - 1
+        return (
+            np.maximum(firsts - slack, words.bounds[owners]),
+            np.minimum(firsts + slack, words.bounds[owners + 1] - self.window_words),
+        )
 
 
 def remove_repeats(
@@ -95,15 +124,35 @@ def remove_repeats(
     through, except one named ``removed``. An empty table gives no rows.
     """
 
-    @F.arrow_udf("array<struct<digest: long, start: int, end: int>>")
+    @F.arrow_udf(_UNITS)
     def units_of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         return map(units.of, text_slices(batches))
 
+    @F.arrow_udf(_UNITS)
+    def windows_around(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        for texts, starts in batches:
+            for some in text_slices([texts]):
+                yield units.around(some, starts[: len(some)])
+                starts = starts[len(some) :]
+
     keep_batches_small(docs.sparkSession)
     docs = one_row_per_id(docs)
     ranks = [] if rank is None else [F.struct(rank.isNull(), rank).alias("rank")]
     found = materialize_as_table(docs.select(*ranks, "doc_id", F.inline(units_of("text"))))
-    cuts = _later_occurrences(found).groupBy("doc_id").agg(F.collect_list("cut").alias("cuts"))
+    repeated = _repeated(found)
+    cuts = materialize_as_table(_joined(_later_occurrences(repeated)))
+
+    if units.passage_words is not None:
+        edges = cuts.select(F.explode("edges").alias("digest")).distinct()
+        near = lookup(repeated, edges, ["digest"]).groupBy("doc_id")
+        near = materialize_as_table(near.agg(F.collect_list("start").alias("starts")))
+        texts = docs.select(*ranks, "doc_id", "text")
+        texts = texts.join(broadcast_if_few(near.select("doc_id")), "doc_id", "left_semi")
+        owner = ["doc_id"] if rank is None else ["rank", "doc_id"]
+        windows = F.inline(windows_around("text", "starts"))
+        found = materialize_as_table(texts.join(near, "doc_id").select(*owner, windows))
+        cuts = cuts.unionByName(_joined(_later_occurrences(_repeated(found))))
+    cuts = cuts.groupBy("doc_id").agg(F.collect_list("cut").alias("cuts"))
 
     rows = docs.drop("removed").select("doc_id", F.struct("*").alias("row"))
     rows = rows.join(cuts, "doc_id", "left")
@@ -112,19 +161,60 @@ def remove_repeats(
     return rows.select("row.*", "removed").withColumn("text", shortened)
 
 
-def _later_occurrences(found: DataFrame) -> DataFrame:
+def _listed(words: Words, digests: np.ndarray, firsts: np.ndarray, *places: np.ndarray) -> pa.Array:
+    """Units by text. ``places`` are the bytes where they end, and their reach begins and ends."""
+    order = np.argsort(firsts, kind="stable")
+    owners = np.searchsorted(words.bounds, firsts[order], "right") - 1
+    start, end, reach_start, reach_end = (
+        words.char_offsets(own[order], owners) for own in (words.starts[firsts], *places)
+    )
+    return lists_of(
+        owners,
+        len(words.bounds) - 1,
+        digest=digests[order].view(np.int64),
+        start=start,
+        end=end,
+        before=start - reach_start,
+        after=reach_end - end,
+    )
+
+
+def _repeated(found: DataFrame) -> DataFrame:
     # Most units occur once. Counting first keeps them out of the costlier search for a minimum.
-    repeated = found.groupBy("digest").count().where("count > 1").select("digest")
-    order = found.drop("digest").columns
-    found = materialize_as_table(lookup(found, repeated, ["digest"]))
+    digests = found.groupBy("digest").count().where("count > 1").select("digest")
+    return materialize_as_table(lookup(found, digests, ["digest"]))
+
+
+def _later_occurrences(found: DataFrame) -> DataFrame:
+    order = found.drop("digest", "before", "after").columns
     firsts = found.groupBy("digest").agg(F.min(F.struct(*order)).alias("first"))
     # In a text that stutters, a window overlaps its own first occurrence, which has to stay.
     start = F.expr("if(doc_id = first.doc_id, greatest(start, first.end), start)")
-    cut = F.struct(
+    later = lookup(found, firsts, ["digest"]).where(start < F.col("end"))
+    return later.select(
+        "doc_id",
+        "digest",
+        (F.col("start") - F.col("before")).alias("reach_start"),
+        (F.col("end") + F.col("after")).alias("reach_end"),
         start.alias("start"),
         "end",
         F.col("first.doc_id").alias("first_doc_id"),
         F.col("first.start").alias("first_start"),
     )
-    later = lookup(found, firsts, ["digest"]).where(start < F.col("end"))
-    return later.select("doc_id", cut.alias("cut"))
+
+
+def _joined(later: DataFrame) -> DataFrame:
+    """One ``cut`` per run of touching units, and in ``edges`` the digests that reach past it."""
+    order = ["start", F.desc("end"), "first_doc_id", "first_start"]
+    in_order = Window.partitionBy("doc_id").orderBy(*order)
+    covered = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    later = later.withColumn("opens", F.col("start") > F.coalesce(covered, F.lit(-1)))
+    opener = F.when(F.col("opens"), F.struct("start", "end", "first_doc_id", "first_start"))
+    runs = later.withColumn("cut", F.max(opener).over(in_order)).groupBy("doc_id", "cut")
+    runs = runs.agg(
+        F.max("end").alias("end"),
+        F.collect_list(F.struct("digest", "reach_start", "reach_end")).alias("units"),
+    )
+    edges = F.expr("filter(units, unit -> unit.reach_start < cut.start OR unit.reach_end > `end`)")
+    cut = F.col("cut").withField("end", F.col("end"))
+    return runs.select("doc_id", edges["digest"].alias("edges"), cut.alias("cut"))

@@ -72,6 +72,21 @@ def test_passages_are_caught_inside_lines_and_at_the_end_of_long_texts(spark):
         assert len(words(now)) <= len(words(before)) - 32
 
 
+def test_a_passage_goes_from_its_first_word_to_its_last(spark):
+    passages = [f"É{prose(seed, 50 + 5 * seed)}" for seed in range(15)]
+    # Earlier texts hold only a part of each passage, and the first whole ones lie inside a copy.
+    parts = [f"{' '.join(words(own)[8:-8])} {prose(50 + i, 30)}" for i, own in enumerate(passages)]
+    whole = " ".join(f"{prose(100 + i, 40)} {own} x{i}" for i, own in enumerate(passages))
+    laters = [f"ü{i} {own.upper()} ö{i}" for i, own in enumerate(passages)]
+    texts = [*parts, whole, whole, *laters]
+    expected = [f"ü{i}  ö{i}" for i in range(15)]
+
+    after = texts_after(documents(spark, enumerate(texts)))
+    assert (after[:15], after[-15:]) == (parts, expected)
+    backwards = documents(spark, [(-i, text) for i, text in enumerate(texts)])
+    assert texts_after(backwards, Units(), -F.col("doc_id"))[::-1] == after
+
+
 def test_odd_rows(spark):
     rows = [*enumerate(BLANK_TEXTS), (5, prose(1)), (5, prose(1)), (None, "x"), (6, "la " * 200)]
     docs = with_clashes(documents(spark, rows))
