@@ -22,8 +22,6 @@ from footing.llm.words import Words, lists_of, owners_of
 
 UNDETERMINED = "und"
 
-_EXCERPT_CHARS = 400
-
 # Training chains have this many words, and their stretches of one language this many on average.
 _CHAIN_WORDS = 48
 _STRETCH_WORDS = 24
@@ -71,16 +69,25 @@ class LanguageModel:
 
 
 def fit_language_model(
-    docs: DataFrame, sample_docs: int = 2000, epochs: int = 25, seed: int = 0
+    docs: DataFrame,
+    sample_docs: int = 2000,
+    epochs: int = 25,
+    seed: int = 0,
+    excerpt_chars: int = 400,
+    most_per_label: int | None = None,
 ) -> LanguageModel:
     """Learn from excerpts of at most ``sample_docs`` documents with an id, a ``lang`` and letters.
 
-    Those are labelled as wholes. To show the model switches, their words are cut into stretches
+    An excerpt has at most ``excerpt_chars`` characters. The languages take turns in the sample, and
+    none gets more than ``most_per_label`` documents, if that is given.
+
+    Texts are labelled as wholes. To show the model switches, their words are cut into stretches
     that are spliced in random order. A model that had nothing to learn from answers ``und``.
     """
     labels = docs.select("doc_id", F.col("lang").alias("label"))
+    excerpts = labelled_excerpts(docs, labels, sample_docs, excerpt_chars, seed, most_per_label)
     by_language: dict[str, list[str]] = {}
-    for language, excerpt in labelled_excerpts(docs, labels, sample_docs, _EXCERPT_CHARS, seed):
+    for language, excerpt in excerpts:
         for word in filter(None, letters_of(Words(pa.array([excerpt])).spelled()).to_pylist()):
             by_language.setdefault(language, []).append(word)
     lexicon = Lexicon.of(list(by_language.values()))

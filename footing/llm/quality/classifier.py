@@ -28,7 +28,6 @@ LEAST_GOOD_SCORE = 0.3
 # Texts are compressed in chunks. In one stream, a long text would become its own dictionary.
 _CHUNK_BYTES = 1024
 
-_EXCERPT_CHARS = 2048
 _LEVEL = 3
 
 
@@ -48,11 +47,14 @@ def fit_quality_model(
     calibration_docs: int = 5000,
     dictionary_size: int = 65_536,
     seed: int = 0,
+    excerpt_chars: int = 2048,
+    most_per_label: int | None = None,
 ) -> CompressionModel:
     """Learn from ``labels``, whose ``quality`` is 1 for a good ``doc_id`` and 0 for a bad one.
 
     Half of the labelled ids may lend an excerpt to a dictionary, at most ``dictionary_docs`` in
-    all. At most ``calibration_docs`` of the other half fit the curve, with their whole texts.
+    all and, if given, ``most_per_label`` to each. It has at most ``excerpt_chars`` characters.
+    At most ``calibration_docs`` of the other half fit the curve, with their whole texts.
     Other and null labels are ignored, repeated ones count once, and bad wins a contradiction.
     A model that had nothing to learn from scores every text 0.5.
     """
@@ -61,7 +63,7 @@ def fit_quality_model(
     calibrates = F.pmod(shuffled(seed), 2) == 0
 
     excerpts = labelled_excerpts(
-        docs, labels.where(~calibrates), dictionary_docs, _EXCERPT_CHARS, seed
+        docs, labels.where(~calibrates), dictionary_docs, excerpt_chars, seed, most_per_label
     )
     good, bad = ([text.encode() for label, text in excerpts if label == own] for own in (1, 0))
     model = CompressionModel(_dictionary(good, dictionary_size), _dictionary(bad, dictionary_size))

@@ -6,9 +6,6 @@ from pyspark.sql import functions as F
 from footing.operators.skew import lookup
 from footing.operators.top_rows import first_rows
 
-# Up to this many rows of a group, Spark cuts the group down before it shuffles it.
-_MOST_PER_LABEL = 1000
-
 
 def held_out() -> Column:
     """True for the fifth of all ids whose labels are kept for testing."""
@@ -21,15 +18,20 @@ def shuffled(seed: int) -> Column:
 
 
 def labelled_excerpts(
-    docs: DataFrame, labels: DataFrame, count: int, chars: int, seed: int
+    docs: DataFrame,
+    labels: DataFrame,
+    count: int,
+    chars: int,
+    seed: int,
+    most_per_label: int | None = None,
 ) -> list[tuple]:
     """At most ``count`` pairs of a label and an excerpt of at most ``chars`` characters.
 
     ``labels`` has ``doc_id`` and ``label``. The labels take turns, so rare ones are represented,
-    and none gets more than a thousand documents. An excerpt may begin anywhere in its text.
+    and none gets more than ``most_per_label``, if given. An excerpt may begin anywhere in its text.
     """
     labels = labels.select("doc_id", "label").dropna().distinct()
-    quota = min(count, _MOST_PER_LABEL)
+    quota = count if most_per_label is None else min(count, most_per_label)
     # A frequent label is first thinned to a safe multiple of its quota, which one task can rank.
     entered = F.pmod(shuffled(seed + 2), F.col("count")) < 2 * quota + 20
     entrants = lookup(labels, labels.groupBy("label").count(), ["label"]).where(entered)

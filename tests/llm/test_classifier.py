@@ -53,6 +53,19 @@ def test_the_sample_is_bounded_and_balanced(spark):
     assert [(label, len(text)) for label, text in excerpts] == [(False, 30)] * 5 + [(True, 30)] * 5
 
 
+@pytest.mark.parametrize("most_per_label, expected", [(None, 2400), (1100, 2200)])
+def test_only_its_parameters_bound_the_sample(spark, most_per_label, expected):
+    docs = spark.range(3000).selectExpr("id AS doc_id", "'x' AS text", "id % 2 AS label")
+    assert len(labelled_excerpts(docs, docs, 2400, 30, 0, most_per_label)) == expected
+
+
+def test_the_excerpts_of_a_dictionary_can_be_bounded(spark):
+    docs = documents(spark, [(i, prose(i)) for i in range(40)])
+    marks = labels(spark, [(i, i % 2) for i in range(40)])
+    small = fit_quality_model(docs, marks, excerpt_chars=7, most_per_label=2)
+    assert len(small.good_dictionary) == len(small.bad_dictionary) == 14
+
+
 def test_accuracy_on_held_out_recorded_labels(spark, recorded_data):
     scores = {row.doc_id: row for row in quality_scores(spark, recorded_data).collect()}
     for doc_id, row in scores.items():

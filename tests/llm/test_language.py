@@ -85,3 +85,13 @@ def test_accuracy_on_held_out_recorded_documents(spark, recorded_data):
     right = [row.lang_pred == doc["lang"] for row, doc in docs if row.held_out]
     assert sum(right) >= 0.97 * len(right)
     assert all(0 <= row.score <= 1 for row in tagged.values())
+
+
+def test_the_excerpts_of_a_language_can_be_bounded(spark):
+    def weights(copies: int, **bounds: int) -> np.ndarray:
+        rows = [(i, f"{name} to la", name) for i, name in enumerate(["ka", "ur"] * copies)]
+        return fit_language_model(documents(spark, rows), epochs=2, **bounds).weights
+
+    whole = weights(2)
+    assert np.array_equal(weights(9, most_per_label=2), whole)
+    assert not np.array_equal(weights(2, excerpt_chars=2), whole)
