@@ -9,6 +9,7 @@ folders few, the newest ones are compacted once several of a like size have gath
 import uuid
 from collections import deque
 from collections.abc import Sequence
+from functools import reduce
 from typing import Any, TypedDict
 
 from pyspark.sql import DataFrame, SparkSession
@@ -170,11 +171,11 @@ class KeyedTable:
     def _stored(self, folders: list[Folder], periods: set[int] | None = None) -> DataFrame:
         schema = f"{self._layout['schema']}, _deleted boolean, _version bigint"
         paths = [f"{self._root.path}/{folder['name']}" for folder in folders]
-        if periods is not None:
-            wanted = {f"period={period}" for period in periods}
-            held = {path: Location(self._spark, path).names() for path in paths}
-            paths = [f"{path}/{name}" for path in paths for name in wanted.intersection(held[path])]
-        return self._spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)
+        if periods is None or not paths:
+            return self._spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)
+        # Each folder is the root of its own partitions, and a scan takes only one such root.
+        scans = [self._spark.read.schema(f"{schema}, period int").parquet(path) for path in paths]
+        return reduce(DataFrame.union, scans).where(F.col("period").isin(periods)).drop("period")
 
     def _winners(self, rows: DataFrame) -> DataFrame:
         return latest_per_key(rows, self._keys, [*self._layout["precedence"], "_version"])

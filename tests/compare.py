@@ -70,3 +70,15 @@ def _in_order(rows) -> list[tuple]:
         return exact, [cell for cell in row if isinstance(cell, float)]
 
     return sorted(rows, key=exact_cells_first)
+
+
+def scanned_files(rows: DataFrame) -> list[str]:
+    """The files that the plan opens. ``inputFiles`` also names those of pruned partitions."""
+    as_list = rows.sparkSession._jvm.scala.jdk.javaapi.CollectionConverters.asJava
+    return [
+        file.filePath().toString()
+        for leaf in as_list(rows._jdf.queryExecution().sparkPlan().collectLeaves())
+        if leaf.getClass().getSimpleName() == "FileSourceScanExec"
+        for partition in as_list(leaf.inputRDD().filePartitions())
+        for file in partition.files()
+    ]

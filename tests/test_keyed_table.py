@@ -5,7 +5,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from footing.sources.keyed_table import KeyedTable
-from tests.compare import rows_of
+from tests.compare import rows_of, scanned_files
 from tests.records import typed_frame
 
 ROW = "key string, time int, value string"
@@ -50,6 +50,21 @@ def test_a_withdrawn_row_stays_away_through_compactions(spark, output, rows, fir
     assert table.read().count() == first_load + 1
 
 
+def test_spark_prunes_the_periods(spark, output, rows, capsys):
+    table = KeyedTable(spark, output, ROW, ["key"], period="time")
+    assert rows_of(table.read(periods={1})) == []
+    table.merge(rows(("a", 1, "x"), ("b", 2, "x"), ("c", -1, "x")), "1")
+    table.merge(rows(), "2")
+    table.merge(rows(("a", 1, "y")), "3")
+
+    wanted = table.read(periods={-1, 1, 7})
+    wanted.explain("formatted")
+    assert "PartitionFilters: [period" in capsys.readouterr().out
+    assert {Path(file).parent.name for file in scanned_files(wanted)} == {"period=-1", "period=1"}
+    assert rows_of(wanted) == [("a", 1, "y"), ("c", -1, "x")]
+    assert rows_of(table.read(periods=set())) == []
+
+
 def test_a_failed_merge_leaves_the_table_as_it_was(spark, output, rows):
     table = KeyedTable(spark, output, ROW, ["key"])
     table.merge(rows(("a", 1, "x")), "1")

@@ -26,7 +26,7 @@ from footing.streaming.customers.visits import start_visit_job
 from footing.streaming.joins.risk import start_join_job
 from footing.streaming.lanes import GrowingLanes
 from footing.streaming.runner import RunSettings, run_to_end
-from tests.compare import rows_of
+from tests.compare import rows_of, scanned_files
 from tests.records import at, feed_of, profile_save, record, score_event
 
 BUSY = "desk@home.test"
@@ -164,7 +164,7 @@ def test_a_batch_reads_only_nearby_weeks(spark, scores, output, settings, monkey
 
     def noting_files(*arguments, **options):
         rows = read(*arguments, **options)
-        files.extend(rows.inputFiles())
+        files.extend(scanned_files(rows))
         return rows
 
     monkeypatch.setattr(KeyedTable, "read", noting_files)
