score_moving_average: smooth short histories in one window

Symptom: score_moving_average shuffled 315 MB for 0.06 GB of input.
Evidence: After settling (76 MB), every score crossed three more shuffles of 66, 60 and 113 MB, which exist only to split busy accounts and keep their weekly sums linear.
Fix: Customers with up to about 1,000 scores get all four columns from one sorted window. Longer histories keep the timelines and the as-of join; Spark's size check decides whether their list is broadcast.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 743 -> 634 s, shuffle 3.32 -> 1.55 GB, spill 0.00 -> 0.00 GB, read 0.46 -> 0.46 GB, longest task 17 -> 19 s, peak JVM execution memory of a task 403 -> 436 MB; at 6 GB of input CPU 3312 -> 2228 s, shuffle 20.02 -> 9.51 GB, spill 0.00 -> 0.00 GB, read 2.76 -> 2.76 GB, longest task 24 -> 27 s, peak JVM execution memory of a task 403 -> 470 MB; with hot keys, at 1 GB of input CPU 876 -> 623 s, shuffle 3.32 -> 1.55 GB, spill 0.00 -> 0.00 GB, read 0.46 -> 0.46 GB, longest task 18 -> 18 s, peak JVM execution memory of a task 403 -> 470 MB.

@@ -2,27 +2,45 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from footing.functions.times import micros, period_no
 from footing.operators.as_of import as_of
 from footing.operators.scores import settled_scores
+from footing.operators.skew import lookup
 from footing.operators.timeline import Timeline, running_sum
 from footing.sources import tables
+from footing.sources.scratch import materialize, materialize_as_table
 
 WEEK = timedelta(hours=168)
 
+# About this many scores are the most that a plain window sums anew for each of a customer's rows.
+_SHORT_HISTORY = 1000
+
+# Enough that a history of a few times that length is not mistaken for a short one.
+_SAMPLES_PER_SHORT_HISTORY = 20
+
+
+def with_moving_averages(settled: DataFrame) -> DataFrame:
+    """Add the columns of :func:`with_last_four` and :func:`with_last_week`.
+
+    Those two split a busy account, which takes three shuffles. Short histories need only one.
+    A sample tells the two kinds apart; it only steers where rows go.
+    """
+    settled = materialize(settled)
+    sample = settled.sample(_SAMPLES_PER_SHORT_HISTORY / _SHORT_HISTORY, seed=0)
+    frequent = sample.groupBy("customer").count().where(F.col("count") > _SAMPLES_PER_SHORT_HISTORY)
+    busy = materialize_as_table(frequent.select("customer"))
+    short, long = (lookup(settled, busy, ["customer"], how) for how in ("anti", "semi"))
+    return _in_one_window(short).unionByName(with_last_week(with_last_four(long)))
+
 
 def with_last_four(settled: DataFrame) -> DataFrame:
     """Add ``score_change`` from the previous score and ``mean_last_4``."""
-    score = F.col("score").cast("double")
     return (
         Timeline.of(settled, ["customer"], ["risk_time"], reach=3)
-        .look_back(
-            score_change=lambda recent: score - F.lag(score).over(recent),
-            mean_last_4=lambda recent: F.avg(score).over(recent.rowsBetween(-3, 0)),
-        )
+        .look_back(score_change=_score_change, mean_last_4=_mean_last_4)
         .rows()
     )
 
@@ -56,4 +74,26 @@ def with_last_week(settled: DataFrame) -> DataFrame:
 
 def score_moving_average(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every settled score, smoothed over the customer's last four scores and last seven days."""
-    return with_last_week(with_last_four(settled_scores(tables.score_records(spark, data_dir))))
+    return with_moving_averages(settled_scores(tables.score_records(spark, data_dir)))
+
+
+def _in_one_window(settled: DataFrame) -> DataFrame:
+    """All four columns from a single sort of each customer's scores."""
+    recent = Window.partitionBy("customer").orderBy("_micros")
+    week = recent.rangeBetween(1 - micros(WEEK), Window.currentRow)
+    return settled.withColumn("_micros", F.unix_micros("risk_time")).select(
+        *settled.columns,
+        _score_change(recent).alias("score_change"),
+        _mean_last_4(recent).alias("mean_last_4"),
+        F.count("*").over(week).alias("scores_7d"),
+        F.avg("score").over(week).alias("mean_7d"),
+    )
+
+
+def _score_change(recent: WindowSpec) -> Column:
+    score = F.col("score").cast("double")
+    return score - F.lag("score").over(recent).cast("double")
+
+
+def _mean_last_4(recent: WindowSpec) -> Column:
+    return F.avg("score").over(recent.rowsBetween(-3, 0))
