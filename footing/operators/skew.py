@@ -30,15 +30,29 @@ def rows_per_slice(spark: SparkSession, total_rows: float) -> int:
     return max(least, ceil(total_rows / (_SLICES_PER_PARTITION * shuffle_partitions(spark))))
 
 
-def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def lookup(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    carry_hash: bool = True,
+) -> DataFrame:
     """Join many ``rows`` per key to a per-key ``table`` so that Spark can split a busy key.
 
     Adaptive execution splits a skewed join only if both sides come straight from a shuffle and
     nothing downstream relies on the join's partitioning. A table just aggregated by the same keys
     breaks the first condition and a following ``groupBy`` the second. Joining on the keys' hash
     as well gives the join a partitioning of its own, which restores both.
+
+    The hash does not compress, so it can double the shuffle of narrow rows. Without ``carry_hash``
+    it is computed again after the shuffle, and the result has the keys of ``rows`` only.
     """
     key_hash = F.xxhash64(*keys)
+    if not carry_hash:
+        names = {key: f"_table_{key}" for key in keys}
+        same_keys = [F.col(key) == F.col(name) for key, name in names.items()]
+        matches = [key_hash == F.xxhash64(*names.values()), *same_keys]
+        return rows.join(table.withColumnsRenamed(names), matches, how).drop(*names.values())
     left, right = rows.withColumn("_key_hash", key_hash), table.withColumn("_key_hash", key_hash)
     return left.join(right, ["_key_hash", *keys], how).drop("_key_hash")
 

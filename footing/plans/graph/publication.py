@@ -67,7 +67,7 @@ def reconcile(scores: DataFrame, saves: DataFrame, published: DataFrame) -> Data
 def with_arrival(rows: DataFrame, log: DataFrame) -> DataFrame:
     """Add ``arrival``: a record's earliest time in the log, or else the time it was stamped."""
     earliest = log.groupBy(*schemas.POSITION).agg(F.min("arrived_at").alias("arrival"))
-    logged = lookup(rows, earliest, schemas.POSITION, "left")
+    logged = lookup(rows, earliest, schemas.POSITION, "left", carry_hash=False)
     return logged.withColumn("arrival", F.coalesce("arrival", "record_time"))
 
 
@@ -79,7 +79,8 @@ def daily_freshness(scores: DataFrame, saves: DataFrame, published: DataFrame) -
     """
     by_score = scores.groupBy("customer", "score").agg(F.min("arrival").alias("scored"))
     by_year = saves.groupBy(F.col("email").alias("customer"), "birthYear")
-    due = lookup(by_score, by_year.agg(F.min("arrival").alias("saved")), ["customer"])
+    first_saves = by_year.agg(F.min("arrival").alias("saved"))
+    due = lookup(by_score, first_saves, ["customer"], carry_hash=False)
     due = due.select(*_POINT, F.greatest("scored", "saved").alias("due"))
     points = (
         due.unionByName(published.select(*_POINT, "record_time"), allowMissingColumns=True)

@@ -6,11 +6,14 @@ from statistics import median
 import pytest
 from pyspark.sql import functions as F
 
+from footing import schemas
 from footing.operators.components import component_roots
 from footing.operators.latest import latest_per_key
 from footing.operators.quantiles import median_and_spread
 from footing.operators.regression import LinearModel, fit_robustly
+from footing.operators.skew import lookup
 from footing.operators.spans import merge_spans
+from footing.plans.graph.publication import with_arrival
 from tests.compare import assert_same_rows, rows_of
 from tests.records import at, naive, typed_frame
 
@@ -21,6 +24,30 @@ def test_the_latest_row_wins_whole_and_null_is_earliest(spark):
     assert rows_of(latest_per_key(frame, ["key"], ["time"])) == [rows[2], rows[3]]
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
+def test_a_lookup_finds_the_same_rows_without_carrying_the_hash(spark, how):
+    keys = [("a", 1), ("a", 1), ("a", None), (None, 1), (None, None), ("", 0)]
+    rows = typed_frame(spark, [*keys, ("b", 1)], "name string, no int")
+    table = typed_frame(spark, [*keys, ("c", 1)], "name string, no int").selectExpr("*", "7 AS x")
+    for known in (table, table.limit(0)):
+        carried = lookup(rows, known, ["name", "no"], how)
+        computed = lookup(rows, known, ["name", "no"], how, carry_hash=False)
+        assert computed.schema == carried.schema
+        assert rows_of(computed) == rows_of(carried)
+
+
+def test_every_row_arrives_at_its_earliest_logged_time_or_else_its_own(spark):
+    log = [(0, 1, at(hours=5)), (0, 1, at(hours=4)), (0, 1, None), (0, 2, None), (0, None, at())]
+    # Offset, hour of the stamp and hour of arrival.
+    cases = [(1, 1, 4), (1, 1, 4), (1, 9, 4), (2, 2, 2), (3, 3, 3), (None, 6, 6)]
+    records = [(0, offset, at(hours=sent)) for offset, sent, _ in cases]
+    columns = "partition_no bigint, record_offset bigint, record_time timestamp"
+    rows = typed_frame(spark, records, columns)
+    arrived = with_arrival(rows, typed_frame(spark, log * 2, schemas.ARRIVALS))
+    expected = [(0, offset, naive(hours=sent), naive(hours=came)) for offset, sent, came in cases]
+    assert_same_rows(rows_of(arrived), expected)
+
+
 def test_components_of_a_long_chain_a_star_and_a_loop(spark):
     chain = Random(0).sample(range(200), 200)
     star = [(1500, leaf) for leaf in range(1000, 1300)]

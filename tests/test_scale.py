@@ -18,6 +18,7 @@ from footing.operators.risk_join import (
 )
 from footing.operators.scores import settled_scores
 from footing.operators.skew import Lanes, lookup
+from footing.plans.graph import publication
 from footing.session import session_settings
 from footing.sources import tables
 from footing.sources.keyed_table import KeyedTable
@@ -71,7 +72,8 @@ def test_top_rows_are_cut_before_the_shuffle(spark, odd_data, plan_of):
     assert "row_number(), 10, Partial" in plan_of(QUERIES["top_risk_customers"](spark, odd_data))
 
 
-def test_a_lookup_between_aggregates_can_split_a_busy_key(spark, plan_of):
+@pytest.mark.parametrize("carry_hash", [True, False])
+def test_a_lookup_between_aggregates_can_split_a_busy_key(spark, plan_of, carry_hash):
     rows = spark.range(90_000).selectExpr("if(id % 3 = 0, -1, id) AS key", "sha(string(id)) AS x")
     as_if_large = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -80,12 +82,29 @@ def test_a_lookup_between_aggregates_can_split_a_busy_key(spark, plan_of):
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k",
     }
     with session_settings(spark, as_if_large):
-        joined = lookup(rows, rows.groupBy("key").count(), ["key"])
+        joined = lookup(rows, rows.groupBy("key").count(), ["key"], carry_hash=carry_hash)
         regrouped = joined.groupBy("key").agg(F.max(F.concat("x", "count")))
         regrouped.collect()
     assert "skew=true" in plan_of(regrouped)
 
 
+def test_the_freshness_joins_partition_by_a_hash_without_shuffling_it(
+    spark, odd_data, plan_of, monkeypatch
+):
+    plans = []
+
+    def noting_plan(rows):
+        plans.append(plan_of(rows))
+        return rows
+
+    monkeypatch.setattr(publication, "materialize", noting_plan)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        publication.graph_freshness(spark, odd_data)
+    exchanges = re.findall(r"\) Exchange\nInput (.*)\nArguments: (.*)", plans[0])
+    assert not any("hash" in columns for columns, _ in exchanges)
+    assert sum("xxhash64" in partitioning for _, partitioning in exchanges) == 6
+
+
 def test_the_streaming_join_spreads_even_copies_of_one_record_over_its_state(
     spark, small_slices, scores, changes, sink, tmp_path
 ):
