@@ -51,10 +51,12 @@ class MatchWindow:
         return F.col("profile_clock").between(clock - before, clock + after) & (nearest == saved)
 
 
-def sampled_traffic(score_records: DataFrame, change_records: DataFrame) -> Traffic:
+def sampled_traffic(
+    score_records: DataFrame, change_records: DataFrame, earlier: DataFrame | None = None
+) -> Traffic:
     """The busiest accounts, at the price of parsing only a sample of either feed."""
-    saves = profile_saves(traffic_sample(change_records))
-    return Traffic.measure(_sampled_senders(score_records), saves, "email", right_is_sample=True)
+    senders, saves = _sampled_senders(score_records), profile_saves(traffic_sample(change_records))
+    return Traffic.measure(senders, saves, "email", right_is_sample=True, earlier=earlier)
 
 
 def risk_pairs(score_records: DataFrame, change_records: DataFrame) -> DataFrame:

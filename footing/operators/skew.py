@@ -99,26 +99,42 @@ class Traffic:
     """The rows on both sides of a join's busy keys, and the ``total_rows`` of all keys.
 
     A key is busy if its rows and the pairs that they make are more than one task should get.
+    ``new_counts`` has each key's ``new_left`` and ``new_right`` rows, without the earlier ones.
     """
 
     busy: Mapping[str, tuple[float, float]]
     total_rows: float
     slice_rows: int
     slices: int
+    new_counts: DataFrame
 
     @classmethod
     def measure(
-        cls, left_sample: DataFrame, right: DataFrame, key: str, right_is_sample: bool = False
+        cls,
+        left_sample: DataFrame,
+        right: DataFrame,
+        key: str,
+        right_is_sample: bool = False,
+        earlier: DataFrame | None = None,
     ) -> "Traffic":
         """From a :func:`traffic_sample` of the large side, and the small side whole or sampled.
 
         Whole is better where it is at hand: each of a key's few rows there multiplies its pairs.
+        ``earlier`` adds the ``new_counts`` of other measurements.
         """
         spark, right_share = right.sparkSession, _TRAFFIC_SAMPLE if right_is_sample else 1
         sides = left_sample.selectExpr(key, "true AS is_left").union(right.selectExpr(key, "false"))
+        left_rows = new_left = F.count_if("is_left") / _TRAFFIC_SAMPLE
+        right_rows = new_right = F.count_if(~F.col("is_left")) / right_share
+        if earlier is not None:
+            sides = sides.unionByName(earlier, allowMissingColumns=True)
+            left_rows = new_left + F.zeroifnull(F.sum("new_left"))
+            right_rows = new_right + F.zeroifnull(F.sum("new_right"))
         estimates = sides.groupBy(key).agg(
-            (F.count_if("is_left") / _TRAFFIC_SAMPLE).alias("left_rows"),
-            (F.count_if(~F.col("is_left")) / right_share).alias("right_rows"),
+            left_rows.alias("left_rows"),
+            right_rows.alias("right_rows"),
+            new_left.alias("new_left"),
+            new_right.alias("new_right"),
         )
         rows = F.expr("left_rows + right_rows")
         work = rows + F.expr("left_rows * right_rows")
@@ -128,7 +144,8 @@ class Traffic:
         if total and measured["top"] > slice_rows:
             # Any key after these has less than one slice of all the work, and is joined unsplit.
             busiest = estimates.where(work > slice_rows).orderBy(work.desc()).take(slices)
-        return cls({row[0]: row[1:] for row in busiest}, total, slice_rows, slices)
+        new = estimates.select(key, "new_left", "new_right").where("new_left + new_right > 0")
+        return cls({row[0]: row[1:3] for row in busiest}, total, slice_rows, slices, new)
 
     @property
     def is_ample(self) -> bool:

@@ -11,19 +11,20 @@ makes the next start open it.
 
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass, replace
-from datetime import UTC, datetime, timedelta
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from footing.operators.risk_join import JoinLanes, remembered_saves, sampled_traffic
+from footing.operators.risk_join import JoinLanes, remembered_saves
 from footing.operators.skew import Lanes
 from footing.sources.feeds import Feed
 from footing.sources.filesystem import Location
 from footing.sources.folders import replace_folder
 from footing.streaming.checkpoint import Checkpoint
 from footing.streaming.runner import RunSettings, run_to_end
+from footing.streaming.traffic import RecentTraffic
 
 REVIEW_INTERVAL = timedelta(minutes=10)
 
@@ -54,25 +55,21 @@ class GrowingLanes:
             raise ValueError("the job began with other lanes; changing them needs a new checkpoint")
 
     def review(self) -> bool:
-        """Plan more lanes if the recent traffic needs them, and tell whether a plan is waiting.
-
-        Traffic is read again until there is enough of it to judge by, and never after that.
-        """
+        """Plan more lanes if the recent traffic needs them, and tell whether a plan is waiting."""
         versions = self._versions()
         if versions and not self._file("opened", versions - 1).exists():
             return True
-        now, reviews = datetime.now(UTC), self._folder("reviewed").names()
-        since = datetime.fromtimestamp(int(reviews[-1]), UTC) if reviews else None
-        recent = (feed.batch(self.spark, since) for feed in (self.scores, self.changes))
-        traffic = sampled_traffic(*recent)
+        recent = RecentTraffic(self.spark, self.scores, self.changes, self._root())
+        if versions and recent.is_unchanged:
+            return False
+        traffic = recent.measure()
         wanted = JoinLanes(*traffic.lanes(split_right=self.split_saves and not versions))
         current = self.planned() if versions else None
         if current is not None:
             wanted = replace(current, scores=current.scores.at_least(wanted.scores))
         if wanted != current:
             self._plan(wanted)
-        if traffic.is_ample:
-            self._file("reviewed", int(now.timestamp())).make_folder()
+        recent.note(traffic)
         return wanted != current
 
     def start(
@@ -135,8 +132,11 @@ class GrowingLanes:
     def _plan(self, lanes: JoinLanes) -> None:
         self._file("planned", self._versions()).create_json(asdict(lanes))
 
+    def _root(self) -> Location:
+        return Location(self.spark, f"{self.settings.checkpoint}/lanes")
+
     def _folder(self, name: str) -> Location:
-        return Location(self.spark, f"{self.settings.checkpoint}/lanes/{name}")
+        return self._root() / name
 
     def _file(self, folder: str, number: int) -> Location:
         return self._folder(folder) / f"{number:012d}"

@@ -11,17 +11,19 @@ import pytest
 from footing.functions.times import HOUR
 from footing.operators.risk_join import JoinLanes
 from footing.operators.skew import MIN_SLICE_ROWS, Lanes
+from footing.session import session_settings
 from footing.sources.keyed_table import KeyedTable
 from footing.sources.positions import RISK_JOB, position_table
 from footing.sources.sinks import FolderSink
 from footing.streaming.console import PREVIEW
 from footing.streaming.joins.bounded import start_bounded_join, start_outer_join
+from footing.streaming.joins.restart import rehearse_restart
 from footing.streaming.joins.risk import start_join_job, start_recoverable_risk_job, start_risk_job
 from footing.streaming.joins.views import RISK_JOIN_STATEMENT, start_sql_job
 from footing.streaming.lanes import GrowingLanes, keep_running
 from footing.streaming.runner import RunSettings, run_to_end
 from footing.streaming.tables.windows import start_risk_windows
-from tests.compare import rows_of
+from tests.compare import assert_same_rows, rows_of
 from tests.records import Inbox, at, forget_last_commit, frame, profile_save, record, score_event
 from tests.together import run_together
 
@@ -143,6 +145,56 @@ def test_ample_traffic_is_reviewed_only_once(spark, small_slices, scores, change
     assert not lanes.review()
 
 
+def spoil_files(inbox: Inbox) -> None:
+    for file in Path(inbox.feed.path).iterdir():
+        file.write_text("deliberately spoiled, so that reading it again would fail")
+
+
+@pytest.mark.parametrize("slice_rows", ["5", "20000"], ids=["ample", "scant"])
+def test_a_review_without_new_files_runs_no_job(spark, scores, changes, settings, slice_rows):
+    scores.deliver(rush(3000))
+    lanes = GrowingLanes(spark, scores.feed, changes.feed, settings)
+    scheduler = spark.sparkContext._jsc.sc().dagScheduler()
+    with session_settings(spark, {MIN_SLICE_ROWS: slice_rows}):
+        lanes.start(lambda *_: None)
+        jobs = scheduler.numTotalJobs()
+        assert not lanes.review()
+    assert scheduler.numTotalJobs() == jobs
+
+
+def test_scant_traffic_adds_up_without_being_read_again(spark, changes, settings, tmp_path):
+    scores = Inbox(tmp_path / "100% of the scores")
+    lanes = GrowingLanes(spark, scores.feed, changes.feed, settings)
+    busy = []
+    for _ in range(4):
+        scores.deliver([record(score_event(BUSY, 1.0), 0)] * 6000)
+        lanes.start(lambda *_: None)
+        busy.append(list(lanes.planned().scores.busy))
+        spoil_files(scores)
+    assert busy == [[], [], [], [BUSY]]
+
+
+def test_saves_of_one_review_pair_with_scores_of_the_next(spark, scores, changes, settings):
+    lanes = GrowingLanes(spark, scores.feed, changes.feed, settings)
+    changes.deliver([record(profile_save(BUSY), 0)] * 1000)
+    lanes.start(lambda *_: None)
+    spoil_files(changes)
+    scores.deliver(rush(3000))
+    assert lanes.review()
+    assert list(lanes.planned().scores.busy) == [BUSY]
+
+
+def test_restarts_keep_repeats_and_null_scores_and_match_no_null_customer(spark, scores, changes):
+    # Made-up records, some deliberately unreadable, sent both before and after the stop.
+    events = [score_event(BUSY, None), score_event(None, 1.0), None, "{"]
+    saves = [profile_save(BUSY), profile_save(None), None, ""]
+    for day in (0, 2):
+        scores.deliver(record(payload, 0, at(days=day)) for payload in events * 2)
+        changes.deliver(record(payload, 0, at(days=day)) for payload in saves)
+    matches = rehearse_restart(spark, scores.feed, changes.feed, at(days=1))
+    assert_same_rows(rows_of(matches), [(BUSY, None, BUSY, "1950", no) for no in [1] * 2 + [2] * 6])
+
+
 def test_the_first_lanes_cannot_change_under_a_checkpoint(spark, scores, changes, settings):
     chosen = JoinLanes(scores=Lanes({BUSY: 4}))
     lanes = GrowingLanes(spark, scores.feed, changes.feed, settings)
